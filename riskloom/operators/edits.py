@@ -1,0 +1,84 @@
+"""What-if scenarios: values that an analyst typed over an applicant's fields."""
+
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES, MODEL_FIELDS, NUMERIC_FIELDS
+from riskloom.functions.categories import encode_label
+from riskloom.functions.numeric import truncate
+from riskloom.functions.text import is_blank, parse_typed_number
+from riskloom.models.bundle import SERVED_DECIMALS, ModelBundle
+from riskloom.operators.joins import lookup
+from riskloom.operators.requests import out_of_range
+
+SET, CLEARED, BAD = "set", "cleared", "bad"
+_WHOLE_FIELDS = [field.name for field in MODEL_FIELDS if field.whole]
+
+
+def edit_value(field: Column, typed: Column) -> Column:
+    """The number that an edit sets, labels as their codes; null if it sets none."""
+    number = parse_typed_number(typed)
+    value = F.when(field.isin(_WHOLE_FIELDS), truncate(number))
+    for name, codes in MODEL_CODES.items():
+        value = value.when(field == name, encode_label(typed, codes))
+    return value.when(field.isin(*NUMERIC_FIELDS), number)
+
+
+def edit_outcome(field: Column, typed: Column, value: Column) -> Column:
+    """``set`` if the edit has a value, ``cleared`` if it blanks a numeric field, else ``bad``."""
+    clears = field.isin(*NUMERIC_FIELDS) & is_blank(typed)
+    return F.when(value.isNotNull(), SET).when(clears, CLEARED).otherwise(BAD)
+
+
+def apply_edits(rows: DataFrame) -> DataFrame:
+    """Overwrite model fields by each row's ``edits`` and add ``has_bad_edit``.
+
+    The last edit of a field wins. Fields derived from an edited one are not recomputed.
+    """
+    latest_first = rows.withColumn("_edits", F.reverse("edits")).withColumn(
+        "_values", F.transform("_edits", lambda edit: edit_value(edit["field"], edit["typed"]))
+    )
+    outcomes = F.zip_with(
+        "_edits", "_values", lambda edit, value: edit_outcome(edit["field"], edit["typed"], value)
+    )
+
+    def edited(name: str) -> Column:
+        place = F.array_position("_edits.field", name).cast("int")
+        return F.when(place > 0, F.element_at("_values", place)).otherwise(F.col(name))
+
+    changes = {name: edited(name) for name in FIELD_NAMES}
+    changes["has_bad_edit"] = F.coalesce(F.array_contains(outcomes, BAD), F.lit(False))
+    return latest_first.withColumns(changes).drop("_edits", "_values")
+
+
+def _breaks_request_rules() -> Column:
+    numeric = [field for field in MODEL_FIELDS if not field.codes]
+    lacking = [F.col(field.name).isNull() for field in numeric if field.required]
+    return reduce(or_, lacking + [out_of_range(field, F.col(field.name)) for field in numeric])
+
+
+def rescore(scenarios: DataFrame, applicants: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Score each scenario's applicant as stored and as edited.
+
+    ``outcome`` is the first that applies of ``not_found``, ``bad_edit``, ``rejected`` (the edited
+    row would not pass as a request) and ``scored``.
+    """
+    loaded = bundle.model.score(lookup(scenarios, applicants, APPLICANT), "before")
+    outcome = (
+        F.when(~F.col("found"), "not_found")
+        .when(F.col("has_bad_edit"), "bad_edit")
+        .when(_breaks_request_rules(), "rejected")
+        .otherwise("scored")
+    )
+    rescored = bundle.model.score(apply_edits(loaded).withColumn("outcome", outcome), "after")
+    is_scored = F.col("outcome") == "scored"
+    return rescored.select(
+        *[name for name in scenarios.columns if name != "edits"],
+        "outcome",
+        F.when(F.col("found"), F.round("before", SERVED_DECIMALS)).alias("probability_before"),
+        F.when(is_scored, F.round("after", SERVED_DECIMALS)).alias("probability_after"),
+        F.when(is_scored, bundle.flags("before") != bundle.flags("after")).alias("decision_changed"),
+    )

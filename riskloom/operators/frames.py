@@ -1,0 +1,69 @@
+"""Reshaping, and the size checks that guard every collect and broadcast."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from riskloom.functions.names import quoted
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A frame of a few known rows. They become part of the plan, so scanning it takes no job."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def collect_if_small(frame: DataFrame, max_rows: int) -> list[Row] | None:
+    """All rows of the frame, or ``None`` if it has more than ``max_rows``."""
+    rows = frame.limit(max_rows + 1).collect()
+    return rows if len(rows) <= max_rows else None
+
+
+def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
+    """All rows of a frame that has to be small, such as a model or a list of columns."""
+    rows = collect_if_small(frame, max_rows)
+    if rows is None:
+        raise ValueError(f"more than {max_rows} {what}")
+    return rows
+
+
+def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A join side that is broadcast if it proves small and is left to a shuffle otherwise."""
+    rows = frame.limit(max_rows + 1).toArrow()
+    if rows.num_rows > max_rows:
+        return frame
+    return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
+
+
+def stack(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name; a column that one lacks is null there."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def melt(
+    frame: DataFrame,
+    ids: Sequence[str],
+    columns: Sequence[str],
+    name: str = "field",
+    value: str = "value",
+) -> DataFrame:
+    """One row per input row and listed column, so that one job serves any number of columns."""
+    return frame.unpivot(list(ids), [quoted(column) for column in columns], name, value)
+
+
+def task_slots(frame: DataFrame) -> int:
+    """How many partitions keep the cluster busy in a stage that costs more than its input size."""
+    spark = frame.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)

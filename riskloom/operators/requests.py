@@ -1,0 +1,160 @@
+"""From raw scoring requests to decisions and audit records.
+
+Everything here is a stateless projection, shared by the batch job and the stream.
+"""
+
+from collections.abc import Mapping
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.fields import FIELD_NAMES, MODEL_CODES, MODEL_FIELDS, PROBABILITY, REQUEST, ModelField
+from riskloom.functions.categories import encode_label
+from riskloom.functions.numeric import coerce_numeric
+from riskloom.functions.text import parse_json_number
+from riskloom.functions.times import format_instant
+from riskloom.models.bundle import SERVED_DECIMALS, ModelBundle
+from riskloom.sources.schemas import PREDICTION_LOG
+
+API_CHANNEL, FORM_CHANNEL = "api", "form"
+STATUS_OK, STATUS_REJECTED = 200, 422
+MALFORMED_BODY = "body:malformed"
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end_of_body"
+
+
+def on_channel(requests: DataFrame, channel: str) -> DataFrame:
+    """The requests that came in through one channel."""
+    return requests.where(F.col("channel") == channel)
+
+
+def once_per_request(rows: DataFrame) -> DataFrame:
+    """Drop redelivered copies. Each task drops its own before the shuffle."""
+    return rows.dropDuplicates([REQUEST])
+
+
+def out_of_range(field: ModelField, value: Column) -> Column:
+    """Whether a number breaks the field's bounds; not true for null."""
+    breaches = [F.lit(False)]
+    if field.at_least is not None:
+        breaches.append(value < field.at_least)
+    if field.above is not None:
+        breaches.append(value <= field.above)
+    if field.at_most is not None:
+        breaches.append(value > field.at_most)
+    return reduce(or_, breaches)
+
+
+def _with_body_texts(requests: DataFrame) -> DataFrame:
+    """Add ``_texts``, each model field's JSON value as text, or null if the body is malformed.
+
+    Spark's parser stops after one value and would overlook whatever follows it. The body is
+    therefore parsed as the first of two array elements; the second carries the body's own hash.
+    """
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END}":"'), seal, F.lit('"}]'))
+    members = ", ".join(f"{name} string" for name in (*FIELD_NAMES, _END))
+    parsed = requests.withColumn(
+        "_texts", F.from_json(sealed, f"array<struct<{members}>>", _STRICT_JSON)
+    )
+    is_one_object = (F.size("_texts") == 2) & (F.get("_texts", 1)[_END] == seal)
+    return parsed.withColumn("_texts", F.when(is_one_object, F.get("_texts", 0)))
+
+
+def _violation(field: ModelField) -> Column:
+    text = F.col(f"_texts.{field.name}")
+    broken = F.when(text.isNull(), f"{field.name}:required" if field.required else None)
+    if field.codes:
+        return broken.when(~text.isin(*field.codes), f"{field.name}:enum")
+    number = F.col(f"_number_{field.name}")
+    wrong_type = number.isNull() | (F.rint(number) != number) if field.whole else number.isNull()
+    broken = broken.when(wrong_type, f"{field.name}:type")
+    return broken.when(out_of_range(field, number), f"{field.name}:range")
+
+
+def _typed_input(field: ModelField) -> Column:
+    if field.codes:
+        return F.col(f"_texts.{field.name}").alias(field.name)
+    number = F.col(f"_number_{field.name}")
+    return (F.floor(number) if field.whole else number).alias(field.name)
+
+
+def validate(requests: DataFrame) -> DataFrame:
+    """Check each JSON ``body`` against the model fields. No body can make this fail.
+
+    Adds ``is_valid`` and ``violations``, sorted ``<field>:<rule>`` texts with at most one per
+    field. A valid request trades its ``body`` for the typed record ``inputs``.
+    """
+    numbers = {
+        f"_number_{field.name}": parse_json_number(F.col(f"_texts.{field.name}"))
+        for field in MODEL_FIELDS
+        if not field.codes
+    }
+    by_name = sorted(MODEL_FIELDS, key=lambda field: f"{field.name}:")
+    listed = F.when(F.col("_texts").isNull(), MALFORMED_BODY).otherwise(
+        F.concat_ws(" ", *map(_violation, by_name))
+    )
+    is_valid = F.col("_listed") == ""
+    return (
+        _with_body_texts(requests)
+        .withColumns(numbers)
+        .withColumn("_listed", listed)
+        .select(
+            *[name for name in requests.columns if name != "body"],
+            F.when(~is_valid, F.col("body")).alias("body"),
+            is_valid.alias("is_valid"),
+            F.when(is_valid, F.array()).otherwise(F.split("_listed", " ")).alias("violations"),
+            F.when(is_valid, F.struct(*map(_typed_input, MODEL_FIELDS))).alias("inputs"),
+        )
+    )
+
+
+def with_model_fields(
+    rows: DataFrame, codes: Mapping[str, Mapping[str, int]] = MODEL_CODES
+) -> DataFrame:
+    """Spread the ``inputs`` record over one double column per field; unknown labels give null."""
+
+    def encoded(name: str) -> Column:
+        value = F.col(f"inputs.{name}")
+        return encode_label(value, codes[name]) if name in codes else coerce_numeric(value)
+
+    return rows.withColumns({name: encoded(name) for name in FIELD_NAMES})
+
+
+def answer(requests: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Validate and score: adds ``status_code``, the rounded ``probability`` and ``prediction``."""
+    validated, is_valid = validate(requests), F.col("is_valid")
+    return bundle.decide(with_model_fields(validated)).select(
+        *validated.columns,
+        F.when(is_valid, STATUS_OK).otherwise(STATUS_REJECTED).alias("status_code"),
+        F.when(is_valid, F.round(PROBABILITY, SERVED_DECIMALS)).alias(PROBABILITY),
+        F.when(is_valid, F.col("prediction")).alias("prediction"),
+    )
+
+
+def rejections(validated: DataFrame) -> DataFrame:
+    """The invalid requests with what is needed to repair them."""
+    return validated.where(~F.col("is_valid")).select(REQUEST, "received_at", "body", "violations")
+
+
+def audit_records(answers: DataFrame, model_version: str) -> DataFrame:
+    """One prediction-log record per valid request.
+
+    Id and time come from the request, so a retry writes the same line. The gauges of a serving
+    process have no meaning here and stay null.
+    """
+    known = {
+        REQUEST: F.col(REQUEST),
+        "event": F.lit("prediction"),
+        "ts": format_instant(F.col("received_at")),
+        "inputs": F.col("inputs"),
+        PROBABILITY: F.col(PROBABILITY),
+        "prediction_label": F.col("prediction"),
+        "model_version": F.lit(model_version),
+        "success": F.lit(True),
+    }
+    members = [known.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in PREDICTION_LOG]
+    return answers.where("is_valid").select(*members)

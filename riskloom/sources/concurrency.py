@@ -1,0 +1,16 @@
+"""Independent Spark actions submitted side by side, so that none leaves the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def map_concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """The results of ``action`` in item order. Its jobs keep the caller's job group and pool."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]
