@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Runs of white space, commas, colons, slashes, backslashes, hyphens and underscores.
 _SEPARATORS = re.compile(r"[\s,:/\\\-_]+")
-_CLASH_SUFFIX = re.compile(r"__\d+\Z")
+_STORAGE_MARKS = re.compile(r"__\d+\Z|(?<=\$)__(?=\{)")
 
 
 def sanitize(name: str) -> str:
@@ -20,8 +20,9 @@ def sanitize(name: str) -> str:
 def storable_names(names: Iterable[str]) -> list[str]:
     """Sanitise names and keep them distinct, also to a reader that ignores case.
 
-    The second and later holders of a name get ``__2``, ``__3`` and so on. A sanitised name never
-    has a double underscore, so :func:`display_name` can always take the suffix off again.
+    The second and later holders of a name get ``__2``, ``__3`` and so on, and ``${``, which Spark's
+    SQL parser would expand as a variable, becomes ``$__{``. A sanitised name never has a double
+    underscore, so :func:`display_name` can always take these marks off again.
     """
     holders = Counter()
     stored = []
@@ -29,12 +30,12 @@ def storable_names(names: Iterable[str]) -> list[str]:
         folded = name.upper().casefold()
         holders[folded] += 1
         stored.append(name if holders[folded] == 1 else f"{name}__{holders[folded]}")
-    return stored
+    return [name.replace("${", "$__{") for name in stored]
 
 
 def display_name(stored: str) -> str:
-    """A stored name without the suffix that told it from its namesakes."""
-    return _CLASH_SUFFIX.sub("", stored)
+    """The sanitised name behind one of :func:`storable_names`."""
+    return _STORAGE_MARKS.sub("", stored)
 
 
 def quoted(name: str) -> str:
@@ -49,4 +50,5 @@ def column(name: str) -> Column:
 
 def double_array(names: Iterable[str]) -> Column:
     """The named columns, in the given order, as one array of doubles."""
-    return F.array(*map(quoted, names)).cast("array<double>")
+    members = ", ".join(f"double({quoted(name)})" for name in names)
+    return F.expr(f"CAST(array({members}) AS ARRAY<DOUBLE>)")

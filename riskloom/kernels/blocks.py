@@ -94,9 +94,9 @@ def with_margins(batches, trees_by_fit):
         yield _block(fits, tickets, labels, bins, weights, np.array(margins))
 
 
-def _add(sums: dict, key: tuple, totals: np.ndarray, histogram: np.ndarray) -> None:
+def _add(sums: dict, key: tuple, total: complex, histogram: np.ndarray) -> None:
     earlier = sums.get(key)
-    sums[key] = (earlier[0] + totals, earlier[1] + histogram) if earlier else (totals, histogram)
+    sums[key] = (earlier[0] + total, earlier[1] + histogram) if earlier else (total, histogram)
 
 
 def sum_blocks(batches, requests, n_bins: int) -> dict:
@@ -110,12 +110,12 @@ def sum_blocks(batches, requests, n_bins: int) -> dict:
             margin = margin + leaf_sums(request["recent_trees"], bins, bin_goes_left)
             if len(held := np.flatnonzero(weight < 0)):
                 loss = log_loss(margin[held], labels[held], -weight[held])
-                _add(sums, (fit, HELD_OUT, 0), np.array([loss, 0]), np.empty(0))
+                _add(sums, (fit, HELD_OUT, 0), loss, np.empty(0, complex))
             drawn = tickets * np.uint64(request["shuffler"]) <= np.uint64(request["last_ticket"])
             rows = np.flatnonzero(drawn & (weight > 0))
             slopes = derivatives(margin.take(rows), labels.take(rows), weight.take(rows))
-            for tree, leaf, *found in leaf_statistics(request["growing"], bins, rows, slopes, n_bins):
-                _add(sums, (fit, tree, leaf), *found)
+            for key, *found in leaf_statistics(request["growing"], bins, rows, slopes, n_bins):
+                _add(sums, (fit, *key), *found)
     return sums
 
 
@@ -124,20 +124,20 @@ def sum_statistics(batches) -> dict:
     sums = {}
     for batch in batches:
         for *key, gradient, hessian, histogram in zip(*batch.to_pydict().values()):
-            _add(sums, tuple(key), np.array([gradient, hessian]), np.frombuffer(histogram))
+            _add(sums, tuple(key), complex(gradient, hessian), np.frombuffer(histogram, complex))
     return sums
 
 
 def as_statistics(sums: dict):
     """Partial sums as rows for a shuffle."""
-    rows = [(*key, *totals, histogram.tobytes()) for key, (totals, histogram) in sums.items()]
+    rows = [(*key, total.real, total.imag, bins.tobytes()) for key, (total, bins) in sums.items()]
     yield _batch(rows, STATISTICS)
 
 
 def as_proposals(sums: dict, limits, n_bins: int):
     """Complete sums as one small row per leaf, with the leaf's best split if it has one."""
     rows = []
-    for key, (totals, histogram) in sums.items():
-        split = histogram.size and best_split(histogram.reshape(2, -1, n_bins), *limits[key[0]])
-        rows.append((*key, *totals, *(split or ())))
+    for key, (total, histogram) in sums.items():
+        split = histogram.size and best_split(histogram.reshape(-1, n_bins), *limits[key[0]])
+        rows.append((*key, total.real, total.imag, *(split or ())))
     yield _batch(rows, PROPOSAL)

@@ -1,17 +1,16 @@
 """Gradient histograms of binned rows, and the best split that a histogram offers.
 
-Bin 0 holds missing values. Split gains follow Chen and Guestrin 2016.
+Bin 0 holds missing values. A gradient and its hessian travel as the real and imaginary part of one
+complex number, so that one addition serves both. Split gains follow Chen and Guestrin 2016.
 """
 
-import math
-
 import numpy as np
 
 from riskloom.kernels.trees import LEAF, reached_leaves
 
 # Gradients are multiples of this, so that their sums are exact in any order of addition.
 _GRADIENT_UNIT = 2.0**-20
-_MAX_JOINT_LEAVES = 16
+_MAX_CELLS = 64
 
 
 def bin_values(matrix: np.ndarray, edges) -> np.ndarray:
@@ -37,51 +36,54 @@ def log_loss(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> fl
 
 
 def derivatives(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The gradient and the hessian of each row's weighted logistic loss."""
+    """The gradient and the positive hessian of each row's weighted logistic loss."""
     chance = 0.5 + 0.5 * np.tanh(margins / 2)
-    return _on_grid(weights * np.stack([chance - labels, chance * (1 - chance)]))
+    hessian = _on_grid(weights * chance * (1 - chance)) + _GRADIENT_UNIT
+    return _on_grid(weights * (chance - labels)) + 1j * hessian
+
+
+def _sweep(bins, rows, slopes, cells, leaves, n_bins: int):
+    """Histograms of ``(key, cells that it spans, fields)`` leaves, from one sweep over the rows."""
+    keys, spans, fields = zip(*leaves)
+    spans, swept = np.array(spans, float), np.unique(np.concatenate(fields))
+    by_cell = np.empty((spans.shape[1], n_bins), complex)
+    by_leaf = np.empty((len(keys), len(swept), n_bins), complex)
+    cell_starts = cells * n_bins
+    for position, field in enumerate(swept.tolist()):
+        by_cell.fill(0)
+        np.add.at(by_cell.ravel(), cell_starts + bins[field].take(rows), slopes)
+        np.matmul(spans, by_cell.view(float), out=by_leaf[:, position].view(float))
+    for key, histogram, own in zip(keys, by_leaf, fields):
+        yield key, histogram[0].sum(), histogram.take(np.searchsorted(swept, own), axis=0)
 
 
 def leaf_statistics(trees, bins: np.ndarray, rows: np.ndarray, slopes: np.ndarray, n_bins: int):
-    """Yield ``(tree, leaf, totals, histogram)`` for trees given as ``(nodes, open leaves, fields)``.
+    """Yield ``(tree, leaf), total, histogram`` for trees given as ``(nodes, open leaves, fields)``.
 
-    Only an open leaf has a histogram, shaped derivative by field by bin. Small trees share one
-    sweep over the rows, in which a row's cell is the combination of its leaves.
+    Only an open leaf has a histogram, shaped field by bin. Small trees share one sweep over the
+    rows, in which a row's *cell* is the combination of its leaves.
     """
-    sweeps = []
+    cells, n_cells, waiting = 0, 1, []
     for index, (nodes, open_leaves, fields) in enumerate(trees):
         is_leaf = np.array([node[0] == LEAF for node in nodes])
         leaves = np.flatnonzero(is_leaf).tolist()
         slots = (is_leaf.cumsum() - 1).take(reached_leaves(nodes, bins, bin_goes_left).take(rows))
-        if len(open_leaves) < len(leaves):
-            totals = np.array([np.bincount(slots, slope, len(leaves)) for slope in slopes], float)
-            for slot, leaf in enumerate(leaves):
-                if leaf not in open_leaves:
-                    yield index, leaf, totals[:, slot], np.empty(0)
-        if open_leaves:
-            cells = math.prod(len(other[1]) for other in sweeps[-1]) if sweeps else math.inf
-            if cells * len(leaves) > _MAX_JOINT_LEAVES:
-                sweeps.append([])
-            sweeps[-1].append((index, leaves, slots, open_leaves, fields))
-
-    for sweep in sweeps:
-        shape, cells = [], 0
-        for _, leaves, slots, _, _ in sweep:
-            shape.append(len(leaves))
-            cells = cells * len(leaves) + slots * n_bins
-        swept = np.unique(np.concatenate([fields for *_, fields in sweep]))
-        joint = np.empty((2, len(swept), math.prod(shape) * n_bins))
-        for position, field in enumerate(swept):
-            places = cells + bins[field].take(rows)
-            joint[0, position] = np.bincount(places, slopes[0], joint.shape[2])
-            joint[1, position] = np.bincount(places, slopes[1], joint.shape[2])
-        joint = joint.reshape(2, len(swept), *shape, n_bins)
-        for axis, (index, leaves, _, open_leaves, fields) in enumerate(sweep):
-            own = joint.sum(tuple(2 + other for other in range(len(sweep)) if other != axis))
-            positions = np.searchsorted(swept, fields)
-            for leaf in open_leaves:
-                histogram = own[:, positions, leaves.index(leaf)]
-                yield index, leaf, histogram[:, 0].sum(axis=1), histogram
+        totals = np.zeros(len(leaves), complex)
+        np.add.at(totals, slots, slopes)
+        for leaf, total in zip(leaves, totals):
+            if leaf not in open_leaves:
+                yield (index, leaf), total, np.empty(0, complex)
+        if not open_leaves:
+            continue
+        if waiting and n_cells * len(leaves) > _MAX_CELLS:
+            yield from _sweep(bins, rows, slopes, cells, waiting, n_bins)
+            cells, n_cells, waiting = 0, 1, []
+        waiting = [(key, span.repeat(len(leaves)), own) for key, span, own in waiting]
+        leaf_of_cell = np.tile(leaves, n_cells)
+        waiting += [((index, leaf), leaf_of_cell == leaf, fields) for leaf in open_leaves]
+        cells, n_cells = cells * len(leaves) + slots, n_cells * len(leaves)
+    if waiting:
+        yield from _sweep(bins, rows, slopes, cells, waiting, n_bins)
 
 
 def best_split(histogram: np.ndarray, l1: float, l2: float, min_hessian: float):
@@ -90,24 +92,25 @@ def best_split(histogram: np.ndarray, l1: float, l2: float, min_hessian: float):
     ``None`` if no split leaves ``min_hessian`` on both sides.
     """
 
-    def quality(gradient, hessian):
-        return np.square(np.maximum(np.abs(gradient) - l1, 0)) / (hessian + l2)
-
-    n_bins = histogram.shape[2]
-    gradient, hessian = histogram[:, 0].sum(axis=1)
-    filled = np.flatnonzero(histogram[1] > 0)
-    with_missing = histogram.cumsum(axis=2).reshape(2, -1).take(filled, axis=1)
-    missing = histogram[:, :, 0].take(filled // n_bins, axis=1)
-    left = np.concatenate([with_missing, with_missing - missing], axis=1)
-    allowed = np.flatnonzero((left[1] >= min_hessian) & (left[1] <= hessian - min_hessian))
+    def quality(sums):
+        return np.square(np.maximum(np.abs(sums.real) - l1, 0)) / (sums.imag + l2)
+
+    total, n_bins = histogram[0].sum(), histogram.shape[1]
+    filled = np.flatnonzero(histogram.imag > 0)
+    positions = filled // n_bins
+    # Every field's bins add up to the same total, so one running sum serves all fields.
+    with_missing = histogram.take(filled).cumsum() - positions * total
+    missing = histogram[:, 0].take(positions)
+    left = np.concatenate([with_missing, with_missing - missing])
+    allowed = np.flatnonzero((left.imag >= min_hessian) & (left.imag <= total.imag - min_hessian))
     if not len(allowed):
         return None
-    left = left.take(allowed, axis=1)
-    qualities = quality(*left) + quality(gradient - left[0], hessian - left[1])
+    left = left.take(allowed)
+    qualities = quality(left) + quality(total - left)
     best = qualities.argmax()
     side, candidate = divmod(int(allowed[best]), len(filled))
     # A leaf that has seen no missing value sends later ones to its heavier child.
-    missing_left = side == 0 if missing[1, candidate] else 2 * left[1, best] >= hessian
-    gain = float(qualities[best] - quality(gradient, hessian))
+    missing_left = side == 0 if missing[candidate] else 2 * left[best].imag >= total.imag
     position, last_bin = divmod(int(filled[candidate]), n_bins)
-    return gain, position, last_bin, bool(missing_left), *left[:, best].tolist()
+    gain = qualities[best] - quality(total)
+    return gain, position, last_bin, bool(missing_left), left[best].real, left[best].imag

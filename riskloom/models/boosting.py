@@ -51,11 +51,12 @@ from riskloom.operators.ordering import count_values, running_totals
 from riskloom.operators.sampling import ticket, uniform
 from riskloom.sources.workspace import materialize
 
-# A shard is worth a task of its own from this many values, and is never larger than this many.
-MIN_SHARD_VALUES = 8_000_000
-MAX_SHARD_VALUES = 128_000_000
+# Below this many rows per fit, a shard's histograms cost more to merge than they took to build.
+MIN_SHARD_ROWS = 16_384
+MAX_SHARD_BYTES = 128 << 20
 
 _MERGE_FAN_IN = 64
+_MAX_COLLECTED_BYTES = 8 << 20
 _PASSES_PER_MARGIN_REFRESH = 32
 _LEAF_COLUMNS = ("fit", "tree", "leaf")
 
@@ -234,27 +235,38 @@ def _store_blocks(
 def _run_pass(
     blocks: DataFrame, shards: int, requests: dict, limits: dict, n_bins: int
 ) -> list[Row]:
-    """Scan the shards once and return every growing leaf's totals and best split."""
+    """Scan the shards once and return every growing leaf's totals and best split.
+
+    Partial histograms are merged in a tree of shuffles until one is left per leaf, or until all
+    that are left are small enough to collect.
+    """
 
     def measure(batches):
         return sum_blocks(batches, requests, n_bins)
 
-    def as_rows(add_up):
-        return lambda batches: as_statistics(add_up(batches))
+    def statistics(frame: DataFrame, add_up: Callable) -> DataFrame:
+        return _map(frame, lambda batches: as_statistics(add_up(batches)), STATISTICS)
 
-    cores = blocks.sparkSession.sparkContext.defaultParallelism if shards > 1 else 1
-    n_open = sum(len(tree[1]) for request in requests.values() for tree in request["growing"])
+    growing = [tree for request in requests.values() for tree in request["growing"]]
+    n_open = sum(len(leaves) for _, leaves, _ in growing)
+    shard_bytes = sum(len(leaves) * len(fields) for _, leaves, fields in growing) * n_bins * 16
     frame, add_up = blocks, measure
-    while shards > 1:
+    while shards > 1 and shards * max(shard_bytes, 1 << 16) > _MAX_COLLECTED_BYTES:
         shards = math.ceil(shards / _MERGE_FAN_IN)
-        frame = (
-            _map(frame, as_rows(add_up), STATISTICS)
-            .withColumn("group", F.spark_partition_id() % shards)
-            .repartition(max(min(shards * n_open, cores), shards), *_LEAF_COLUMNS, "group")
-            .drop("group")
-        )
+        tasks = min(shards * max(n_open, 1), blocks.sparkSession.sparkContext.defaultParallelism)
+        grouped = statistics(frame, add_up).withColumn("group", F.spark_partition_id() % shards)
+        frame = grouped.repartition(max(tasks, shards), *_LEAF_COLUMNS, "group").drop("group")
         add_up = sum_statistics
-    return _map(frame, lambda rows: as_proposals(add_up(rows), limits, n_bins), PROPOSAL).collect()
+    if shards == 1:
+        return _map(frame, lambda b: as_proposals(add_up(b), limits, n_bins), PROPOSAL).collect()
+    sums = sum_statistics(statistics(frame, add_up).toArrow().to_batches())
+    return [Row(**leaf) for batch in as_proposals(sums, limits, n_bins) for leaf in batch.to_pylist()]
+
+
+def _count_shards(n_rows: int, n_fields: int, n_fits: int, cores: int) -> int:
+    """Enough shards to fit each in memory and, as far as the rows go, to use every core."""
+    n_bytes = n_rows * (n_fields + 12 * n_fits)
+    return max(math.ceil(n_bytes / MAX_SHARD_BYTES), min(n_rows // (MIN_SHARD_ROWS * n_fits), cores))
 
 
 def fit_boosted(
@@ -270,10 +282,8 @@ def fit_boosted(
     max_bins = min(fit.learner.max_bins for fit in fits)
     edges = bin_edges(used, fields, max_bins)
 
-    if shards is None:
-        n_values = max(count.negative + count.positive for count in counts) * len(fields)
-        spread = min(n_values // MIN_SHARD_VALUES, context.defaultParallelism)
-        shards = max(spread, math.ceil(n_values / MAX_SHARD_VALUES))
+    n_rows = max(count.negative + count.positive for count in counts)
+    shards = shards or _count_shards(n_rows, len(fields), len(fits), context.defaultParallelism)
     examples = used.select(
         ticket("boosting", 0).alias("ticket"),
         F.col(TARGET).alias("label"),

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.fields import PROBABILITY, TARGET
+from riskloom.fields import APPLICANT, PROBABILITY, TARGET
 from riskloom.functions.names import quoted
 from riskloom.models.base import BALANCED, ClassCounts, Learner, Model
 from riskloom.models.ensemble import MAX_NODES, Node, TreeEnsemble
@@ -21,6 +21,9 @@ from riskloom.sources.workspace import output_folder
 _MISSING = -1e300
 _VECTOR, _CLASS_SHARES = "_vector", "_class_shares"
 
+# Training keeps a few bytes per row and tree, which is far more than the rows themselves.
+_ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Forest(Learner):
@@ -85,8 +88,15 @@ class ForestModel(Model):
 def fit_forest(
     train: DataFrame, fields: Sequence[str], settings: Forest, counts: ClassCounts
 ) -> ForestModel:
-    """Fit a forest on rows that hold both classes."""
-    examples = train.select(
+    """Fit a forest on rows that hold both classes.
+
+    MLlib draws each tree's rows by position, so the rows are put in an order that a retried task
+    will see again.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (counts.negative + counts.positive) // _ROWS_PER_TASK)
+    ordered = train.repartition(tasks, APPLICANT).sortWithinPartitions(APPLICANT)
+    examples = ordered.select(
         _vector(fields).alias(_VECTOR),
         F.col(TARGET).alias("label"),
         counts.weight_column(settings.positive_weight).alias("weight"),
@@ -102,5 +112,6 @@ def fit_forest(
         featureSubsetStrategy=settings.fields_per_split,
         subsamplingRate=settings.row_fraction,
         seed=settings.seed,
+        cacheNodeIds=True,
     ).fit(examples)
     return ForestModel(tuple(fields), forest.setPredictionCol("").setRawPredictionCol(""))

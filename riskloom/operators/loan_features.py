@@ -5,7 +5,7 @@ from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import (
@@ -235,21 +235,29 @@ class FeatureEncoding:
         return cls(read_table(spark, folder, "application_codes"), categories)
 
 
+def _as_record(features: DataFrame) -> Column:
+    return F.expr(f"struct({', '.join(map(quoted, feature_columns(features)))})")
+
+
 def wide_features(tables: Tables, encoding: FeatureEncoding) -> DataFrame:
     """Every feature of every usable applicant; null for a history in which they have no rows.
 
     Each history is aggregated before it is joined. That leaves it partitioned by applicant with
-    one row each, so the joins add neither a shuffle of the histories nor a hot key.
+    one row each, so the joins add neither a shuffle of the histories nor a hot key. A source's
+    features pass through the joins as one record, which is copied whole instead of cell by cell.
     """
     categories = encoding.history_categories
     credits = credits_with_balances(
         tables["bureau"], tables["bureau_balance"], categories["bureau_balance"]
     )
-    wide = encode_applications(tables["applications"], encoding.application_codes)
+    own = encode_applications(tables["applications"], encoding.application_codes)
+    wide = own.select(APPLICANT, TARGET, _as_record(own).alias("applications"))
     for name in ROLLUPS:
         history = credits if name == "bureau" else tables[name]
-        wide = wide.join(history_features(name, history, categories[name]), APPLICANT, "left")
-    return sanitize_columns(wide)
+        features = history_features(name, history, categories[name])
+        packed = features.select(APPLICANT, _as_record(features).alias(name))
+        wide = wide.join(packed.hint("merge"), APPLICANT, "left")
+    return sanitize_columns(wide.select(APPLICANT, TARGET, *[f"{name}.*" for name in MODEL_TABLES]))
 
 
 def model_features(tables: Tables) -> DataFrame:

@@ -27,7 +27,10 @@ _MAX_CLASSES = 16
 
 
 def ticket(purpose: str, seed: int, key: str = APPLICANT) -> Column:
-    """A key's random 64-bit number. Tickets for other purposes or seeds are independent of it."""
+    """A key's random 64-bit number, independent of its tickets for other purposes or seeds.
+
+    The hash is a permutation of the 64-bit integers, so integer keys never share a ticket.
+    """
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
 
 
@@ -40,16 +43,14 @@ def _stratified_parts(
     rows: DataFrame,
     tickets: Sequence[Column],
     cut_ranks: Callable[[int], Sequence[int]],
-    key: str,
-    label: str,
+    label: Column,
 ) -> list[Column]:
     """For each ticket column, the 0-based part of a row within its class.
 
     ``cut_ranks`` gives, for a class of n rows, how many of them come before each later part.
     """
-    drawn = rows.where(F.col(label).isNotNull()).select(
-        F.col(key).alias("key"),
-        F.col(label).cast("bigint").alias("label"),
+    drawn = rows.where(label.isNotNull()).select(
+        label.cast("bigint").alias("label"),
         F.posexplode(F.array(*tickets)).alias("draw", "ticket"),
     )
     drawn = drawn.withColumn("span", F.shiftright("ticket", 64 - _RANGE_BITS))
@@ -67,7 +68,7 @@ def _stratified_parts(
             wanted += [(draw, value, span, r - start + 1) for r in ranks if 0 <= r - start < size]
             start += size
 
-    in_span = Window.partitionBy("draw", "label", "span").orderBy("ticket", "key")
+    in_span = Window.partitionBy("draw", "label", "span").orderBy("ticket")
     schema = "draw int, label bigint, span bigint, place int"
     places = F.broadcast(local_frame(rows.sparkSession, wanted, schema))
     cuts = (
@@ -75,11 +76,9 @@ def _stratified_parts(
         .withColumn("place", F.row_number().over(in_span))
         .join(places, places.columns)
     )
-    parts = [F.when(F.col(label).isNotNull(), 0)] * len(tickets)
-    for cut in cuts.collect():
-        own = tickets[cut.draw]
-        reached = (own > cut.ticket) | ((own == cut.ticket) & (F.col(key) >= cut.key))
-        parts[cut.draw] += ((F.col(label) == cut.label) & reached).cast("int")
+    parts = [F.when(label.isNotNull(), 0)] * len(tickets)
+    for cut in sorted(cuts.collect()):
+        parts[cut.draw] += ((label == cut.label) & (tickets[cut.draw] >= cut.ticket)).cast("int")
     return parts
 
 
@@ -102,7 +101,7 @@ def with_split(
         n_test = math.floor(n_rows * test_share + 0.5)
         return n_test, n_test + math.floor((n_rows - n_test) * calibration_share + 0.5)
 
-    (part,) = _stratified_parts(rows, [ticket("split", seed, key)], cut_ranks, key, label)
+    (part,) = _stratified_parts(rows, [ticket("split", seed, key)], cut_ranks, F.col(label))
     return rows.withColumn(SPLIT, F.get(text_array([TEST, CALIBRATION, TRAIN]), part))
 
 
@@ -122,7 +121,7 @@ def fold_columns(
         return [n_rows * fold // folds for fold in range(1, folds)]
 
     tickets = [ticket("fold", seed, key) for seed in seeds]
-    return _stratified_parts(rows, tickets, cut_ranks, key, label)
+    return _stratified_parts(rows, tickets, cut_ranks, F.col(label))
 
 
 def sample_rows(
@@ -138,10 +137,9 @@ def sample_rows(
     """
     if size < 0:
         raise ValueError("the sample size cannot be negative")
-    order = [ticket("sample", seed, key), key]
+    order = [ticket("sample", seed, key)]
     if size <= max_top:
         top = rows.orderBy(*order).limit(size)
         return top.withColumn("draw", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    one_class = rows.withColumn("_all", F.lit(0))
-    (part,) = _stratified_parts(one_class, order[:1], lambda _: [size], key, "_all")
-    return with_position(one_class.where(part == 0).drop("_all"), [], order, "draw")
+    (part,) = _stratified_parts(rows, order, lambda _: [size], F.lit(0))
+    return with_position(rows.where(part == 0), [], order, "draw")
