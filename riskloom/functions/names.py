@@ -48,7 +48,16 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def number_sql(name: str) -> str:
+    """SQL for the named column as a double, NaN as null."""
+    return f"nanvl(double({quoted(name)}), NULL)"
+
+
+def array_of(expressions: Iterable[str], element: str = "double") -> Column:
+    """An array of SQL expressions, built in one call however many there are."""
+    return F.expr(f"CAST(array({', '.join(expressions)}) AS ARRAY<{element}>)")
+
+
 def double_array(names: Iterable[str]) -> Column:
     """The named columns, in the given order, as one array of doubles."""
-    members = ", ".join(f"double({quoted(name)})" for name in names)
-    return F.expr(f"CAST(array({members}) AS ARRAY<DOUBLE>)")
+    return array_of(f"double({quoted(name)})" for name in names)

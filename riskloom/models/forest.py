@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, PROBABILITY, TARGET
-from riskloom.functions.names import quoted
+from riskloom.functions.names import array_of, number_sql
 from riskloom.models.base import BALANCED, ClassCounts, Learner, Model
 from riskloom.models.ensemble import MAX_NODES, Node, TreeEnsemble
 from riskloom.operators.frames import collect_bounded
@@ -38,8 +38,7 @@ class Forest(Learner):
 
 
 def _vector(fields: Sequence[str]) -> Column:
-    filled = (f"coalesce(nanvl(double({quoted(name)}), NULL), {_MISSING}D)" for name in fields)
-    return array_to_vector(F.expr(f"array({', '.join(filled)})"))
+    return array_to_vector(array_of(f"coalesce({number_sql(f)}, {_MISSING}D)" for f in fields))
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,12 @@ from typing import NamedTuple, Self
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import PROBABILITY, TARGET
-from riskloom.functions.names import column, double_array
-from riskloom.functions.numeric import coerce_numeric, nan_to_null, sigmoid
+from riskloom.functions.names import array_of, double_array, number_sql
+from riskloom.functions.numeric import nan_to_null, sigmoid
 from riskloom.models.base import BALANCED, ClassCounts, Learner, Model
 from riskloom.operators.ordering import count_values, exact_quantiles
 
@@ -32,7 +32,7 @@ class Logistic(Learner):
 
 
 class Term(NamedTuple):
-    """One field's part of a scorecard."""
+    """One field's part of a scorecard. Its expressions are SQL text, as there may be hundreds."""
 
     field: str
     fill: float
@@ -41,30 +41,27 @@ class Term(NamedTuple):
     coefficient: float = 0.0
     if_missing: float = 0.0
 
-    def standardised(self) -> Column:
+    @property
+    def standardised(self) -> str:
         """The filled value in standard deviations from the centre; 0 for a constant field."""
-        if not self.scale:
-            return F.lit(0.0)
-        return (_filled(self.field, self.fill) - self.centre) / self.scale
+        filled = f"coalesce({number_sql(self.field)}, {self.fill}D)"
+        return f"({filled} - {self.centre}D) / {self.scale}D" if self.scale else "0D"
 
-    def is_missing(self) -> Column:
+    @property
+    def is_missing(self) -> str:
         """1 where the fill stands in, else 0."""
-        return coerce_numeric(column(self.field)).isNull().cast("double")
+        return f"double({number_sql(self.field)} IS NULL)"
 
-    def log_odds(self) -> Column:
+    @property
+    def log_odds(self) -> str:
         """What the field adds to the margin."""
-        linear = self.standardised() * self.coefficient
-        return linear + self.is_missing() * self.if_missing if self.if_missing else linear
+        return f"({self.standardised} * {self.coefficient}D + {self.is_missing} * {self.if_missing}D)"
 
 
-def _filled(name: str, fill: float) -> Column:
-    return F.coalesce(coerce_numeric(column(name)), F.lit(fill))
-
-
-def _total(parts: Sequence[Column]) -> Column:
-    """Add up pairwise, which keeps the expression shallow for hundreds of parts."""
+def _total(parts: Sequence[str]) -> str:
+    """Add up pairwise, which keeps the expression shallow."""
     half = len(parts) // 2
-    return _total(parts[:half]) + _total(parts[half:]) if half else parts[0]
+    return f"({_total(parts[:half])} + {_total(parts[half:])})" if half else parts[0]
 
 
 @dataclass(frozen=True)
@@ -79,8 +76,8 @@ class Scorecard(Model):
         return tuple(term.field for term in self.terms)
 
     def score(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
-        margin = _total([F.lit(self.intercept), *[term.log_odds() for term in self.terms]])
-        return rows.withColumn(name, sigmoid(margin))
+        margin = _total([f"{self.intercept}D", *[term.log_odds for term in self.terms]])
+        return rows.withColumn(name, sigmoid(F.expr(margin)))
 
     def importances(self) -> dict[str, float]:
         """The signed coefficients; a positive one raises the risk."""
@@ -88,7 +85,7 @@ class Scorecard(Model):
 
     def explain(self, rows: DataFrame, background: DataFrame) -> DataFrame:
         """A term's Shapley value is its distance from its mean over the background."""
-        parts = [term.log_odds() for term in self.terms]
+        parts = [F.expr(term.log_odds) for term in self.terms]
         n_background, *means = background.agg(F.count("*"), *map(F.avg, parts)).first()
         means = [mean or 0.0 for mean in means]
         return (rows if n_background else rows.limit(0)).withColumns(
@@ -109,16 +106,14 @@ class Scorecard(Model):
 def _unweighted_terms(train: DataFrame, fields: Sequence[str]) -> list[Term]:
     """Each field's exact median, and its mean and spread once the median fills its gaps."""
     cells = train.select(F.posexplode(double_array(fields)).alias("field", "value"))
-    counts = count_values(cells.withColumn("value", nan_to_null("value")), ["field"])
-    medians = dict(exact_quantiles(counts, ["field"], {"median": 0.5}).collect())
-    fills = [medians.get(position, 0.0) for position in range(len(fields))]
-
-    def moments(value: Column) -> Column:
-        varies = (F.min(value) < F.max(value)).cast("double")
-        return F.struct(F.avg(value), F.stddev_pop(value) * varies)
+    cells = cells.withColumn("value", nan_to_null("value"))
+    medians = exact_quantiles(count_values(cells, ["field"]), ["field"], {"median": 0.5})
+    fills = dict.fromkeys(range(len(fields)), 0.0) | dict(medians.collect())
 
-    found = train.agg(*[moments(_filled(*pair)) for pair in zip(fields, fills)]).first()
-    return [Term(name, fill, *pair) for name, fill, pair in zip(fields, fills, found)]
+    filled = F.coalesce("value", F.get(F.lit(list(fills.values())), F.col("field")))
+    varies = (F.min(filled) < F.max(filled)).cast("double")
+    moments = cells.groupBy("field").agg(F.avg(filled), F.stddev_pop(filled) * varies)
+    return [Term(fields[i], fills[i], *spread) for i, *spread in sorted(moments.collect())]
 
 
 def fit_logistic(
@@ -126,9 +121,9 @@ def fit_logistic(
 ) -> Scorecard:
     """Fit a scorecard on rows that hold both classes."""
     terms = _unweighted_terms(train, fields)
-    flags = [term.is_missing() for term in terms] if settings.flag_missing else []
+    flags = [term.is_missing for term in terms] if settings.flag_missing else []
     examples = train.select(
-        array_to_vector(F.array(*[t.standardised() for t in terms], *flags)).alias("features"),
+        array_to_vector(array_of([term.standardised for term in terms] + flags)).alias("features"),
         F.col(TARGET).alias("label"),
         counts.weight_column(settings.positive_weight).alias("weight"),
     )

@@ -1,23 +1,25 @@
 """How far a current population has moved from a baseline.
 
 The operators take *observations*: one row per value, with grouping columns such as the field's
-name, the ``value`` and the flag ``is_current``. Equal values are counted before anything is
-shuffled or sorted.
+name, the ``value``, and its ``side``. Side 0 is the baseline. Sides 1 and up are current
+populations, such as weeks, each of which is compared with the whole baseline. Equal values are
+counted before anything is shuffled or sorted, with one count column per side, so the baseline is
+never copied.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import finite_or_null
-from riskloom.operators.frames import broadcast_if_small, melt, stack
+from riskloom.operators.frames import broadcast_if_small, local_frame, melt, stack
 from riskloom.operators.joins import join_groups
 from riskloom.operators.ordering import running_totals
+from riskloom.sources.concurrency import map_concurrently
 
-IS_CURRENT = "is_current"
-SIDES = ("baseline", "current")
+SIDE = "side"
 WASSERSTEIN, PSI = "wasserstein", "psi"
 
 # The least spread that a distance is divided by, and the share that stands in for an empty one.
@@ -27,54 +29,72 @@ EMPTY_SHARE = 0.0001
 
 @dataclass(frozen=True)
 class DriftLimits:
-    """The scores from which a field has drifted, and the share of fields from which a dataset has."""
+    """The scores from which a field has drifted, and the share of fields for a whole dataset."""
 
     wasserstein: float = 0.1
     psi: float = 0.2
     dataset_share: float = 0.5
 
 
-def reaches(score: Column, limit: float) -> Column:
+def reaches(score: Column, limit: Column | float) -> Column:
     """The drift verdict; false where there is no score."""
     return F.coalesce(score >= limit, F.lit(False))
 
 
-def side_counts(observations: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group and ``value``, its number of ``baseline`` and of ``current`` rows."""
-    return observations.groupBy(*by, "value").agg(
-        F.count_if(~F.col(IS_CURRENT)).alias("baseline"), F.count_if(IS_CURRENT).alias("current")
-    )
+def _count_columns(sides: int) -> list[str]:
+    return [f"n{side}" for side in range(sides + 1)]
 
 
-def finite_observations(observations: DataFrame) -> DataFrame:
-    """Without the values that no distance can be measured to: null, NaN and infinities."""
-    return observations.where(finite_or_null(F.col("value")).isNotNull())
+def side_counts(observations: DataFrame, by: Sequence[str], sides: int = 1) -> DataFrame:
+    """Per group and ``value``, its rows in the baseline, ``n0``, and on each current side."""
+    counts = [F.count_if(F.col(SIDE) == side).alias(f"n{side}") for side in range(sides + 1)]
+    return observations.groupBy(*by, "value").agg(*counts)
 
 
-def _area_between() -> Column:
-    baseline, current = (F.try_divide(f"running_{side}", f"total_{side}") for side in SIDES)
-    return F.sum(F.abs(baseline - current) * F.zeroifnull(F.col("next_value") - F.col("value")))
+def _finite(observations: DataFrame) -> DataFrame:
+    return observations.where(finite_or_null(F.col("value")).isNotNull())
 
 
-def _side_sizes() -> list[Column]:
-    return [F.sum(side).alias(f"n_{side}") for side in SIDES]
+def _compare_sides(
+    counts: DataFrame, by: Sequence[str], sides: int, measures: Callable[[int], list[Column]]
+) -> DataFrame:
+    """One row per group and current ``side``: both sizes, and the aggregates from ``measures``."""
+    comparisons = [
+        F.struct(
+            F.lit(side).alias(SIDE),
+            F.sum("n0").alias("n_baseline"),
+            F.sum(f"n{side}").alias("n_current"),
+            *measures(side),
+        )
+        for side in range(1, sides + 1)
+    ]
+    compared = counts.groupBy(*by).agg(F.array(*comparisons).alias("sides"))
+    return compared.select(*by, F.inline("sides"))
+
+
+def _area_between(side: int) -> Column:
+    baseline, current = (F.try_divide(f"running_n{i}", f"total_n{i}") for i in (0, side))
+    return F.sum(F.abs(baseline - current) * F.zeroifnull(F.col("next_value") - F.col("value")))
 
 
-def wasserstein(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The exact area between both sides' distribution functions, from finite :func:`side_counts`.
+def wasserstein(observations: DataFrame, by: Sequence[str], sides: int = 1) -> DataFrame:
+    """The exact area between the distribution functions of the finite values of two sides.
 
     ``score`` is that ``distance`` in baseline standard deviations. Both are null if a side is
     empty.
     """
-    massed = counts.withColumn("mass", F.col("baseline") * F.col("value"))
-    steps = running_totals(massed, by, ["value"], [*SIDES, "mass"], lead="value")
-    deviation = F.col("value") - F.try_divide("total_mass", "total_baseline")
-    variance = F.try_divide(F.sum(F.col("baseline") * deviation * deviation), F.sum("baseline"))
-    return steps.groupBy(*by).agg(
-        *_side_sizes(),
-        _area_between().alias("distance"),
-        (_area_between() / F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))).alias("score"),
-    )
+    counts = side_counts(_finite(observations), by, sides)
+    counts = counts.withColumn("mass", F.col("n0") * F.col("value"))
+    steps = running_totals(counts, by, ["value"], [*_count_columns(sides), "mass"], lead="value")
+    deviation = F.col("value") - F.try_divide("total_mass", "total_n0")
+    variance = F.try_divide(F.sum(F.col("n0") * deviation * deviation), F.sum("n0"))
+    spread = F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
+
+    def measures(side: int) -> list[Column]:
+        area = _area_between(side)
+        return [area.alias("distance"), (area / spread).alias("score")]
+
+    return _compare_sides(steps, by, sides, measures)
 
 
 def wasserstein_within(
@@ -86,10 +106,11 @@ def wasserstein_within(
     a value by about s/2 * sqrt(1 + z^2) and the score by at most s/2 * (2.83 + score). The grid
     covers all doubles with a bounded number of cells, however long the tails are.
     """
-    step = error / 2
-    values = finite_observations(observations)
-    moments = values.where(~F.col(IS_CURRENT)).groupBy(*by).agg(
-        F.avg("value").alias("centre"), F.stddev_pop("value").alias("spread")
+    step, values = error / 2, _finite(observations)
+    moments = (
+        values.where(F.col(SIDE) == 0)
+        .groupBy(*by)
+        .agg(F.avg("value").alias("centre"), F.stddev_pop("value").alias("spread"))
     )
     z = (F.col("value") - F.col("centre")) / F.greatest("spread", F.lit(MIN_SPREAD))
     cell = F.signum(z) * F.rint(F.asinh(F.abs(z)) / step)
@@ -101,10 +122,10 @@ def wasserstein_within(
     steps = counts.select(
         "*",
         F.lead("value").over(ascending).alias("next_value"),
-        *[F.sum(side).over(ascending).alias(f"running_{side}") for side in SIDES],
-        *[F.sum(side).over(whole).alias(f"total_{side}") for side in SIDES],
+        *[F.sum(name).over(ascending).alias(f"running_{name}") for name in _count_columns(1)],
+        *[F.sum(name).over(whole).alias(f"total_{name}") for name in _count_columns(1)],
     )
-    return steps.groupBy(*by).agg(*_side_sizes(), _area_between().alias("score"))
+    return _compare_sides(steps, by, 1, lambda side: [_area_between(side).alias("score")])
 
 
 def psi_term(baseline_share: Column, current_share: Column) -> Column:
@@ -116,75 +137,54 @@ def psi_term(baseline_share: Column, current_share: Column) -> Column:
     return (current - baseline) * F.log(current / baseline)
 
 
-def psi_contributions(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add both shares and the ``contribution`` to :func:`side_counts`; null if a side is empty."""
-    sizes = broadcast_if_small(counts.groupBy(*by).agg(*_side_sizes()))
-    shares = join_groups(counts, sizes, by).select(
-        *counts.columns, *[F.try_divide(side, f"n_{side}").alias(f"{side}_share") for side in SIDES]
-    )
-    term = psi_term(F.col("baseline_share"), F.col("current_share"))
-    return shares.withColumn("contribution", term)
+def side_shares(counts: DataFrame, by: Sequence[str], sides: int = 1) -> DataFrame:
+    """Add ``share0``, ``share1`` and so on to :func:`side_counts`; null for an empty side."""
+    sizes = counts.groupBy(*by).agg(*[F.sum(n).alias(f"total_{n}") for n in _count_columns(sides)])
+    shares = [F.try_divide(f"n{i}", f"total_n{i}").alias(f"share{i}") for i in range(sides + 1)]
+    return join_groups(counts, broadcast_if_small(sizes), by).select(*counts.columns, *shares)
 
 
-def psi(contributions: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The population stability index of each group of :func:`psi_contributions`, as ``score``."""
-    return contributions.groupBy(*by).agg(*_side_sizes(), F.sum("contribution").alias("score"))
+def psi(observations: DataFrame, by: Sequence[str], sides: int = 1) -> DataFrame:
+    """The population stability index as ``score``; null if a side is empty."""
 
+    def measures(side: int) -> list[Column]:
+        return [F.sum(psi_term(F.col("share0"), F.col(f"share{side}"))).alias("score")]
 
-def _counts_per_period(observations: DataFrame, periods: Sequence[str]) -> DataFrame:
-    """Side counts in which every period of the current rows faces the whole baseline."""
-    if not periods:
-        return side_counts(observations, ["field"])
-    counts = side_counts(observations, [*periods, "field"])
-    current = counts.where(F.col("current") > 0).withColumn("baseline", F.lit(0))
-    compared = broadcast_if_small(current.select(*periods, "field").distinct())
-    baseline = counts.where(F.col("baseline") > 0).withColumn("current", F.lit(0)).drop(*periods)
-    both = baseline.join(compared, "field").unionByName(current)
-    return both.groupBy(*periods, "field", "value").agg(*[F.sum(s).alias(s) for s in SIDES])
+    shares = side_shares(side_counts(observations, by, sides), by, sides)
+    return _compare_sides(shares, by, sides, measures)
 
 
 def field_drift(
-    baseline: DataFrame,
-    current: DataFrame,
+    rows: DataFrame,
     numeric: Sequence[str],
     categorical: Sequence[str],
-    periods: Sequence[str] = (),
+    sides: int = 1,
     limits: DriftLimits = DriftLimits(),
 ) -> DataFrame:
-    """One verdict per field: Wasserstein for numeric fields, PSI for categorical ones.
+    """One verdict per current ``side`` and ``field`` of rows that carry their ``side``.
 
-    ``periods`` names calendar columns of ``current``; each period is then judged on its own.
-    Returns ``field``, ``method``, ``n_values`` (of the current side), ``score`` and ``drifted``.
+    Numeric fields are judged by Wasserstein distance and categorical ones by PSI. Returns also
+    ``method``, ``n_values`` (of the current side), ``score`` and ``drifted``.
     """
     if both := sorted(set(numeric) & set(categorical)):
         raise ValueError(f"declared both numeric and categorical: {both}")
-    fields = [*numeric, *categorical]
-    rows = stack(
-        [
-            baseline.select(*fields, F.lit(False).alias(IS_CURRENT)),
-            current.select(*periods, *fields, F.lit(True).alias(IS_CURRENT)),
-        ]
-    ).withColumns(
-        {name: F.col(name).try_cast("double" if name in numeric else "string") for name in fields}
-    )
-    by, ids = [*periods, "field"], [*periods, IS_CURRENT]
-    scores = []
-    if numeric:
-        numbers = finite_observations(melt(rows, ids, numeric))
-        scores.append(wasserstein(_counts_per_period(numbers, periods), by))
-    if categorical:
-        labels = _counts_per_period(melt(rows, ids, categorical), periods)
-        scores.append(psi(psi_contributions(labels, by), by))
-
-    methods = F.map_from_arrays(
-        F.lit(fields), F.lit([WASSERSTEIN if name in numeric else PSI for name in fields])
+    methods = {WASSERSTEIN: (numeric, "double", wasserstein), PSI: (categorical, "string", psi)}
+
+    def compare(method: str) -> DataFrame:
+        fields, kind, operator = methods[method]
+        typed = rows.select(SIDE, *[F.col(name).try_cast(kind) for name in fields])
+        return operator(melt(typed, [SIDE], fields), ["field"], max(sides, 1))
+
+    spark, used = rows.sparkSession, [method for method in methods if methods[method][0]]
+    expected = local_frame(
+        spark,
+        [(side + 1, name, how) for side in range(sides) for how in used for name in methods[how][0]],
+        f"{SIDE} int, field string, method string",
     )
-    judged = current.select(*periods).distinct() if periods else current.sparkSession.range(0, 1, 1, 1)
-    expected = judged.select(*periods, F.explode(methods).alias("field", "method"))
+    scores = stack(map_concurrently(spark, compare, used))
     limit = F.when(F.col("method") == PSI, limits.psi).otherwise(limits.wasserstein)
-    return join_groups(expected, stack(scores), by, "left").select(
-        *by,
-        "method",
+    return expected.join(scores, [SIDE, "field"], "left").select(
+        *expected.columns,
         F.zeroifnull("n_current").alias("n_values"),
         "score",
         reaches(F.col("score"), limit).alias("drifted"),
@@ -192,8 +192,8 @@ def field_drift(
 
 
 def with_dataset_verdict(verdicts: DataFrame, limits: DriftLimits = DriftLimits()) -> DataFrame:
-    """Repeat on each field's row the share of drifted fields and the verdict on the dataset."""
-    share = F.avg(F.col("drifted").cast("double")).over(Window.partitionBy())
+    """Repeat on each field's row its side's share of drifted fields, and the overall verdict."""
+    share = F.avg(F.col("drifted").cast("double")).over(Window.partitionBy(SIDE))
     return verdicts.withColumn("drift_share", share).withColumn(
         "dataset_drift", F.col("drift_share") >= limits.dataset_share
     )

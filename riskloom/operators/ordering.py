@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from riskloom.operators.frames import broadcast_if_small
@@ -29,13 +29,14 @@ def _sliced(frame: DataFrame, by: Sequence[str], order: Sequence[Column | str])
 
 
 def _slice_totals(
-    sliced: DataFrame, by: Sequence[str], sums: Sequence[str], *others: Column
+    sliced: DataFrame, by: Sequence[str], sums: Sequence[str], first_of: str | None = None
 ) -> DataFrame:
     """Per slice and summed column: its own sum, the sum before it and the group's total."""
     group = Window.partitionBy(*by).orderBy(_SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    own = sliced.groupBy(*by, _SLICE).agg(*[F.sum(c).alias(f"_own_{c}") for c in sums], *others)
+    first = [F.min(first_of).alias("_first")] if first_of else []
+    own = sliced.groupBy(*by, _SLICE).agg(*[F.sum(c).alias(f"_own_{c}") for c in sums], *first)
     return own.select(
         "*",
         *[F.zeroifnull(F.sum(f"_own_{c}").over(earlier)).alias(f"_before_{c}") for c in sums],
@@ -43,10 +44,12 @@ def _slice_totals(
     )
 
 
-def _running(by: Sequence[str], order: Sequence[Column | str], name: str) -> Column:
-    so_far = Window.partitionBy(*by, _SLICE).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.col(f"_before_{name}") + F.sum(name).over(so_far)
+def _within_slice(by: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*by, _SLICE).orderBy(*order)
+
+
+def _sum_so_far(name: str, window: WindowSpec) -> Column:
+    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def running_totals(
@@ -61,18 +64,19 @@ def running_totals(
     Rows that tie in ``order`` stay in one slice, so aggregate them first or add a tie-break.
     ``lead`` names an ascending order column whose next value is added as ``next_<lead>``.
     """
-    sliced = _sliced(frame, by, order)
-    added = [_running(by, order, name).alias(f"running_{name}") for name in sums]
+    sliced, window = _sliced(frame, by, order), _within_slice(by, order)
+    slices = _slice_totals(sliced, by, sums, first_of=lead)
+    local = {f"running_{name}": _sum_so_far(name, window) for name in sums}
+    shifted = [(F.col(f"running_{c}") + F.col(f"_before_{c}")).alias(f"running_{c}") for c in sums]
     if lead:
-        slices = _slice_totals(sliced, by, sums, F.min(lead).alias("_first")).withColumn(
-            "_next_first", F.lead("_first").over(Window.partitionBy(*by).orderBy(_SLICE))
-        )
-        within = F.lead(lead).over(Window.partitionBy(*by, _SLICE).orderBy(*order))
-        added.append(F.coalesce(within, "_next_first").alias(f"next_{lead}"))
-    else:
-        slices = _slice_totals(sliced, by, sums)
-    joined = join_groups(sliced, broadcast_if_small(slices), [*by, _SLICE])
-    return joined.select(*frame.columns, *added, *[f"total_{name}" for name in sums])
+        next_slice = F.lead("_first").over(Window.partitionBy(*by).orderBy(_SLICE))
+        slices = slices.withColumn("_next_first", next_slice)
+        local["_next"] = F.lead(lead).over(window)
+        shifted.append(F.coalesce("_next", "_next_first").alias(f"next_{lead}"))
+    # Hashing slices to tasks would give some tasks several of them and others none.
+    placed = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), _SLICE)
+    joined = join_groups(placed.withColumns(local), broadcast_if_small(slices), [*by, _SLICE])
+    return joined.select(*frame.columns, *shifted, *[f"total_{name}" for name in sums])
 
 
 def with_position(
@@ -93,7 +97,7 @@ def with_position(
         )
     )
     counted = numbered.withColumn("_n", F.lit(1))
-    shifts = _slice_totals(counted, by, ["_n"], F.min(_ROW).alias("_first")).select(
+    shifts = _slice_totals(counted, by, ["_n"], first_of=_ROW).select(
         *by, _SLICE, (F.col("_before__n") - F.col("_first") + 1).alias("_shift")
     )
     joined = join_groups(numbered, broadcast_if_small(shifts), [*by, _SLICE])
@@ -120,7 +124,7 @@ def exact_quantiles(
     holds_rank = [(first <= F.ceil(rank)) & (F.floor(rank) < end) for rank in ranks.values()]
     wanted = _slice_totals(sliced, by, ["n"]).where(reduce(or_, holds_rank))
     ranked = join_groups(sliced, broadcast_if_small(wanted), [*by, _SLICE]).withColumn(
-        "_end", _running(by, ["value"], "n")
+        "_end", first + _sum_so_far("n", _within_slice(by, ["value"]))
     )
 
     def interpolate(rank: Column) -> Column:

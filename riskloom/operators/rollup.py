@@ -8,13 +8,13 @@ read and sends one row per task through the shuffle.
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from riskloom.fields import MISSING_INDICATOR
 from riskloom.functions.categories import position_in, text_array
-from riskloom.functions.names import column, display_name, quoted, storable_names
+from riskloom.functions.names import array_of, column, display_name, number_sql, storable_names
 from riskloom.functions.numeric import finite_or_null_sql
 from riskloom.operators.cleaning import columns_of_type
 from riskloom.operators.encoding import Categories
@@ -110,7 +110,7 @@ def rollup(
     numbers = [name for name in dict.fromkeys([*spec.statistics, *present]) if name in present]
     categories = {name: categories[name] for name in history.columns if name in (categories or {})}
 
-    inputs = [F.expr(f"nanvl(double({quoted(n)}), NULL) AS x{i}") for i, n in enumerate(numbers)]
+    inputs = [F.expr(f"{number_sql(name)} AS x{index}") for index, name in enumerate(numbers)]
     for index, (name, values) in enumerate(categories.items()):
         inputs.append(position_in(column(name), values, MISSING_INDICATOR).alias(f"c{index}"))
     if spec.segments:
@@ -137,24 +137,25 @@ def join_child_rollup(parents: DataFrame, children: DataFrame, key: str) -> Data
 
 def category_shares(history: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The share of a key's rows in each category that it has: one row per column and category."""
-    cells = melt(history.where(column(key).isNotNull()), [key], columns, "column_name", "category")
     counts = (
-        cells.fillna({"category": MISSING_INDICATOR})
+        melt(history, [key], columns, "column_name", "category")
+        .fillna({"category": MISSING_INDICATOR})
         .groupBy(key, "column_name", "category")
         .count()
     )
-    rows = F.sum("count").over(Window.partitionBy(key, "column_name"))
-    return counts.select(key, "column_name", "category", (F.col("count") / rows).alias("share"))
+    sizes = history.groupBy(key).agg(F.count("*").alias("n_rows"))
+    share = (F.col("count") / F.col("n_rows")).alias("share")
+    return counts.join(sizes, key).select(key, "column_name", "category", share)
 
 
 def _category_counts(history: DataFrame, key: str, name: str, values: Sequence[str]) -> DataFrame:
     """Per non-null key its ``n`` rows, and as array ``ones`` those with each of the values."""
-    ones = ", ".join(f"count_if(code = {code})" for code in range(len(values)))
+    ones = array_of((f"count_if(code = {code})" for code in range(len(values))), "bigint")
     return (
         history.where(column(key).isNotNull())
         .select(key, position_in(column(name), values, MISSING_INDICATOR).alias("code"))
         .groupBy(key)
-        .agg(F.count("*").alias("n"), F.expr(f"CAST(array({ones}) AS ARRAY<BIGINT>) AS ones"))
+        .agg(F.count("*").alias("n"), ones.alias("ones"))
     )
 
 
@@ -182,16 +183,13 @@ def mean_child_shares(
 
     ``link`` is unique among the parents; ``n_parents`` counts those that have children.
     """
-    means = ", ".join(f"avg(ones[{code}] / n)" for code in range(len(values)))
+    means = array_of(f"avg(ones[{code}] / n)" for code in range(len(values)))
     shares = (
         parents.where(column(key).isNotNull())
         .select(key, link)
         .join(_category_counts(children, link, name, values), link)
         .groupBy(key)
-        .agg(
-            F.count("*").alias("n_parents"),
-            F.expr(f"CAST(array({means}) AS ARRAY<DOUBLE>) AS shares"),
-        )
+        .agg(F.count("*").alias("n_parents"), means.alias("shares"))
     )
     cells = F.explode(F.map_from_arrays(text_array(values), "shares")).alias("category", "share")
     return shares.select(key, cells, "n_parents")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import (
+    FIELD_NAMES,
     LABEL_FIELDS,
     MODEL_CODES,
     NUMERIC_FIELDS,
@@ -16,27 +17,27 @@ from riskloom.functions.numeric import nan_to_null
 from riskloom.functions.times import utc_week
 from riskloom.operators.cleaning import labelled, text_columns
 from riskloom.operators.drift import (
-    IS_CURRENT,
+    SIDE,
     DriftLimits,
     field_drift,
-    finite_observations,
-    psi,
-    psi_contributions,
+    psi_term,
     reaches,
     side_counts,
+    side_shares,
     wasserstein,
     wasserstein_within,
     with_dataset_verdict,
 )
-from riskloom.operators.frames import broadcast_if_small, local_frame, melt
+from riskloom.operators.frames import broadcast_if_small, collect_bounded, local_frame, melt, stack
 from riskloom.operators.logs import timed
 from riskloom.operators.requests import once_per_request
-from riskloom.plans.snapshots import publish_snapshots, read_model_features, with_labels
+from riskloom.plans.snapshots import CURRENT, read_model_features, serving_snapshots, with_labels
 from riskloom.sources.tables import read_table, store_table
 from riskloom.sources.workspace import materialize, output_folder
 
 PAYMENT_MEASURES = ("amt_instalment", "amt_payment", "delay")
 RECENT_DAYS = 365
+MAX_WEEKS = 5_000
 
 
 def drift_report(
@@ -47,10 +48,10 @@ def drift_report(
 ) -> DataFrame:
     """Compare the current population with the baseline; store a verdict per field and overall."""
     out_dir = output_folder(spark, out_dir)
-    snapshots = publish_snapshots(read_model_features(spark, data_dir), out_dir)
-    baseline, current = (with_labels(rows, UNKNOWN_LABEL) for rows in snapshots.values())
-    verdicts = field_drift(baseline, current, NUMERIC_FIELDS, LABEL_FIELDS, limits=limits)
-    report = with_dataset_verdict(verdicts.drop("n_values"), limits)
+    rows = with_labels(serving_snapshots(spark, data_dir, out_dir), UNKNOWN_LABEL)
+    rows = rows.withColumn(SIDE, (F.col("dataset") == CURRENT).cast("int"))
+    verdicts = field_drift(rows, NUMERIC_FIELDS, LABEL_FIELDS, limits=limits)
+    report = with_dataset_verdict(verdicts, limits).drop(SIDE, "n_values")
     return store_table(report, out_dir, "drift_report")
 
 
@@ -59,56 +60,60 @@ def weekly_input_drift(
 ) -> DataFrame:
     """Compare each week's live request inputs with the baseline, field by field."""
     log = timed(read_table(spark, data_dir, "prediction_log")).where(F.col("inputs").isNotNull())
-    requests = log.select(REQUEST, utc_week(F.col("ts")).alias("week_start"), "inputs.*")
-    live = once_per_request(requests).withColumns(
-        {name: known_label(F.col(name), codes, UNKNOWN_LABEL) for name, codes in MODEL_CODES.items()}
+    week = utc_week(F.col("ts"))
+    mondays = sorted(collect_bounded(log.select(week).distinct(), MAX_WEEKS, "weeks in the log"))
+    weeks = F.lit([row[0] for row in mondays]).cast("array<date>")
+
+    requests = log.select(REQUEST, F.array_position(weeks, week).alias(SIDE), "inputs")
+    live = once_per_request(requests).select(SIDE, "inputs.*").withColumns(
+        {name: known_label(F.col(name), MODEL_CODES[name], UNKNOWN_LABEL) for name in LABEL_FIELDS}
     )
     baseline = with_labels(labelled(read_model_features(spark, data_dir)), UNKNOWN_LABEL)
-    return field_drift(
-        materialize(baseline), materialize(live), NUMERIC_FIELDS, LABEL_FIELDS, ["week_start"], limits
-    )
+    rows = materialize(stack([baseline.select(F.lit(0).alias(SIDE), *FIELD_NAMES), live]))
+    verdicts = field_drift(rows, NUMERIC_FIELDS, LABEL_FIELDS, len(mondays), limits)
+    return verdicts.select(F.element_at(weeks, F.col(SIDE)).alias("week_start"), "*").drop(SIDE)
 
 
 def psi_drift(spark: SparkSession, data_dir: str, limits: DriftLimits = DriftLimits()) -> DataFrame:
     """Give every category column's stability index and each category's contribution to it."""
     applications, by = read_table(spark, data_dir, "applications"), ["column_name"]
-    sided = applications.withColumn(IS_CURRENT, F.col(TARGET).isNull())
-    cells = melt(sided, [IS_CURRENT], text_columns(applications), *by).fillna(UNKNOWN_LABEL)
-    parts = psi_contributions(materialize(side_counts(cells, by)), by).dropna(subset="contribution")
-    return parts.join(broadcast_if_small(psi(parts, by)), by).select(
+    sided = applications.withColumn(SIDE, F.col(TARGET).isNull().cast("int"))
+    cells = melt(sided, [SIDE], text_columns(applications), *by).fillna(UNKNOWN_LABEL)
+    parts = side_shares(materialize(side_counts(cells, by)), by).select(
         *by,
         F.col("value").alias("category"),
-        "baseline_share",
-        "current_share",
-        "contribution",
-        F.col("score").alias("psi"),
-        reaches(F.col("score"), limits.psi).alias("drifted"),
+        F.col("share0").alias("baseline_share"),
+        F.col("share1").alias("current_share"),
+        psi_term(F.col("share0"), F.col("share1")).alias("contribution"),
+    )
+    indices = parts.groupBy(*by).agg(F.sum("contribution").alias("psi")).dropna()
+    return parts.join(broadcast_if_small(indices), by).withColumn(
+        "drifted", reaches(F.col("psi"), limits.psi)
     )
 
 
 def _payment_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     payments = read_table(spark, data_dir, "installments_payments").withColumns(
         {
-            IS_CURRENT: nan_to_null("days_instalment") >= -RECENT_DAYS,
+            SIDE: (nan_to_null("days_instalment") >= -RECENT_DAYS).cast("int"),
             "delay": F.col("days_entry_payment") - F.col("days_instalment"),
         }
     )
-    cells = melt(payments.dropna(subset=IS_CURRENT), [IS_CURRENT], PAYMENT_MEASURES, "measure")
-    return finite_observations(cells)
+    return melt(payments.dropna(subset=SIDE), [SIDE], PAYMENT_MEASURES, "measure")
 
 
 def _verdict_per_measure(scores: DataFrame, limits: DriftLimits) -> DataFrame:
-    measures = local_frame(scores.sparkSession, [(m,) for m in PAYMENT_MEASURES], "measure string")
+    measures = local_frame(scores.sparkSession, zip(PAYMENT_MEASURES), "measure string")
     complete = measures.join(scores, "measure", "left").fillna(0, ["n_baseline", "n_current"])
-    return complete.withColumn("drifted", reaches(F.col("score"), limits.wasserstein))
+    return complete.drop(SIDE).withColumn("drifted", reaches(F.col("score"), limits.wasserstein))
 
 
 def wasserstein_drift(
     spark: SparkSession, data_dir: str, limits: DriftLimits = DriftLimits()
 ) -> DataFrame:
     """Measure exactly how far the last year's payments have moved from older ones."""
-    counts = side_counts(_payment_observations(spark, data_dir), ["measure"])
-    return _verdict_per_measure(wasserstein(counts, ["measure"]), limits)
+    scores = wasserstein(_payment_observations(spark, data_dir), ["measure"])
+    return _verdict_per_measure(scores, limits)
 
 
 def wasserstein_drift_approx(

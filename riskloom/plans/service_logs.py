@@ -19,7 +19,6 @@ from riskloom.operators.logs import (
     trace_requests,
 )
 from riskloom.operators.ordering import moving_average, with_position
-from riskloom.operators.profiling import sketch_quantiles
 from riskloom.operators.requests import once_per_request
 from riskloom.sources.json_lines import read_log
 from riskloom.sources.keyed_table import KeyedTable, hash_bucket
@@ -52,10 +51,11 @@ def latency_percentiles_approx(
 ) -> DataFrame:
     """Report sketched median, P95 and P99 latency per monitored route and UTC day."""
     calls = _route_latencies(spark, data_dir).dropna(subset="latency_ms")
+    shares, accuracy = list(LATENCY_QUANTILES.values()), round(4 / rank_error)
     days = calls.groupBy("route", utc_date(F.col("ts")).alias("log_date")).agg(
         F.count("*").alias("n_calls"),
         F.avg("latency_ms").alias("mean_ms"),
-        sketch_quantiles(F.col("latency_ms"), LATENCY_QUANTILES.values(), rank_error).alias("found"),
+        F.percentile_approx("latency_ms", shares, accuracy).alias("found"),
     )
     quantiles = {name: F.col("found")[index] for index, name in enumerate(LATENCY_QUANTILES)}
     return days.withColumns(quantiles).drop("found")

@@ -1,7 +1,5 @@
 """The served model's fields for two populations: the labelled baseline and the current one."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +38,6 @@ def publish_snapshots(features: DataFrame, out_dir: str) -> dict[str, DataFrame]
     return snapshots
 
 
-def stack_snapshots(snapshots: Mapping[str, DataFrame]) -> DataFrame:
-    """Both populations in one frame, told apart by ``dataset``."""
-    return stack(
-        rows.select(APPLICANT, F.lit(name).alias("dataset"), *FIELD_NAMES)
-        for name, rows in snapshots.items()
-    )
-
-
 def with_labels(rows: DataFrame, fallback: str | None) -> DataFrame:
     """Turn the codes of the label fields back into text; ``fallback`` for any other code."""
     return rows.withColumns(
@@ -58,4 +48,7 @@ def with_labels(rows: DataFrame, fallback: str | None) -> DataFrame:
 def serving_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the model fields of the baseline and the current population, and return both."""
     features = read_model_features(spark, data_dir)
-    return stack_snapshots(publish_snapshots(features, output_folder(spark, out_dir)))
+    return stack(
+        rows.select(APPLICANT, F.lit(name).alias("dataset"), *FIELD_NAMES)
+        for name, rows in publish_snapshots(features, output_folder(spark, out_dir)).items()
+    )

@@ -5,8 +5,6 @@ import pytest
 
 from riskloom.operators.drift import (
     field_drift,
-    finite_observations,
-    side_counts,
     wasserstein,
     wasserstein_within,
     with_dataset_verdict,
@@ -14,14 +12,14 @@ from riskloom.operators.drift import (
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
-SCHEMA = "name string, is_current boolean, value double"
+SCHEMA = "name string, side int, value double"
 
 
 def observations(cases):
     return [
-        (name, is_current, float(value))
+        (name, side, float(value))
         for name, sides in cases.items()
-        for is_current, values in zip((False, True), sides)
+        for side, values in enumerate(sides)
         for value in values
     ]
 
@@ -40,8 +38,8 @@ def test_distances_of_hand_worked_cases(frame):
         "no baseline": ([], [1]),
         "no current": ([1, 2], []),
     }
-    counts = side_counts(finite_observations(frame(observations(cases), SCHEMA)), ["name"])
-    found = {row.name: row[1:] for row in wasserstein(counts, ["name"]).collect()}
+    rows = frame(observations(cases), SCHEMA)
+    found = {row.name: row[2:] for row in wasserstein(rows, ["name"]).collect()}
     assert found == {
         "shifted": pytest.approx((3, 3, 5, 5 / np.std([0, 1, 3]))),
         "same": (2, 4, 0, 0),
@@ -62,18 +60,18 @@ def test_the_screened_score_keeps_its_bound_on_hard_shapes(frame):
     }
     rows = frame(observations(cases | {"no baseline": ([], [1, 2])}), SCHEMA)
     found = {row.name: row for row in wasserstein_within(rows, ["name"]).collect()}
-    assert found["no baseline"][1:] == (0, 2, None)
+    assert found["no baseline"][2:] == (0, 2, None)
     for name, sides in cases.items():
         exact = area_score(*sides)
         assert abs(found[name].score - exact) <= 0.005 * (1 + exact), name
 
 
 def test_each_field_and_the_dataset_get_a_verdict(frame):
-    schema = "amount double, gap double, label string"
-    baseline = frame([(1.0, None, "a")] * 5 + [(2.0, None, "b")] * 5, schema)
-    current = frame([(1.0, 1.0, "a"), (2.0, 1.0, "a")] * 4 + [(None, 1.0, "b")] * 2, schema)
-    report = with_dataset_verdict(field_drift(baseline, current, ["amount", "gap"], ["label"]))
-    assert sorted(report.collect()) == [
+    baseline = [(0, 1.0, None, "a"), (0, 2.0, None, "b")] * 5
+    current = [(1, 1.0, 1.0, "a"), (1, 2.0, 1.0, "a")] * 4 + [(1, None, 1.0, "b")] * 2
+    rows = frame(baseline + current, "side int, amount double, gap double, label string")
+    report = with_dataset_verdict(field_drift(rows, ["amount", "gap"], ["label"]))
+    assert sorted(report.drop("side").collect()) == [
         ("amount", "wasserstein", 8, 0.0, False, 1 / 3, False),
         ("gap", "wasserstein", 10, None, False, 1 / 3, False),
         ("label", "psi", 10, pytest.approx(0.415888, abs=1e-6), True, 1 / 3, False),
@@ -91,13 +89,13 @@ def test_every_period_faces_the_whole_baseline(frame):
         np.array([-5.0, -4.0]),
         np.array([500.0, 500.0, 501.0]),
     ]
-    live = frame([(w, x) for w, values in enumerate(weeks) for x in values], "week int, x double")
-    verdicts = field_drift(frame(zip(baseline), "x double"), live, ["x"], [], ["week"])
+    rows = frame(observations({"x": [baseline, *weeks]}), "name string, side int, x double")
+    verdicts = field_drift(rows, ["x"], [], sides=len(weeks))
     scores = [row.score for row in sorted(verdicts.collect())]
     assert scores == pytest.approx([area_score(baseline, values) for values in weeks], abs=1e-10)
 
 
 def test_a_field_cannot_be_of_both_kinds(frame):
-    rows = frame([], "x double")
+    rows = frame([], "side int, x double")
     with pytest.raises(ValueError, match="both numeric and categorical"):
-        field_drift(rows, rows, ["x"], ["x"])
+        field_drift(rows, ["x"], ["x"])
