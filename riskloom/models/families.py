@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from riskloom.models.base import BALANCED, ClassCounts, Fit, Learner, Model, count_classes
 from riskloom.models.baseline import PriorDraw, PriorDrawModel
 from riskloom.models.boosting import Boosting, fit_boosted
+from riskloom.models.ensemble import Node, TreeEnsemble
 from riskloom.models.forest import Forest, fit_forest
 from riskloom.models.logistic import Logistic, fit_logistic
 from riskloom.operators.cleaning import labelled
@@ -17,6 +18,7 @@ from riskloom.sources.concurrency import map_concurrently
 # Roughly the number of repaid loans per default.
 FIXED_POSITIVE_WEIGHT = 11.5
 
+_CERTAIN_MARGIN = 30.0
 _DEEP_TREES = Boosting(
     max_depth=6,
     max_leaves=64,
@@ -51,8 +53,11 @@ def learner_for(family: str, **parameters) -> Learner:
 
 
 def _fit_alone(rows: DataFrame, fit: Fit, counts: ClassCounts) -> Model:
-    if isinstance(fit.learner, PriorDraw) or not counts.has_both:
+    if isinstance(fit.learner, PriorDraw):
         return PriorDrawModel(tuple(fit.fields), counts.prior, fit.learner.seed)
+    if not counts.has_both:
+        margin = _CERTAIN_MARGIN if counts.positive else -_CERTAIN_MARGIN
+        return TreeEnsemble(tuple(fit.fields), [[Node(value=margin)]])
     train = {Logistic: fit_logistic, Forest: fit_forest}[type(fit.learner)]
     return train(labelled(rows).where(fit.subset), fit.fields, fit.learner, counts)
 

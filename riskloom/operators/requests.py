@@ -22,8 +22,11 @@ API_CHANNEL, FORM_CHANNEL = "api", "form"
 STATUS_OK, STATUS_REJECTED = 200, 422
 MALFORMED_BODY = "body:malformed"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_body"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def on_channel(requests: DataFrame, channel: str) -> DataFrame:
@@ -52,16 +55,18 @@ def _with_body_texts(requests: DataFrame) -> DataFrame:
     """Add ``_texts``, each model field's JSON value as text, or null if the body is malformed.
 
     Spark's parser stops after one value and would overlook whatever follows it. The body is
-    therefore parsed as the first of two array elements; the second carries the body's own hash.
+    therefore parsed as the first of two list elements; the second carries the body's own hash.
     """
     seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit("["), "body", F.lit(f',{{"{_END}":"'), seal, F.lit('"}]'))
-    members = ", ".join(f"{name} string" for name in (*FIELD_NAMES, _END))
-    parsed = requests.withColumn(
-        "_texts", F.from_json(sealed, f"array<struct<{members}>>", _STRICT_JSON)
+    sealed = F.concat(F.lit('{"pair":['), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    members = ", ".join(f"{name} string" for name in (*FIELD_NAMES, "_seal"))
+    schema = f"pair array<struct<{members}>>, corrupt string"
+    parsed = requests.withColumn("_parsed", F.from_json(sealed, schema, _STRICT_JSON))
+    pair = F.col("_parsed.pair")
+    is_one_object = (
+        F.col("_parsed.corrupt").isNull() & (F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == seal)
     )
-    is_one_object = (F.size("_texts") == 2) & (F.get("_texts", 1)[_END] == seal)
-    return parsed.withColumn("_texts", F.when(is_one_object, F.get("_texts", 0)))
+    return parsed.withColumn("_texts", F.when(is_one_object, F.get(pair, 0)))
 
 
 def _violation(field: ModelField) -> Column:

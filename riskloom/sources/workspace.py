@@ -49,8 +49,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to this folder ran to its end."""
-    return exists(spark, f"{path}/_SUCCESS")
+    """Whether the path is a single file, or a folder whose Spark write ran to its end."""
+    file_system, location = locate(spark, path)
+    return file_system.isFile(location) or exists(spark, f"{path}/_SUCCESS")
 
 
 def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:

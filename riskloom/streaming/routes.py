@@ -7,9 +7,12 @@ from pyspark.sql.types import StructType
 
 from riskloom.fields import REQUEST
 from riskloom.functions.times import utc_date, utc_hour
+from riskloom.operators.frames import local_frame
 from riskloom.operators.logs import gauge, monitored_calls, route_measures, route_summary, timed
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.tables import read_table, store_table
+from riskloom.sources.schemas import API_CALLS
+from riskloom.sources.tables import read_table, store_table, table_path
+from riskloom.sources.workspace import exists
 from riskloom.streaming.io import first_deliveries, start_batches, start_upserts
 
 _SUMMARY_TABLE = "route_summary"
@@ -25,7 +28,9 @@ def start_route_summary(calls: DataFrame, out_dir: str, trigger: dict | None = N
 
 
 def read_route_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The summary as last published."""
+    """The summary as last published; empty before the first batch."""
+    if not exists(spark, table_path(out_dir, _SUMMARY_TABLE)):
+        return route_summary(local_frame(spark, [], API_CALLS))
     return read_table(spark, out_dir, _SUMMARY_TABLE)
 
 

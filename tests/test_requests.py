@@ -1,10 +1,10 @@
 import json
+import math
+import random
 from datetime import UTC, datetime
 from pathlib import Path
 
-import pytest
-
-from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES
+from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES, MODEL_FIELDS
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.ensemble import Node, TreeEnsemble
 from riskloom.operators.edits import rescore
@@ -85,6 +85,55 @@ def test_every_violation_is_listed(frame):
     assert all(row.is_valid == (row.inputs is not None) == (not row.violations) for row in checked)
 
 
+def strict_json(text):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    try:
+        return json.loads(text, parse_constant=refuse, parse_int=float)
+    except ValueError:
+        return None
+
+
+def broken_rule(field, value):
+    if value is None:
+        return field.required and "required"
+    if field.codes:
+        return value not in list(field.codes) and "enum"
+    if isinstance(value, str) and value == value.strip():
+        value = strict_json(value)
+    if not isinstance(value, float) or not math.isfinite(value) or (field.whole and value % 1):
+        return "type"
+    too_low = field.at_least is not None and value < field.at_least
+    too_high = field.at_most is not None and value > field.at_most
+    return (too_low or too_high or (field.above is not None and value <= field.above)) and "range"
+
+
+def violations_one_by_one(text):
+    record = strict_json(text)
+    if not isinstance(record, dict):
+        return ["body:malformed"]
+    rules = {field.name: broken_rule(field, record.get(field.name)) for field in MODEL_FIELDS}
+    return sorted(f"{name}:{rule}" for name, rule in rules.items() if rule)
+
+
+def test_randomly_damaged_bodies_are_judged_as_by_a_strict_parser(frame):
+    draw = random.Random(11)
+    nested = {"a": [1, {"b": "c"}, None, True], "d": 'e"f'}
+    originals = [VALID_BODY, body(note=nested, own_car_age=nested, ext_source_1="0.5")]
+    splinters = [*'{}[],:"\\-+.e0 \t\né', "", "", "null", '\\"', "\\u12", "//", "1e999"]
+    bodies = []
+    for _ in range(20_000):
+        text = draw.choice(originals)
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(text) + 1)
+            text = text[:place] + draw.choice(splinters) + text[place + draw.randint(0, 2) :]
+        bodies.append(text)
+    checked = validate(frame(enumerate(bodies), "id int, body string").repartition(4))
+    found = dict(checked.select("id", "violations").collect())
+    assert [text for i, text in enumerate(bodies) if found[i] != violations_one_by_one(text)] == []
+
+
 def test_the_decision_uses_the_unrounded_probability(frame):
     bodies = [body(ext_source_2=0.5), body(ext_source_2=0.6), body(ext_source_2=2)]
     answers = answer(frame(enumerate(bodies), "id int, body string"), BUNDLE).orderBy("id")
