@@ -1,3 +1 @@
 """Loan default risk on Spark: features, models, scoring and monitoring."""
-
-__version__ = "0.1.0"

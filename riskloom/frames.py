@@ -1,17 +1,19 @@
-"""Reshaping, and the size checks that guard every collect and broadcast."""
+"""Helpers for any frame: reshaping, and the size checks that guard every collect and broadcast."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
-from riskloom.functions.names import quoted
+from riskloom.functions.names import column, quoted
+from riskloom.functions.numeric import nan_to_null
 
 MAX_BROADCAST_ROWS = 200_000
+FLOATING = (DoubleType, FloatType)
 
 
 def local_frame(
@@ -59,7 +61,27 @@ def melt(
     value: str = "value",
 ) -> DataFrame:
     """One row per input row and listed column, so that one job serves any number of columns."""
-    return frame.unpivot(list(ids), [quoted(column) for column in columns], name, value)
+    return frame.unpivot(list(ids), list(map(quoted, columns)), name, value)
+
+
+def columns_of_type(frame: DataFrame, *kinds: type[DataType]) -> list[str]:
+    """Names of the columns of the given types, in table order."""
+    return [field.name for field in frame.schema if isinstance(field.dataType, kinds)]
+
+
+def _without_nan(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        members = [_without_nan(value[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(value.isNotNull(), F.struct(*members))
+    return nan_to_null(value) if isinstance(kind, FLOATING) else value
+
+
+def without_nan(frame: DataFrame) -> DataFrame:
+    """Turn NaN into null everywhere, inside records too."""
+    names = columns_of_type(frame, StructType, *FLOATING)
+    return frame.withColumns(
+        {name: _without_nan(column(name), frame.schema[name].dataType) for name in names}
+    )
 
 
 def task_slots(frame: DataFrame) -> int:

@@ -58,7 +58,7 @@ def _sweep(bins, rows, slopes, cells, leaves, n_bins: int):
 
 
 def leaf_statistics(trees, bins: np.ndarray, rows: np.ndarray, slopes: np.ndarray, n_bins: int):
-    """Yield ``(tree, leaf), total, histogram`` for trees given as ``(nodes, open leaves, fields)``.
+    """Yield ``(tree, leaf), total, histogram`` for trees given as ``nodes, open leaves, fields``.
 
     Only an open leaf has a histogram, shaped field by bin. Small trees share one sweep over the
     rows, in which a row's *cell* is the combination of its leaves.
@@ -87,9 +87,9 @@ def leaf_statistics(trees, bins: np.ndarray, rows: np.ndarray, slopes: np.ndarra
 
 
 def best_split(histogram: np.ndarray, l1: float, l2: float, min_hessian: float):
-    """The best ``(gain, field position, last left bin, missing_left, left gradient, left hessian)``.
+    """The most gainful split that leaves ``min_hessian`` on both sides, or ``None``.
 
-    ``None`` if no split leaves ``min_hessian`` on both sides.
+    It is given as gain, field position, last left bin, missing_left, left gradient, left hessian.
     """
 
     def quality(sums):

@@ -11,28 +11,63 @@ import numpy as np
 
 from riskloom.kernels.trees import LEAF, value_goes_left
 
+_MAX_LISTED_TESTS = 10
+
+
+def _routes(tree, matrix: np.ndarray):
+    """Each row's *route*, and per test whether each route goes left.
+
+    A small tree has fewer combinations of outcomes than a batch has rows, so those are its routes.
+    In a large tree every row is a route of its own.
+    """
+    outcomes = {
+        node: value_goes_left(matrix[field], threshold, missing_left)
+        for node, (field, threshold, missing_left, *_) in enumerate(tree)
+        if field != LEAF
+    }
+    if len(outcomes) > _MAX_LISTED_TESTS:
+        return np.arange(matrix.shape[1]), outcomes
+    route_of_row, routes = np.zeros(matrix.shape[1], np.uint16), np.arange(1 << len(outcomes))
+    for is_left in reversed(outcomes.values()):
+        route_of_row += route_of_row + is_left
+    goes_left = {node: routes & (1 << bit) > 0 for bit, node in enumerate(outcomes)}
+    return route_of_row.astype(np.intp), goes_left
 
-def leaf_patterns(trees, matrix: np.ndarray):
-    """Yield per leaf its value, the fields tested on its path and each row's pattern as bits."""
-    for tree in trees:
-        pending = [(0, (), np.zeros(matrix.shape[1], np.uint16))]
-        while pending:
-            node, path, failed = pending.pop()
-            field, threshold, missing_left, left, right, value = tree[node][:6]
-            if field == LEAF:
-                yield value, path, failed
-                continue
-            path = path if field in path else (*path, field)
-            bit = np.uint16(1 << path.index(field))
-            is_left = value_goes_left(matrix[field], threshold, missing_left)
-            pending.append((left, path, failed | (~is_left * bit)))
-            pending.append((right, path, failed | (is_left * bit)))
+
+def _leaf_patterns(tree, goes_left):
+    """Yield per leaf its value, the fields tested on its path and each route's pattern as bits."""
+    pending = [(0, (), np.zeros(1, np.uint16))]
+    while pending:
+        node, path, failed = pending.pop()
+        field, _, _, left, right, value = tree[node][:6]
+        if field == LEAF:
+            yield value, path, failed
+            continue
+        path = path if field in path else (*path, field)
+        bit = np.uint16(1 << path.index(field))
+        pending.append((left, path, failed | (~goes_left[node] * bit)))
+        pending.append((right, path, failed | (goes_left[node] * bit)))
+
+
+def leaf_shapes(trees, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each leaf's value and its number of path fields, in the order of :func:`pattern_counts`."""
+    shapes = [
+        (value, len(path))
+        for tree in trees
+        for value, path, _ in _leaf_patterns(tree, _routes(tree, np.empty((width, 0)))[1])
+    ]
+    return tuple(map(np.array, zip(*shapes)))
 
 
 def pattern_counts(trees, matrix: np.ndarray) -> np.ndarray:
     """How many rows have each pattern, leaf after leaf."""
-    leaves = leaf_patterns(trees, matrix)
-    return np.concatenate([np.bincount(bits, minlength=1 << len(path)) for _, path, bits in leaves])
+    counts = []
+    for tree in trees:
+        route_of_row, goes_left = _routes(tree, matrix)
+        travellers = np.bincount(route_of_row)
+        for _, path, patterns in _leaf_patterns(tree, goes_left):
+            counts.append(np.bincount(patterns[: len(travellers)], travellers, 1 << len(path)))
+    return np.concatenate(counts).astype(np.int64)
 
 
 def pattern_payoffs(width: int) -> np.ndarray:
@@ -57,13 +92,16 @@ def pattern_payoffs(width: int) -> np.ndarray:
 
 def attributions(trees, matrix: np.ndarray, pattern_shares: np.ndarray, payoffs) -> np.ndarray:
     """Fields-by-rows Shapley values against a background given as shares of its patterns."""
-    result = np.zeros(matrix.shape)
-    start = 0
-    for value, path, bits in leaf_patterns(trees, matrix):
-        end = start + (1 << len(path))
-        by_pattern = payoffs[len(path)] @ (pattern_shares[start:end] * value)
-        patterns = bits.astype(np.intp)
-        for field, values in zip(path, by_pattern):
-            result[field] += values.take(patterns)
-        start = end
+    result, start = np.zeros(matrix.shape), 0
+    for tree in trees:
+        route_of_row, goes_left = _routes(tree, matrix)
+        by_route = {}
+        for value, path, patterns in _leaf_patterns(tree, goes_left):
+            end = start + (1 << len(path))
+            by_pattern = payoffs[len(path)] @ (pattern_shares[start:end] * value)
+            for field, values in zip(path, by_pattern.take(patterns, axis=1)):
+                by_route[field] = by_route.get(field, 0) + values
+            start = end
+        for field, values in by_route.items():
+            result[field] += values[route_of_row]
     return result

@@ -23,20 +23,22 @@ def value_goes_left(values: np.ndarray, threshold: float, missing_left: bool) ->
 
 def reached_leaves(tree, matrix: np.ndarray, goes_left=value_goes_left) -> np.ndarray:
     """The leaf at which each row ends. Choosing by arithmetic keeps the work free of branches."""
+    number = np.int8 if len(tree) <= 128 else np.int32
 
     def descend(node: int):
         field, threshold, missing_left, left, right = tree[node][:5]
         if field == LEAF:
-            return np.int16(node)
+            return number(node)
         on_left, on_right = descend(left), descend(right)
-        return on_right + goes_left(matrix[field], threshold, missing_left) * (on_left - on_right)
+        is_left = goes_left(matrix[field], threshold, missing_left).view(np.int8)
+        return on_right + is_left * (on_left - on_right)
 
-    return np.zeros(matrix.shape[1], np.int16) if tree[0][0] == LEAF else descend(0)
+    return np.full(matrix.shape[1], descend(0), np.intp)
 
 
 def leaf_sums(trees, matrix: np.ndarray, goes_left=value_goes_left) -> np.ndarray:
     """Each row's leaf values, added up in tree order."""
     sums = np.zeros(matrix.shape[1])
     for tree in trees:
-        sums += np.array([node[5] for node in tree]).take(reached_leaves(tree, matrix, goes_left))
+        sums += np.array([node[5] for node in tree])[reached_leaves(tree, matrix, goes_left)]
     return sums

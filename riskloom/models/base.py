@@ -51,7 +51,8 @@ class ClassCounts:
 
 def count_classes(rows: DataFrame, subsets: Sequence[Column]) -> list[ClassCounts]:
     """The class counts of several subsets of the rows, in one pass."""
-    cells = [F.count_if(subset & (F.col(TARGET) == label)) for subset in subsets for label in (0, 1)]
+    classes = [F.col(TARGET) == 0, F.col(TARGET) == 1]
+    cells = [F.count_if(subset & in_class) for subset in subsets for in_class in classes]
     counts = rows.agg(F.array(*cells)).first()[0]
     return [ClassCounts(*pair) for pair in zip(counts[::2], counts[1::2])]
 

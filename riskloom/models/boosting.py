@@ -2,24 +2,18 @@
 
 MLlib's booster has no leaf limit, no L1 or L2 penalty and no missing values, and it scans the data
 once per tree level and per model. Ranking, tuning and cross-validation need up to 24 models of
-300 trees, so here the scans are shared:
+300 trees, so here there is one scan per tree, and all models of a call share it:
 
 * The rows are binned once, to a byte per value, and stored in shards in the shared folder.
-* A *pass* sums gradients by leaf, field and bin in every shard, merges the sums by leaf through a
-  shuffle, and collects one small row per leaf: its best split.
-* All models of a call ride on the same passes.
-* Each pass starts a tree, deepens the unfinished ones by a level and finishes the oldest. The
-  finished tree gets its leaf values from that pass's gradients, so it corrects exactly what the
-  trees before it left; only its upper splits were chosen a few trees earlier.
+* A *pass* sums gradients by leaf, field and bin in every shard, merges the sums by leaf, and
+  collects one small row per leaf: its best split.
 
 A pass is a pure function of the stored shards and the trees so far. A lost executor therefore costs
 a task retry, and neither file layout nor cluster size changes the model.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import or_
 
@@ -34,7 +28,6 @@ from riskloom.functions.names import double_array
 from riskloom.functions.numeric import nan_to_null
 from riskloom.kernels.blocks import (
     BLOCK,
-    HELD_OUT,
     PROPOSAL,
     STATISTICS,
     as_proposals,
@@ -44,9 +37,9 @@ from riskloom.kernels.blocks import (
     sum_statistics,
     with_margins,
 )
-from riskloom.kernels.trees import LEAF
-from riskloom.models.base import ClassCounts, Fit, Learner
-from riskloom.models.ensemble import Node, TreeEnsemble
+from riskloom.models.base import ClassCounts, Fit
+from riskloom.models.ensemble import TreeEnsemble
+from riskloom.models.tree_growth import Boosting, FitProgress
 from riskloom.operators.ordering import count_values, running_totals
 from riskloom.operators.sampling import ticket, uniform
 from riskloom.sources.workspace import materialize
@@ -55,139 +48,11 @@ from riskloom.sources.workspace import materialize
 MIN_SHARD_ROWS = 16_384
 MAX_SHARD_BYTES = 128 << 20
 
+_BYTES_PER_BIN = 16
+_BYTES_PER_ROW_AND_FIT = 12
 _MERGE_FAN_IN = 64
 _MAX_COLLECTED_BYTES = 8 << 20
 _PASSES_PER_MARGIN_REFRESH = 32
-_LEAF_COLUMNS = ("fit", "tree", "leaf")
-
-
-@dataclass(frozen=True)
-class Boosting(Learner):
-    """Boosted trees for logistic loss. The defaults are those of the production model.
-
-    A leaf needs a hessian of ``min_leaf_hessian``, or ``min_leaf_share`` of the training set's if
-    that is less, so that small training sets can still split. With ``patience``, a share of the
-    rows is held out, and the fit ends once that many trees have brought no gain on them.
-    """
-
-    rounds: int = 300
-    learning_rate: float = 0.04
-    max_depth: int = 4
-    max_leaves: int = 8
-    max_bins: int = 127
-    row_fraction: float = 0.7
-    column_fraction: float = 0.8
-    l1: float = 1.1
-    l2: float = 1.0
-    min_split_gain: float = 0.02
-    min_leaf_hessian: float = 100.0
-    min_leaf_share: float = 0.03
-    patience: int | None = None
-    held_out_share: float = 0.15
-
-    def __post_init__(self):
-        if not (2 <= self.max_bins <= 255 and 1 <= self.max_depth <= 12 and self.rounds >= 1):
-            raise ValueError("boosting needs 2 to 255 bins, a depth of 1 to 12 and at least 1 tree")
-        if not (0 < self.row_fraction <= 1 and 0 < self.column_fraction <= 1):
-            raise ValueError("the row and column fractions must be above 0 and at most 1")
-        if min(self.min_leaf_hessian, self.min_leaf_share) <= 0:
-            raise ValueError("the least leaf hessian and share must be above 0")
-
-
-@dataclass
-class _GrowingTree:
-    """An unfinished tree. Its thresholds are bin numbers."""
-
-    fields: np.ndarray
-    nodes: list[Node] = field(default_factory=lambda: [Node()])
-    open_leaves: list[int] = field(default_factory=lambda: [0])
-    depth: int = 0
-
-    def deepen(self, leaves: Sequence[Row], settings: Boosting) -> None:
-        """Refresh every leaf's value and make the most gainful splits that the leaf limit allows."""
-
-        def new_leaf(gradient: float, hessian: float) -> Node:
-            pull = math.copysign(max(abs(gradient) - settings.l1, 0.0), -gradient)
-            return Node(value=settings.learning_rate * pull / (hessian + settings.l2 or 1.0))
-
-        for row in leaves:
-            self.nodes[row.leaf] = new_leaf(row.gradient, row.hessian)
-        gainful = [r for r in leaves if r.gain is not None and r.gain > settings.min_split_gain]
-        room = settings.max_leaves - len(leaves)
-        self.open_leaves = []
-        for row in sorted(gainful, key=lambda row: (-row.gain, row.leaf))[:room]:
-            children = [len(self.nodes), len(self.nodes) + 1]
-            test = int(self.fields[row.field_position]), row.last_bin, row.missing_left
-            self.nodes[row.leaf] = Node(*test, *children, gain=row.gain)
-            self.nodes += [
-                new_leaf(row.left_gradient, row.left_hessian),
-                new_leaf(row.gradient - row.left_gradient, row.hessian - row.left_hessian),
-            ]
-            if len(gainful) < room:
-                self.open_leaves += children
-        self.depth += 1
-
-
-class _Progress:
-    """The trees of one fit so far. The first is a single leaf with the prior's log-odds."""
-
-    def __init__(self, fit: Fit, counts: ClassCounts, all_fields: Sequence[str]):
-        self.settings: Boosting = fit.learner
-        self.field_names = tuple(fit.fields)
-        self.fields = [all_fields.index(name) for name in fit.fields]
-        self.random = np.random.default_rng(self.settings.seed)
-        negative, positive = counts.masses(self.settings.positive_weight)
-        self.finished = [[tuple(Node(value=math.log(positive / negative)))]]
-        self.growing: list[_GrowingTree] = []
-        self.best_loss, self.best_size = math.inf, None
-
-        hessian = self.settings.row_fraction * negative * positive / (negative + positive)
-        floor = min(self.settings.min_leaf_hessian, self.settings.min_leaf_share * hessian)
-        self.split_limits = self.settings.l1, self.settings.l2, floor
-
-    @property
-    def is_done(self) -> bool:
-        stalled = self.best_size and len(self.finished) - self.best_size > self.settings.patience
-        return bool(stalled) or len(self.finished) > self.settings.rounds
-
-    def next_request(self, trees_in_margins: int) -> dict:
-        """Start a tree if more are wanted, and say what the next pass has to measure."""
-        settings = self.settings
-        if len(self.finished) + len(self.growing) <= settings.rounds:
-            n_fields = max(round(len(self.fields) * settings.column_fraction), 1)
-            drawn = np.sort(self.random.choice(self.fields, n_fields, replace=False))
-            self.growing.insert(0, _GrowingTree(drawn))
-        return {
-            "recent_trees": self.finished[trees_in_margins:],
-            "growing": [(list(map(tuple, t.nodes)), t.open_leaves, t.fields) for t in self.growing],
-            # Multiplying by an odd number permutes the tickets; the lowest ones are drawn.
-            "shuffler": int(self.random.integers(1 << 63)) * 2 + 1,
-            "last_ticket": int(settings.row_fraction * 2**64) - 1,
-        }
-
-    def advance(self, leaves_by_tree: dict[int, list[Row]]) -> None:
-        """Take in the results of a pass."""
-        for held_out in leaves_by_tree[HELD_OUT]:
-            if held_out.gradient < self.best_loss:
-                self.best_loss, self.best_size = held_out.gradient, len(self.finished)
-        for number, tree in enumerate(self.growing):
-            tree.deepen(leaves_by_tree[number], self.settings)
-        if self.growing[-1].depth == self.settings.max_depth:
-            self.finished.append(list(map(tuple, self.growing.pop().nodes)))
-
-    def to_model(self, edges: Sequence[np.ndarray]) -> TreeEnsemble:
-        """The trees worth keeping, with bins turned back into values."""
-
-        def in_values(node: Node) -> Node:
-            if node.field == LEAF:
-                return node
-            upper_ends = [-math.inf, *edges[node.field].tolist(), math.inf]
-            return node._replace(
-                field=self.fields.index(node.field), threshold=upper_ends[node.threshold]
-            )
-
-        kept = self.finished[: self.best_size and max(self.best_size, 2)]
-        return TreeEnsemble(self.field_names, [[in_values(Node(*n)) for n in tree] for tree in kept])
 
 
 def bin_edges(rows: DataFrame, fields: Sequence[str], max_bins: int) -> list[np.ndarray]:
@@ -204,25 +69,36 @@ def bin_edges(rows: DataFrame, fields: Sequence[str], max_bins: int) -> list[np.
     return [np.sort(values[owners == position]) for position in range(len(fields))]
 
 
+def _cores(frame: DataFrame) -> int:
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 def _map(frame: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
-    return frame.mapInArrow(lambda batches: step(batches), from_arrow_schema(schema))
+    return frame.mapInArrow(step, from_arrow_schema(schema))
 
 
 def _signed_weight(fit: Fit, counts: ClassCounts) -> Column:
+    """A row's weight in one fit: 0 outside its subset, negative if held out for early stopping."""
     settings: Boosting = fit.learner
     weight = counts.weight_column(settings.positive_weight)
-    if settings.patience:
+    if settings.patience is not None:
         held_out = uniform("early stopping", settings.seed) < settings.held_out_share
         weight = F.when(held_out, -weight).otherwise(weight)
     return F.when(fit.subset, weight).otherwise(0.0)
 
 
+def _count_shards(n_rows: int, n_fields: int, n_fits: int, cores: int) -> int:
+    """Enough shards to fit each in memory and, as far as the rows go, to use every core."""
+    n_bytes = n_rows * (n_fields + _BYTES_PER_ROW_AND_FIT * n_fits)
+    worthwhile = n_rows // (MIN_SHARD_ROWS * n_fits)
+    return max(math.ceil(n_bytes / MAX_SHARD_BYTES), min(worthwhile, cores))
+
+
 def _store_blocks(
     examples: DataFrame, edges: Sequence[np.ndarray], n_fits: int, shards: int
 ) -> DataFrame:
     """Bin the examples into shards. Cores that no shard needs each take a *lane* of the fits."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_lanes = min(max(cores // shards, 1), n_fits)
+    n_lanes = min(max(_cores(examples) // shards, 1), n_fits)
     lanes = [list(range(lane, n_fits, n_lanes)) for lane in range(n_lanes)]
     sharded = examples.repartition(shards, "ticket")
     blocks = _map(sharded, partial(pack, edges=edges, lanes=lanes), BLOCK)
@@ -232,41 +108,59 @@ def _store_blocks(
     return materialize(blocks)
 
 
-def _run_pass(
-    blocks: DataFrame, shards: int, requests: dict, limits: dict, n_bins: int
-) -> list[Row]:
+def _partial_sums(frame: DataFrame, add_up: Callable) -> DataFrame:
+    return _map(frame, lambda batches: as_statistics(add_up(batches)), STATISTICS)
+
+
+def _run_pass(blocks: DataFrame, shards: int, requests: dict, n_bins: int) -> list[Row]:
     """Scan the shards once and return every growing leaf's totals and best split.
 
     Partial histograms are merged in a tree of shuffles until one is left per leaf, or until all
     that are left are small enough to collect.
     """
-
-    def measure(batches):
-        return sum_blocks(batches, requests, n_bins)
-
-    def statistics(frame: DataFrame, add_up: Callable) -> DataFrame:
-        return _map(frame, lambda batches: as_statistics(add_up(batches)), STATISTICS)
-
     growing = [tree for request in requests.values() for tree in request["growing"]]
     n_open = sum(len(leaves) for _, leaves, _ in growing)
-    shard_bytes = sum(len(leaves) * len(fields) for _, leaves, fields in growing) * n_bins * 16
-    frame, add_up = blocks, measure
-    while shards > 1 and shards * max(shard_bytes, 1 << 16) > _MAX_COLLECTED_BYTES:
+    n_histograms = sum(max(len(leaves) * len(fields), 1) for _, leaves, fields in growing)
+    shard_bytes = n_histograms * n_bins * _BYTES_PER_BIN
+
+    frame, add_up = blocks, partial(sum_blocks, requests=requests, n_bins=n_bins)
+    while shards > 1 and shards * shard_bytes > _MAX_COLLECTED_BYTES:
         shards = math.ceil(shards / _MERGE_FAN_IN)
-        tasks = min(shards * max(n_open, 1), blocks.sparkSession.sparkContext.defaultParallelism)
-        grouped = statistics(frame, add_up).withColumn("group", F.spark_partition_id() % shards)
-        frame = grouped.repartition(max(tasks, shards), *_LEAF_COLUMNS, "group").drop("group")
+        tasks = max(min(shards * n_open, _cores(blocks)), shards)
+        grouped = _partial_sums(frame, add_up).withColumn("group", F.spark_partition_id() % shards)
+        frame = grouped.repartition(tasks, "fit", "tree", "leaf", "group").drop("group")
         add_up = sum_statistics
+
+    limits = {number: request["split_limits"] for number, request in requests.items()}
+    propose = partial(as_proposals, limits=limits, n_bins=n_bins)
     if shards == 1:
-        return _map(frame, lambda b: as_proposals(add_up(b), limits, n_bins), PROPOSAL).collect()
-    sums = sum_statistics(statistics(frame, add_up).toArrow().to_batches())
-    return [Row(**leaf) for batch in as_proposals(sums, limits, n_bins) for leaf in batch.to_pylist()]
+        return _map(frame, lambda batches: propose(add_up(batches)), PROPOSAL).collect()
+    (leaves,) = propose(sum_statistics(_partial_sums(frame, add_up).toArrow().to_batches()))
+    return [Row(**leaf) for leaf in leaves.to_pylist()]
 
 
-def _count_shards(n_rows: int, n_fields: int, n_fits: int, cores: int) -> int:
-    """Enough shards to fit each in memory and, as far as the rows go, to use every core."""
-    n_bytes = n_rows * (n_fields + 12 * n_fits)
-    return max(math.ceil(n_bytes / MAX_SHARD_BYTES), min(n_rows // (MIN_SHARD_ROWS * n_fits), cores))
+def _run_passes(stored: DataFrame, shards: int, fits: Sequence[FitProgress], n_bins: int) -> None:
+    """Cache the rows' current margins and run the next few passes on them.
+
+    The margins are always derived from the stored shards, so the lineage never grows.
+    """
+    known = {number: list(fit.finished) for number, fit in enumerate(fits) if not fit.is_done}
+    shared_trees = stored.sparkSession.sparkContext.broadcast(known)
+    blocks = _map(stored, partial(with_margins, trees_by_fit=shared_trees), BLOCK).persist()
+    try:
+        for _ in range(_PASSES_PER_MARGIN_REFRESH):
+            running = [number for number in known if not fits[number].is_done]
+            if not running:
+                break
+            requests = {number: fits[number].next_request(len(known[number])) for number in running}
+            results = {number: [] for number in running}
+            for row in _run_pass(blocks, shards, requests, n_bins):
+                results[row.fit].append(row)
+            for number in running:
+                fits[number].advance(results[number])
+    finally:
+        blocks.unpersist()
+        shared_trees.unpersist()
 
 
 def fit_boosted(
@@ -276,14 +170,13 @@ def fit_boosted(
 
     They share their bins, which are learned from the fields of all their rows, not the labels.
     """
-    context = rows.sparkSession.sparkContext
     fields = list(dict.fromkeys(name for fit in fits for name in fit.fields))
     used = rows.where(F.col(TARGET).isNotNull() & reduce(or_, [fit.subset for fit in fits]))
-    max_bins = min(fit.learner.max_bins for fit in fits)
-    edges = bin_edges(used, fields, max_bins)
+    n_bins = min(fit.learner.max_bins for fit in fits)
+    edges = bin_edges(used, fields, n_bins - 1)
 
     n_rows = max(count.negative + count.positive for count in counts)
-    shards = shards or _count_shards(n_rows, len(fields), len(fits), context.defaultParallelism)
+    shards = shards or _count_shards(n_rows, len(fields), len(fits), _cores(rows))
     examples = used.select(
         ticket("boosting", 0).alias("ticket"),
         F.col(TARGET).alias("label"),
@@ -292,26 +185,7 @@ def fit_boosted(
     )
     stored = _store_blocks(examples, edges, len(fits), shards)
 
-    progress = [_Progress(fit, count, fields) for fit, count in zip(fits, counts)]
-    running = dict(enumerate(progress))
-    limits = {number: fit.split_limits for number, fit in running.items()}
-    while running:
-        # Margins are always derived from the stored shards, so the lineage never grows.
-        known = {number: list(fit.finished) for number, fit in running.items()}
-        shared_trees = context.broadcast(known)
-        blocks = _map(stored, partial(with_margins, trees_by_fit=shared_trees), BLOCK).persist()
-        try:
-            for _ in range(_PASSES_PER_MARGIN_REFRESH):
-                requests = {n: fit.next_request(len(known[n])) for n, fit in running.items()}
-                results = {number: defaultdict(list) for number in running}
-                for row in _run_pass(blocks, shards, requests, limits, max_bins + 1):
-                    results[row.fit][row.tree].append(row)
-                for number, fit in running.items():
-                    fit.advance(results[number])
-                running = {number: fit for number, fit in running.items() if not fit.is_done}
-                if not running:
-                    break
-        finally:
-            blocks.unpersist()
-            shared_trees.unpersist()
+    progress = [FitProgress(fit, count, fields) for fit, count in zip(fits, counts)]
+    while not all(fit.is_done for fit in progress):
+        _run_passes(stored, shards, progress, n_bins)
     return [fit.to_model(edges) for fit in progress]

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import PROBABILITY
+from riskloom.frames import collect_bounded, local_frame
 from riskloom.functions.names import double_array
 from riskloom.functions.numeric import sigmoid
-from riskloom.kernels.shapley import attributions, leaf_patterns, pattern_counts, pattern_payoffs
+from riskloom.kernels.shapley import attributions, leaf_shapes, pattern_counts, pattern_payoffs
 from riskloom.kernels.trees import LEAF, field_matrix, leaf_sums
 from riskloom.models.base import Model
-from riskloom.operators.frames import collect_bounded, local_frame
 from riskloom.sources.tables import read_table, store_table
 
 TREE_TABLE = "model_trees"
@@ -106,8 +106,7 @@ class TreeEnsemble(Model):
     def explain(self, rows: DataFrame, background: DataFrame) -> DataFrame:
         """One aggregation of the background and one map over the rows; no row meets another."""
         trees, width = self._plain_trees(), len(self.fields)
-        leaves = [(value, len(path)) for value, path, _ in leaf_patterns(trees, np.empty((width, 0)))]
-        values, depths = map(np.array, zip(*leaves))
+        values, depths = leaf_shapes(trees, width)
         if depths.max() > MAX_PATH_FIELDS or (1 << depths).sum() > MAX_PATTERNS:
             raise ValueError("the trees are too deep or too many for exact attributions")
 

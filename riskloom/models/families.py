@@ -6,14 +6,15 @@ from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 
+from riskloom.concurrency import map_concurrently
 from riskloom.models.base import BALANCED, ClassCounts, Fit, Learner, Model, count_classes
 from riskloom.models.baseline import PriorDraw, PriorDrawModel
-from riskloom.models.boosting import Boosting, fit_boosted
+from riskloom.models.boosting import fit_boosted
 from riskloom.models.ensemble import Node, TreeEnsemble
 from riskloom.models.forest import Forest, fit_forest
 from riskloom.models.logistic import Logistic, fit_logistic
+from riskloom.models.tree_growth import Boosting
 from riskloom.operators.cleaning import labelled
-from riskloom.sources.concurrency import map_concurrently
 
 # Roughly the number of repaid loans per default.
 FIXED_POSITIVE_WEIGHT = 11.5

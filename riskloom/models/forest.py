@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, PROBABILITY, TARGET
+from riskloom.frames import collect_bounded
 from riskloom.functions.names import array_of, number_sql
 from riskloom.models.base import BALANCED, ClassCounts, Learner, Model
 from riskloom.models.ensemble import MAX_NODES, Node, TreeEnsemble
-from riskloom.operators.frames import collect_bounded
 from riskloom.sources.workspace import output_folder
 
 # MLlib takes no missing values. A stand-in below every real value lets one split set them apart.

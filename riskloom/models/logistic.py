@@ -55,7 +55,8 @@ class Term(NamedTuple):
     @property
     def log_odds(self) -> str:
         """What the field adds to the margin."""
-        return f"({self.standardised} * {self.coefficient}D + {self.is_missing} * {self.if_missing}D)"
+        linear = f"{self.standardised} * {self.coefficient}D"
+        return f"({linear} + {self.is_missing} * {self.if_missing}D)"
 
 
 def _total(parts: Sequence[str]) -> str:

@@ -40,7 +40,8 @@ def score_with_onnx(rows: DataFrame, model_path: str, fields: Sequence[str]) ->
             for start in range(0, len(matrix), step):
                 chunk = np.resize(matrix[start : start + step], (step, width))
                 (shares,) = session.run([output], {source.name: chunk})
-                found.append([row[1] for row in shares] if isinstance(shares, list) else shares[:, 1])
+                as_maps = isinstance(shares, list)
+                found.append([row[1] for row in shares] if as_maps else shares[:, 1])
             yield pa.array(np.concatenate(found)[: len(matrix)])
 
     return rows.withColumn(PROBABILITY, onnx_probability(double_array(fields)))

@@ -2,20 +2,14 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import StringType
 
 from riskloom.fields import APPLICANT, TARGET
+from riskloom.frames import FLOATING, columns_of_type
 from riskloom.functions.names import column, display_name, quoted, storable_names
-from riskloom.functions.numeric import finite_or_null_sql, nan_to_null, sentinel_to_null
-
-_FLOATING = (DoubleType, FloatType)
-
-
-def columns_of_type(frame: DataFrame, *kinds: type[DataType]) -> list[str]:
-    """Names of the columns of the given types, in table order."""
-    return [field.name for field in frame.schema if isinstance(field.dataType, kinds)]
+from riskloom.functions.numeric import finite_or_null_sql, sentinel_to_null
 
 
 def text_columns(frame: DataFrame) -> list[str]:
@@ -54,24 +48,9 @@ def fill_text(frame: DataFrame, fills: Mapping[str, str]) -> DataFrame:
     return frame.withColumns(filled)
 
 
-def _without_nan(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        members = [_without_nan(value[f.name], f.dataType).alias(f.name) for f in kind]
-        return F.when(value.isNotNull(), F.struct(*members))
-    return nan_to_null(value) if isinstance(kind, _FLOATING) else value
-
-
-def without_nan(frame: DataFrame) -> DataFrame:
-    """Turn NaN into null everywhere, inside records too."""
-    names = columns_of_type(frame, StructType, *_FLOATING)
-    return frame.withColumns(
-        {name: _without_nan(column(name), frame.schema[name].dataType) for name in names}
-    )
-
-
 def without_nonfinite(frame: DataFrame) -> DataFrame:
     """Turn NaN and both infinities into null in every floating-point column."""
-    names = columns_of_type(frame, *_FLOATING)
+    names = columns_of_type(frame, *FLOATING)
     return frame.withColumns({name: F.expr(finite_or_null_sql(quoted(name))) for name in names})
 
 

@@ -13,11 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
+from riskloom.frames import broadcast_if_small, local_frame, melt, stack
 from riskloom.functions.numeric import finite_or_null
-from riskloom.operators.frames import broadcast_if_small, local_frame, melt, stack
 from riskloom.operators.joins import join_groups
 from riskloom.operators.ordering import running_totals
-from riskloom.sources.concurrency import map_concurrently
 
 SIDE = "side"
 WASSERSTEIN, PSI = "wasserstein", "psi"
@@ -176,9 +176,10 @@ def field_drift(
         return operator(melt(typed, [SIDE], fields), ["field"], max(sides, 1))
 
     spark, used = rows.sparkSession, [method for method in methods if methods[method][0]]
+    judged = [(name, method) for method in used for name in methods[method][0]]
     expected = local_frame(
         spark,
-        [(side + 1, name, how) for side in range(sides) for how in used for name in methods[how][0]],
+        [(side, *field) for side in range(1, sides + 1) for field in judged],
         f"{SIDE} int, field string, method string",
     )
     scores = stack(map_concurrently(spark, compare, used))

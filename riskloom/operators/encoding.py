@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.fields import MISSING_CATEGORY, MISSING_INDICATOR
+from riskloom.frames import collect_bounded, collect_if_small, local_frame, melt, stack
 from riskloom.functions.categories import position_in
 from riskloom.functions.names import column, quoted, storable_names
 from riskloom.operators.cleaning import fill_text, text_columns
-from riskloom.operators.frames import collect_bounded, collect_if_small, local_frame, melt, stack
 from riskloom.operators.joins import join_unique
 from riskloom.operators.ordering import with_position
 

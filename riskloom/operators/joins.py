@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.frames import MAX_BROADCAST_ROWS, task_slots
 from riskloom.functions.names import column, quoted
-from riskloom.operators.frames import MAX_BROADCAST_ROWS, task_slots
 
 HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 1_000

@@ -10,11 +10,10 @@ from riskloom.functions.numeric import coerce_numeric
 from riskloom.functions.text import LOOKUP_ROUTE, normalize_route
 from riskloom.functions.times import parse_instant
 from riskloom.operators.ordering import count_values, exact_quantiles
-from riskloom.operators.requests import STATUS_REJECTED, once_per_request
 
 PREDICT_ROUTE = "/predict"
 MONITORED_ROUTES = (LOOKUP_ROUTE, "/model-info", PREDICT_ROUTE, "/reference")
-FIRST_ERROR_STATUS = 400
+STATUS_OK, FIRST_ERROR_STATUS, STATUS_REJECTED = 200, 400, 422
 
 
 def gauge(name: str) -> Column:
@@ -28,6 +27,11 @@ def monitored_calls(calls: DataFrame, routes: Sequence[str] = MONITORED_ROUTES)
     return routed.where(F.col("route").isin(*routes))
 
 
+def once_per_request(rows: DataFrame) -> DataFrame:
+    """Drop redelivered copies. Each task drops its own before the shuffle."""
+    return rows.dropDuplicates([REQUEST])
+
+
 def timed(log: DataFrame) -> DataFrame:
     """The rows whose ``ts`` text is readable, with ``ts`` as an instant."""
     return log.withColumn("ts", parse_instant(F.col("ts"))).where(F.col("ts").isNotNull())
@@ -104,5 +108,10 @@ def trace_requests(calls: DataFrame, predictions: DataFrame) -> DataFrame:
         .otherwise("failed")
     )
     return asked.join(answered, REQUEST, "full").select(
-        REQUEST, outcome.alias("outcome"), "status_code", "model_version", "error", service_overhead()
+        REQUEST,
+        outcome.alias("outcome"),
+        "status_code",
+        "model_version",
+        "error",
+        service_overhead(),
     )

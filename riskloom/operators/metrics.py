@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.fields import FALSE_ALARM_COST, MISSED_DEFAULT_COST, PROBABILITY, TARGET
+from riskloom.frames import melt
 from riskloom.functions.numeric import nan_to_null
-from riskloom.operators.frames import melt
 from riskloom.operators.ordering import running_totals
 
 # The candidate thresholds: evenly spaced, both ends included.

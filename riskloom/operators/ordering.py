@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import broadcast_if_small
+from riskloom.frames import broadcast_if_small
 from riskloom.operators.joins import join_groups
 from riskloom.sources.workspace import materialize
 

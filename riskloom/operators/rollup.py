@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from riskloom.fields import MISSING_INDICATOR
+from riskloom.frames import columns_of_type, melt
 from riskloom.functions.categories import position_in, text_array
 from riskloom.functions.names import array_of, column, display_name, number_sql, storable_names
 from riskloom.functions.numeric import finite_or_null_sql
-from riskloom.operators.cleaning import columns_of_type
 from riskloom.operators.encoding import Categories
-from riskloom.operators.frames import melt
 
 # Statistics of a numeric column x. A sum without values is 0. Merging partial variances can leave
 # rounding dust, which the comparison of minimum and maximum wipes off for equal values.
@@ -114,8 +113,8 @@ def rollup(
     for index, (name, values) in enumerate(categories.items()):
         inputs.append(position_in(column(name), values, MISSING_INDICATOR).alias(f"c{index}"))
     if spec.segments:
-        values = list(spec.segments.values())
-        inputs.append(position_in(column(spec.segment_column), values, MISSING_INDICATOR).alias("s"))
+        state, values = column(spec.segment_column), list(spec.segments.values())
+        inputs.append(position_in(state, values, MISSING_INDICATOR).alias("s"))
 
     names, expressions = zip(*_outputs(spec, numbers, categories))
     outputs = dict(zip(storable_names(names), expressions))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, TARGET
+from riskloom.frames import collect_bounded, local_frame
 from riskloom.functions.categories import text_array
-from riskloom.operators.frames import collect_bounded, local_frame
 from riskloom.operators.ordering import with_position
 
 DEFAULT_SEED = 42

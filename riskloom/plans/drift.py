@@ -12,6 +12,7 @@ from riskloom.fields import (
     TARGET,
     UNKNOWN_LABEL,
 )
+from riskloom.frames import broadcast_if_small, collect_bounded, local_frame, melt, stack
 from riskloom.functions.categories import known_label
 from riskloom.functions.numeric import nan_to_null
 from riskloom.functions.times import utc_week
@@ -28,9 +29,7 @@ from riskloom.operators.drift import (
     wasserstein_within,
     with_dataset_verdict,
 )
-from riskloom.operators.frames import broadcast_if_small, collect_bounded, local_frame, melt, stack
-from riskloom.operators.logs import timed
-from riskloom.operators.requests import once_per_request
+from riskloom.operators.logs import once_per_request, timed
 from riskloom.plans.snapshots import CURRENT, read_model_features, serving_snapshots, with_labels
 from riskloom.sources.tables import read_table, store_table
 from riskloom.sources.workspace import materialize, output_folder

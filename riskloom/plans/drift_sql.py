@@ -61,7 +61,8 @@ def allowed_labels(rows: str, keep: str) -> str:
 
 def _verdicts(expected: str, numbers: str, labels: str, by: str) -> str:
     return f"""
-    SELECT {by}, if(field IN ('code_gender', 'name_education_type'), 'psi', 'wasserstein') AS method,
+    SELECT {by},
+        if(field IN ('code_gender', 'name_education_type'), 'psi', 'wasserstein') AS method,
         coalesce(n_current, 0) AS n_values, score,
         coalesce(score >= if(method = 'psi', 0.2, 0.1), false) AS drifted
     FROM ({expected}) LEFT JOIN (

@@ -1,16 +1,17 @@
 """Feature jobs: each source on its own, and the wide table that joins them all."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, MISSING_INDICATOR, TARGET
+from riskloom.frames import stack
 from riskloom.functions.names import double_array
 from riskloom.functions.numeric import nan_to_null
 from riskloom.operators.cleaning import feature_columns, text_columns, without_nonfinite
 from riskloom.operators.encoding import fit_categories
-from riskloom.operators.frames import stack
 from riskloom.operators.loan_features import (
     CREDIT,
     PREVIOUS_LOAN,
@@ -124,7 +125,7 @@ def _values_of(history: DataFrame, name: str) -> list[str]:
 
 
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the monthly status shares of an applicant's credits, each credit weighing the same."""
+    """Average the monthly status shares of an applicant's credits, each weighing the same."""
     bureau, balances = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
     statuses = _values_of(balances, "status")
     shares = mean_child_shares(bureau, APPLICANT, balances, CREDIT, "status", statuses)
@@ -154,7 +155,8 @@ def stored_features(
     spark: SparkSession, data_dir: str, out_dir: str, reload: bool = False
 ) -> DataFrame:
     """:func:`cached_features` of the Parquet tables in ``data_dir``."""
-    return cached_features(spark, lambda: read_tables(spark, data_dir, LOAN_TABLES), out_dir, reload)
+    load_tables = partial(read_tables, spark, data_dir, LOAN_TABLES)
+    return cached_features(spark, load_tables, out_dir, reload)
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

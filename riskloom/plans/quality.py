@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, LABEL_FIELDS, NUMERIC_FIELDS, TARGET, UNKNOWN_LABEL
+from riskloom.frames import stack
 from riskloom.operators.cleaning import labelled, unlabelled
-from riskloom.operators.frames import stack
 from riskloom.operators.loan_features import (
     PREVIOUS_LOAN,
     application_vocabulary,

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import MISSING_CATEGORY, PROBABILITY, TARGET
+from riskloom.frames import local_frame, melt
 from riskloom.operators import metrics
-from riskloom.operators.frames import local_frame, melt
 from riskloom.sources.tables import read_table
 
 RATINGS = ("ext_source_1", "ext_source_2", "ext_source_3")

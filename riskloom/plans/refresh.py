@@ -23,7 +23,8 @@ def score_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS)
 
 def build_scores(scores: KeyedTable, tables: Tables, model: Model) -> None:
     """Fill the table from scratch with every usable applicant."""
-    scores.replace(model.score(model_features(tables)).withColumn("revision", F.lit(FIRST_REVISION)))
+    scored = model.score(model_features(tables))
+    scores.replace(scored.withColumn("revision", F.lit(FIRST_REVISION)))
 
 
 def refresh_scores(

@@ -5,16 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.concurrency import map_concurrently
 from riskloom.fields import APPLICANT, FALSE_ALARM_COST, MISSED_DEFAULT_COST, TARGET
+from riskloom.frames import stack
 from riskloom.models.base import BALANCED, count_classes
 from riskloom.models.families import FIXED_POSITIVE_WEIGHT
 from riskloom.models.selection import RANKING_SEEDS
 from riskloom.operators.cleaning import labelled
-from riskloom.operators.frames import stack
 from riskloom.operators.joins import restrict_to
 from riskloom.operators.loan_features import CREDIT, usable_applications
 from riskloom.operators.sampling import DEFAULT_SEED, fold_columns, sample_rows, with_split
-from riskloom.sources.concurrency import map_concurrently
 from riskloom.sources.schemas import LOAN_TABLES
 from riskloom.sources.tables import read_table, read_tables, store_table
 from riskloom.sources.workspace import materialize, output_folder
@@ -85,11 +85,10 @@ def sample_applicants(
     balances = store_table(balances, folder, "bureau_balance")
 
     histories = [name for name in tables if name != "applications"]
-    tallies = [
-        extracts[name].select(APPLICANT, F.lit(1).alias(name)) for name in histories if name in direct
-    ]
+    tallies = [rows.select(APPLICANT, F.lit(1).alias(name)) for name, rows in extracts.items()]
     months = balances.groupBy(CREDIT).agg(F.count("*").alias("bureau_balance"))
-    totals = stack([drawn, *tallies, credits.join(months, CREDIT)]).groupBy(APPLICANT).agg(
+    tallied = stack([drawn, *tallies, credits.join(months, CREDIT)])
+    totals = tallied.groupBy(APPLICANT).agg(
         F.max("draw").cast("int").alias("draw"),
         F.max(TARGET).alias(TARGET),
         *[F.zeroifnull(F.sum(name)).alias(f"n_{name}") for name in histories],

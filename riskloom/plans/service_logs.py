@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType, TimestampType
 
+from riskloom.concurrency import map_concurrently
 from riskloom.fields import REQUEST
+from riskloom.frames import melt
 from riskloom.functions.numeric import nan_to_null
 from riskloom.functions.times import parse_instant, utc_date
-from riskloom.operators.frames import melt
 from riskloom.operators.logs import (
     compare_latencies,
     gauge,
     monitored_calls,
+    once_per_request,
     route_summary,
     runtime_readings,
     successful,
@@ -19,7 +21,6 @@ from riskloom.operators.logs import (
     trace_requests,
 )
 from riskloom.operators.ordering import moving_average, with_position
-from riskloom.operators.requests import once_per_request
 from riskloom.sources.json_lines import read_log
 from riskloom.sources.keyed_table import KeyedTable, hash_bucket
 from riskloom.sources.schemas import API_CALLS, PREDICTION_GAUGES, PREDICTION_LOG
@@ -80,8 +81,9 @@ def runtime_moving_average(spark: SparkSession, data_dir: str, width: int = 20)
     readings = runtime_readings(read_table(spark, data_dir, "prediction_log"))
     gauges = readings.columns[len(TIME_ORDER) :]
     cells = melt(readings, TIME_ORDER, gauges, "metric", "reading").dropna(subset="reading")
-    series = with_position(cells, ["metric"], TIME_ORDER).select("metric", "position", "ts", "reading")
-    return moving_average(series, ["metric"], "reading", width)
+    series = with_position(cells, ["metric"], TIME_ORDER)
+    smoothed = moving_average(series, ["metric"], "reading", width)
+    return smoothed.select("metric", "position", "ts", "reading", "moving_average")
 
 
 def latency_comparison(spark: SparkSession, data_dir: str, against: str = "trees_v1") -> DataFrame:
@@ -97,7 +99,8 @@ def request_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_schema(**changed: DataType) -> StructType:
-    return StructType([StructField(f.name, changed.get(f.name, f.dataType)) for f in PREDICTION_LOG])
+    kinds = {field.name: field.dataType for field in PREDICTION_LOG} | changed
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])
 
 
 def prediction_table(spark: SparkSession, out_dir: str) -> KeyedTable:
@@ -123,9 +126,13 @@ def load_prediction_delivery(spark: SparkSession, delivery_path: str, out_dir: s
     records = materialize(once_per_request(typed))
 
     table = prediction_table(spark, out_dir)
-    table.upsert(timed(records).withColumn("log_date", utc_date(F.col("ts"))))
-    untimed_prediction_table(spark, out_dir).upsert(records.where(parse_instant(F.col("ts")).isNull()))
-    return table.read().groupBy("log_date").agg(
+    dated = timed(records).withColumn("log_date", utc_date(F.col("ts")))
+    untimed = records.where(parse_instant(F.col("ts")).isNull())
+    loads = [(table, dated), (untimed_prediction_table(spark, out_dir), untimed)]
+    map_concurrently(spark, lambda load: KeyedTable.upsert(*load), loads)
+
+    days = table.read().groupBy("log_date")
+    return days.agg(
         F.count("*").alias("n_requests"),
         F.count_if("success").alias("n_success"),
         F.count(nan_to_null("inputs.ext_source_1")).alias("n_ext_source_1"),

@@ -16,20 +16,20 @@ from riskloom.fields import (
 )
 from riskloom.functions.categories import decode_label
 from riskloom.operators.cleaning import labelled
-from riskloom.operators.edits import edit_outcome, edit_value, rescore
 from riskloom.operators.joins import lookup
-from riskloom.operators.requests import (
+from riskloom.operators.logs import once_per_request
+from riskloom.plans.shipped import shipped_bundle
+from riskloom.plans.snapshots import read_model_features
+from riskloom.serving.edits import edit_outcome, edit_value, rescore
+from riskloom.serving.requests import (
     API_CHANNEL,
     FORM_CHANNEL,
     answer,
     audit_records,
     on_channel,
-    once_per_request,
     rejections,
     validate,
 )
-from riskloom.plans.shipped import shipped_bundle
-from riskloom.plans.snapshots import read_model_features
 from riskloom.sources.json_lines import read_log, write_log
 from riskloom.sources.schemas import PREDICTION_LOG
 from riskloom.sources.tables import read_table, store_table

@@ -17,6 +17,7 @@ from riskloom.fields import (
     SERVICE_CODES,
     TARGET,
 )
+from riskloom.frames import melt
 from riskloom.functions.categories import encode_label
 from riskloom.functions.names import double_array
 from riskloom.functions.numeric import nan_to_null
@@ -24,11 +25,10 @@ from riskloom.models.bundle import SERVED_DECIMALS, ModelBundle, decision
 from riskloom.models.ensemble import TREE_TABLE, TreeEnsemble
 from riskloom.models.portable import score_with_onnx
 from riskloom.operators.cleaning import labelled, unlabelled
-from riskloom.operators.frames import melt
-from riskloom.operators.logs import successful
+from riskloom.operators.logs import once_per_request, successful
 from riskloom.operators.metrics import classification_metrics, confusion_counts, roc_auc_within
-from riskloom.operators.requests import once_per_request, with_model_fields
 from riskloom.plans.snapshots import read_model_features
+from riskloom.serving.requests import with_model_fields
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.tables import read_table, store_table
 from riskloom.sources.workspace import output_folder
@@ -74,7 +74,7 @@ def _scored_baseline(spark: SparkSession, data_dir: str, segments: Sequence[str]
 
 
 def evaluate_shipped_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the thirteen classification metrics of the shipped model on all labelled applicants."""
+    """Report the thirteen classification metrics of the shipped model on the baseline."""
     return classification_metrics(_scored_baseline(spark, data_dir), SHIPPED_THRESHOLD)
 
 
@@ -83,15 +83,17 @@ def business_cost_by_segment(
 ) -> DataFrame:
     """Show in which groups of applicants the shipped model's errors cost the most."""
     by = ["dimension", "segment"]
-    scored = melt(_scored_baseline(spark, data_dir, dimensions), [TARGET, PROBABILITY], dimensions, *by)
-    counts = confusion_counts(scored, SHIPPED_THRESHOLD, by)
+    scored = _scored_baseline(spark, data_dir, dimensions)
+    segmented = melt(scored, [TARGET, PROBABILITY], dimensions, *by)
+    counts = confusion_counts(segmented, SHIPPED_THRESHOLD, by)
     return counts.select(*by, "n_rows", "n_fn", "n_fp", "business_cost")
 
 
 def roc_auc_approx(spark: SparkSession, data_dir: str, error: float = 0.005) -> DataFrame:
     """Estimate the shipped model's ROC AUC per loan type to within ``error``, without a sort."""
     scored = _scored_baseline(spark, data_dir, ["name_contract_type"])
-    return roc_auc_within(scored.toDF(TARGET, PROBABILITY, "contract_type"), ["contract_type"], error)
+    scored = scored.withColumnRenamed("name_contract_type", "contract_type")
+    return roc_auc_within(scored, ["contract_type"], error)
 
 
 def _logged_requests(log: DataFrame, *keep: str) -> DataFrame:
@@ -117,7 +119,8 @@ def replay_logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
             "model_version": F.coalesce("model_version", F.lit(MISSING_CATEGORY)),
         }
     )
-    requests = _logged_requests(log.dropna(subset="logged"), "logged", "was_flagged", "model_version")
+    answered = log.dropna(subset="logged")
+    requests = _logged_requests(answered, "logged", "was_flagged", "model_version")
     return (
         bundle.model.score(with_model_fields(requests))
         .groupBy("model_version")

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES, TARGET
+from riskloom.frames import stack
 from riskloom.functions.categories import decode_label
-from riskloom.operators.frames import stack
 from riskloom.operators.loan_features import MODEL_TABLES, model_features
 from riskloom.sources.tables import read_tables
 from riskloom.sources.workspace import exists, output_folder

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, FIELD_NAMES, PROBABILITY, TARGET
+from riskloom.frames import local_frame
 from riskloom.models.base import Fit, Learner
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.evaluation import (
@@ -17,7 +18,6 @@ from riskloom.models.evaluation import (
 )
 from riskloom.models.families import FAMILIES, fit_model, fit_models, learner_for
 from riskloom.operators.cleaning import feature_columns, labelled, unlabelled
-from riskloom.operators.frames import local_frame
 from riskloom.operators.metrics import (
     METRIC_DECIMALS,
     confusion_counts,

@@ -12,7 +12,7 @@ from riskloom.functions.numeric import truncate
 from riskloom.functions.text import is_blank, parse_typed_number
 from riskloom.models.bundle import SERVED_DECIMALS, ModelBundle
 from riskloom.operators.joins import lookup
-from riskloom.operators.requests import out_of_range
+from riskloom.serving.requests import out_of_range
 
 SET, CLEARED, BAD = "set", "cleared", "bad"
 _WHOLE_FIELDS = [field.name for field in MODEL_FIELDS if field.whole]
@@ -75,10 +75,11 @@ def rescore(scenarios: DataFrame, applicants: DataFrame, bundle: ModelBundle) ->
     )
     rescored = bundle.model.score(apply_edits(loaded).withColumn("outcome", outcome), "after")
     is_scored = F.col("outcome") == "scored"
+    changed = bundle.flags("before") != bundle.flags("after")
     return rescored.select(
         *[name for name in scenarios.columns if name != "edits"],
         "outcome",
         F.when(F.col("found"), F.round("before", SERVED_DECIMALS)).alias("probability_before"),
         F.when(is_scored, F.round("after", SERVED_DECIMALS)).alias("probability_after"),
-        F.when(is_scored, bundle.flags("before") != bundle.flags("after")).alias("decision_changed"),
+        F.when(is_scored, changed).alias("decision_changed"),
     )

@@ -16,10 +16,10 @@ from riskloom.functions.numeric import coerce_numeric
 from riskloom.functions.text import parse_json_number
 from riskloom.functions.times import format_instant
 from riskloom.models.bundle import SERVED_DECIMALS, ModelBundle
+from riskloom.operators.logs import STATUS_OK, STATUS_REJECTED
 from riskloom.sources.schemas import PREDICTION_LOG
 
 API_CHANNEL, FORM_CHANNEL = "api", "form"
-STATUS_OK, STATUS_REJECTED = 200, 422
 MALFORMED_BODY = "body:malformed"
 
 _STRICT_JSON = {
@@ -34,11 +34,6 @@ def on_channel(requests: DataFrame, channel: str) -> DataFrame:
     return requests.where(F.col("channel") == channel)
 
 
-def once_per_request(rows: DataFrame) -> DataFrame:
-    """Drop redelivered copies. Each task drops its own before the shuffle."""
-    return rows.dropDuplicates([REQUEST])
-
-
 def out_of_range(field: ModelField, value: Column) -> Column:
     """Whether a number breaks the field's bounds; not true for null."""
     breaches = [F.lit(False)]
@@ -161,5 +156,8 @@ def audit_records(answers: DataFrame, model_version: str) -> DataFrame:
         "model_version": F.lit(model_version),
         "success": F.lit(True),
     }
-    members = [known.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in PREDICTION_LOG]
+    members = [
+        known.get(field.name, F.lit(None).cast(field.dataType)).alias(field.name)
+        for field in PREDICTION_LOG
+    ]
     return answers.where("is_valid").select(*members)

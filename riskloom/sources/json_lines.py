@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from riskloom.operators.cleaning import without_nan
-from riskloom.operators.frames import local_frame
+from riskloom.frames import local_frame, without_nan
 from riskloom.sources.workspace import exists
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.frames import collect_if_small, local_frame
+from riskloom.frames import collect_if_small, local_frame
 from riskloom.sources.workspace import exists, is_complete, write_small_file
 
 PARTITION = "part"

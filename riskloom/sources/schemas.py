@@ -15,7 +15,8 @@ from pyspark.sql.types import (
 
 from riskloom.fields import MODEL_FIELDS
 
-TEXT, NUMBER, WHOLE, INT, FLAG = StringType(), DoubleType(), LongType(), IntegerType(), BooleanType()
+TEXT, FLAG = StringType(), BooleanType()
+NUMBER, WHOLE, INT = DoubleType(), LongType(), IntegerType()
 
 
 def _struct(*runs: tuple[DataType, str]) -> StructType:

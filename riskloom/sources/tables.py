@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.concurrency import map_concurrently
+from riskloom.concurrency import map_concurrently
 
 
 def table_path(folder: str, name: str) -> str:

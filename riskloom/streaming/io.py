@@ -38,8 +38,9 @@ def first_deliveries(timed_rows: DataFrame, max_lateness: str | None) -> DataFra
 def checkpointed(
     results: DataFrame, out_dir: str, mode: str, trigger: dict | None
 ) -> DataStreamWriter:
-    """A writer that keeps its progress in ``out_dir``. ``trigger`` takes Spark's trigger options."""
-    writer = results.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/progress")
+    """A writer that keeps its progress in ``out_dir``. ``trigger`` holds trigger options."""
+    writer = results.writeStream.outputMode(mode)
+    writer = writer.option("checkpointLocation", f"{out_dir}/progress")
     return writer.trigger(**trigger) if trigger else writer
 
 

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.fields import MODEL_CODES, UNKNOWN_LABEL
+from riskloom.frames import melt
 from riskloom.functions.categories import known_label
 from riskloom.functions.times import utc_date
 from riskloom.operators.cleaning import labelled
 from riskloom.operators.drift import DriftLimits, psi_term, reaches
-from riskloom.operators.frames import melt
 from riskloom.operators.loan_features import usable_applications
 from riskloom.operators.logs import timed
 from riskloom.sources.keyed_table import KeyedTable
@@ -63,4 +63,5 @@ def start_label_drift(
     scored = days.withColumns({field: index(field) for field in MODEL_CODES})
     verdicts = melt(scored, ["log_date", "n_rows"], list(MODEL_CODES), value="psi")
     verdicts = verdicts.withColumn("drifted", reaches(F.col("psi"), limits.psi))
-    return start_upserts(verdicts, daily_verdicts(predictions.sparkSession, out_dir), out_dir, trigger)
+    table = daily_verdicts(predictions.sparkSession, out_dir)
+    return start_upserts(verdicts, table, out_dir, trigger)

@@ -10,7 +10,9 @@ from riskloom.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_bucke
 from riskloom.streaming.io import start_upserts
 
 
-def repayment_table(spark: SparkSession, out_dir: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def repayment_table(
+    spark: SparkSession, out_dir: str, buckets: int = DEFAULT_BUCKETS
+) -> KeyedTable:
     """The stored features, one row per applicant."""
     schema = StructType.fromDDL(
         f"{APPLICANT} bigint, instal_count bigint, instal_dpd_mean double, instal_dpd_max double, "

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.fields import REQUEST
+from riskloom.frames import local_frame
 from riskloom.functions.times import utc_date, utc_hour
-from riskloom.operators.frames import local_frame
 from riskloom.operators.logs import gauge, monitored_calls, route_measures, route_summary, timed
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import API_CALLS
@@ -18,7 +18,9 @@ from riskloom.streaming.io import first_deliveries, start_batches, start_upserts
 _SUMMARY_TABLE = "route_summary"
 
 
-def start_route_summary(calls: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_route_summary(
+    calls: DataFrame, out_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Publish each route's volume, errors and mean latency after every batch."""
 
     def publish(summary: DataFrame, _: int) -> None:
@@ -47,7 +49,7 @@ def route_hours(spark: SparkSession, out_dir: str) -> KeyedTable:
 def start_route_hourly(
     calls: DataFrame, out_dir: str, max_lateness: str | None = None, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Keep hourly figures per route. A redelivered call counts once; a late one revises its hour."""
+    """Keep hourly figures per route. Copies of a call count once; a late call revises its hour."""
     kept = timed(monitored_calls(calls)).select(REQUEST, "ts", "route", "status_code", "latency_ms")
     hours = (
         first_deliveries(kept, max_lateness)

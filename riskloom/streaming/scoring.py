@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.fields import REQUEST
 from riskloom.models.bundle import ModelBundle
-from riskloom.operators.requests import API_CHANNEL, answer, audit_records, on_channel, rejections
+from riskloom.serving.requests import API_CHANNEL, answer, audit_records, on_channel, rejections
 from riskloom.sources.json_lines import read_log, write_log
 from riskloom.sources.schemas import PREDICTION_LOG
 from riskloom.streaming.io import start_batches

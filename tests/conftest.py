@@ -2,7 +2,7 @@ from functools import partial
 
 import pytest
 
-from riskloom.operators.frames import local_frame
+from riskloom.frames import local_frame
 from riskloom.plans.features import stored_features
 from tests.support import data_folder, roughen, start_session, write_variant
 

@@ -17,13 +17,13 @@ from riskloom.session import build_session
 
 
 def start_session() -> SparkSession:
-    """A local session. Its time zone is far from UTC so that any reliance on it shows."""
+    """A local session that retries tasks. Its time zone is far from UTC, to expose its use."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    spark = build_session("local[*]", settings)
+    spark = build_session("local[*,2]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -26,7 +26,8 @@ def observations(cases):
 
 def area_score(baseline, current):
     grid = np.unique(np.concatenate([baseline, current]))
-    shares = [np.searchsorted(np.sort(side), grid, "right") / len(side) for side in (baseline, current)]
+    sides = map(np.sort, (baseline, current))
+    shares = [np.searchsorted(side, grid, "right") / len(side) for side in sides]
     return np.abs(shares[0] - shares[1])[:-1] @ np.diff(grid) / max(np.std(baseline), 0.001)
 
 

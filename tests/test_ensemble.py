@@ -12,9 +12,9 @@ FIELDS = ("a", "b", "c", "d", "untested")
 SCHEMA = "id int, " + ", ".join(f"{name} double" for name in FIELDS)
 
 
-def random_tree(random):
+def random_tree(random, n_tests):
     nodes = [Node(value=random.normal())]
-    for _ in range(random.integers(0, 9)):
+    for _ in range(n_tests):
         leaf = random.choice([number for number, node in enumerate(nodes) if node.field == LEAF])
         test = int(random.integers(4)), random.integers(-2, 3) / 2, bool(random.integers(2))
         nodes[leaf] = Node(*test, len(nodes), len(nodes) + 1)
@@ -49,14 +49,15 @@ def shapley_by_definition(model, row, background):
     worths, values = {own: worth(own) for own in subsets}, np.zeros(5)
     for order in itertools.permutations(range(5)):
         for place, field in enumerate(order):
-            values[field] += worths[frozenset(order[: place + 1])] - worths[frozenset(order[:place])]
+            earlier = frozenset(order[:place])
+            values[field] += worths[earlier | {field}] - worths[earlier]
     return values / math.factorial(5)
 
 
 @pytest.fixture(scope="module")
 def model():
     random = np.random.default_rng(6)
-    return TreeEnsemble(FIELDS, [[Node(value=-1.0)]] + [random_tree(random) for _ in range(12)])
+    return TreeEnsemble(FIELDS, [random_tree(random, n_tests) for n_tests in (*range(13), 70)])
 
 
 @pytest.fixture(scope="module")

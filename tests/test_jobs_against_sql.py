@@ -121,11 +121,13 @@ def test_a_job_copes_with_an_absent_population_or_class(spark, one_sided_data, j
 def test_the_sketched_auc_is_near_the_exact_one(spark, rough_data):
     exact = run_sql(shipped_sql.EXACT_AUC_BY_CONTRACT, rough_data).to_pylist()
     expected = {row.pop("source"): pytest.approx(tuple(row.values()), abs=0.005) for row in exact}
-    assert {row[0]: row[1:] for row in shipped.roc_auc_approx(spark, rough_data).collect()} == expected
+    report = shipped.roc_auc_approx(spark, rough_data).collect()
+    assert {row[0]: row[1:] for row in report} == expected
 
 
 def test_the_screened_drift_is_near_the_exact_one(spark, rough_data):
-    found = {row.measure: row for row in drift.wasserstein_drift_approx(spark, rough_data).collect()}
+    report = drift.wasserstein_drift_approx(spark, rough_data).collect()
+    found = {row.measure: row for row in report}
     for exact in run_sql(drift_sql.PAYMENT_DRIFT, rough_data).to_pylist():
         row = found[exact["measure"]]
         assert (row.n_baseline, row.n_current) == (exact["n_baseline"], exact["n_current"])

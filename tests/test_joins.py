@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.frames import broadcast_if_small, collect_bounded, stack
+from riskloom.frames import broadcast_if_small, collect_bounded, stack
 from riskloom.operators.joins import join_unique, lookup, restrict_to
 from tests.support import assert_same_rows, physical_plan
 

@@ -3,6 +3,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT
@@ -10,9 +11,10 @@ from riskloom.kernels.gradients import best_split
 from riskloom.kernels.trees import LEAF, leaf_sums, reached_leaves
 from riskloom.models import boosting
 from riskloom.models.base import BALANCED, Fit, count_classes
-from riskloom.models.boosting import Boosting, bin_edges, fit_boosted
+from riskloom.models.boosting import bin_edges, fit_boosted
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.families import fit_model, fit_models, learner_for
+from riskloom.models.tree_growth import Boosting
 from tests.support import assert_same_rows, pairwise_auc
 
 FIELDS = ("strong", "gappy", "noise.1", "constant", "absent")
@@ -25,7 +27,8 @@ def planted():
     random, size = np.random.default_rng(9), 3000
     strong, is_gap = random.normal(size=size), random.random(size) < 0.3
     risk = 1 / (1 + np.exp(2.5 - 1.5 * strong - 1.5 * is_gap))
-    columns = [strong, np.where(is_gap, np.nan, random.random(size)), random.random(size), 1.0, np.nan]
+    gappy = np.where(is_gap, np.nan, random.random(size))
+    columns = [strong, gappy, random.random(size), 1.0, np.nan]
     labels = (random.random(size) < risk).astype("int32")
     return pd.DataFrame({APPLICANT: range(size), "target": labels, **dict(zip(FIELDS, columns))})
 
@@ -123,7 +126,9 @@ def test_the_best_split_is_the_best_of_all_splits():
 
     def quality(chosen):
         total = slopes[chosen].sum()
-        return max(abs(total.real) - 0.5, 0) ** 2 / (total.imag + 2) if total.imag >= 20 else -np.inf
+        if total.imag < 20:
+            return -np.inf
+        return max(abs(total.real) - 0.5, 0) ** 2 / (total.imag + 2)
 
     def gain(field, last_bin, missing_left):
         left = np.where(bins[field] == 0, missing_left, bins[field] <= last_bin)
@@ -154,6 +159,29 @@ def test_neither_layout_nor_other_fits_change_a_boosted_model(rows, is_train, mo
     assert fit_boosted(rows, [fit], counts, shards=7) == [alone]
 
 
+def test_failed_tasks_and_lost_caches_do_not_change_a_boosted_model(
+    spark, rows, is_train, monkeypatch
+):
+    fits = [Fit(replace(QUICK, rounds=3), FIELDS, is_train)]
+    counts = count_classes(rows, [is_train])
+    undisturbed = fit_boosted(rows, fits, counts, shards=2)
+    sum_blocks, run_pass = boosting.sum_blocks, boosting._run_pass
+
+    def fail_once(batches, **options):
+        sums, task = sum_blocks(batches, **options), TaskContext.get()
+        if (task.partitionId(), task.attemptNumber()) == (1, 0):
+            raise ConnectionError
+        return sums
+
+    def run_without_cache(*arguments):
+        spark.catalog.clearCache()
+        return run_pass(*arguments)
+
+    monkeypatch.setattr(boosting, "sum_blocks", fail_once)
+    monkeypatch.setattr(boosting, "_run_pass", run_without_cache)
+    assert fit_boosted(rows, fits, counts, shards=2) == undisturbed
+
+
 def test_the_scorecard_reaches_the_penalised_optimum(rows, planted):
     learner = learner_for("logistic", tolerance=1e-14, flag_missing=False, inverse_penalty=0.01)
     scorecard = fit_model(rows, learner, FIELDS[:3], F.lit(True))

@@ -6,10 +6,10 @@ import pandas as pd
 import pytest
 
 from riskloom.fields import APPLICANT, FIELD_NAMES
+from riskloom.frames import local_frame
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.evaluation import SEARCH_SPACE
 from riskloom.models.families import FAMILIES
-from riskloom.operators.frames import local_frame
 from riskloom.plans import experiment, explanations, selection, shipped, shipped_sql, training
 from tests.support import cheapest_threshold, pairwise_auc, run_sql
 
@@ -56,7 +56,8 @@ class TestTrainingJobs:
 
     def test_tuning_saves_the_cheapest_of_eight_distinct_trials(self, spark, medium_data, out_dir):
         trials = training.tune_random_search(spark, medium_data, out_dir).toPandas()
-        assert len(trials.drop_duplicates(["rounds", "learning_rate", "penalty_1", "penalty_2"])) == 8
+        settings = ["rounds", "learning_rate", "penalty_1", "penalty_2"]
+        assert len(trials.drop_duplicates(settings)) == 8
         assert trials.is_best.tolist() == trials.test_cost.notna().tolist()
         (best,) = trials[trials.is_best].itertuples()
         assert best.Index == trials.cv_cost.idxmin()
@@ -108,7 +109,7 @@ class TestTrainingJobs:
         assert len(read_csv_folder(f"{feature_store}/feature_subsets.csv")) == 23
 
     def test_an_experiment_stores_results_that_agree(self, spark, medium_data, feature_store):
-        extras = ["cross_validate", "importances", "attributions", "predict_unlabelled"]
+        extras = ["curves", "cross_validate", "importances", "attributions", "predict_unlabelled"]
         scores = experiment.train_experiment(
             spark, medium_data, feature_store, **dict.fromkeys(extras, True)
         ).toPandas()
@@ -121,7 +122,13 @@ class TestTrainingJobs:
         metrics = pd.read_parquet(f"{folder}/metrics.parquet").set_index(["split", "metric"]).value
         assert len(metrics) == 39 and metrics["calibration", "business_cost"] == round(cost, 4)
         assert metrics["test", "roc_auc"] == round(held_out_auc(scores), 4) > 0.55
-        sizes = {"cross_validation": 5, "importances": 20, "attribution_ranking": 20}
+        sizes = {
+            "confusion_matrices": 12,
+            "roc_curves": len(scores.drop_duplicates(["split", "probability"])) + 3,
+            "cross_validation": 5,
+            "importances": 20,
+            "attribution_ranking": 20,
+        }
         assert {name: len(pd.read_parquet(f"{folder}/{name}.parquet")) for name in sizes} == sizes
         assert len(read_csv_folder(f"{folder}/predictions.csv")) > 0
 

@@ -60,11 +60,10 @@ def test_the_quality_report_agrees_with_pandas(spark, rough_data):
 
 
 def test_the_sketched_profile_keeps_its_bounds(spark, rough_data):
-    tables = {name: pd.read_parquet(f"{rough_data}/{name}.parquet") for name in quality.MONTHLY_TABLES}
     report = quality.column_profile_approx(spark, rough_data).collect()
     assert len(report) == 28
     for row in report:
-        cells = tables[row.table_name][row.column_name]
+        cells = pd.read_parquet(f"{rough_data}/{row.table_name}.parquet")[row.column_name]
         values = cells.dropna()
         assert (row.n_rows, row.n_missing) == (len(cells), cells.isna().sum())
         assert (row.min_value, row.max_value) == (values.min(), values.max())
@@ -90,7 +89,7 @@ def test_densities_equal_the_full_kernel_sum_down_to_the_floor(frame):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_equal_values_get_equal_shares_across_slices(frame):
-    baseline = frame([(1.0, None), (2.0000004, None), (2.0, None), (3.0, None)], "x double, y double")
+    baseline = frame([(x, None) for x in (1.0, 2.0000004, 2.0, 3.0)], "x double, y double")
     placed = [(0, 0.5, 1.0), (1, 3.0, None), *[(key, 2.0, None) for key in range(2, 200)]]
     current = frame(placed, "key int, x double, y double")
     shares = baseline_shares(baseline, current, "key", ["x", "y"]).collect()

@@ -7,9 +7,9 @@ from pathlib import Path
 from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES, MODEL_FIELDS
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.ensemble import Node, TreeEnsemble
-from riskloom.operators.edits import rescore
-from riskloom.operators.requests import answer, validate
 from riskloom.plans import serving
+from riskloom.serving.edits import rescore
+from riskloom.serving.requests import answer, validate
 from riskloom.sources.schemas import PREDICTION_LOG
 
 # A made-up applicant; the broken bodies below are made up from it too.

@@ -16,7 +16,9 @@ def applicants(spark, negatives, positives, unlabelled=0):
     return ids.select(F.col("id").alias(APPLICANT), target.alias(TARGET))
 
 
-@pytest.mark.parametrize(("negatives", "positives"), [(30_003, 2_498), (7, 3), (2, 1), (5, 0), (0, 0)])
+@pytest.mark.parametrize(
+    ("negatives", "positives"), [(30_003, 2_498), (7, 3), (2, 1), (5, 0), (0, 0)]
+)
 def test_a_split_has_exact_sizes_in_each_class(spark, negatives, positives):
     rows = with_split(applicants(spark, negatives, positives, unlabelled=4))
     expected = Counter({(None, None): 4})

@@ -26,9 +26,10 @@ def write_lines(path, records):
 def test_extracts_become_a_feature_table_that_is_reused_until_reloaded(
     spark, small_data, tmp_path, out_dir
 ):
+    without_label = "SELECT * EXCLUDE (target) FROM applications"
     files = {f"{name}.csv": f"FROM {name}" for name in LOAN_TABLES if name != "applications"} | {
         extracts.LABELLED_EXTRACT: "FROM applications WHERE target IS NOT NULL",
-        extracts.UNLABELLED_EXTRACT: "SELECT * EXCLUDE (target) FROM applications WHERE target IS NULL",
+        extracts.UNLABELLED_EXTRACT: f"{without_label} WHERE target IS NULL",
     }
     for name, rows in files.items():
         run_sql(f"COPY ({rows}) TO '{tmp_path / name}'; SELECT 1", small_data)
@@ -49,7 +50,8 @@ def test_extracts_become_a_feature_table_that_is_reused_until_reloaded(
 
 def test_publishing_again_replaces_both_serving_tables(spark, medium_data, small_data, out_dir):
     snapshots.serving_snapshots(spark, medium_data, out_dir)
-    sizes = dict(snapshots.serving_snapshots(spark, small_data, out_dir).groupBy("dataset").count().collect())
+    published = snapshots.serving_snapshots(spark, small_data, out_dir)
+    sizes = dict(published.groupBy("dataset").count().collect())
     assert sum(sizes.values()) <= 200
     for name in ("baseline", "current"):
         table = spark.read.parquet(f"{out_dir}/serving/dataset={name}")
@@ -57,7 +59,8 @@ def test_publishing_again_replaces_both_serving_tables(spark, medium_data, small
 
 
 def test_the_model_fields_read_only_the_columns_they_need(spark, small_data):
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(snapshots.read_model_features(spark, small_data)))
+    plan = physical_plan(snapshots.read_model_features(spark, small_data))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert sorted(len(scan.split(",")) for scan in scans) == [3, 3, 3, 3, 4, 13]
 
 
@@ -71,8 +74,8 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, small_data, out_d
 
     rebuilt = f"""
         SELECT sk_id_curr, if(sk_id_curr IN (
-            SELECT sk_id_curr FROM installments_payments WHERE sk_id_prev % 5 = 0), 2, 1) AS revision,
-            * EXCLUDE (sk_id_curr, target)
+            SELECT sk_id_curr FROM installments_payments WHERE sk_id_prev % 5 = 0
+        ), 2, 1) AS revision, * EXCLUDE (sk_id_curr, target)
         FROM ({shipped_sql.SCORED_APPLICANTS})"""
     for _ in range(2):
         refresh.refresh_scores(scores, earlier, delivery, model, revision=2)
@@ -82,7 +85,7 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, small_data, out_d
 def test_overlapping_deliveries_leave_one_row_per_request(spark, tmp_path, out_dir):
     # Made-up log lines.
     early = {"request_id": "a", "ts": "2026-03-02T23:30:00-02:00", "inference_ms": "4.0"}
-    late = {"request_id": "b", "ts": "2026-03-03T10:00:00Z", "inference_ms": "slow", "success": True}
+    late = {"request_id": "b", "ts": "2026-03-03T10:00:00Z", "inference_ms": "?", "success": True}
     untimed = {"request_id": "c", "ts": "clock not set", "inference_ms": 9}
     first = write_lines(tmp_path / "first.jsonl", [early, early, untimed])
     second = write_lines(tmp_path / "second.jsonl", [early, late, untimed])
