@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.fields import REQUEST
@@ -10,6 +10,7 @@ from riskloom.functions.numeric import coerce_numeric
 from riskloom.functions.text import LOOKUP_ROUTE, normalize_route
 from riskloom.functions.times import parse_instant
 from riskloom.operators.ordering import count_values, exact_quantiles
+from riskloom.sources.workspace import materialize
 
 PREDICT_ROUTE = "/predict"
 MONITORED_ROUTES = (LOOKUP_ROUTE, "/model-info", PREDICT_ROUTE, "/reference")
@@ -71,13 +72,13 @@ def runtime_readings(predictions: DataFrame) -> DataFrame:
 def compare_latencies(timings: DataFrame, engine: str, millis: str, against: str) -> DataFrame:
     """Per engine: calls, mean, exact P95 and P99, speed-up over ``against``, and calls a second."""
     measured = timings.select(engine, gauge(millis).alias("value")).dropna()
-    counts = count_values(measured, [engine])
+    counts = materialize(count_values(measured, [engine]))
     means = counts.groupBy(engine).agg(
         F.sum("n").alias("n_calls"),
         (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean_ms"),
     )
     tails = exact_quantiles(counts, [engine], {"p95_ms": 0.95, "p99_ms": 0.99})
-    yardstick = F.max(F.when(F.col(engine) == against, F.col("mean_ms"))).over(Window.partitionBy())
+    yardstick = means.where(F.col(engine) == against).select("mean_ms").scalar()
     return means.join(tails, engine).withColumns(
         {
             "speedup": F.try_divide(yardstick, F.col("mean_ms")),

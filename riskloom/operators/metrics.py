@@ -5,7 +5,6 @@ Every operator takes a frame with ``target`` (0 or 1) and ``probability``, and g
 A row is *flagged* when its probability is at or above the threshold.
 """
 
-import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,6 +22,9 @@ _GRID_STEP = (GRID_LAST - GRID_FIRST) / (GRID_POINTS - 1)
 
 METRIC_DECIMALS = 4
 
+# The least probability that log loss grants the true class, which keeps the loss finite.
+MIN_CHANCE = 2.2e-16
+
 
 @dataclass(frozen=True)
 class Costs:
@@ -172,7 +174,7 @@ def classification_metrics(
         return F.sum(F.when(condition, F.col(name)).otherwise(0))
 
     def surprise(chance: Column) -> Column:
-        return -F.log(F.greatest(chance, F.lit(sys.float_info.epsilon)))
+        return -F.log(F.greatest(chance, F.lit(MIN_CHANCE)))
 
     loss = F.col("positive") * surprise(score) + F.col("negative") * surprise(1 - score)
     totals = _ranked_scores(scored, by).groupBy(*by).agg(

@@ -29,7 +29,7 @@ from riskloom.sources.schemas import LOAN_TABLES
 from riskloom.sources.tables import read_table, read_tables, store_table, table_path
 from riskloom.sources.workspace import is_complete, output_folder
 
-FEATURE_TABLE = "features"
+FEATURE_TABLE, FEATURE_ENCODING = "features", "feature_encoding"
 
 # A few features from every source, returned as a digest of the stored table.
 DIGEST_FEATURES = (
@@ -147,7 +147,7 @@ def cached_features(
         return read_table(spark, out_dir, FEATURE_TABLE)
     tables = load_tables()
     encoding = FeatureEncoding.fit(tables)
-    encoding.save(f"{out_dir}/feature_encoding")
+    encoding.save(f"{out_dir}/{FEATURE_ENCODING}")
     return store_table(wide_features(tables, encoding), out_dir, FEATURE_TABLE)
 
 

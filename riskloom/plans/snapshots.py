@@ -1,6 +1,6 @@
 """The served model's fields for two populations: the labelled baseline and the current one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES, TARGET
@@ -18,14 +18,18 @@ def read_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_features(read_tables(spark, data_dir, MODEL_TABLES))
 
 
+def dataset_name() -> Column:
+    """The population that a row belongs to, by whether it has a label."""
+    return F.when(F.col(TARGET).isNull(), CURRENT).otherwise(BASELINE).alias("dataset")
+
+
 def publish_snapshots(features: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Write both serving tables in one pass, in place of earlier ones, and read them back.
 
     Each is a Parquet table of key and fields, without the label, at ``serving/dataset=<name>``.
     """
     spark, folder = features.sparkSession, f"{out_dir}/serving"
-    dataset = F.when(F.col(TARGET).isNull(), CURRENT).otherwise(BASELINE).alias("dataset")
-    writer = features.select(APPLICANT, *FIELD_NAMES, dataset).write.mode("overwrite")
+    writer = features.select(APPLICANT, *FIELD_NAMES, dataset_name()).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(folder)
 
     no_rows = features.select(APPLICANT, *FIELD_NAMES).limit(0)

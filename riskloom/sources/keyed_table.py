@@ -25,8 +25,8 @@ class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
     ``partition`` must give a key the same non-null value for as long as the table lives. An upsert
-    reads and rewrites only the partitions that its rows fall in. It stages them in full before
-    it publishes them, so if it is cut off, the next call can finish the work.
+    reads and rewrites only the partitions that its rows fall in. Where they hold earlier rows, it
+    stages them in full before it publishes them, so if it is cut off, the next call can finish.
     """
 
     spark: SparkSession
@@ -58,6 +58,9 @@ class KeyedTable:
             stored = self._scan(self._rows)
             if touched is not None:
                 stored = stored.where(F.col(PARTITION).isin([row[0] for row in touched]))
+            if stored.isEmpty():
+                self._write(changes.hint("rebalance", PARTITION), self._rows, "dynamic")
+                return
             merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
             self._write(merged.hint("rebalance", PARTITION), self._staged, "static")
         finally:

@@ -11,7 +11,7 @@ from riskloom.models.bundle import ModelBundle
 from riskloom.models.evaluation import SEARCH_SPACE
 from riskloom.models.families import FAMILIES
 from riskloom.plans import experiment, explanations, selection, shipped, shipped_sql, training
-from tests.support import cheapest_threshold, pairwise_auc, run_sql
+from tests.support import cheapest_threshold, pairwise_auc, run_sql, write_variant
 
 
 @pytest.fixture
@@ -27,6 +27,10 @@ def read_csv_folder(path):
     return pd.concat(map(pd.read_csv, Path(path).glob("*.csv")), ignore_index=True)
 
 
+def without_labelled_applicants(name, table):
+    return table.filter(table["target"].is_null()) if name == "applications" else table
+
+
 def held_out_auc(scores):
     test = scores[scores.split == "test"]
     return pairwise_auc(test.target, test.probability)
@@ -108,7 +112,9 @@ class TestTrainingJobs:
         assert lists == [ranking.feature[:size].tolist() for size in range(3, 26)]
         assert len(read_csv_folder(f"{feature_store}/feature_subsets.csv")) == 23
 
-    def test_an_experiment_stores_results_that_agree(self, spark, medium_data, feature_store):
+    def test_an_experiment_stores_results_that_agree(
+        self, spark, medium_data, feature_store, tmp_path
+    ):
         extras = ["curves", "cross_validate", "importances", "attributions", "predict_unlabelled"]
         scores = experiment.train_experiment(
             spark, medium_data, feature_store, **dict.fromkeys(extras, True)
@@ -130,7 +136,11 @@ class TestTrainingJobs:
             "attribution_ranking": 20,
         }
         assert {name: len(pd.read_parquet(f"{folder}/{name}.parquet")) for name in sizes} == sizes
-        assert len(read_csv_folder(f"{folder}/predictions.csv")) > 0
+
+        delivered = read_csv_folder(f"{folder}/predictions.csv").sort_values(APPLICANT)
+        only_new = write_variant(medium_data, tmp_path, without_labelled_applicants)
+        rescored = experiment.score_new_applicants(spark, only_new, folder).orderBy(APPLICANT)
+        np.testing.assert_allclose(rescored.toPandas().probability, delivered.target)
 
 
 def test_an_experiment_refuses_an_unknown_family_before_any_work(spark, out_dir):
@@ -166,6 +176,13 @@ def test_shipped_attributions_add_up_and_yield_the_top_reasons(spark, rough_data
     np.testing.assert_allclose(reasons.field_value, values)
 
 
+def test_the_exported_model_decides_like_the_shipped_trees(spark, rough_data, out_dir):
+    pytest.importorskip("onnxruntime")
+    report = shipped.onnx_export_check(spark, rough_data, out_dir).toPandas()
+    assert set(report.dataset) == {"baseline", "current"} and Path(out_dir, "model.onnx").exists()
+    assert (report.mean_gap < 1e-4).all() and report.n_flipped.sum() <= 2
+
+
 def test_every_field_is_ranked_by_its_mean_attribution(spark, small_data):
     ranking = explanations.shap_importance(spark, small_data).orderBy("rank").toPandas()
     assert set(ranking.field) == set(FIELD_NAMES) and ranking.mean_abs_shap.is_monotonic_decreasing

@@ -23,21 +23,42 @@ def write_lines(path, records):
     return str(path)
 
 
+@pytest.fixture
+def write_extracts(small_data, tmp_path):
+    """Deliver the sample tables as CSV files, after passing each through ``change``."""
+
+    def write(change=lambda table: table):
+        tables = {
+            file: pd.read_parquet(f"{small_data}/{name}.parquet", dtype_backend="pyarrow")
+            for name, file in extracts.EXTRACTS.items()
+        }
+        applications = tables[extracts.EXTRACTS["applications"]]
+        is_open = applications.target.isna()
+        tables[extracts.EXTRACTS["applications"]] = applications[~is_open]
+        tables[extracts.UNLABELLED_EXTRACT] = applications[is_open].drop(columns="target")
+        for file, table in tables.items():
+            change(table).to_csv(tmp_path / file, index=False)
+        return str(tmp_path)
+
+    return write
+
+
+def test_extracts_with_further_columns_need_inference(spark, write_extracts, out_dir):
+    csv_dir = write_extracts(lambda table: table.assign(extra=0.5).rename(columns=str.upper))
+    with pytest.raises(Exception, match="header"):
+        extracts.read_extract(spark, csv_dir, "bureau").collect()
+    for name, table in extracts.store_extracts(spark, csv_dir, out_dir, infer=True).items():
+        assert table.schema.fields[:-1] == LOAN_TABLES[name].fields
+        assert table.select("extra").distinct().collect() == [(0.5,)]
+
+
 def test_extracts_become_a_feature_table_that_is_reused_until_reloaded(
-    spark, small_data, tmp_path, out_dir
+    spark, small_data, write_extracts, tmp_path, out_dir
 ):
-    without_label = "SELECT * EXCLUDE (target) FROM applications"
-    files = {f"{name}.csv": f"FROM {name}" for name in LOAN_TABLES if name != "applications"} | {
-        extracts.LABELLED_EXTRACT: "FROM applications WHERE target IS NOT NULL",
-        extracts.UNLABELLED_EXTRACT: f"{without_label} WHERE target IS NULL",
-    }
-    for name, rows in files.items():
-        run_sql(f"COPY ({rows}) TO '{tmp_path / name}'; SELECT 1", small_data)
-
     def stored_files():
         return sorted(Path(out_dir, "features.parquet").iterdir())
 
-    summary = extracts.features_from_extracts(spark, str(tmp_path), out_dir).toPandas()
+    summary = extracts.features_from_extracts(spark, write_extracts(), out_dir).toPandas()
     usable = run_sql("FROM applications WHERE code_gender IS DISTINCT FROM 'XNA'", small_data)
     assert summary.set_index("feature").n_values["code_gender"] == usable.num_rows
 
