@@ -28,7 +28,7 @@ _MEASURES = {
     "sum": "coalesce(sum({x}), 0D)",
     "var": "var_samp({x}) * IF(min({x}) = max({x}), 0D, 1D)",
 }
-_COUNTS = {"size": "{n}", "nunique": "count(DISTINCT {x})"}
+_COUNTS = {"size": "{n}", "count": "count({x})", "nunique": "count(DISTINCT {x})"}
 
 # Statistics of a 0/1 indicator follow from its k ones among n rows.
 _INDICATOR_STATISTICS = {
@@ -44,9 +44,10 @@ _INDICATOR_STATISTICS = {
 class Rollup:
     """What to compute per key. Outputs are named ``<prefix>_<column>_<statistic>``.
 
-    ``statistics`` lists min, max, mean, sum, var, size or nunique by column. Unlisted numeric
-    columns and category indicators get ``defaults``. ``segments`` maps a further prefix to a
-    value of ``segment_column``; the listed statistics are repeated over the rows with that value.
+    ``statistics`` lists min, max, mean, sum, var, size (of rows), count (of values) or nunique by
+    column. Unlisted numeric columns and category indicators get ``defaults``. ``segments`` maps a
+    further prefix to a value of ``segment_column``; the listed statistics are repeated over the
+    rows with that value.
     """
 
     prefix: str

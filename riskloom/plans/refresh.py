@@ -1,4 +1,8 @@
-"""Keep a stored table of features and scores current without rebuilding it."""
+"""Keep a stored table of features and scores current without rebuilding it.
+
+Beside the model fields, the table keeps the totals that the repayment fields come from. A refresh
+adds a delivery's totals to them, so it never has to read the earlier payments again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,41 +10,53 @@ from pyspark.sql.types import StructType
 
 from riskloom.fields import APPLICANT, FIELD_NAMES, PROBABILITY
 from riskloom.models.base import Model
-from riskloom.operators.joins import restrict_to
-from riskloom.operators.loan_features import Tables, history_features, model_features
+from riskloom.operators.loan_features import Tables, model_features, with_payment_behaviour
+from riskloom.operators.rollup import Rollup, rollup
 from riskloom.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_bucket
-from riskloom.sources.workspace import materialize
 
 FIRST_REVISION = 1
 
+_TOTALS = Rollup("instal", {"dpd": ("sum", "count"), "amt_payment": ("sum",)}, defaults=())
+_TOTAL_NAMES = ("instal_dpd_sum", "instal_dpd_count", "instal_amt_payment_sum")
+
 
 def score_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    """The table of each applicant's model fields, probability and ``revision``."""
-    doubles = ", ".join(f"{name} double" for name in (*FIELD_NAMES, PROBABILITY))
-    schema = StructType.fromDDL(f"{APPLICANT} bigint, revision int, {doubles}")
+    """The table of each applicant's ``revision``, model fields, probability and totals."""
+    doubles = ", ".join(f"{name} double" for name in (*FIELD_NAMES, PROBABILITY, "instal_dpd_sum"))
+    columns = f"{APPLICANT} bigint, revision int, {doubles}, instal_dpd_count bigint"
+    schema = StructType.fromDDL(columns)
     return KeyedTable(spark, path, schema, [APPLICANT], hash_bucket(APPLICANT, buckets))
 
 
+def _totals_of(payments: DataFrame) -> DataFrame:
+    return rollup(with_payment_behaviour(payments), APPLICANT, _TOTALS)
+
+
+def _scored(rows: DataFrame, model: Model, revision: int) -> DataFrame:
+    mean_days_late = F.try_divide("instal_dpd_sum", "instal_dpd_count")
+    revised = rows.withColumns({"instal_dpd_mean": mean_days_late, "revision": F.lit(revision)})
+    return model.score(revised)
+
+
 def build_scores(scores: KeyedTable, tables: Tables, model: Model) -> None:
     """Fill the table from scratch with every usable applicant."""
-    scored = model.score(model_features(tables))
-    scores.replace(scored.withColumn("revision", F.lit(FIRST_REVISION)))
+    totals = _totals_of(tables["installments_payments"])
+    rows = model_features(tables).drop(*_TOTAL_NAMES).join(totals, APPLICANT, "left")
+    scores.replace(_scored(rows, model, FIRST_REVISION))
 
 
-def refresh_scores(
-    scores: KeyedTable, earlier: DataFrame, delivery: DataFrame, model: Model, revision: int
-) -> None:
-    """Rescore the stored applicants who have a payment in ``delivery``, as ``revision``.
+def refresh_scores(scores: KeyedTable, delivery: DataFrame, model: Model, revision: int) -> None:
+    """Recompute and rescore the stored applicants who have a payment in ``delivery``.
 
-    ``earlier`` holds all payments before the delivery. Features are recomputed from both rather
-    than adjusted, so a repeated or resumed refresh arrives at the same rows. Rows of a later
-    revision are left alone.
+    Number the deliveries by ``revision`` and apply them in that order. A row that has reached a
+    revision is left alone by it, so a repeated or resumed refresh arrives at the same table.
     """
     scores.recover()
-    affected = materialize(delivery.select(APPLICANT).dropna().distinct())
-    n_affected = affected.count()
-    payments = restrict_to(earlier, affected, n_affected).unionByName(delivery)
-    repayment = history_features("installments_payments", payments, only=FIELD_NAMES)
-    outdated = restrict_to(scores.read().where(F.col("revision") < revision), affected, n_affected)
-    recomputed = outdated.drop(*repayment.columns[1:]).join(repayment, APPLICANT)
-    scores.upsert(model.score(recomputed).withColumn("revision", F.lit(revision)))
+    added = _totals_of(delivery).withColumnsRenamed({name: f"new_{name}" for name in _TOTAL_NAMES})
+    recomputed = (
+        scores.read()
+        .where(F.col("revision") < revision)
+        .join(added, APPLICANT)
+        .withColumns({name: F.zeroifnull(name) + F.col(f"new_{name}") for name in _TOTAL_NAMES})
+    )
+    scores.upsert(_scored(recomputed, model, revision))

@@ -118,7 +118,7 @@ def untimed_prediction_table(spark: SparkSession, out_dir: str) -> KeyedTable:
 def load_prediction_delivery(spark: SparkSession, delivery_path: str, out_dir: str) -> DataFrame:
     """Upsert one JSON Lines delivery of the prediction log; return the stored log's daily figures.
 
-    Deliveries may overlap or come again. Only the days that a delivery touches are rewritten.
+    Deliveries may overlap or come again. Only the days that a delivery changes are rewritten.
     """
     as_delivered = _log_schema(**dict.fromkeys(PREDICTION_GAUGES, StringType()))
     lines = read_log(spark, delivery_path, as_delivered).dropna(subset=REQUEST)
@@ -129,7 +129,7 @@ def load_prediction_delivery(spark: SparkSession, delivery_path: str, out_dir: s
     dated = timed(records).withColumn("log_date", utc_date(F.col("ts")))
     untimed = records.where(parse_instant(F.col("ts")).isNull())
     loads = [(table, dated), (untimed_prediction_table(spark, out_dir), untimed)]
-    map_concurrently(spark, lambda load: KeyedTable.upsert(*load), loads)
+    map_concurrently(spark, lambda load: KeyedTable.upsert_news(*load), loads)
 
     days = table.read().groupBy("log_date")
     return days.agg(

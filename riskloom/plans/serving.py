@@ -1,4 +1,8 @@
-"""Answer the scoring inbox in bulk: JSON requests, lookups and what-if forms."""
+"""Answer the scoring inbox in bulk: JSON requests, lookups and what-if forms.
+
+Forms are answered from the baseline that ``serving_snapshots`` published in ``snapshot_dir``.
+Without that folder, the baseline is computed from the loan tables first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +23,7 @@ from riskloom.operators.cleaning import labelled
 from riskloom.operators.joins import lookup
 from riskloom.operators.logs import once_per_request
 from riskloom.plans.shipped import shipped_bundle
-from riskloom.plans.snapshots import read_model_features
+from riskloom.plans.snapshots import BASELINE, read_model_features, snapshot_path
 from riskloom.serving.edits import edit_outcome, edit_value, rescore
 from riskloom.serving.requests import (
     API_CHANNEL,
@@ -44,7 +48,9 @@ def _inbox(spark: SparkSession, data_dir: str, channel: str, *columns: str) -> D
     return once_per_request(requests.select(REQUEST, *columns))
 
 
-def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def _baseline(spark: SparkSession, data_dir: str, snapshot_dir: str | None) -> DataFrame:
+    if snapshot_dir:
+        return spark.read.parquet(snapshot_path(snapshot_dir, BASELINE))
     return labelled(read_model_features(spark, data_dir)).drop(TARGET)
 
 
@@ -75,12 +81,14 @@ def serve_predictions(spark: SparkSession, data_dir: str, out_dir: str | None =
     return answers.select(REQUEST, "status_code", PROBABILITY, "prediction")
 
 
-def lookup_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_applicants(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Fetch each form's applicant from the baseline, with readable labels, or report a miss."""
     forms = _inbox(spark, data_dir, FORM_CHANNEL, APPLICANT)
     gender = decode_label(F.col(GENDER), GENDER_CODES, FORM_DEFAULT_GENDER)
     education = decode_label(F.col(EDUCATION), EDUCATION_CODES, FORM_DEFAULT_EDUCATION)
-    return lookup(forms, _baseline(spark, data_dir), APPLICANT).select(
+    return lookup(forms, _baseline(spark, data_dir, snapshot_dir), APPLICANT).select(
         REQUEST,
         APPLICANT,
         "found",
@@ -104,7 +112,9 @@ def parse_form_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def what_if_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def what_if_rescoring(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Score each form's applicant before and after the analyst's edits."""
     forms = _inbox(spark, data_dir, FORM_CHANNEL, APPLICANT, "edits")
-    return rescore(forms, _baseline(spark, data_dir), shipped_bundle(spark, data_dir))
+    return rescore(forms, _baseline(spark, data_dir, snapshot_dir), shipped_bundle(spark, data_dir))

@@ -23,11 +23,13 @@ def dataset_name() -> Column:
     return F.when(F.col(TARGET).isNull(), CURRENT).otherwise(BASELINE).alias("dataset")
 
 
-def publish_snapshots(features: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write both serving tables in one pass, in place of earlier ones, and read them back.
+def snapshot_path(out_dir: str, name: str) -> str:
+    """Where a serving table lies: Parquet of key and model fields, without the label."""
+    return f"{out_dir}/serving/dataset={name}"
+
 
-    Each is a Parquet table of key and fields, without the label, at ``serving/dataset=<name>``.
-    """
+def publish_snapshots(features: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write both serving tables in one pass, in place of earlier ones, and read them back."""
     spark, folder = features.sparkSession, f"{out_dir}/serving"
     writer = features.select(APPLICANT, *FIELD_NAMES, dataset_name()).write.mode("overwrite")
     writer.option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(folder)
@@ -35,7 +37,7 @@ def publish_snapshots(features: DataFrame, out_dir: str) -> dict[str, DataFrame]
     no_rows = features.select(APPLICANT, *FIELD_NAMES).limit(0)
     snapshots = {}
     for name in (BASELINE, CURRENT):
-        path = f"{folder}/dataset={name}"
+        path = snapshot_path(out_dir, name)
         if not exists(spark, path):
             no_rows.write.parquet(path)
         snapshots[name] = spark.read.schema(no_rows.schema).parquet(path)

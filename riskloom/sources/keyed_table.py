@@ -52,21 +52,22 @@ class KeyedTable:
         self.recover()
         changes = self._partitioned(changes).persist()
         try:
-            touched = collect_if_small(changes.select(PARTITION).distinct(), _MAX_LISTED_PARTITIONS)
-            if touched == []:
-                return
-            stored = self._scan(self._rows)
-            if touched is not None:
-                stored = stored.where(F.col(PARTITION).isin([row[0] for row in touched]))
-            if stored.isEmpty():
+            stored = self._partitions_of(changes)
+            if not stored.isEmpty():
+                merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
+                self._write(merged.hint("rebalance", PARTITION), self._staged, "static")
+            elif not changes.isEmpty():
                 self._write(changes.hint("rebalance", PARTITION), self._rows, "dynamic")
-                return
-            merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
-            self._write(merged.hint("rebalance", PARTITION), self._staged, "static")
         finally:
             changes.unpersist()
         self.recover()
 
+    def upsert_news(self, rows: DataFrame) -> None:
+        """Upsert rows that largely repeat stored ones. A partition without news is only read."""
+        self.recover()
+        rows = self._partitioned(rows)
+        self.upsert(rows.subtract(self._partitions_of(rows)))
+
     def recover(self) -> None:
         """Publish partitions that are staged in full but not yet known to be in the table."""
         receipt = f"{self._staged}/_PUBLISHED"
@@ -85,6 +86,14 @@ class KeyedTable:
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self.partition.alias(PARTITION))
 
+    def _partitions_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` fall in."""
+        stored = self._scan(self._rows)
+        touched = collect_if_small(rows.select(PARTITION).distinct(), _MAX_LISTED_PARTITIONS)
+        if touched is None:
+            return stored
+        return stored.where(F.col(PARTITION).isin([row[0] for row in touched]))
+
     def _scan(self, folder: str) -> DataFrame:
         empty = self._partitioned(local_frame(self.spark, [], self.schema))
         if not exists(self.spark, folder):

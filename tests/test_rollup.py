@@ -18,7 +18,7 @@ from riskloom.sources.schemas import LOAN_TABLES
 from riskloom.sources.tables import read_tables
 from tests.support import assert_same_rows
 
-EVERY_STATISTIC = ("min", "max", "mean", "sum", "var", "size", "nunique")
+EVERY_STATISTIC = ("min", "max", "mean", "sum", "var", "size", "count", "nunique")
 
 
 def by_key(features):
@@ -38,7 +38,7 @@ def test_statistics_agree_with_pandas(frame):
 def test_an_infinity_blanks_the_statistics_it_reaches(frame):
     history = frame([(1, 1.0), (1, 2.0), (1, math.inf), (1, None)], "key int, x double")
     (row,) = rollup(history, "key", Rollup("p", {"x": EVERY_STATISTIC})).collect()
-    assert row[1:] == (1.0, None, None, None, None, 4, 3)
+    assert row[1:] == (1.0, None, None, None, None, 4, 3, 3)
 
 
 def test_equal_values_have_exactly_no_variance(frame):

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 from riskloom import cli
 from riskloom.fields import APPLICANT, FIELD_NAMES
 from riskloom.operators.loan_features import MODEL_TABLES
-from riskloom.plans import extracts, refresh, service_logs, shipped, shipped_sql, snapshots
+from riskloom.plans import (
+    extracts,
+    refresh,
+    service_logs,
+    serving,
+    serving_sql,
+    shipped,
+    shipped_sql,
+    snapshots,
+)
 from riskloom.sources.schemas import LOAN_TABLES
 from riskloom.sources.tables import read_tables
 from tests.support import assert_same_rows, physical_plan, run_sql
@@ -79,6 +88,13 @@ def test_publishing_again_replaces_both_serving_tables(spark, medium_data, small
         assert table.columns == [APPLICANT, *FIELD_NAMES] and table.count() == sizes[name]
 
 
+def test_forms_can_be_answered_from_the_published_baseline(spark, small_data, out_dir):
+    snapshots.serving_snapshots(spark, small_data, out_dir)
+    looked_up = serving.lookup_applicants(spark, small_data, snapshot_dir=out_dir)
+    assert not [file for file in looked_up.inputFiles() if "installments" in file]
+    assert_same_rows(looked_up, run_sql(serving_sql.LOOKUPS, small_data))
+
+
 def test_the_model_fields_read_only_the_columns_they_need(spark, small_data):
     plan = physical_plan(snapshots.read_model_features(spark, small_data))
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
@@ -99,8 +115,9 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, small_data, out_d
         ), 2, 1) AS revision, * EXCLUDE (sk_id_curr, target)
         FROM ({shipped_sql.SCORED_APPLICANTS})"""
     for _ in range(2):
-        refresh.refresh_scores(scores, earlier, delivery, model, revision=2)
-        assert_same_rows(scores.read(), run_sql(rebuilt, small_data))
+        refresh.refresh_scores(scores, delivery, model, revision=2)
+        stored = scores.read().drop("instal_dpd_sum", "instal_dpd_count")
+        assert_same_rows(stored, run_sql(rebuilt, small_data))
 
 
 def test_overlapping_deliveries_leave_one_row_per_request(spark, tmp_path, out_dir):
@@ -110,8 +127,11 @@ def test_overlapping_deliveries_leave_one_row_per_request(spark, tmp_path, out_d
     untimed = {"request_id": "c", "ts": "clock not set", "inference_ms": 9}
     first = write_lines(tmp_path / "first.jsonl", [early, early, untimed])
     second = write_lines(tmp_path / "second.jsonl", [early, late, untimed])
+    files = []
     for path in (first, second, second):
         days = service_logs.load_prediction_delivery(spark, path, out_dir)
+        files.append(sorted(Path(out_dir).rglob("*.parquet")))
+    assert files[0] != files[1] == files[2]
     assert [row[:5] for row in days.collect()] == [(date(2026, 3, 3), 2, 1, 0, 4.0)]
     set_aside = service_logs.untimed_prediction_table(spark, out_dir).read()
     assert set_aside.select("request_id", "ts").collect() == [("c", "clock not set")]
