@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 
-from riskloom.functions.names import column, quoted
+from riskloom.functions.names import column, double_array, quoted
 from riskloom.functions.numeric import nan_to_null
 
 MAX_BROADCAST_ROWS = 200_000
@@ -64,6 +64,12 @@ def melt(
     return frame.unpivot(list(ids), list(map(quoted, columns)), name, value)
 
 
+def melt_numbers(frame: DataFrame, columns: Sequence[str], name: str = "field") -> DataFrame:
+    """One row per cell: the column's position in ``columns`` and its ``value``, NaN as null."""
+    cells = frame.select(F.posexplode(double_array(columns)).alias(name, "value"))
+    return cells.withColumn("value", nan_to_null("value"))
+
+
 def columns_of_type(frame: DataFrame, *kinds: type[DataType]) -> list[str]:
     """Names of the columns of the given types, in table order."""
     return [field.name for field in frame.schema if isinstance(field.dataType, kinds)]

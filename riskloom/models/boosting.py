@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.fields import TARGET
+from riskloom.frames import melt_numbers
 from riskloom.functions.names import double_array
-from riskloom.functions.numeric import nan_to_null
 from riskloom.kernels.blocks import (
     BLOCK,
     PROPOSAL,
@@ -57,8 +57,7 @@ _PASSES_PER_MARGIN_REFRESH = 32
 
 def bin_edges(rows: DataFrame, fields: Sequence[str], max_bins: int) -> list[np.ndarray]:
     """Per field, the upper ends of at most ``max_bins`` equally filled bins, without the last."""
-    cells = rows.select(F.posexplode(double_array(fields)).alias("field", "value"))
-    counts = count_values(cells.where(nan_to_null("value").isNotNull()), ["field"])
+    counts = count_values(melt_numbers(rows, fields).dropna(), ["field"])
     ranked = running_totals(counts.withColumn("one", F.lit(1)), ["field"], ["value"], ["n", "one"])
     fills_bin = F.expr(
         f"running_n * {max_bins} DIV total_n > (running_n - n) * {max_bins} DIV total_n"

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import PROBABILITY, TARGET
-from riskloom.functions.names import array_of, double_array, number_sql
-from riskloom.functions.numeric import nan_to_null, sigmoid
+from riskloom.frames import melt_numbers
+from riskloom.functions.names import array_of, number_sql
+from riskloom.functions.numeric import sigmoid
 from riskloom.models.base import BALANCED, ClassCounts, Learner, Model
 from riskloom.operators.ordering import count_values, exact_quantiles
 
@@ -106,8 +107,7 @@ class Scorecard(Model):
 
 def _unweighted_terms(train: DataFrame, fields: Sequence[str]) -> list[Term]:
     """Each field's exact median, and its mean and spread once the median fills its gaps."""
-    cells = train.select(F.posexplode(double_array(fields)).alias("field", "value"))
-    cells = cells.withColumn("value", nan_to_null("value"))
+    cells = melt_numbers(train, fields)
     medians = exact_quantiles(count_values(cells, ["field"]), ["field"], {"median": 0.5})
     fills = dict.fromkeys(range(len(fields)), 0.0) | dict(medians.collect())
 

@@ -157,9 +157,9 @@ def encode_applications(
         EDUCATION,
         position_in(F.col(EDUCATION), [UNKNOWN_EDUCATION, *EDUCATION_CODES], UNKNOWN_EDUCATION),
     )
-    numbers = {name: F.expr(f"double({quoted(name)})") for name in feature_columns(coded)}
     quotients = {name: F.try_divide(*APPLICATION_RATIOS[name]) for name in ratios}
-    return without_nonfinite(coded.withColumns(numbers | quotients))
+    doubles = {name: F.expr(f"double({quoted(name)})") for name in feature_columns(coded)}
+    return without_nonfinite(coded.withColumns(quotients)).withColumns(doubles)
 
 
 def with_payment_behaviour(payments: DataFrame) -> DataFrame:

@@ -58,6 +58,11 @@ class Rollup:
     count: bool = False
 
 
+def _rows_with(name: str, code: int) -> str:
+    """Like ``count_if``, which would first copy each of hundreds of conditions into a column."""
+    return f"count(IF({name} = {code}, 1, NULL))"
+
+
 def _statistic(name: str, value: str, rows: str = "count(1)") -> str:
     if name in _COUNTS:
         return _COUNTS[name].format(x=value, n=rows)
@@ -76,12 +81,12 @@ def _outputs(
             yield f"{spec.prefix}_{display_name(name)}_{statistic}", sql
     for index, (name, values) in enumerate(categories.items()):
         for code, value in enumerate(values):
-            ones = f"count_if(c{index} = {code})"
+            ones = _rows_with(f"c{index}", code)
             for statistic in spec.defaults:
                 sql = _INDICATOR_STATISTICS[statistic].format(k=ones, n="count(1)")
                 yield f"{spec.prefix}_{name}_{value}_{statistic}", sql
     for code, prefix in enumerate(spec.segments):
-        rows = f"count_if(s = {code})"
+        rows = _rows_with("s", code)
         for index, name in enumerate(numbers):
             value = f"IF(s = {code}, x{index}, NULL)"
             for statistic in spec.statistics.get(name, ()):
@@ -150,7 +155,7 @@ def category_shares(history: DataFrame, key: str, columns: Sequence[str]) -> Dat
 
 def _category_counts(history: DataFrame, key: str, name: str, values: Sequence[str]) -> DataFrame:
     """Per non-null key its ``n`` rows, and as array ``ones`` those with each of the values."""
-    ones = array_of((f"count_if(code = {code})" for code in range(len(values))), "bigint")
+    ones = array_of((_rows_with("code", code) for code in range(len(values))), "bigint")
     return (
         history.where(column(key).isNotNull())
         .select(key, position_in(column(name), values, MISSING_INDICATOR).alias("code"))

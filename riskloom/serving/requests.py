@@ -10,8 +10,17 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.fields import FIELD_NAMES, MODEL_CODES, MODEL_FIELDS, PROBABILITY, REQUEST, ModelField
+from riskloom.fields import (
+    FIELD_NAMES,
+    MODEL_CODES,
+    MODEL_FIELDS,
+    NUMERIC_FIELDS,
+    PROBABILITY,
+    REQUEST,
+    ModelField,
+)
 from riskloom.functions.categories import encode_label
+from riskloom.functions.names import array_of
 from riskloom.functions.numeric import coerce_numeric
 from riskloom.functions.text import parse_json_number
 from riskloom.functions.times import format_instant
@@ -64,12 +73,16 @@ def _with_body_texts(requests: DataFrame) -> DataFrame:
     return parsed.withColumn("_texts", F.when(is_one_object, F.get(pair, 0)))
 
 
+def _number(field: ModelField) -> Column:
+    return F.get("_numbers", NUMERIC_FIELDS.index(field.name))
+
+
 def _violation(field: ModelField) -> Column:
     text = F.col(f"_texts.{field.name}")
     broken = F.when(text.isNull(), f"{field.name}:required" if field.required else None)
     if field.codes:
         return broken.when(~text.isin(*field.codes), f"{field.name}:enum")
-    number = F.col(f"_number_{field.name}")
+    number = _number(field)
     wrong_type = number.isNull() | (F.rint(number) != number) if field.whole else number.isNull()
     broken = broken.when(wrong_type, f"{field.name}:type")
     return broken.when(out_of_range(field, number), f"{field.name}:range")
@@ -78,7 +91,7 @@ def _violation(field: ModelField) -> Column:
 def _typed_input(field: ModelField) -> Column:
     if field.codes:
         return F.col(f"_texts.{field.name}").alias(field.name)
-    number = F.col(f"_number_{field.name}")
+    number = _number(field)
     return (F.floor(number) if field.whole else number).alias(field.name)
 
 
@@ -88,25 +101,21 @@ def validate(requests: DataFrame) -> DataFrame:
     Adds ``is_valid`` and ``violations``, sorted ``<field>:<rule>`` texts with at most one per
     field. A valid request trades its ``body`` for the typed record ``inputs``.
     """
-    numbers = {
-        f"_number_{field.name}": parse_json_number(F.col(f"_texts.{field.name}"))
-        for field in MODEL_FIELDS
-        if not field.codes
-    }
+    numeric_texts = array_of((f"_texts.{name}" for name in NUMERIC_FIELDS), "string")
     by_name = sorted(MODEL_FIELDS, key=lambda field: f"{field.name}:")
-    listed = F.when(F.col("_texts").isNull(), MALFORMED_BODY).otherwise(
-        F.concat_ws(" ", *map(_violation, by_name))
+    violations = F.when(F.col("_texts").isNull(), F.array(F.lit(MALFORMED_BODY))).otherwise(
+        F.array_compact(F.array(*map(_violation, by_name)))
     )
-    is_valid = F.col("_listed") == ""
+    is_valid = F.size("violations") == 0
     return (
         _with_body_texts(requests)
-        .withColumns(numbers)
-        .withColumn("_listed", listed)
+        .withColumn("_numbers", F.transform(numeric_texts, parse_json_number))
+        .withColumn("violations", violations)
         .select(
             *[name for name in requests.columns if name != "body"],
             F.when(~is_valid, F.col("body")).alias("body"),
             is_valid.alias("is_valid"),
-            F.when(is_valid, F.array()).otherwise(F.split("_listed", " ")).alias("violations"),
+            "violations",
             F.when(is_valid, F.struct(*map(_typed_input, MODEL_FIELDS))).alias("inputs"),
         )
     )
