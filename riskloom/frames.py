@@ -13,6 +13,7 @@ from riskloom.functions.names import column, double_array, quoted
 from riskloom.functions.numeric import nan_to_null
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 << 20
 FLOATING = (DoubleType, FloatType)
 
 
@@ -43,7 +44,7 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A join side that is broadcast if it proves small and is left to a shuffle otherwise."""
     rows = frame.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
+    if rows.num_rows > max_rows or rows.nbytes > MAX_BROADCAST_BYTES:
         return frame
     return F.broadcast(frame.sparkSession.createDataFrame(rows, frame.schema))
 

@@ -163,7 +163,7 @@ def field_drift(
 ) -> DataFrame:
     """One verdict per current ``side`` and ``field`` of rows that carry their ``side``.
 
-    Numeric fields are judged by Wasserstein distance and categorical ones by PSI. Returns also
+    Numeric fields get a Wasserstein distance and categorical ones a PSI. Returns also
     ``method``, ``n_values`` (of the current side), ``score`` and ``drifted``.
     """
     if both := sorted(set(numeric) & set(categorical)):
@@ -176,10 +176,10 @@ def field_drift(
         return operator(melt(typed, [SIDE], fields), ["field"], max(sides, 1))
 
     spark, used = rows.sparkSession, [method for method in methods if methods[method][0]]
-    judged = [(name, method) for method in used for name in methods[method][0]]
+    checks = [(name, method) for method in used for name in methods[method][0]]
     expected = local_frame(
         spark,
-        [(side, *field) for side in range(1, sides + 1) for field in judged],
+        [(side, *field) for side in range(1, sides + 1) for field in checks],
         f"{SIDE} int, field string, method string",
     )
     scores = stack(map_concurrently(spark, compare, used))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.fields import FALSE_ALARM_COST, MISSED_DEFAULT_COST, PROBABILITY, TARGET
 from riskloom.frames import melt
 from riskloom.functions.numeric import nan_to_null
+from riskloom.operators.cleaning import labelled
 from riskloom.operators.ordering import running_totals
 
 # The candidate thresholds: evenly spaced, both ends included.
@@ -39,10 +40,6 @@ class Costs:
         return F.try_divide(total, F.col("n_rows"))
 
 
-def _judged(scored: DataFrame) -> DataFrame:
-    return scored.where(F.col(TARGET).isNotNull())
-
-
 def _class_counts(counted: Column) -> list[Column]:
     return [
         F.count_if(counted & (F.col(TARGET) == 1)).alias("positive"),
@@ -57,7 +54,7 @@ def _count_by(scored: DataFrame, by: Sequence[str], level: Column) -> DataFrame:
     the model and make it run twice.
     """
     has_score = nan_to_null(PROBABILITY).isNotNull()
-    counts = _judged(scored).groupBy(*by, level).agg(*_class_counts(has_score))
+    counts = labelled(scored).groupBy(*by, level).agg(*_class_counts(has_score))
     return counts.where(F.col("positive") + F.col("negative") > 0)
 
 
@@ -66,7 +63,7 @@ def confusion_counts(
 ) -> DataFrame:
     """Per group ``n_tn``, ``n_fp``, ``n_fn``, ``n_tp``, ``n_rows`` and ``business_cost``."""
     flagged, defaulted = nan_to_null(PROBABILITY) >= threshold, F.col(TARGET) == 1
-    counts = _judged(scored).groupBy(*by).agg(
+    counts = labelled(scored).groupBy(*by).agg(
         F.count_if(~defaulted & ~flagged).alias("n_tn"),
         F.count_if(~defaulted & flagged).alias("n_fp"),
         F.count_if(defaulted & ~flagged).alias("n_fn"),
@@ -119,7 +116,7 @@ def roc_auc_within(scored: DataFrame, by: Sequence[str] = (), error: float = 0.0
     points = int(4 / error) + 1
     shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points!r}D' for i in range(points))})")
     score = nan_to_null(PROBABILITY)
-    sketches = _judged(scored).groupBy(*by, TARGET).agg(
+    sketches = labelled(scored).groupBy(*by, TARGET).agg(
         F.count(score).alias("n"),
         F.percentile_approx(score, shares, 2 * points).alias("quantiles"),
     )

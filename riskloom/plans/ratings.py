@@ -22,7 +22,7 @@ def _risks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _for_every_rating(results: DataFrame) -> DataFrame:
-    """Give a rating without judged rows its row too, with counts of 0."""
+    """Give a rating that no labelled application has its row too, with counts of 0."""
     ratings = local_frame(results.sparkSession, [(name,) for name in RATINGS], f"{SOURCE} string")
     counts = [name for name in results.columns if name.startswith("n_")]
     return ratings.join(results, SOURCE, "left").fillna(0, counts)
@@ -35,7 +35,7 @@ def confusion_matrix(spark: SparkSession, data_dir: str, threshold: float = 0.5)
 
 
 def classification_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Give each rating the thirteen metrics by which trained models are judged."""
+    """Give each rating the thirteen metrics by which trained models are evaluated."""
     return metrics.classification_metrics(_risks(spark, data_dir), threshold, [SOURCE])
 
 

@@ -31,7 +31,7 @@ def rank_sum_auc(scored: str) -> str:
 def metrics_at(scored: str, threshold: str) -> str:
     """The thirteen classification metrics per ``source``."""
     return f"""
-    WITH judged AS ({scored}),
+    WITH scored AS ({scored}),
     cells AS (
         SELECT source, count(*) AS n,
             count(*) FILTER (WHERE target = 1 AND probability >= {threshold}) AS hits,
@@ -39,7 +39,7 @@ def metrics_at(scored: str, threshold: str) -> str:
             count(*) FILTER (WHERE target = 0 AND probability >= {threshold}) AS alarms,
             count(*) FILTER (WHERE target = 0 AND probability < {threshold}) AS passes,
             avg(-ln(greatest(if(target = 1, probability, 1 - probability), 2.2e-16))) AS log_loss
-        FROM judged GROUP BY source
+        FROM scored GROUP BY source
     )
     SELECT source, metric, round(figure::DECIMAL(24, 14), 4)::DOUBLE AS value
     FROM (
@@ -49,7 +49,7 @@ def metrics_at(scored: str, threshold: str) -> str:
             (hits + alarms) / n AS positive_rate, (hits + misses) / n AS actual_positive_rate,
             hits / greatest(hits + alarms, 1) AS "precision",
             2 * hits / greatest(2 * hits + alarms + misses, 1) AS f1
-        FROM cells JOIN ({rank_sum_auc("FROM judged")}) USING (source)
+        FROM cells JOIN ({rank_sum_auc("FROM scored")}) USING (source)
     ) UNPIVOT INCLUDE NULLS (figure FOR metric IN (COLUMNS(* EXCLUDE (source))))"""
 
 

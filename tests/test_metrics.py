@@ -23,8 +23,8 @@ GRID = np.linspace(0.01, 0.99, 200)
 
 @pytest.fixture(scope="module")
 def four_rows(frame):
-    unjudged = [(None, 0.9), (1, None), (0, math.nan)]
-    return frame([(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8), *unjudged], SCHEMA)
+    unscored = [(None, 0.9), (1, None), (0, math.nan)]
+    return frame([(0, 0.1), (0, 0.4), (1, 0.35), (1, 0.8), *unscored], SCHEMA)
 
 
 def test_metrics_of_a_hand_worked_case(four_rows):

@@ -117,7 +117,7 @@ def violations_one_by_one(text):
     return sorted(f"{name}:{rule}" for name, rule in rules.items() if rule)
 
 
-def test_randomly_damaged_bodies_are_judged_as_by_a_strict_parser(frame):
+def test_randomly_damaged_bodies_are_read_as_by_a_strict_parser(frame):
     draw = random.Random(11)
     nested = {"a": [1, {"b": "c"}, None, True], "d": 'e"f'}
     originals = [VALID_BODY, body(note=nested, own_car_age=nested, ext_source_1="0.5")]
