@@ -5,8 +5,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from riskloom.llm.kernels.arrays import (
+    balanced_slices,
     find,
     from_lists,
     offsets,
@@ -19,8 +21,9 @@ from riskloom.llm.kernels.arrays import (
     to_lists,
 )
 from riskloom.llm.kernels.windows import PassageRule, merge_intervals
-from riskloom.llm.kernels.words import shingles, small_batches
+from riskloom.llm.kernels.words import SLICE_BYTES, shingles, small_batches
 
+_BYTES_PER_WORD = 6
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
 
@@ -116,9 +119,18 @@ def _compare(batch: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
     return [x[best] for x in (row[candidate], ranges(first, n_starts), digest, match, similarity)]
 
 
+def _in_portions(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    """Batches bounded by their sources' texts and by their candidates, which may be far longer."""
+    for batch in batches:
+        (first, n_candidates), (last, _) = from_lists(batch["firsts"]), from_lists(batch["lasts"])
+        n_shingles = segment_sums(last - first + span, n_candidates)
+        sizes = pc.binary_length(batch["text"]).to_numpy() + _BYTES_PER_WORD * n_shingles
+        yield from (batch[part] for part in balanced_slices(sizes, SLICE_BYTES))
+
+
 def verify(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """Per document and source: the confirmed ``passages``, and the ``unconfirmed`` stretches."""
-    for batch in small_batches(batches):
+    for batch in _in_portions(batches, rule.span):
         row, start, digest, match, similarity = _compare(batch, rule)
         good = similarity >= rule.threshold
         heads, first, last, joined = merge_intervals(row[good], start[good], start[good])
