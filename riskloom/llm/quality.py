@@ -1,6 +1,5 @@
 """Document quality from a conditional random field that labels every line good or bad."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
