@@ -1,8 +1,7 @@
 """The per-partition steps of a boosting pass, as functions over streams of Arrow batches.
 
-A *block* is one Spark row that holds many training rows as packed arrays: their tickets, labels
-and bins, and for each of its fits their weights and margins. A negative weight marks a row that
-is held out for early stopping.
+A *block* is one Spark row that holds many training rows of one fit as packed arrays. A negative
+weight marks a row that is held out for early stopping.
 """
 
 import numpy as np
@@ -13,23 +12,23 @@ from riskloom.kernels.gradients import (
     bin_goes_left,
     bin_values,
     derivatives,
-    leaf_statistics,
+    leaf_histograms,
     log_loss,
 )
-from riskloom.kernels.trees import field_matrix, leaf_sums
+from riskloom.kernels.trees import field_matrix, leaf_sums, reached_leaves
 
 BLOCK_ROWS = 65_536
 
-_ARRAYS = {"tickets": "u8", "labels": "u1", "bins": "u1", "weights": "f4", "margins": "f8"}
-_LEAF_KEY = [("fit", pa.int32()), ("tree", pa.int32()), ("leaf", pa.int32())]
-_TOTALS = [("gradient", pa.float64()), ("hessian", pa.float64())]
+_ARRAYS = {"tickets": "u8", "labels": "u1", "weights": "f4", "bins": "u1", "margins": "f8"}
+_LEAF_KEY = [("fit", pa.int32()), ("leaf", pa.int32())]
 
-BLOCK = pa.schema([("fits", pa.list_(pa.int32())), *[(name, pa.binary()) for name in _ARRAYS]])
-STATISTICS = pa.schema([*_LEAF_KEY, *_TOTALS, ("histogram", pa.binary())])
+BLOCK = pa.schema([("fit", pa.int32()), *[(name, pa.binary()) for name in _ARRAYS]])
+STATISTICS = pa.schema([*_LEAF_KEY, ("n_bins", pa.int32()), ("histogram", pa.binary())])
 PROPOSAL = pa.schema(
     [
         *_LEAF_KEY,
-        *_TOTALS,
+        ("gradient", pa.float64()),
+        ("hessian", pa.float64()),
         ("gain", pa.float64()),
         ("field_position", pa.int32()),
         ("last_bin", pa.int32()),
@@ -39,7 +38,7 @@ PROPOSAL = pa.schema(
     ]
 )
 
-# The tree number under which a fit's held-out loss is reported, in the gradient column.
+# The leaf number under which a fit's held-out loss is reported, in the gradient column.
 HELD_OUT = -1
 
 
@@ -47,75 +46,79 @@ def _batch(rows, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
-def _block(fits, *arrays: np.ndarray) -> pa.RecordBatch:
-    return _batch([(fits, *[array.tobytes() for array in arrays])], BLOCK)
+def _block(fit: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    packed = [array.astype(kind).tobytes() for array, kind in zip(arrays, _ARRAYS.values())]
+    return _batch([(fit, *packed)], BLOCK)
 
 
-def _unpack(batches):
+def _unpack(batches, fits):
     for batch in batches:
-        for row in range(batch.num_rows):
-            tickets, labels, *matrices = (
-                np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in _ARRAYS.items()
-            )
-            shaped = [matrix.reshape(-1, len(tickets)) for matrix in matrices]
-            yield batch["fits"][row].as_py(), tickets, labels, *shaped
+        for row, fit in enumerate(batch["fit"].to_pylist()):
+            if fit in fits:
+                *by_row, bins, margins = (
+                    np.frombuffer(batch[name][row].as_buffer(), kind)
+                    for name, kind in _ARRAYS.items()
+                )
+                yield fit, *by_row, bins.reshape(-1, len(margins)), margins
 
 
-def pack(batches, edges, lanes):
-    """Bin rows of ``ticket``, ``label``, ``vector`` and ``weights``; one block per lane of fits."""
-    n_fits = sum(map(len, lanes))
+def pack(batches, n_fields: int, layouts):
+    """Bin rows of ``ticket``, ``label``, ``vector`` and ``weights`` into the blocks of each fit.
 
-    def flush(parts):
-        tickets, labels, bins, weights = (np.concatenate(arrays, axis=-1) for arrays in zip(*parts))
-        for fits in lanes:
-            yield _block(fits, tickets, labels, bins, weights[fits], np.zeros(weights[fits].shape))
+    A fit's layout is the positions of its fields, their bin edges and its starting margin.
+    """
+    parts, n_waiting = [[] for _ in layouts], 0
+
+    def flush():
+        for fit, waiting in enumerate(parts):
+            if waiting:
+                arrays = [np.concatenate(pieces, axis=-1) for pieces in zip(*waiting)]
+                yield _block(fit, *arrays, np.full(len(arrays[0]), layouts[fit][2]))
+                waiting.clear()
 
-    parts = []
     for batch in batches:
-        parts.append(
-            (
-                batch["ticket"].to_numpy().view("u8"),
-                batch["label"].to_numpy().astype("u1"),
-                bin_values(field_matrix(batch["vector"], len(edges)), edges),
-                field_matrix(batch["weights"], n_fits).astype("f4"),
-            )
-        )
-        if sum(len(part[0]) for part in parts) >= BLOCK_ROWS:
-            yield from flush(parts)
-            parts = []
-    if any(len(part[0]) for part in parts):
-        yield from flush(parts)
-
-
-def with_margins(batches, trees_by_fit):
-    """The same blocks with the margins that the broadcast trees give."""
-    for fits, tickets, labels, bins, weights, _ in _unpack(batches):
-        margins = [leaf_sums(trees_by_fit.value.get(fit, ()), bins, bin_goes_left) for fit in fits]
-        yield _block(fits, tickets, labels, bins, weights, np.array(margins))
-
-
-def _add(sums: dict, key: tuple, total: complex, histogram: np.ndarray) -> None:
-    earlier = sums.get(key)
-    sums[key] = (earlier[0] + total, earlier[1] + histogram) if earlier else (total, histogram)
-
-
-def sum_blocks(batches, requests, n_bins: int) -> dict:
-    """Totals and histogram per fit, growing tree and leaf, over a partition's blocks."""
+        values = field_matrix(batch["vector"], n_fields)
+        for fit, weights in enumerate(field_matrix(batch["weights"], len(layouts))):
+            (positions, edges, _), own = layouts[fit], np.flatnonzero(weights)
+            if len(own):
+                tickets, labels = (batch[name].to_numpy()[own] for name in ("ticket", "label"))
+                bins = bin_values(values[np.ix_(positions, own)], edges)
+                parts[fit].append((tickets, labels, weights[own], bins))
+        n_waiting += len(batch)
+        if n_waiting >= BLOCK_ROWS:
+            yield from flush()
+            n_waiting = 0
+    yield from flush()
+
+
+def add_trees(batches, trees_by_fit):
+    """The blocks of the given fits, with further trees added to their margins."""
+    for fit, *by_row, bins, margins in _unpack(batches, trees_by_fit):
+        added = leaf_sums(trees_by_fit[fit], bins, bin_goes_left)
+        yield _block(fit, *by_row, bins, margins + added)
+
+
+def sum_blocks(batches, requests) -> dict:
+    """The histogram of each fit's open leaves over a partition's blocks."""
     sums = {}
-    for fits, tickets, labels, bins, weights, margins in _unpack(batches):
-        for fit, weight, margin in zip(fits, weights, margins):
-            if fit not in requests:
-                continue
-            request = requests[fit]
-            margin = margin + leaf_sums(request["recent_trees"], bins, bin_goes_left)
-            if len(held := np.flatnonzero(weight < 0)):
-                loss = log_loss(margin[held], labels[held], -weight[held])
-                _add(sums, (fit, HELD_OUT, 0), loss, np.empty(0, complex))
-            drawn = tickets * np.uint64(request["shuffler"]) <= np.uint64(request["last_ticket"])
-            rows = np.flatnonzero(drawn & (weight > 0))
-            slopes = derivatives(margin.take(rows), labels.take(rows), weight.take(rows))
-            for key, *found in leaf_statistics(request["growing"], bins, rows, slopes, n_bins):
-                _add(sums, (fit, *key), *found)
+    for fit, tickets, labels, weights, bins, margins in _unpack(batches, requests):
+        request = requests[fit]
+        margins = margins + leaf_sums(request["recent_trees"], bins, bin_goes_left)
+        tree, open_leaves = request["tree"], request["open_leaves"]
+        if len(tree) == 1 and len(held := np.flatnonzero(weights < 0)):
+            loss = np.full((1, 1), log_loss(margins[held], labels[held], -weights[held]), complex)
+            sums[fit, HELD_OUT] = sums.get((fit, HELD_OUT), 0) + loss
+
+        slot_of_node = np.full(len(tree), -1)
+        slot_of_node[open_leaves] = range(len(open_leaves))
+        slots = slot_of_node[reached_leaves(tree, bins, bin_goes_left)]
+        drawn = tickets * np.uint64(request["shuffler"]) <= np.uint64(request["last_ticket"])
+        rows = np.flatnonzero(drawn & (weights > 0) & (slots >= 0))
+        slopes = derivatives(margins[rows], labels[rows], weights[rows])
+        own_bins = bins[request["fields"]].take(rows, axis=1)
+        found = leaf_histograms(own_bins, slots[rows], slopes, len(open_leaves), request["n_bins"])
+        for leaf, histogram in zip(open_leaves, found):
+            sums[fit, leaf] = sums.get((fit, leaf), 0) + histogram
     return sums
 
 
@@ -123,21 +126,21 @@ def sum_statistics(batches) -> dict:
     """Add up rows of :func:`as_statistics` that a shuffle has brought together."""
     sums = {}
     for batch in batches:
-        for *key, gradient, hessian, histogram in zip(*batch.to_pydict().values()):
-            _add(sums, tuple(key), complex(gradient, hessian), np.frombuffer(histogram, complex))
+        for fit, leaf, n_bins, packed in zip(*batch.select(STATISTICS.names).to_pydict().values()):
+            histogram = np.frombuffer(packed, complex).reshape(-1, n_bins)
+            sums[fit, leaf] = sums.get((fit, leaf), 0) + histogram
     return sums
 
 
 def as_statistics(sums: dict):
     """Partial sums as rows for a shuffle."""
-    rows = [(*key, total.real, total.imag, bins.tobytes()) for key, (total, bins) in sums.items()]
-    yield _batch(rows, STATISTICS)
+    yield _batch([(*key, bins.shape[1], bins.tobytes()) for key, bins in sums.items()], STATISTICS)
 
 
-def as_proposals(sums: dict, limits, n_bins: int):
+def as_proposals(sums: dict, limits):
     """Complete sums as one small row per leaf, with the leaf's best split if it has one."""
     rows = []
-    for key, (total, histogram) in sums.items():
-        split = histogram.size and best_split(histogram.reshape(-1, n_bins), *limits[key[0]])
-        rows.append((*key, total.real, total.imag, *(split or ())))
+    for (fit, leaf), histogram in sums.items():
+        total, split = histogram[0].sum(), best_split(histogram, *limits[fit])
+        rows.append((fit, leaf, total.real, total.imag, *(split or ())))
     yield _batch(rows, PROPOSAL)

@@ -6,11 +6,8 @@ complex number, so that one addition serves both. Split gains follow Chen and Gu
 
 import numpy as np
 
-from riskloom.kernels.trees import LEAF, reached_leaves
-
 # Gradients are multiples of this, so that their sums are exact in any order of addition.
 _GRADIENT_UNIT = 2.0**-20
-_MAX_CELLS = 64
 
 
 def bin_values(matrix: np.ndarray, edges) -> np.ndarray:
@@ -42,48 +39,14 @@ def derivatives(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return _on_grid(weights * (chance - labels)) + 1j * hessian
 
 
-def _sweep(bins, rows, slopes, cells, leaves, n_bins: int):
-    """Histograms of ``(key, cells that it spans, fields)`` leaves, from one sweep over the rows."""
-    keys, spans, fields = zip(*leaves)
-    spans, swept = np.array(spans, float), np.unique(np.concatenate(fields))
-    by_cell = np.empty((spans.shape[1], n_bins), complex)
-    by_leaf = np.empty((len(keys), len(swept), n_bins), complex)
-    cell_starts = cells * n_bins
-    for position, field in enumerate(swept.tolist()):
-        by_cell.fill(0)
-        np.add.at(by_cell.ravel(), cell_starts + bins[field].take(rows), slopes)
-        np.matmul(spans, by_cell.view(float), out=by_leaf[:, position].view(float))
-    for key, histogram, own in zip(keys, by_leaf, fields):
-        yield key, histogram[0].sum(), histogram.take(np.searchsorted(swept, own), axis=0)
-
-
-def leaf_statistics(trees, bins: np.ndarray, rows: np.ndarray, slopes: np.ndarray, n_bins: int):
-    """Yield ``(tree, leaf), total, histogram`` for trees given as ``nodes, open leaves, fields``.
-
-    Only an open leaf has a histogram, shaped field by bin. Small trees share one sweep over the
-    rows, in which a row's *cell* is the combination of its leaves.
-    """
-    cells, n_cells, waiting = 0, 1, []
-    for index, (nodes, open_leaves, fields) in enumerate(trees):
-        is_leaf = np.array([node[0] == LEAF for node in nodes])
-        leaves = np.flatnonzero(is_leaf).tolist()
-        slots = (is_leaf.cumsum() - 1).take(reached_leaves(nodes, bins, bin_goes_left).take(rows))
-        totals = np.zeros(len(leaves), complex)
-        np.add.at(totals, slots, slopes)
-        for leaf, total in zip(leaves, totals):
-            if leaf not in open_leaves:
-                yield (index, leaf), total, np.empty(0, complex)
-        if not open_leaves:
-            continue
-        if waiting and n_cells * len(leaves) > _MAX_CELLS:
-            yield from _sweep(bins, rows, slopes, cells, waiting, n_bins)
-            cells, n_cells, waiting = 0, 1, []
-        waiting = [(key, span.repeat(len(leaves)), own) for key, span, own in waiting]
-        leaf_of_cell = np.tile(leaves, n_cells)
-        waiting += [((index, leaf), leaf_of_cell == leaf, fields) for leaf in open_leaves]
-        cells, n_cells = cells * len(leaves) + slots, n_cells * len(leaves)
-    if waiting:
-        yield from _sweep(bins, rows, slopes, cells, waiting, n_bins)
+def leaf_histograms(
+    bins: np.ndarray, leaves: np.ndarray, slopes: np.ndarray, n_leaves: int, n_bins: int
+) -> np.ndarray:
+    """The sums of the rows' slopes by leaf, field and bin."""
+    sums, leaf_starts = np.zeros((len(bins), n_leaves * n_bins), complex), leaves * n_bins
+    for of_field, values in zip(sums, bins):
+        np.add.at(of_field, leaf_starts + values, slopes)
+    return sums.reshape(len(bins), n_leaves, n_bins).swapaxes(0, 1)
 
 
 def best_split(histogram: np.ndarray, l1: float, l2: float, min_hessian: float):

@@ -1,18 +1,19 @@
 """Gradient-boosted trees as a sequence of Spark aggregations.
 
 MLlib's booster has no leaf limit, no L1 or L2 penalty and no missing values, and it scans the data
-once per tree level and per model. Ranking, tuning and cross-validation need up to 24 models of
-300 trees, so here there is one scan per tree, and all models of a call share it:
+once per tree level and per model. Ranking, tuning and cross-validation need up to 24 models, so
+here all models of a call share their scans:
 
-* The rows are binned once, to a byte per value, and stored in shards in the shared folder.
-* A *pass* sums gradients by leaf, field and bin in every shard, merges the sums by leaf, and
-  collects one small row per leaf: its best split.
+* Each model's rows are binned once, to a byte per value, and stored as blocks in the shared folder.
+* A *pass* grows every model's current tree by one level. It sums gradients by leaf, field and bin,
+  merges the sums by leaf in a shuffle, and collects one small row per leaf: its best split.
 
-A pass is a pure function of the stored shards and the trees so far. A lost executor therefore costs
+A pass is a pure function of the stored blocks and the trees so far. A lost executor therefore costs
 a task retry, and neither file layout nor cluster size changes the model.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import or_
@@ -24,52 +25,69 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.fields import TARGET
-from riskloom.frames import melt_numbers
 from riskloom.functions.names import double_array
+from riskloom.functions.numeric import nan_to_null
 from riskloom.kernels.blocks import (
     BLOCK,
     PROPOSAL,
     STATISTICS,
+    add_trees,
     as_proposals,
     as_statistics,
     pack,
     sum_blocks,
     sum_statistics,
-    with_margins,
 )
 from riskloom.models.base import ClassCounts, Fit
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.tree_growth import Boosting, FitProgress
-from riskloom.operators.ordering import count_values, running_totals
+from riskloom.operators.ordering import running_totals
 from riskloom.operators.sampling import ticket, uniform
 from riskloom.sources.workspace import materialize
 
-# Below this many rows per fit, a shard's histograms cost more to merge than they took to build.
-MIN_SHARD_ROWS = 16_384
+# A shard of fewer rows would be smaller than the histograms that it sends through the shuffle.
+MIN_SHARD_ROWS = 4_096
 MAX_SHARD_BYTES = 128 << 20
 
-_BYTES_PER_BIN = 16
-_BYTES_PER_ROW_AND_FIT = 12
+_BYTES_PER_ROW = 21
 _MERGE_FAN_IN = 64
-_MAX_COLLECTED_BYTES = 8 << 20
-_PASSES_PER_MARGIN_REFRESH = 32
+_PASSES_PER_CHECKPOINT = 96
 
 
-def bin_edges(rows: DataFrame, fields: Sequence[str], max_bins: int) -> list[np.ndarray]:
-    """Per field, the upper ends of at most ``max_bins`` equally filled bins, without the last."""
-    counts = count_values(melt_numbers(rows, fields).dropna(), ["field"])
-    ranked = running_totals(counts.withColumn("one", F.lit(1)), ["field"], ["value"], ["n", "one"])
-    fills_bin = F.expr(
-        f"running_n * {max_bins} DIV total_n > (running_n - n) * {max_bins} DIV total_n"
-    )
-    is_edge = (fills_bin | (F.col("total_one") <= max_bins)) & F.expr("running_n < total_n")
-    found = ranked.where(is_edge).select("field", "value").toArrow()
-    owners, values = found["field"].to_numpy(), found["value"].to_numpy()
-    return [np.sort(values[owners == position]) for position in range(len(fields))]
-
+def bin_edges(
+    rows: DataFrame, fields: Sequence[str], binnings: Sequence[tuple[Column, int]]
+) -> list[dict[str, np.ndarray]]:
+    """For each subset of the rows and its number of bins, the upper ends of every field's bins.
 
-def _cores(frame: DataFrame) -> int:
-    return frame.sparkSession.sparkContext.defaultParallelism
+    Bins are equally filled by the subset's own rows, and the last one has no end.
+    """
+    cells = rows.select(
+        *[subset.alias(f"in{i}") for i, (subset, _) in enumerate(binnings)],
+        F.posexplode(double_array(fields)).alias("field", "value"),
+    ).where(nan_to_null("value").isNotNull())
+    counts = cells.groupBy("field", "value").agg(
+        *[F.count_if(f"in{i}").alias(f"n{i}") for i in range(len(binnings))],
+        *[F.least(F.count_if(f"in{i}"), F.lit(1)).alias(f"kinds{i}") for i in range(len(binnings))],
+    )
+    is_edge = [
+        f"IF(n{i} > 0 AND running_n{i} < total_n{i} AND (total_kinds{i} <= {bins} OR "
+        f"running_n{i} * {bins} % total_n{i} < n{i} * {bins}), {i}, NULL)"
+        for i, (_, bins) in enumerate(binnings)
+    ]
+    ranked = running_totals(counts, ["field"], ["value"], counts.columns[2:])
+    found = ranked.selectExpr(f"explode(array({', '.join(is_edge)}))", "field", "value").dropna()
+    edges = defaultdict(list)
+    for binning, field, value in zip(*found.toArrow().to_pydict().values()):
+        edges[binning, fields[field]].append(value)
+    return [{name: np.sort(edges[i, name]) for name in fields} for i in range(len(binnings))]
+
+
+def _edges_by_fit(rows: DataFrame, fields: Sequence[str], fits: Sequence[Fit]) -> list[list]:
+    """Each fit's edges in the order of its fields. Fits on the same rows are binned together."""
+    names = [(str(fit.subset), fit.learner.max_bins) for fit in fits]
+    binnings = {name: (fit.subset, fit.learner.max_bins - 1) for name, fit in zip(names, fits)}
+    edges = dict(zip(binnings, bin_edges(rows, fields, list(binnings.values()))))
+    return [[edges[name][field] for field in fit.fields] for name, fit in zip(names, fits)]
 
 
 def _map(frame: DataFrame, step: Callable, schema: pa.Schema) -> DataFrame:
@@ -86,80 +104,50 @@ def _signed_weight(fit: Fit, counts: ClassCounts) -> Column:
     return F.when(fit.subset, weight).otherwise(0.0)
 
 
-def _count_shards(n_rows: int, n_fields: int, n_fits: int, cores: int) -> int:
-    """Enough shards to fit each in memory and, as far as the rows go, to use every core."""
-    n_bytes = n_rows * (n_fields + _BYTES_PER_ROW_AND_FIT * n_fits)
-    worthwhile = n_rows // (MIN_SHARD_ROWS * n_fits)
-    return max(math.ceil(n_bytes / MAX_SHARD_BYTES), min(worthwhile, cores))
-
-
-def _store_blocks(
-    examples: DataFrame, edges: Sequence[np.ndarray], n_fits: int, shards: int
-) -> DataFrame:
-    """Bin the examples into shards. Cores that no shard needs each take a *lane* of the fits."""
-    n_lanes = min(max(_cores(examples) // shards, 1), n_fits)
-    lanes = [list(range(lane, n_fits, n_lanes)) for lane in range(n_lanes)]
-    sharded = examples.repartition(shards, "ticket")
-    blocks = _map(sharded, partial(pack, edges=edges, lanes=lanes), BLOCK)
-    if n_lanes > 1:
-        placed = blocks.withColumn("task", F.spark_partition_id() * n_lanes + F.col("fits")[0])
-        blocks = placed.repartitionById(shards * n_lanes, "task").drop("task")
-    return materialize(blocks)
+def _count_shards(fits: Sequence[Fit], counts: Sequence[ClassCounts], cores: int) -> int:
+    """Enough shards of the rows to fit each in memory and, between all fits, to use every core."""
+    sizes = [count.negative + count.positive for count in counts]
+    n_bytes = sum(size * (len(fit.fields) + _BYTES_PER_ROW) for size, fit in zip(sizes, fits))
+    worthwhile = min(max(sizes) // MIN_SHARD_ROWS, math.ceil(cores / len(fits)))
+    return max(math.ceil(n_bytes / MAX_SHARD_BYTES), worthwhile)
 
 
 def _partial_sums(frame: DataFrame, add_up: Callable) -> DataFrame:
     return _map(frame, lambda batches: as_statistics(add_up(batches)), STATISTICS)
 
 
-def _run_pass(blocks: DataFrame, shards: int, requests: dict, n_bins: int) -> list[Row]:
-    """Scan the shards once and return every growing leaf's totals and best split.
+def _run_pass(blocks: DataFrame, n_parts: int, requests: dict) -> list[Row]:
+    """Scan the blocks once and return every open leaf's totals and best split.
 
-    Partial histograms are merged in a tree of shuffles until one is left per leaf, or until all
-    that are left are small enough to collect.
+    A leaf has up to ``n_parts`` partial histograms. Shuffles merge them until one is left.
     """
-    growing = [tree for request in requests.values() for tree in request["growing"]]
-    n_open = sum(len(leaves) for _, leaves, _ in growing)
-    n_histograms = sum(max(len(leaves) * len(fields), 1) for _, leaves, fields in growing)
-    shard_bytes = n_histograms * n_bins * _BYTES_PER_BIN
-
-    frame, add_up = blocks, partial(sum_blocks, requests=requests, n_bins=n_bins)
-    while shards > 1 and shards * shard_bytes > _MAX_COLLECTED_BYTES:
-        shards = math.ceil(shards / _MERGE_FAN_IN)
-        tasks = max(min(shards * n_open, _cores(blocks)), shards)
-        grouped = _partial_sums(frame, add_up).withColumn("group", F.spark_partition_id() % shards)
-        frame = grouped.repartition(tasks, "fit", "tree", "leaf", "group").drop("group")
-        add_up = sum_statistics
-
+    n_leaves = sum(len(request["open_leaves"]) for request in requests.values())
+    frame, add_up = blocks, partial(sum_blocks, requests=requests)
+    while n_parts > 1:
+        tasks = math.ceil(n_parts * n_leaves / _MERGE_FAN_IN)
+        n_parts = math.ceil(n_parts / _MERGE_FAN_IN)
+        grouped = _partial_sums(frame, add_up).withColumn("group", F.spark_partition_id() % n_parts)
+        frame, add_up = grouped.repartition(tasks, "fit", "leaf", "group"), sum_statistics
     limits = {number: request["split_limits"] for number, request in requests.items()}
-    propose = partial(as_proposals, limits=limits, n_bins=n_bins)
-    if shards == 1:
-        return _map(frame, lambda batches: propose(add_up(batches)), PROPOSAL).collect()
-    (leaves,) = propose(sum_statistics(_partial_sums(frame, add_up).toArrow().to_batches()))
-    return [Row(**leaf) for leaf in leaves.to_pylist()]
-
+    return _map(frame, lambda batches: as_proposals(add_up(batches), limits), PROPOSAL).collect()
 
-def _run_passes(stored: DataFrame, shards: int, fits: Sequence[FitProgress], n_bins: int) -> None:
-    """Cache the rows' current margins and run the next few passes on them.
 
-    The margins are always derived from the stored shards, so the lineage never grows.
-    """
-    known = {number: list(fit.finished) for number, fit in enumerate(fits) if not fit.is_done}
-    shared_trees = stored.sparkSession.sparkContext.broadcast(known)
-    blocks = _map(stored, partial(with_margins, trees_by_fit=shared_trees), BLOCK).persist()
+def _grow_trees(stored: DataFrame, n_parts: int, fits: Sequence[FitProgress]) -> DataFrame:
+    """Run the next few passes, and return the blocks with the new trees added to their margins."""
+    in_margins, blocks = [len(fit.finished) for fit in fits], stored.persist()
     try:
-        for _ in range(_PASSES_PER_MARGIN_REFRESH):
-            running = [number for number in known if not fits[number].is_done]
+        for _ in range(_PASSES_PER_CHECKPOINT):
+            running = [number for number, fit in enumerate(fits) if not fit.is_done]
             if not running:
                 break
-            requests = {number: fits[number].next_request(len(known[number])) for number in running}
-            results = {number: [] for number in running}
-            for row in _run_pass(blocks, shards, requests, n_bins):
-                results[row.fit].append(row)
+            requests = {number: fits[number].next_request(in_margins[number]) for number in running}
+            results = _run_pass(blocks, n_parts, requests)
             for number in running:
-                fits[number].advance(results[number])
+                fits[number].advance([row for row in results if row.fit == number])
     finally:
         blocks.unpersist()
-        shared_trees.unpersist()
+    trees = {n: fit.finished[in_margins[n] :] for n, fit in enumerate(fits) if not fit.is_done}
+    return _map(stored, partial(add_trees, trees_by_fit=trees), BLOCK)
 
 
 def fit_boosted(
@@ -167,24 +155,30 @@ def fit_boosted(
 ) -> list[TreeEnsemble]:
     """Train any number of boosted models in the passes that the longest of them needs.
 
-    They share their bins, which are learned from the fields of all their rows, not the labels.
+    A model learns everything, its bins included, from the rows of its own subset.
     """
     fields = list(dict.fromkeys(name for fit in fits for name in fit.fields))
     used = rows.where(F.col(TARGET).isNotNull() & reduce(or_, [fit.subset for fit in fits]))
-    n_bins = min(fit.learner.max_bins for fit in fits)
-    edges = bin_edges(used, fields, n_bins - 1)
-
-    n_rows = max(count.negative + count.positive for count in counts)
-    shards = shards or _count_shards(n_rows, len(fields), len(fits), _cores(rows))
+    edges, progress = _edges_by_fit(used, fields, fits), list(map(FitProgress, fits, counts))
     examples = used.select(
         ticket("boosting", 0).alias("ticket"),
         F.col(TARGET).alias("label"),
         double_array(fields).alias("vector"),
         F.array(*map(_signed_weight, fits, counts)).alias("weights"),
     )
-    stored = _store_blocks(examples, edges, len(fits), shards)
+    layouts = [
+        (list(map(fields.index, fit.fields)), own_edges, state.prior_margin)
+        for fit, own_edges, state in zip(fits, edges, progress)
+    ]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards = shards or _count_shards(fits, counts, cores)
+    sharded = examples.repartition(shards, "ticket")
+    blocks = _map(sharded, partial(pack, n_fields=len(fields), layouts=layouts), BLOCK)
+    if (tasks := min(shards * len(fits), cores)) > shards:
+        blocks = blocks.repartition(tasks)
 
-    progress = [FitProgress(fit, count, fields) for fit, count in zip(fits, counts)]
     while not all(fit.is_done for fit in progress):
-        _run_passes(stored, shards, progress, n_bins)
-    return [fit.to_model(edges) for fit in progress]
+        stored = materialize(blocks)
+        n_parts = stored.groupBy("fit").count().agg(F.max("count")).first()[0]
+        blocks = _grow_trees(stored, min(n_parts, max(tasks, shards)), progress)
+    return list(map(FitProgress.to_model, progress, edges))

@@ -23,6 +23,7 @@ _VECTOR, _CLASS_SHARES = "_vector", "_class_shares"
 
 # Training keeps a few bytes per row and tree, which is far more than the rows themselves.
 _ROWS_PER_TASK = 200_000
+_MIN_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -89,11 +90,10 @@ def fit_forest(
 ) -> ForestModel:
     """Fit a forest on rows that hold both classes.
 
-    MLlib draws each tree's rows by position, so the rows are put in an order that a retried task
-    will see again.
+    MLlib draws each tree's rows by position, so partitions and order follow from the rows alone.
+    A retried task or a larger cluster then grows the same forest.
     """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, (counts.negative + counts.positive) // _ROWS_PER_TASK)
+    tasks = max(_MIN_TASKS, (counts.negative + counts.positive) // _ROWS_PER_TASK)
     ordered = train.repartition(tasks, APPLICANT).sortWithinPartitions(APPLICANT)
     examples = ordered.select(
         _vector(fields).alias(_VECTOR),

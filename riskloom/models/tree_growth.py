@@ -1,9 +1,4 @@
-"""Settings of a boosted model, and the bookkeeping of its trees between two passes over the data.
-
-Each pass starts a tree, deepens the unfinished ones by a level and finishes the oldest. The
-finished tree gets its leaf values from that pass's gradients, so it corrects exactly what the
-trees before it left; only its upper splits were chosen a few trees earlier.
-"""
+"""Settings of a boosted model, and the bookkeeping of its trees between passes over the data."""
 
 import math
 from collections.abc import Sequence
@@ -22,10 +17,9 @@ from riskloom.models.ensemble import Node, TreeEnsemble
 class Boosting(Learner):
     """Boosted trees for logistic loss. The defaults are those of the production model.
 
-    Rows are drawn anew for each pass and fields for each tree. One of a field's bins is for its
-    missing values. A leaf needs a hessian of ``min_leaf_hessian``, or ``min_leaf_share`` of the
-    training set's if that is less, so that small training sets can still split. With ``patience``,
-    a share of the rows is held out, and the fit ends once that many trees have not helped them.
+    Rows and fields are drawn once per tree, and a tree is finished before the next begins. One of a
+    field's bins is for its missing values. With ``patience``, a share of the rows is held out, and
+    the fit ends once that many trees have not helped them.
     """
 
     rounds: int = 300
@@ -38,8 +32,7 @@ class Boosting(Learner):
     l1: float = 1.1
     l2: float = 1.0
     min_split_gain: float = 0.02
-    min_leaf_hessian: float = 100.0
-    min_leaf_share: float = 0.03
+    min_leaf_hessian: float = 2.0
     patience: int | None = None
     held_out_share: float = 0.15
 
@@ -48,8 +41,8 @@ class Boosting(Learner):
             raise ValueError("boosting needs 3 to 256 bins, a depth of 1 to 10 and at least 1 tree")
         if not (0 < self.row_fraction <= 1 and 0 < self.column_fraction <= 1):
             raise ValueError("the row and column fractions must be above 0 and at most 1")
-        if min(self.min_leaf_hessian, self.min_leaf_share) <= 0:
-            raise ValueError("the least leaf hessian and share must be above 0")
+        if self.min_leaf_hessian <= 0:
+            raise ValueError("the least leaf hessian must be above 0")
 
     def leaf(self, gradient: float, hessian: float) -> Node:
         """The leaf for rows with these sums: a penalised Newton step, shrunk."""
@@ -59,49 +52,53 @@ class Boosting(Learner):
 
 @dataclass
 class GrowingTree:
-    """An unfinished tree. Its thresholds are bin numbers."""
+    """An unfinished tree with its draw of fields and of rows. Its thresholds are bin numbers.
+
+    Multiplying by the odd ``shuffler`` permutes the rows' tickets; the lowest ones are drawn.
+    """
 
     fields: np.ndarray
+    shuffler: int
     nodes: list[Node] = field(default_factory=lambda: [Node()])
     open_leaves: list[int] = field(default_factory=lambda: [0])
     depth: int = 0
 
     def deepen(self, leaves: Sequence[Row], settings: Boosting) -> None:
-        """Refresh every leaf's value and make the best splits that the leaf limit allows."""
+        """Make the best splits of the open leaves that the leaf limit allows."""
         for row in leaves:
             self.nodes[row.leaf] = settings.leaf(row.gradient, row.hessian)
         gainful = [r for r in leaves if r.gain is not None and r.gain > settings.min_split_gain]
-        room = settings.max_leaves - len(leaves)
-        self.open_leaves = []
+        first_child = len(self.nodes)
+        room = settings.max_leaves - (first_child + 1) // 2
         for row in sorted(gainful, key=lambda row: (-row.gain, row.leaf))[:room]:
-            children = [len(self.nodes), len(self.nodes) + 1]
             test = int(self.fields[row.field_position]), row.last_bin, row.missing_left
-            self.nodes[row.leaf] = Node(*test, *children, gain=row.gain)
+            self.nodes[row.leaf] = Node(*test, len(self.nodes), len(self.nodes) + 1, gain=row.gain)
             self.nodes += [
                 settings.leaf(row.left_gradient, row.left_hessian),
                 settings.leaf(row.gradient - row.left_gradient, row.hessian - row.left_hessian),
             ]
-            if len(gainful) < room:
-                self.open_leaves += children
         self.depth += 1
+        can_grow = len(gainful) < room and self.depth < settings.max_depth
+        self.open_leaves = list(range(first_child, len(self.nodes))) if can_grow else []
 
 
 class FitProgress:
     """The trees of one fit so far. The first is a single leaf with the prior's log-odds."""
 
-    def __init__(self, fit: Fit, counts: ClassCounts, all_fields: Sequence[str]):
+    def __init__(self, fit: Fit, counts: ClassCounts):
         self.settings: Boosting = fit.learner
-        self.field_names = tuple(fit.fields)
-        self.fields = [all_fields.index(name) for name in fit.fields]
+        self.fields = tuple(fit.fields)
         self.random = np.random.default_rng(self.settings.seed)
         negative, positive = counts.masses(self.settings.positive_weight)
-        self.finished = [[tuple(Node(value=math.log(positive / negative)))]]
-        self.growing: list[GrowingTree] = []
+        self.prior_margin = math.log(positive / negative)
+        self.finished = [[tuple(Node(value=self.prior_margin))]]
+        self.growing = self._new_tree()
         self.held_out_losses: dict[int, float] = {}
 
-        hessian = self.settings.row_fraction * negative * positive / (negative + positive)
-        floor = min(self.settings.min_leaf_hessian, self.settings.min_leaf_share * hessian)
-        self.split_limits = self.settings.l1, self.settings.l2, floor
+    def _new_tree(self) -> GrowingTree:
+        n_drawn = max(round(len(self.fields) * self.settings.column_fraction), 1)
+        fields = np.sort(self.random.choice(len(self.fields), n_drawn, replace=False))
+        return GrowingTree(fields, int(self.random.integers(1 << 63)) * 2 + 1)
 
     @property
     def best_size(self) -> int:
@@ -117,30 +114,28 @@ class FitProgress:
         return gave_up or len(self.finished) > self.settings.rounds
 
     def next_request(self, trees_in_margins: int) -> dict:
-        """Start a tree if more are wanted, and say in plain values what the next pass measures."""
-        settings = self.settings
-        if len(self.finished) + len(self.growing) <= settings.rounds:
-            n_fields = max(round(len(self.fields) * settings.column_fraction), 1)
-            drawn = np.sort(self.random.choice(self.fields, n_fields, replace=False))
-            self.growing.insert(0, GrowingTree(drawn))
+        """What the next pass has to measure, in plain values."""
+        settings, tree = self.settings, self.growing
         return {
             "recent_trees": self.finished[trees_in_margins:],
-            "growing": [(list(map(tuple, t.nodes)), t.open_leaves, t.fields) for t in self.growing],
-            # Multiplying by an odd number permutes the tickets; the lowest ones are drawn.
-            "shuffler": int(self.random.integers(1 << 63)) * 2 + 1,
+            "tree": list(map(tuple, tree.nodes)),
+            "open_leaves": tree.open_leaves,
+            "fields": tree.fields,
+            "shuffler": tree.shuffler,
             "last_ticket": int(settings.row_fraction * 2**64) - 1,
-            "split_limits": self.split_limits,
+            "n_bins": settings.max_bins,
+            "split_limits": (settings.l1, settings.l2, settings.min_leaf_hessian),
         }
 
     def advance(self, results: Sequence[Row]) -> None:
         """Take in what a pass found for this fit."""
         for row in results:
-            if row.tree == HELD_OUT and len(self.finished) > 1:
+            if row.leaf == HELD_OUT and len(self.finished) > 1:
                 self.held_out_losses[len(self.finished)] = row.gradient
-        for number, tree in enumerate(self.growing):
-            tree.deepen([row for row in results if row.tree == number], self.settings)
-        if self.growing[-1].depth == self.settings.max_depth:
-            self.finished.append(list(map(tuple, self.growing.pop().nodes)))
+        self.growing.deepen([row for row in results if row.leaf != HELD_OUT], self.settings)
+        if not self.growing.open_leaves:
+            self.finished.append(list(map(tuple, self.growing.nodes)))
+            self.growing = self._new_tree()
 
     def to_model(self, edges: Sequence[np.ndarray]) -> TreeEnsemble:
         """The trees worth keeping, with bins turned back into values."""
@@ -150,9 +145,7 @@ class FitProgress:
             if node.field == LEAF:
                 return node
             upper_ends = [-math.inf, *edges[node.field].tolist(), math.inf]
-            return node._replace(
-                field=self.fields.index(node.field), threshold=upper_ends[node.threshold]
-            )
+            return node._replace(threshold=upper_ends[node.threshold])
 
         kept = self.finished[: self.best_size]
-        return TreeEnsemble(self.field_names, [list(map(in_values, tree)) for tree in kept])
+        return TreeEnsemble(self.fields, [list(map(in_values, tree)) for tree in kept])

@@ -10,11 +10,11 @@ from riskloom.fields import APPLICANT
 from riskloom.kernels.gradients import best_split
 from riskloom.kernels.trees import LEAF, leaf_sums, reached_leaves
 from riskloom.models import boosting
-from riskloom.models.base import BALANCED, Fit, count_classes
+from riskloom.models.base import BALANCED, ClassCounts, Fit, count_classes
 from riskloom.models.boosting import bin_edges, fit_boosted
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.families import fit_model, fit_models, learner_for
-from riskloom.models.tree_growth import Boosting
+from riskloom.models.tree_growth import Boosting, FitProgress
 from tests.support import assert_same_rows, pairwise_auc
 
 FIELDS = ("strong", "gappy", "noise.1", "constant", "absent")
@@ -51,7 +51,9 @@ def models(rows, is_train):
         "logistic": learner_for("logistic"),
         "forest": learner_for("random_forest", trees=15, max_depth=4),
         "boosted": replace(QUICK, rounds=40, learning_rate=0.1),
-        "exact": replace(QUICK, rounds=40, row_fraction=1.0, positive_weight=3, l1=0.0),
+        "exact": replace(
+            QUICK, rounds=40, row_fraction=1.0, column_fraction=1.0, positive_weight=3, l1=0.0
+        ),
         "stopping": learner_for("boosted_balanced", learning_rate=0.5, patience=5),
     }
     fits = [Fit(learner, FIELDS, is_train) for learner in learners.values()]
@@ -114,6 +116,46 @@ def test_every_leaf_is_a_newton_step_on_what_earlier_trees_left(models, planted)
         assert [node.value for node in tree] == pytest.approx(steps, abs=1e-4)
 
 
+def test_every_root_is_the_best_split_of_what_earlier_trees_left(models, planted, rows, is_train):
+    train, trees = planted[:2000], models["exact"].trees
+    matrix, labels = train[list(FIELDS)].to_numpy().T, train.target.to_numpy()
+    (edges,) = bin_edges(rows, FIELDS, [(is_train, QUICK.max_bins - 1)])
+    splits = np.array(
+        [
+            np.where(np.isnan(values), missing_left, values <= edge)
+            for values, field in zip(matrix, FIELDS)
+            for edge in [*edges[field], np.inf]
+            for missing_left in (False, True)
+        ]
+    )
+    for number, tree in enumerate(trees[1:], 1):
+        chance = 1 / (1 + np.exp(-leaf_sums(trees[:number], matrix)))
+        slopes = np.where(labels, 3, 1) * np.array([chance - labels, chance * (1 - chance)])
+        sums = [slopes @ side.T for side in (splits, ~splits, np.ones_like(splits))]
+        left, right, whole = (gradient**2 / (hessian + QUICK.l2) for gradient, hessian in sums)
+        allowed = np.minimum(sums[0][1], sums[1][1]) >= QUICK.min_leaf_hessian
+        assert tree[0].gain == pytest.approx((left + right - whole)[allowed].max(), abs=1e-3)
+
+
+def test_settings_do_not_move_with_the_row_count(is_train):
+    fit = Fit(replace(QUICK, min_leaf_hessian=100.0), FIELDS, is_train)
+    for size in (10, 10**10):
+        request = FitProgress(fit, ClassCounts(size, size)).next_request(1)
+        assert request["split_limits"] == (QUICK.l1, QUICK.l2, 100.0)
+
+
+def test_rows_are_drawn_once_per_tree(rows, is_train, monkeypatch):
+    asked, run_pass = [], boosting._run_pass
+
+    def record(blocks, n_parts, requests):
+        asked.append((len(requests[0]["recent_trees"]), requests[0]["shuffler"]))
+        return run_pass(blocks, n_parts, requests)
+
+    monkeypatch.setattr(boosting, "_run_pass", record)
+    fit_model(rows, replace(QUICK, rounds=3), FIELDS, is_train)
+    assert len(asked) >= 9 and len(set(asked)) == len({draw for _, draw in asked}) == 3
+
+
 def test_early_stopping_ends_a_fit_that_no_longer_gains(models):
     assert 2 <= len(models["stopping"].trees) < 50
 
@@ -144,19 +186,19 @@ def test_the_best_split_is_the_best_of_all_splits():
 def test_bins_are_equally_filled_and_keep_rare_values_apart(frame):
     values = [(float(i), float(i > 0), 1.0, None) for i in range(1000)]
     table = frame(values, "even double, rare double, constant double, absent double")
-    edges = [found.tolist() for found in bin_edges(table, table.columns, max_bins=4)]
-    assert edges == [[249, 499, 749], [0], [], []]
+    found = bin_edges(table, table.columns, [(F.lit(True), 4), (F.col("even") >= 800, 2)])
+    edges = [[of_field.tolist() for of_field in binning.values()] for binning in found]
+    assert edges == [[[249, 499, 749], [0], [], []], [[899], [], [], []]]
 
 
 def test_neither_layout_nor_other_fits_change_a_boosted_model(rows, is_train, monkeypatch):
-    fit, other = Fit(QUICK, FIELDS, is_train), Fit(replace(QUICK, seed=1), FIELDS[:2], is_train)
-    counts = count_classes(rows, [is_train])
-    (alone,) = fit_boosted(rows, [fit], counts)
-    assert fit_boosted(rows.repartition(5), [fit, other], counts * 2, shards=3)[0] == alone
+    fit, other = Fit(QUICK, FIELDS, is_train), Fit(replace(QUICK, seed=1), FIELDS[:2], ~is_train)
+    counts = count_classes(rows, [is_train, ~is_train])
+    (alone,) = fit_boosted(rows, [fit], counts[:1])
+    assert fit_boosted(rows.repartition(5), [fit, other], counts, shards=3)[0] == alone
 
     monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 3)
-    monkeypatch.setattr(boosting, "_MAX_COLLECTED_BYTES", 0)
-    assert fit_boosted(rows, [fit], counts, shards=7) == [alone]
+    assert fit_boosted(rows, [fit], counts[:1], shards=7) == [alone]
 
 
 def test_failed_tasks_and_lost_caches_do_not_change_a_boosted_model(
