@@ -8,16 +8,19 @@ read and sends one row per task through the shuffle.
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from riskloom.fields import MISSING_INDICATOR
-from riskloom.frames import columns_of_type, melt
-from riskloom.functions.categories import position_in, text_array
-from riskloom.functions.names import array_of, column, display_name, number_sql, storable_names
+from riskloom.frames import broadcast_if_small, columns_of_type, melt
+from riskloom.functions.categories import position_in
+from riskloom.functions.names import column, display_name, number_sql, storable_names
 from riskloom.functions.numeric import finite_or_null_sql
 from riskloom.operators.encoding import Categories
+from riskloom.sources.workspace import materialize
+
+_CATEGORIES_PER_GROUP = 100
 
 # Statistics of a numeric column x. A sum without values is 0. Merging partial variances can leave
 # rounding dust, which the comparison of minimum and maximum wipes off for equal values.
@@ -153,48 +156,48 @@ def category_shares(history: DataFrame, key: str, columns: Sequence[str]) -> Dat
     return counts.join(sizes, key).select(key, "column_name", "category", share)
 
 
-def _category_counts(history: DataFrame, key: str, name: str, values: Sequence[str]) -> DataFrame:
-    """Per non-null key its ``n`` rows, and as array ``ones`` those with each of the values."""
-    ones = array_of((_rows_with("code", code) for code in range(len(values))), "bigint")
-    return (
-        history.where(column(key).isNotNull())
-        .select(key, position_in(column(name), values, MISSING_INDICATOR).alias("code"))
-        .groupBy(key)
-        .agg(F.count("*").alias("n"), ones.alias("ones"))
-    )
+def _category_counts(history: DataFrame, key: str, name: str) -> DataFrame:
+    """The rows ``k`` of each key and ``category``, stored."""
+    category = F.coalesce(column(name), F.lit(MISSING_INDICATOR)).alias("category")
+    return materialize(history.groupBy(key, category).agg(F.count("*").alias("k")))
 
 
-def indicator_statistics(
-    history: DataFrame, key: str, name: str, values: Sequence[str]
-) -> DataFrame:
+def _with_every_category(keys: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each row once per ``category``. However many there are, a task meets one group at a time."""
+    categories = counts.select("category").distinct()
+    n_groups = categories.count() // _CATEGORIES_PER_GROUP + 1
+    grouped = categories.withColumn("_group", F.pmod(F.hash("category"), F.lit(n_groups)))
+    spread = keys.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
+    return spread.join(broadcast_if_small(grouped), "_group").drop("_group")
+
+
+def indicator_statistics(history: DataFrame, key: str, name: str) -> DataFrame:
     """Min, max, mean, sum and var of each category's indicator: one row per key and ``category``.
 
     Categories that a key never has get their row too.
     """
-    cells = _category_counts(history, key, name, values).select(
-        key, "n", F.explode(F.map_from_arrays(text_array(values), "ones")).alias("category", "k")
-    )
+    counts = _category_counts(history, key, name)
+    sizes = counts.dropna(subset=key).groupBy(key).agg(F.sum("k").alias("n"))
+    cells = _with_every_category(sizes, counts).join(counts, [key, "category"], "left")
     statistics = [
-        F.expr(sql.format(k="k", n="n")).alias(statistic)
+        F.expr(sql.format(k="zeroifnull(k)", n="n")).alias(statistic)
         for statistic, sql in _INDICATOR_STATISTICS.items()
     ]
     return cells.select(key, "category", *statistics)
 
 
 def mean_child_shares(
-    parents: DataFrame, key: str, children: DataFrame, link: str, name: str, values: Sequence[str]
+    parents: DataFrame, key: str, children: DataFrame, link: str, name: str
 ) -> DataFrame:
     """Per key and ``category``, the plain mean of its parents' shares of child rows in it.
 
     ``link`` is unique among the parents; ``n_parents`` counts those that have children.
     """
-    means = array_of(f"avg(ones[{code}] / n)" for code in range(len(values)))
-    shares = (
-        parents.where(column(key).isNotNull())
-        .select(key, link)
-        .join(_category_counts(children, link, name, values), link)
-        .groupBy(key)
-        .agg(F.count("*").alias("n_parents"), means.alias("shares"))
-    )
-    cells = F.explode(F.map_from_arrays(text_array(values), "shares")).alias("category", "share")
-    return shares.select(key, cells, "n_parents")
+    counts, parent = _category_counts(children, link, name), Window.partitionBy(link)
+    shares = counts.withColumn("share", F.col("k") / F.sum("k").over(parent))
+    owned = shares.join(parents.select(key, link).dropna(), link)
+    totals = owned.groupBy(key, "category").agg(F.sum("share").alias("total"))
+    sizes = owned.groupBy(key).agg(F.count_distinct(link).alias("n_parents"))
+    cells = _with_every_category(sizes, counts).join(totals, [key, "category"], "left")
+    mean = (F.zeroifnull("total") / F.col("n_parents")).alias("share")
+    return cells.select(key, "category", mean, "n_parents")

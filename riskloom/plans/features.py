@@ -11,7 +11,6 @@ from riskloom.frames import stack
 from riskloom.functions.names import double_array
 from riskloom.functions.numeric import nan_to_null
 from riskloom.operators.cleaning import feature_columns, text_columns, without_nonfinite
-from riskloom.operators.encoding import fit_categories
 from riskloom.operators.loan_features import (
     CREDIT,
     PREVIOUS_LOAN,
@@ -120,22 +119,17 @@ def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _values_of(history: DataFrame, name: str) -> list[str]:
-    return fit_categories({"history": history.select(name)})["history"].get(name, [])
-
-
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the monthly status shares of an applicant's credits, each weighing the same."""
     bureau, balances = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
-    statuses = _values_of(balances, "status")
-    shares = mean_child_shares(bureau, APPLICANT, balances, CREDIT, "status", statuses)
+    shares = mean_child_shares(bureau, APPLICANT, balances, CREDIT, "status")
     return shares.toDF(APPLICANT, "status", "share_mean", "n_credits")
 
 
 def card_status_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give five statistics of each card status indicator per applicant."""
     cards, status = read_table(spark, data_dir, "credit_card_balance"), "name_contract_status"
-    statistics = indicator_statistics(cards, APPLICANT, status, _values_of(cards, status))
+    statistics = indicator_statistics(cards, APPLICANT, status)
     return statistics.toDF(APPLICANT, "status", *[f"status_{s}" for s in statistics.columns[2:]])
 
 

@@ -57,7 +57,7 @@ def test_an_empty_segment_is_null_but_one_without_values_sums_to_zero(frame):
 def test_each_credit_weighs_the_same_however_long_it_ran(frame):
     months = frame([(1, "C"), (1, "C"), (1, "C"), (1, "X"), (2, "X")], "credit int, status string")
     credits = frame([(1, 9), (2, 9), (3, 9)], "credit int, key int")
-    shares = mean_child_shares(credits, "key", months, "credit", "status", ["C", "X"])
+    shares = mean_child_shares(credits, "key", months, "credit", "status")
     assert sorted(shares.collect()) == [(9, "C", 0.375, 2), (9, "X", 0.625, 2)]
     per_credit = rollup(months, "credit", Rollup(""), {"status": ["C", "X"]})
     wide = rollup(join_child_rollup(credits, per_credit, "credit"), "key", Rollup("buro"))
