@@ -57,6 +57,7 @@ WITH body AS (
             WHEN text IS NULL THEN if(required, field || ':required', NULL)
             WHEN value IS NULL THEN field || if(rule = 'label', ':enum', ':type')
             WHEN rule = 'whole' AND value <> floor(value) THEN field || ':type'
+            WHEN rule = 'whole' AND abs(value) >= 2 ** 63 THEN field || ':range'
             WHEN {_OUT_OF_RANGE} THEN field || ':range' END AS violation
     FROM body, ({_RULES})
 )

@@ -20,6 +20,7 @@ from riskloom.fields import (
     ModelField,
 )
 from riskloom.functions.categories import encode_label
+from riskloom.functions.json_text import parse_json_object
 from riskloom.functions.names import array_of
 from riskloom.functions.numeric import coerce_numeric
 from riskloom.functions.text import parse_json_number
@@ -31,12 +32,6 @@ from riskloom.sources.schemas import PREDICTION_LOG
 API_CHANNEL, FORM_CHANNEL = "api", "form"
 MALFORMED_BODY = "body:malformed"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
-
 
 def on_channel(requests: DataFrame, channel: str) -> DataFrame:
     """The requests that came in through one channel."""
@@ -55,44 +50,34 @@ def out_of_range(field: ModelField, value: Column) -> Column:
     return reduce(or_, breaches)
 
 
-def _with_body_texts(requests: DataFrame) -> DataFrame:
-    """Add ``_texts``, each model field's JSON value as text, or null if the body is malformed.
-
-    Spark's parser stops after one value and would overlook whatever follows it. The body is
-    therefore parsed as the first of two list elements; the second carries the body's own hash.
-    """
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit('{"pair":['), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    members = ", ".join(f"{name} string" for name in (*FIELD_NAMES, "_seal"))
-    schema = f"pair array<struct<{members}>>, corrupt string"
-    parsed = requests.withColumn("_parsed", F.from_json(sealed, schema, _STRICT_JSON))
-    pair = F.col("_parsed.pair")
-    is_one_object = (
-        F.col("_parsed.corrupt").isNull() & (F.size(pair) == 2) & (F.get(pair, 1)["_seal"] == seal)
-    )
-    return parsed.withColumn("_texts", F.when(is_one_object, F.get(pair, 0)))
-
-
 def _number(field: ModelField) -> Column:
     return F.get("_numbers", NUMERIC_FIELDS.index(field.name))
 
 
+def _whole_number(field: ModelField) -> Column:
+    """The number as it was sent, or null if 64 bits cannot hold it."""
+    digits, number = F.col(f"_texts.{field.name}"), _number(field)
+    fitting = F.when(F.abs(number) < 2.0**63, number)
+    return F.coalesce(digits.try_cast("bigint"), fitting.cast("bigint"))
+
+
 def _violation(field: ModelField) -> Column:
     text = F.col(f"_texts.{field.name}")
     broken = F.when(text.isNull(), f"{field.name}:required" if field.required else None)
     if field.codes:
         return broken.when(~text.isin(*field.codes), f"{field.name}:enum")
     number = _number(field)
-    wrong_type = number.isNull() | (F.rint(number) != number) if field.whole else number.isNull()
-    broken = broken.when(wrong_type, f"{field.name}:type")
-    return broken.when(out_of_range(field, number), f"{field.name}:range")
+    wrong_type, beyond_range = number.isNull(), out_of_range(field, number)
+    if field.whole:
+        wrong_type |= F.rint(number) != number
+        beyond_range |= _whole_number(field).isNull()
+    return broken.when(wrong_type, f"{field.name}:type").when(beyond_range, f"{field.name}:range")
 
 
 def _typed_input(field: ModelField) -> Column:
     if field.codes:
         return F.col(f"_texts.{field.name}").alias(field.name)
-    number = _number(field)
-    return (F.floor(number) if field.whole else number).alias(field.name)
+    return (_whole_number(field) if field.whole else _number(field)).alias(field.name)
 
 
 def validate(requests: DataFrame) -> DataFrame:
@@ -108,7 +93,7 @@ def validate(requests: DataFrame) -> DataFrame:
     )
     is_valid = F.size("violations") == 0
     return (
-        _with_body_texts(requests)
+        requests.withColumn("_texts", parse_json_object(F.col("body"), FIELD_NAMES))
         .withColumn("_numbers", F.transform(numeric_texts, parse_json_number))
         .withColumn("violations", violations)
         .select(
@@ -135,6 +120,8 @@ def with_model_fields(
 
 def answer(requests: DataFrame, bundle: ModelBundle) -> DataFrame:
     """Validate and score: adds ``status_code``, the rounded ``probability`` and ``prediction``."""
+    if foreign := [name for name in bundle.model.fields if name not in FIELD_NAMES]:
+        raise ValueError(f"the model needs fields that requests do not carry: {foreign}")
     validated, is_valid = validate(requests), F.col("is_valid")
     return bundle.decide(with_model_fields(validated)).select(
         *validated.columns,
