@@ -85,16 +85,16 @@ def test_scoring_neither_loses_nor_repeats_a_line(spark, inbox, run, out_dir):
         received = datetime(2026, 3, 2, 1, 2, 3, 456789, UTC)
         return {"request_id": request_id, "received_at": received, "channel": channel, "body": body}
 
-    requests = inbox("requests", SCORE_REQUESTS)
+    requests, intruder = inbox("requests", SCORE_REQUESTS), f'{{}}],"items":[{{}},{VALID_BODY}'
     requests.deliver(request("a", VALID_BODY), request("form", VALID_BODY, "form"))
     run(scoring.start_scoring, requests.stream, BUNDLE)
-    requests.deliver(request("a", VALID_BODY), request("b", VALID_BODY), request("bad", "{"))
+    requests.deliver(request("a", VALID_BODY), request("b", VALID_BODY), request("bad", intruder))
     run(scoring.start_scoring, requests.stream, BUNDLE, replay=True)
     log = scoring.read_prediction_log(spark, out_dir).collect()
     assert sorted(row.request_id for row in log) == ["a", "a", "b"]
     assert {row.ts for row in log} == {"2026-03-02T01:02:03.456789+00:00"}
     rejected = spark.read.json(f"{out_dir}/rejected").select("body", "violations")
-    assert rejected.collect() == [("{", ["body:malformed"])]
+    assert rejected.collect() == [(intruder, ["body:malformed"])]
 
 
 def test_streamed_repayment_features_equal_the_batch_ones(spark, inbox, run, out_dir):
