@@ -13,6 +13,7 @@ from riskloom.models.base import Model
 from riskloom.operators.loan_features import Tables, model_features, with_payment_behaviour
 from riskloom.operators.rollup import Rollup, rollup
 from riskloom.sources.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_bucket
+from riskloom.sources.workspace import materialize
 
 FIRST_REVISION = 1
 
@@ -49,14 +50,15 @@ def refresh_scores(scores: KeyedTable, delivery: DataFrame, model: Model, revisi
     """Recompute and rescore the stored applicants who have a payment in ``delivery``.
 
     Number the deliveries by ``revision`` and apply them in that order. A row that has reached a
-    revision is left alone by it, so a repeated or resumed refresh arrives at the same table.
+    revision is left alone by it, so a repeated or resumed refresh arrives at the same table. A
+    delivery for applicants who have moved on to a later revision is refused.
     """
     scores.recover()
     added = _totals_of(delivery).withColumnsRenamed({name: f"new_{name}" for name in _TOTAL_NAMES})
-    recomputed = (
-        scores.read()
-        .where(F.col("revision") < revision)
-        .join(added, APPLICANT)
-        .withColumns({name: F.zeroifnull(name) + F.col(f"new_{name}") for name in _TOTAL_NAMES})
+    affected = materialize(scores.read().join(added, APPLICANT))
+    if not affected.where(F.col("revision") > revision).isEmpty():
+        raise ValueError(f"delivery {revision} is out of order: a later one was applied already")
+    recomputed = affected.where(F.col("revision") < revision).withColumns(
+        {name: F.zeroifnull(name) + F.col(f"new_{name}") for name in _TOTAL_NAMES}
     )
     scores.upsert(_scored(recomputed, model, revision))

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.frames import collect_if_small, local_frame
+from riskloom.frames import collect_if_small, local_frame, stack
 from riskloom.sources.workspace import exists, is_complete, write_small_file
 
 PARTITION = "part"
@@ -24,9 +25,12 @@ def hash_bucket(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
 class KeyedTable:
     """A table with one row per key, for one writer at a time.
 
-    ``partition`` must give a key the same non-null value for as long as the table lives. An upsert
-    reads and rewrites only the partitions that its rows fall in. Where they hold earlier rows, it
-    stages them in full before it publishes them, so if it is cut off, the next call can finish.
+    An upsert appends its rows as a *delta*, so it costs what its batch costs. Reading takes each
+    key's latest row. Every ``max_deltas`` upserts, the deltas are folded into the partitions that
+    they fall in. Those are staged in full before they are published, so if that is cut off, the
+    next call can finish it.
+
+    ``partition`` must give a key the same non-null value for as long as the table lives.
     """
 
     spark: SparkSession
@@ -34,45 +38,53 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     partition: Column
+    max_deltas: int = 32
 
     def read(self) -> DataFrame:
         """The rows as of the last finished upsert."""
-        return self._scan(self._rows).drop(PARTITION)
+        return self._current().drop(PARTITION)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
         self.recover()
         self._write(self._partitioned(rows).hint("rebalance", PARTITION), self._rows, "static")
+        self._reset_deltas()
 
     def upsert(self, changes: DataFrame) -> None:
-        """Insert new keys and replace the rows of known ones. Repeating a call changes nothing.
+        """Insert new keys and replace the rows of known ones. Repeating a call changes no row.
 
         ``changes`` must hold each key once.
         """
         self.recover()
-        changes = self._partitioned(changes).persist()
+        number, changes = self._count_deltas(), self._partitioned(changes).persist()
         try:
-            stored = self._partitions_of(changes)
-            if not stored.isEmpty():
-                merged = stored.join(changes, list(self.keys), "left_anti").unionByName(changes)
-                self._write(merged.hint("rebalance", PARTITION), self._staged, "static")
-            elif not changes.isEmpty():
-                self._write(changes.hint("rebalance", PARTITION), self._rows, "dynamic")
+            if changes.isEmpty():
+                return
+            changes.hint("rebalance").write.mode("overwrite").parquet(self._delta(number))
         finally:
             changes.unpersist()
-        self.recover()
+        if number + 1 >= self.max_deltas:
+            self.compact()
 
     def upsert_news(self, rows: DataFrame) -> None:
-        """Upsert rows that largely repeat stored ones. A partition without news is only read."""
+        """Upsert rows that largely repeat stored ones, reading only the partitions they fall in."""
         self.recover()
         rows = self._partitioned(rows)
         self.upsert(rows.subtract(self._partitions_of(rows)))
 
+    def compact(self) -> None:
+        """Fold all deltas into the partitions that they fall in."""
+        self.recover()
+        merged = self._partitions_of(self._latest_changes())
+        self._write(merged.hint("rebalance", PARTITION), self._staged, "static")
+        self.recover()
+
     def recover(self) -> None:
         """Publish partitions that are staged in full but not yet known to be in the table."""
         receipt = f"{self._staged}/_PUBLISHED"
         if is_complete(self.spark, self._staged) and not exists(self.spark, receipt):
             self._write(self._scan(self._staged), self._rows, "dynamic")
+            self._reset_deltas()
             write_small_file(self.spark, receipt, b"")
 
     @property
@@ -83,19 +95,45 @@ class KeyedTable:
     def _staged(self) -> str:
         return f"{self.path}/staged"
 
+    def _delta(self, number: int) -> str:
+        return f"{self.path}/deltas/{number}"
+
+    def _count_deltas(self) -> int:
+        """A delta that was cut off does not count, and the next upsert takes its place."""
+        return next(n for n in count() if not is_complete(self.spark, self._delta(n)))
+
+    def _reset_deltas(self) -> None:
+        if exists(self.spark, f"{self.path}/deltas"):
+            self._write(self._no_rows(), f"{self.path}/deltas", "static")
+
     def _partitioned(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, self.partition.alias(PARTITION))
 
+    def _no_rows(self) -> DataFrame:
+        return self._partitioned(local_frame(self.spark, [], self.schema))
+
+    def _latest_changes(self) -> DataFrame:
+        deltas = [self._scan(self._delta(n)) for n in range(self._count_deltas())]
+        numbered = stack(
+            delta.select(F.struct("*").alias("row"), F.lit(number).alias("number"))
+            for number, delta in enumerate(deltas or [self._no_rows()])
+        )
+        by_key = numbered.groupBy([F.col("row")[key] for key in self.keys])
+        return by_key.agg(F.max_by("row", "number").alias("latest")).select("latest.*")
+
+    def _current(self) -> DataFrame:
+        changes = self._latest_changes()
+        return stack([changes, self._scan(self._rows).join(changes, list(self.keys), "left_anti")])
+
     def _partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall in."""
-        stored = self._scan(self._rows)
+        """The current rows of the partitions that ``rows`` fall in."""
         touched = collect_if_small(rows.select(PARTITION).distinct(), _MAX_LISTED_PARTITIONS)
         if touched is None:
-            return stored
-        return stored.where(F.col(PARTITION).isin([row[0] for row in touched]))
+            return self._current()
+        return self._current().where(F.col(PARTITION).isin([row[0] for row in touched]))
 
     def _scan(self, folder: str) -> DataFrame:
-        empty = self._partitioned(local_frame(self.spark, [], self.schema))
+        empty = self._no_rows()
         if not exists(self.spark, folder):
             return empty
         return self.spark.read.schema(empty.schema).parquet(folder)
