@@ -1,12 +1,14 @@
 """Health of the scoring service, read from its call log and its prediction log."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StringType, StructField, StructType, TimestampType
 
 from riskloom.concurrency import map_concurrently
 from riskloom.fields import REQUEST
-from riskloom.frames import melt
+from riskloom.frames import melt, stack
 from riskloom.functions.numeric import nan_to_null
 from riskloom.functions.times import parse_instant, utc_date
 from riskloom.operators.logs import (
@@ -21,19 +23,55 @@ from riskloom.operators.logs import (
     trace_requests,
 )
 from riskloom.operators.ordering import moving_average, with_position
-from riskloom.sources.json_lines import read_log
+from riskloom.sources.json_lines import TORN_LINE, read_service_log
 from riskloom.sources.keyed_table import KeyedTable, hash_bucket
-from riskloom.sources.schemas import API_CALLS, PREDICTION_GAUGES, PREDICTION_LOG
-from riskloom.sources.tables import read_table
-from riskloom.sources.workspace import materialize
+from riskloom.sources.schemas import API_CALLS, PREDICTION_LOG
+from riskloom.sources.tables import read_table, store_table
+from riskloom.sources.workspace import materialize, output_folder
 
+LOGS = {"api_calls": API_CALLS, "prediction_log": PREDICTION_LOG}
 TIME_ORDER = ("ts", REQUEST)
 LATENCY_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+_LOGGER = logging.getLogger(__name__)
+
 
+def _store_log(spark: SparkSession, path: str, out_dir: str, name: str) -> DataFrame:
+    """Parse a log once into the tables ``<name>`` and ``<name>_torn``; return the rows of both."""
+    lines, is_torn = materialize(read_service_log(spark, path, LOGS[name])), F.isnotnull(TORN_LINE)
+    loaded = store_table(lines.where(~is_torn).drop(TORN_LINE), out_dir, name)
+    torn = store_table(lines.where(is_torn).select(TORN_LINE), out_dir, f"{name}_torn")
+    if n_torn := torn.count():
+        _LOGGER.warning("%d torn lines of %s are set aside in %s", n_torn, path, out_dir)
+    return stack([loaded, torn]).withColumn("log_name", F.lit(name))
 
-def summarize_call_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """Report volume, errors and mean latency per monitored route from a JSON Lines call log."""
-    return route_summary(read_log(spark, log_path, API_CALLS))
+
+def ingest_service_logs(
+    spark: SparkSession, call_log: str, prediction_log: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load both logs as the service wrote them, which makes ``out_dir`` a data folder for the
+    other jobs here. Torn lines are kept apart with their raw text, and an absent log is empty.
+
+    Returns one flat row per line, with the ``outcome`` ``loaded`` or ``torn``.
+    """
+    out_dir, paths = output_folder(spark, out_dir), dict(zip(LOGS, (call_log, prediction_log)))
+    logs = map_concurrently(spark, lambda name: _store_log(spark, paths[name], out_dir, name), LOGS)
+    return stack(logs).select(
+        "log_name",
+        F.when(F.isnull(TORN_LINE), "loaded").otherwise("torn").alias("outcome"),
+        REQUEST,
+        parse_instant(F.col("ts")).alias("ts"),
+        *("path", "status_code", "latency_ms"),
+        *("probability", "prediction_label", "inference_ms", "model_version", "success", "error"),
+        "inputs.*",
+    )
+
+
+def summarize_call_log(spark: SparkSession, log_path: str, out_dir: str | None = None) -> DataFrame:
+    """Report volume, errors and mean latency per monitored route from a JSON Lines call log.
+
+    The log is loaded as by :func:`ingest_service_logs`, so torn lines are reported and kept.
+    """
+    return route_summary(_store_log(spark, log_path, output_folder(spark, out_dir), "api_calls"))
 
 
 def _route_latencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,20 +153,30 @@ def untimed_prediction_table(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, path, PREDICTION_LOG, [REQUEST], hash_bucket(REQUEST, 4))
 
 
+def unusable_line_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The delivered lines that are torn or name no request."""
+    path, schema = f"{out_dir}/unusable_lines", StructType().add(TORN_LINE, StringType())
+    return KeyedTable(spark, path, schema, [TORN_LINE], hash_bucket(TORN_LINE, 4))
+
+
 def load_prediction_delivery(spark: SparkSession, delivery_path: str, out_dir: str) -> DataFrame:
     """Upsert one JSON Lines delivery of the prediction log; return the stored log's daily figures.
 
-    Deliveries may overlap or come again. Only the days that a delivery changes are rewritten.
+    Deliveries may overlap or come again. Only the rows that are new or changed are written.
     """
-    as_delivered = _log_schema(**dict.fromkeys(PREDICTION_GAUGES, StringType()))
-    lines = read_log(spark, delivery_path, as_delivered).dropna(subset=REQUEST)
-    typed = lines.withColumns({name: gauge(name) for name in PREDICTION_GAUGES})
-    records = materialize(once_per_request(typed))
+    lines = materialize(read_service_log(spark, delivery_path, PREDICTION_LOG))
+    records = once_per_request(lines.dropna(subset=REQUEST))
+    text = F.coalesce(TORN_LINE, F.to_json(F.struct(PREDICTION_LOG.names))).alias(TORN_LINE)
+    unusable = lines.where(F.isnull(REQUEST)).select(text).distinct()
 
     table = prediction_table(spark, out_dir)
     dated = timed(records).withColumn("log_date", utc_date(F.col("ts")))
     untimed = records.where(parse_instant(F.col("ts")).isNull())
-    loads = [(table, dated), (untimed_prediction_table(spark, out_dir), untimed)]
+    loads = [
+        (table, dated),
+        (untimed_prediction_table(spark, out_dir), untimed),
+        (unusable_line_table(spark, out_dir), unusable),
+    ]
     map_concurrently(spark, lambda load: KeyedTable.upsert_news(*load), loads)
 
     days = table.read().groupBy("log_date")

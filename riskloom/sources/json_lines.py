@@ -1,21 +1,61 @@
 """Event logs as JSON Lines."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from riskloom.frames import local_frame, without_nan
+from riskloom.functions.json_text import parse_json_object
 from riskloom.sources.workspace import exists
 
+TORN_LINE = "torn_line"
+LOG_OPTIONS = {"ignoreNullFields": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# The keys under which the online service logs some columns.
+_SERVICE_KEYS = {"ts": "timestamp"}
+
 
 def write_log(records: DataFrame, path: str, mode: str = "append") -> None:
     """Add one UTF-8 JSON object per row. Null fields are kept, and NaN is written as null."""
-    without_nan(records).write.mode(mode).json(
-        path, ignoreNullFields=False, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-    )
+    without_nan(records).write.mode(mode).options(**LOG_OPTIONS).json(path)
 
 
 def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a log under a declared schema. One that was never written has no rows."""
+    """Read a log that :func:`write_log` wrote. A damaged line fails the job; no log has no rows."""
     if not exists(spark, path):
         return local_frame(spark, [], schema)
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).json(path, mode="FAILFAST")
+
+
+def _typed(text: Column, kind: DataType) -> Column:
+    if not isinstance(kind, StructType):
+        return text.try_cast(kind)
+
+    def record(members: Column) -> Column:
+        def member(name: str) -> Column:
+            return F.coalesce(members[name], members[name.upper()])
+
+        values = [_typed(member(field.name), field.dataType).alias(field.name) for field in kind]
+        return F.when(members.isNotNull(), F.struct(*values))
+
+    return F.transform(F.array(F.from_json(text, "map<string, string>")), record)[0]
+
+
+def read_service_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """One row per line of a log that a running service wrote, and may have been cut off in.
+
+    A line that is not exactly one JSON object has only its raw text, as ``torn_line``. The time may
+    be keyed ``timestamp`` and nested names may be in upper case. A value that does not fit its
+    column is null. A log that was never written has no rows.
+    """
+    lines = local_frame(spark, [], "value string")
+    if exists(spark, path):
+        lines = spark.read.text(path, recursiveFileLookup=True)
+    keys = [*schema.names, *_SERVICE_KEYS.values()]
+    parsed = lines.select("value", parse_json_object(F.col("value"), keys).alias("members"))
+
+    def member(name: str) -> Column:
+        return F.coalesce(f"members.{name}", f"members.{_SERVICE_KEYS.get(name, name)}")
+
+    columns = [_typed(member(field.name), field.dataType).alias(field.name) for field in schema]
+    torn = F.when(F.col("members").isNull(), F.col("value")).alias(TORN_LINE)
+    return without_nan(parsed.select(*columns, torn))

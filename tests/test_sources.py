@@ -1,14 +1,18 @@
+import csv
 import json
 import math
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from riskloom.plans.extracts import read_extract
 from riskloom.sources.csv_files import infer_csv_schema, read_csv, write_csv
-from riskloom.sources.json_lines import read_log, write_log
+from riskloom.sources.json_lines import read_log, read_service_log, write_log
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import store_table
 from riskloom.sources.workspace import output_folder, shared_folder
@@ -50,6 +54,46 @@ def test_csv_round_trip_keeps_text_and_numbers(spark, frame, out_dir):
     assert sorted(read_csv(spark, out_dir, table.schema).collect()) == sorted(rows)
 
 
+@pytest.mark.parametrize("texts", [["plain", "a,b"], [*AWKWARD_TEXTS[:-1], "many\n" * 3_000]])
+@pytest.mark.usefixtures("many_partitions")
+def test_one_csv_file_is_split_between_tasks(spark, tmp_path, texts):
+    rows = [(number, 0.5, text) for number, text in enumerate(texts * (2_000 // len(texts) ** 2))]
+    with open(tmp_path / "bureau_balance.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS"), *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        table = read_extract(spark, str(tmp_path), "bureau_balance")
+        found = table.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(row[:3] for row in found) == rows and len({row.task for row in found}) > 2
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [('a,b\n1,5" disk\n2,3" disk\n', "stray quote"), ('b,a\n1,"two\nlines"\n', "header")],
+)
+def test_a_broken_extract_with_line_breaks_fails_loudly(spark, tmp_path, content, complaint):
+    path = tmp_path / "extract.csv"
+    path.write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(path), StructType.fromDDL("a int, b string")).collect()
+
+
+def test_a_service_log_is_read_in_its_own_layout_with_torn_lines_apart(spark, tmp_path):
+    # Made-up log lines.
+    line = '{"timestamp": "noon", "status": "busy", "inputs": {"AGE": 40, "rate": 0.1}}'
+    torn = [line[:-1], line + line, f"[{line}]", "", "7"]
+    path = tmp_path / "log.jsonl"
+    path.write_text("\n".join([*torn, line, '{"ts": "night", "status": 500, "inputs": null}']))
+    schema = StructType.fromDDL("ts string, status int, inputs struct<age bigint, rate double>")
+    assert read_service_log(spark, str(path), schema).collect() == [
+        *[(None, None, None, text) for text in torn],
+        ("noon", None, (40, 0.1), None),
+        ("night", 500, None, None),
+    ]
+
+
 def test_missing_tokens_become_null_in_every_type(spark, tmp_path):
     path = tmp_path / "extract.csv"
     path.write_bytes(b'ID,NAME,AMOUNT\r\n1,N/A,NA\r\n2,"",nan\r\n3,XNA,2.5\r\n4,None,\r\n')
@@ -101,24 +145,34 @@ def test_a_cluster_must_name_its_shared_folder():
 def table(spark, frame, out_dir):
     first = frame([(1, "a"), (2, "a"), (11, "a")], "id int, state string")
     table = KeyedTable(spark, out_dir, first.schema, ["id"], F.expr("id DIV 10"))
-    table.upsert(first)
+    table.replace(first)
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(table, frame):
-    def untouched_files():
-        return sorted(Path(table.path, "rows", "part=1").glob("*.parquet"))
+def files_of(table, folder):
+    return sorted(Path(table.path, folder).rglob("*.parquet"))
 
-    before, changes = untouched_files(), frame([(2, "b"), (25, "b")], table.schema)
+
+def test_an_upsert_writes_only_its_own_rows_and_a_replay_changes_none(table, frame):
+    before, changes = files_of(table, "rows"), frame([(2, "b"), (25, "b")], table.schema)
     table.upsert(changes)
+    assert sum(pq.read_metadata(file).num_rows for file in files_of(table, "deltas")) == 2
     table.upsert(changes)
     table.upsert(changes.limit(0))
     assert sorted(table.read().collect()) == [(1, "a"), (2, "b"), (11, "a"), (25, "b")]
-    assert before and untouched_files() == before
+    assert before and files_of(table, "rows") == before
+
+
+def test_deltas_are_folded_into_the_partitions_they_touch(table, frame):
+    table, before = replace(table, max_deltas=2), files_of(table, "rows/part=1")
+    for changes in ([(2, "b"), (25, "b")], [(2, "c")], [(25, "d")]):
+        table.upsert(frame(changes, table.schema))
+    assert sorted(table.read().collect()) == [(1, "a"), (2, "c"), (11, "a"), (25, "d")]
+    assert files_of(table, "rows/part=1") == before and len(files_of(table, "deltas")) == 1
 
 
-def test_an_upsert_that_was_cut_off_is_finished_by_the_next(table, frame, monkeypatch):
-    write = KeyedTable._write
+def test_a_compaction_that_was_cut_off_is_finished_by_the_next_upsert(table, frame, monkeypatch):
+    write, table = KeyedTable._write, replace(table, max_deltas=1)
 
     def lose_a_partition(rows, folder, overwrite):
         if not folder.endswith("rows"):
