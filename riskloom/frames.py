@@ -62,6 +62,9 @@ def melt(
     value: str = "value",
 ) -> DataFrame:
     """One row per input row and listed column, so that one job serves any number of columns."""
+    if not columns:
+        nothing = F.lit(None).cast("string")
+        return frame.select(*ids, nothing.alias(name), nothing.alias(value)).limit(0)
     return frame.unpivot(list(ids), list(map(quoted, columns)), name, value)
 
 

@@ -1,18 +1,16 @@
-"""ONNX model files: score with any of them, and export a tree ensemble as one."""
+"""Scoring with ONNX model files."""
 
-import struct
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.fields import PROBABILITY
 from riskloom.functions.names import double_array
-from riskloom.kernels.trees import LEAF, field_matrix
-from riskloom.models.ensemble import TreeEnsemble
-from riskloom.sources.workspace import read_small_file, write_small_file
+from riskloom.kernels.trees import field_matrix
+from riskloom.sources.workspace import read_small_file
 
 
 def score_with_onnx(rows: DataFrame, model_path: str, fields: Sequence[str]) -> DataFrame:
@@ -45,85 +43,3 @@ def score_with_onnx(rows: DataFrame, model_path: str, fields: Sequence[str]) ->
             yield pa.array(np.concatenate(found)[: len(matrix)])
 
     return rows.withColumn(PROBABILITY, onnx_probability(double_array(fields)))
-
-
-# Codes of the ONNX format: tensor element types, and per Python type the attribute's field number
-# and type code, for a single value and for a list.
-_FLOAT, _INT64 = 1, 7
-_SINGLE = {int: (3, 2)}
-_LISTS = {float: (7, 6), int: (8, 7), str: (9, 8)}
-
-
-def _varint(number: int) -> bytes:
-    rest = number >> 7
-    return bytes([number & 0x7F | 0x80]) + _varint(rest) if rest else bytes([number])
-
-
-def _message(*entries: tuple[int, int | float | str | bytes]) -> bytes:
-    """A protocol buffer message from pairs of field number and value."""
-    parts = []
-    for number, value in entries:
-        if isinstance(value, int):
-            parts += [_varint(number << 3), _varint(value)]
-        elif isinstance(value, float):
-            parts += [_varint(number << 3 | 5), struct.pack("<f", value)]
-        else:
-            payload = value.encode() if isinstance(value, str) else value
-            parts += [_varint(number << 3 | 2), _varint(len(payload)), payload]
-    return b"".join(parts)
-
-
-def _step(operator: str, inputs: Sequence[str], output: str, domain: str = "", **settings) -> bytes:
-    attributes = []
-    for name, value in settings.items():
-        values, codes = (value, _LISTS) if isinstance(value, list) else ([value], _SINGLE)
-        number, kind = codes[type(values[0])]
-        attributes.append((5, _message((1, name), *[(number, v) for v in values], (20, kind))))
-    sources = [(1, name) for name in inputs]
-    return _message(*sources, (2, output), (4, operator), *attributes, (7, domain))
-
-
-def _tensor(name: str, element: int, *widths: int) -> bytes:
-    shape = _message((1, _message((2, "rows"))), *[(1, _message((1, size))) for size in widths])
-    return _message((1, name), (2, _message((1, _message((1, element), (2, shape))))))
-
-
-def export_onnx(spark: SparkSession, model: TreeEnsemble, path: str) -> None:
-    """Write the ensemble as an ONNX file with the outputs ``label`` and ``probabilities``."""
-    nodes = [(t, n, node) for t, tree in enumerate(model.trees) for n, node in enumerate(tree)]
-    leaves = [entry for entry in nodes if entry[2].field == LEAF]
-    trees = _step(
-        "TreeEnsembleRegressor",
-        ["fields"],
-        "margin",
-        "ai.onnx.ml",
-        n_targets=1,
-        nodes_treeids=[tree for tree, _, _ in nodes],
-        nodes_nodeids=[number for _, number, _ in nodes],
-        nodes_modes=["LEAF" if node.field == LEAF else "BRANCH_LEQ" for *_, node in nodes],
-        nodes_featureids=[max(node.field, 0) for *_, node in nodes],
-        nodes_values=[float(node.threshold) for *_, node in nodes],
-        nodes_truenodeids=[node.left for *_, node in nodes],
-        nodes_falsenodeids=[node.right for *_, node in nodes],
-        nodes_missing_value_tracks_true=[int(node.missing_left) for *_, node in nodes],
-        target_treeids=[tree for tree, _, _ in leaves],
-        target_nodeids=[number for _, number, _ in leaves],
-        target_ids=[0] * len(leaves),
-        target_weights=[float(node.value) for *_, node in leaves],
-    )
-    steps = [
-        trees,
-        _step("Neg", ["margin"], "opposite"),
-        _step("Concat", ["opposite", "margin"], "margins", axis=1),
-        _step("Sigmoid", ["margins"], "probabilities"),
-        _step("ArgMax", ["probabilities"], "label", axis=1, keepdims=0),
-    ]
-    graph = _message(
-        *[(1, step) for step in steps],
-        (2, "default_risk"),
-        (11, _tensor("fields", _FLOAT, len(model.fields))),
-        (12, _tensor("label", _INT64)),
-        (12, _tensor("probabilities", _FLOAT, 2)),
-    )
-    operator_sets = [(8, _message((1, ""), (2, 13))), (8, _message((1, "ai.onnx.ml"), (2, 1)))]
-    write_small_file(spark, path, _message((1, 8), (2, "riskloom"), (7, graph), *operator_sets))

@@ -1,23 +1,24 @@
 """How far a current population has moved from a baseline.
 
 The operators take *observations*: one row per value, with grouping columns such as the field's
-name, the ``value``, and its ``side``. Side 0 is the baseline. Sides 1 and up are current
-populations, such as weeks, each of which is compared with the whole baseline. Equal values are
-counted before anything is shuffled or sorted, with one count column per side, so the baseline is
-never copied.
+name, the ``value``, and its ``side``, 0 for the baseline and 1 for the current population. Those
+that follow a population through time take a period in place of the side, null for the baseline.
+Equal values are counted before anything is shuffled or sorted, and the baseline is never copied.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.concurrency import map_concurrently
-from riskloom.frames import broadcast_if_small, local_frame, melt, stack
+from riskloom.frames import broadcast_if_small, melt, stack
+from riskloom.functions.names import column
 from riskloom.functions.numeric import finite_or_null
 from riskloom.operators.joins import join_groups
-from riskloom.operators.ordering import running_totals
+from riskloom.operators.ordering import count_values, running_totals
 
 SIDE = "side"
 WASSERSTEIN, PSI = "wasserstein", "psi"
@@ -25,6 +26,7 @@ WASSERSTEIN, PSI = "wasserstein", "psi"
 # The least spread that a distance is divided by, and the share that stands in for an empty one.
 MIN_SPREAD = 0.001
 EMPTY_SHARE = 0.0001
+_COUNTS = ("n0", "n1")
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,9 @@ def reaches(score: Column, limit: Column | float) -> Column:
     return F.coalesce(score >= limit, F.lit(False))
 
 
-def _count_columns(sides: int) -> list[str]:
-    return [f"n{side}" for side in range(sides + 1)]
-
-
-def side_counts(observations: DataFrame, by: Sequence[str], sides: int = 1) -> DataFrame:
-    """Per group and ``value``, its rows in the baseline, ``n0``, and on each current side."""
-    counts = [F.count_if(F.col(SIDE) == side).alias(f"n{side}") for side in range(sides + 1)]
+def side_counts(observations: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and ``value``, its rows in the baseline, ``n0``, and on the other side, ``n1``."""
+    counts = [F.count_if(F.col(SIDE) == side).alias(name) for side, name in enumerate(_COUNTS)]
     return observations.groupBy(*by, "value").agg(*counts)
 
 
@@ -55,46 +53,70 @@ def _finite(observations: DataFrame) -> DataFrame:
     return observations.where(finite_or_null(F.col("value")).isNotNull())
 
 
-def _compare_sides(
-    counts: DataFrame, by: Sequence[str], sides: int, measures: Callable[[int], list[Column]]
-) -> DataFrame:
-    """One row per group and current ``side``: both sizes, and the aggregates from ``measures``."""
-    comparisons = [
-        F.struct(
-            F.lit(side).alias(SIDE),
-            F.sum("n0").alias("n_baseline"),
-            F.sum(f"n{side}").alias("n_current"),
-            *measures(side),
-        )
-        for side in range(1, sides + 1)
-    ]
-    compared = counts.groupBy(*by).agg(F.array(*comparisons).alias("sides"))
-    return compared.select(*by, F.inline("sides"))
-
-
-def _area_between(side: int) -> Column:
-    baseline, current = (F.try_divide(f"running_n{i}", f"total_n{i}") for i in (0, side))
+def _compare_sides(counts: DataFrame, by: Sequence[str], *measures: Column) -> DataFrame:
+    sizes = F.sum("n0").alias("n_baseline"), F.sum("n1").alias("n_current")
+    return counts.groupBy(*by).agg(*sizes, *measures)
+
+
+def _area_between() -> Column:
+    baseline, current = (F.try_divide(f"running_{name}", f"total_{name}") for name in _COUNTS)
     return F.sum(F.abs(baseline - current) * F.zeroifnull(F.col("next_value") - F.col("value")))
 
 
-def wasserstein(observations: DataFrame, by: Sequence[str], sides: int = 1) -> DataFrame:
+def wasserstein(observations: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact area between the distribution functions of the finite values of two sides.
 
     ``score`` is that ``distance`` in baseline standard deviations. Both are null if a side is
     empty.
     """
-    counts = side_counts(_finite(observations), by, sides)
-    counts = counts.withColumn("mass", F.col("n0") * F.col("value"))
-    steps = running_totals(counts, by, ["value"], [*_count_columns(sides), "mass"], lead="value")
+    counts = side_counts(_finite(observations), by).withColumn("mass", F.col("n0") * F.col("value"))
+    steps = running_totals(counts, by, ["value"], [*_COUNTS, "mass"], lead="value")
     deviation = F.col("value") - F.try_divide("total_mass", "total_n0")
     variance = F.try_divide(F.sum(F.col("n0") * deviation * deviation), F.sum("n0"))
-    spread = F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
+    area, spread = _area_between(), F.greatest(F.sqrt(variance), F.lit(MIN_SPREAD))
+    return _compare_sides(steps, by, area.alias("distance"), (area / spread).alias("score"))
+
 
-    def measures(side: int) -> list[Column]:
-        area = _area_between(side)
-        return [area.alias("distance"), (area / spread).alias("score")]
+def _standardised(values: DataFrame, by: Sequence[str], is_baseline: Column) -> DataFrame:
+    """The values in baseline standard deviations from the baseline's mean; null without one."""
+    moments = values.where(is_baseline).groupBy(*by).agg(
+        F.avg("value").alias("centre"), F.stddev_pop("value").alias("spread")
+    )
+    z = (F.col("value") - F.col("centre")) / F.greatest("spread", F.lit(MIN_SPREAD))
+    return join_groups(values, broadcast_if_small(moments), by, "left").withColumn("value", z)
+
+
+def wasserstein_by_period(observations: DataFrame, by: Sequence[str], period: str) -> DataFrame:
+    """``n_current`` and the ``score`` of :func:`wasserstein` for any number of periods.
+
+    A period's value x that spans the shares a to b of its rows adds the integral of ``|Q(u) - x|``
+    from a to b, where Q is the baseline's quantile function. The sign turns at the baseline's share
+    below x, so three values of the integral of Q give it. They are read off running totals over the
+    baseline, among which all periods are sorted in together.
+    """
+    value, n, is_baseline = F.col("value"), F.col("n"), F.col(period).isNull()
+    counts = count_values(_standardised(_finite(observations), by, is_baseline), [*by, period])
+    spans = running_totals(counts, [*by, period], ["value"], ["n"]).select(
+        *counts.columns,
+        ((F.col("running_n") - n) / F.col("total_n")).alias("low"),
+        (F.col("running_n") / F.col("total_n")).alias("high"),
+        F.when(is_baseline, n / F.col("total_n")).otherwise(0.0).alias("share"),
+    )
+    spans = spans.withColumn("mass", F.col("share") * value)
+    turns = running_totals(spans, by, ["value", period], ["share", "mass"])
 
-    return _compare_sides(steps, by, sides, measures)
+    ends = turns.selectExpr(
+        *counts.columns, "running_share", "running_mass", "stack(2, low, -1, high, 1) AS (u, sign)"
+    )
+    slope, u = F.when(is_baseline, -F.col("sign") * value).otherwise(0.0), F.col("u")
+    ends = ends.withColumns({"slope": slope, "offset": slope * u})
+    ends = running_totals(ends, by, ["u", period], ["slope", "offset"])
+    past_turn = u - F.col("running_share")
+    integral = u * F.col("running_slope") - F.col("running_offset") - F.col("running_mass")
+    area = F.col("sign") * F.signum(past_turn) * (integral - value * past_turn)
+    n_current = F.sum(F.when(F.col("sign") > 0, n)).alias("n_current")
+    periods = ends.where(~is_baseline).groupBy(*by, period)
+    return periods.agg(n_current, F.abs(F.sum(area)).alias("score"))
 
 
 def wasserstein_within(
@@ -106,15 +128,9 @@ def wasserstein_within(
     a value by about s/2 * sqrt(1 + z^2) and the score by at most s/2 * (2.83 + score). The grid
     covers all doubles with a bounded number of cells, however long the tails are.
     """
-    step, values = error / 2, _finite(observations)
-    moments = (
-        values.where(F.col(SIDE) == 0)
-        .groupBy(*by)
-        .agg(F.avg("value").alias("centre"), F.stddev_pop("value").alias("spread"))
-    )
-    z = (F.col("value") - F.col("centre")) / F.greatest("spread", F.lit(MIN_SPREAD))
+    step, z = error / 2, F.col("value")
     cell = F.signum(z) * F.rint(F.asinh(F.abs(z)) / step)
-    cells = join_groups(values, broadcast_if_small(moments), by, "left").withColumn("value", cell)
+    cells = _standardised(_finite(observations), by, F.col(SIDE) == 0).withColumn("value", cell)
     counts = side_counts(cells, by).withColumn("value", F.sinh(F.col("value") * step))
 
     ascending = Window.partitionBy(*by).orderBy("value")
@@ -122,10 +138,10 @@ def wasserstein_within(
     steps = counts.select(
         "*",
         F.lead("value").over(ascending).alias("next_value"),
-        *[F.sum(name).over(ascending).alias(f"running_{name}") for name in _count_columns(1)],
-        *[F.sum(name).over(whole).alias(f"total_{name}") for name in _count_columns(1)],
+        *[F.sum(name).over(ascending).alias(f"running_{name}") for name in _COUNTS],
+        *[F.sum(name).over(whole).alias(f"total_{name}") for name in _COUNTS],
     )
-    return _compare_sides(steps, by, 1, lambda side: [_area_between(side).alias("score")])
+    return _compare_sides(steps, by, _area_between().alias("score"))
 
 
 def psi_term(baseline_share: Column, current_share: Column) -> Column:
@@ -137,54 +153,63 @@ def psi_term(baseline_share: Column, current_share: Column) -> Column:
     return (current - baseline) * F.log(current / baseline)
 
 
-def side_shares(counts: DataFrame, by: Sequence[str], sides: int = 1) -> DataFrame:
-    """Add ``share0``, ``share1`` and so on to :func:`side_counts`; null for an empty side."""
-    sizes = counts.groupBy(*by).agg(*[F.sum(n).alias(f"total_{n}") for n in _count_columns(sides)])
-    shares = [F.try_divide(f"n{i}", f"total_n{i}").alias(f"share{i}") for i in range(sides + 1)]
+def side_shares(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add ``share0`` and ``share1`` to :func:`side_counts`; null for an empty side."""
+    sizes = counts.groupBy(*by).agg(*[F.sum(name).alias(f"total_{name}") for name in _COUNTS])
+    shares = [F.try_divide(f"n{side}", f"total_n{side}").alias(f"share{side}") for side in (0, 1)]
     return join_groups(counts, broadcast_if_small(sizes), by).select(*counts.columns, *shares)
 
 
-def psi(observations: DataFrame, by: Sequence[str], sides: int = 1) -> DataFrame:
+def psi(observations: DataFrame, by: Sequence[str]) -> DataFrame:
     """The population stability index as ``score``; null if a side is empty."""
+    index = F.sum(psi_term(F.col("share0"), F.col("share1"))).alias("score")
+    return _compare_sides(side_shares(side_counts(observations, by), by), by, index)
+
 
-    def measures(side: int) -> list[Column]:
-        return [F.sum(psi_term(F.col("share0"), F.col(f"share{side}"))).alias("score")]
+def psi_by_period(observations: DataFrame, by: Sequence[str], period: str) -> DataFrame:
+    """``n_current`` and the ``score`` of :func:`psi` for any number of periods.
 
-    shares = side_shares(side_counts(observations, by, sides), by, sides)
-    return _compare_sides(shares, by, sides, measures)
+    A period starts from the index that it would have without any of the baseline's categories, and
+    each category that it has corrects that.
+    """
+    group, share, absent = [*by, period], F.col("n") / F.col("size"), F.lit(0.0)
+    counts = count_values(observations, group)
+    sizes = broadcast_if_small(counts.groupBy(group).agg(F.sum("n").alias("size")))
+    shares = join_groups(counts, sizes, group)
+    baseline = shares.where(F.col(period).isNull()).select(*by, "value", share.alias("expected"))
+    expected = F.zeroifnull("expected")
+    starts = baseline.groupBy(*by).agg(F.sum(psi_term(expected, absent)).alias("start"))
+    present = join_groups(shares.where(F.col(period).isNotNull()), baseline, [*by, "value"], "left")
+    corrections = present.groupBy(group).agg(
+        F.sum("n").alias("n_current"),
+        F.sum(psi_term(expected, share) - psi_term(expected, absent)).alias("correction"),
+    )
+    score = F.abs(F.col("start") + F.col("correction")).alias("score")
+    return join_groups(corrections, starts, by, "left").select(*group, "n_current", score)
 
 
-def field_drift(
+def _verdicts(
     rows: DataFrame,
-    numeric: Sequence[str],
-    categorical: Sequence[str],
-    sides: int = 1,
-    limits: DriftLimits = DriftLimits(),
+    side: str,
+    groups: DataFrame,
+    methods: dict[str, tuple[Sequence[str], Callable]],
+    limits: DriftLimits,
 ) -> DataFrame:
-    """One verdict per current ``side`` and ``field`` of rows that carry their ``side``.
-
-    Numeric fields get a Wasserstein distance and categorical ones a PSI. Returns also
-    ``method``, ``n_values`` (of the current side), ``score`` and ``drifted``.
-    """
-    if both := sorted(set(numeric) & set(categorical)):
+    """One verdict for each of the ``groups`` and each field, by the field's method."""
+    if both := sorted(set(methods[WASSERSTEIN][0]) & set(methods[PSI][0])):
         raise ValueError(f"declared both numeric and categorical: {both}")
-    methods = {WASSERSTEIN: (numeric, "double", wasserstein), PSI: (categorical, "string", psi)}
 
     def compare(method: str) -> DataFrame:
-        fields, kind, operator = methods[method]
-        typed = rows.select(SIDE, *[F.col(name).try_cast(kind) for name in fields])
-        return operator(melt(typed, [SIDE], fields), ["field"], max(sides, 1))
-
-    spark, used = rows.sparkSession, [method for method in methods if methods[method][0]]
-    checks = [(name, method) for method in used for name in methods[method][0]]
-    expected = local_frame(
-        spark,
-        [(side, *field) for side in range(1, sides + 1) for field in checks],
-        f"{SIDE} int, field string, method string",
-    )
-    scores = stack(map_concurrently(spark, compare, used))
+        (fields, operator), kind = methods[method], "string" if method == PSI else "double"
+        typed = rows.select(side, *[column(name).try_cast(kind).alias(name) for name in fields])
+        return operator(melt(typed, [side], fields), ["field"])
+
+    used = [method for method in methods if methods[method][0]]
+    checks = [F.struct(F.lit(name), F.lit(kind)) for kind in used for name in methods[kind][0]]
+    expected = groups.select("*", F.inline(F.array(*checks)).alias("field", "method"))
+    scores = stack(map_concurrently(rows.sparkSession, compare, used))
     limit = F.when(F.col("method") == PSI, limits.psi).otherwise(limits.wasserstein)
-    return expected.join(scores, [SIDE, "field"], "left").select(
+    return expected.join(scores, [*groups.columns, "field"], "left").select(
         *expected.columns,
         F.zeroifnull("n_current").alias("n_values"),
         "score",
@@ -192,9 +217,39 @@ def field_drift(
     )
 
 
+def field_drift(
+    rows: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    limits: DriftLimits = DriftLimits(),
+) -> DataFrame:
+    """One verdict per ``field`` of rows that carry their ``side``.
+
+    Numeric fields get a Wasserstein distance and categorical ones a PSI. Returns also
+    ``method``, ``n_values`` (of the current side), ``score`` and ``drifted``.
+    """
+    methods = {WASSERSTEIN: (numeric, wasserstein), PSI: (categorical, psi)}
+    return _verdicts(rows, SIDE, rows.sparkSession.range(1).select(), methods, limits)
+
+
+def period_drift(
+    rows: DataFrame,
+    period: str,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    limits: DriftLimits = DriftLimits(),
+) -> DataFrame:
+    """The verdicts of :func:`field_drift` for every period against the rows that have none."""
+    methods = {
+        WASSERSTEIN: (numeric, partial(wasserstein_by_period, period=period)),
+        PSI: (categorical, partial(psi_by_period, period=period)),
+    }
+    return _verdicts(rows, period, rows.select(period).dropna().distinct(), methods, limits)
+
+
 def with_dataset_verdict(verdicts: DataFrame, limits: DriftLimits = DriftLimits()) -> DataFrame:
-    """Repeat on each field's row its side's share of drifted fields, and the overall verdict."""
-    share = F.avg(F.col("drifted").cast("double")).over(Window.partitionBy(SIDE))
+    """Repeat on each field's row the share of drifted fields, and the overall verdict."""
+    share = F.avg(F.col("drifted").cast("double")).over(Window.partitionBy())
     return verdicts.withColumn("drift_share", share).withColumn(
         "dataset_drift", F.col("drift_share") >= limits.dataset_share
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import (
-    FIELD_NAMES,
     LABEL_FIELDS,
     MODEL_CODES,
     NUMERIC_FIELDS,
@@ -12,15 +11,16 @@ from riskloom.fields import (
     TARGET,
     UNKNOWN_LABEL,
 )
-from riskloom.frames import broadcast_if_small, collect_bounded, local_frame, melt, stack
+from riskloom.frames import broadcast_if_small, local_frame, melt, stack
 from riskloom.functions.categories import known_label
 from riskloom.functions.numeric import nan_to_null
 from riskloom.functions.times import utc_week
-from riskloom.operators.cleaning import labelled, text_columns
+from riskloom.operators.cleaning import text_columns
 from riskloom.operators.drift import (
     SIDE,
     DriftLimits,
     field_drift,
+    period_drift,
     psi_term,
     reaches,
     side_counts,
@@ -30,47 +30,48 @@ from riskloom.operators.drift import (
     with_dataset_verdict,
 )
 from riskloom.operators.logs import once_per_request, timed
-from riskloom.plans.snapshots import CURRENT, read_model_features, serving_snapshots, with_labels
+from riskloom.plans.snapshots import (
+    CURRENT,
+    field_kinds,
+    read_populations,
+    read_snapshots,
+    with_labels,
+)
 from riskloom.sources.tables import read_table, store_table
 from riskloom.sources.workspace import materialize, output_folder
 
 PAYMENT_MEASURES = ("amt_instalment", "amt_payment", "delay")
 RECENT_DAYS = 365
-MAX_WEEKS = 5_000
 
 
 def drift_report(
     spark: SparkSession,
-    data_dir: str,
+    snapshot_dir: str,
     out_dir: str | None = None,
     limits: DriftLimits = DriftLimits(),
 ) -> DataFrame:
-    """Compare the current population with the baseline; store a verdict per field and overall."""
-    out_dir = output_folder(spark, out_dir)
-    rows = with_labels(serving_snapshots(spark, data_dir, out_dir), UNKNOWN_LABEL)
-    rows = rows.withColumn(SIDE, (F.col("dataset") == CURRENT).cast("int"))
-    verdicts = field_drift(rows, NUMERIC_FIELDS, LABEL_FIELDS, limits=limits)
-    report = with_dataset_verdict(verdicts, limits).drop(SIDE, "n_values")
-    return store_table(report, out_dir, "drift_report")
+    """Compare the two published serving tables; store a verdict per field and overall."""
+    rows = with_labels(read_snapshots(spark, snapshot_dir), UNKNOWN_LABEL)
+    sided = rows.withColumn(SIDE, (F.col("dataset") == CURRENT).cast("int"))
+    report = with_dataset_verdict(field_drift(sided, *field_kinds(rows), limits), limits)
+    return store_table(report.drop("n_values"), output_folder(spark, out_dir), "drift_report")
 
 
 def weekly_input_drift(
-    spark: SparkSession, data_dir: str, limits: DriftLimits = DriftLimits()
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_dir: str | None = None,
+    limits: DriftLimits = DriftLimits(),
 ) -> DataFrame:
     """Compare each week's live request inputs with the baseline, field by field."""
     log = timed(read_table(spark, data_dir, "prediction_log")).where(F.col("inputs").isNotNull())
-    week = utc_week(F.col("ts"))
-    mondays = sorted(collect_bounded(log.select(week).distinct(), MAX_WEEKS, "weeks in the log"))
-    weeks = F.lit([row[0] for row in mondays]).cast("array<date>")
-
-    requests = log.select(REQUEST, F.array_position(weeks, week).alias(SIDE), "inputs")
-    live = once_per_request(requests).select(SIDE, "inputs.*").withColumns(
+    requests = log.select(REQUEST, utc_week(F.col("ts")).alias("week_start"), "inputs")
+    live = once_per_request(requests).select("week_start", "inputs.*").withColumns(
         {name: known_label(F.col(name), MODEL_CODES[name], UNKNOWN_LABEL) for name in LABEL_FIELDS}
     )
-    baseline = with_labels(labelled(read_model_features(spark, data_dir)), UNKNOWN_LABEL)
-    rows = materialize(stack([baseline.select(F.lit(0).alias(SIDE), *FIELD_NAMES), live]))
-    verdicts = field_drift(rows, NUMERIC_FIELDS, LABEL_FIELDS, len(mondays), limits)
-    return verdicts.select(F.element_at(weeks, F.col(SIDE)).alias("week_start"), "*").drop(SIDE)
+    baseline, _ = read_populations(spark, data_dir, snapshot_dir)
+    rows = materialize(stack([with_labels(baseline, UNKNOWN_LABEL), live]))
+    return period_drift(rows, "week_start", NUMERIC_FIELDS, LABEL_FIELDS, limits)
 
 
 def psi_drift(spark: SparkSession, data_dir: str, limits: DriftLimits = DriftLimits()) -> DataFrame:
@@ -104,7 +105,7 @@ def _payment_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _verdict_per_measure(scores: DataFrame, limits: DriftLimits) -> DataFrame:
     measures = local_frame(scores.sparkSession, zip(PAYMENT_MEASURES), "measure string")
     complete = measures.join(scores, "measure", "left").fillna(0, ["n_baseline", "n_current"])
-    return complete.drop(SIDE).withColumn("drifted", reaches(F.col("score"), limits.wasserstein))
+    return complete.withColumn("drifted", reaches(F.col("score"), limits.wasserstein))
 
 
 def wasserstein_drift(

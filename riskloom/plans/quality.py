@@ -1,10 +1,14 @@
 """Data quality of the raw tables, and the distributions of the model fields."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskloom.fields import APPLICANT, LABEL_FIELDS, NUMERIC_FIELDS, TARGET, UNKNOWN_LABEL
-from riskloom.frames import stack
+from riskloom.concurrency import map_concurrently
+from riskloom.fields import APPLICANT, LABEL_FIELDS, TARGET, UNKNOWN_LABEL
+from riskloom.frames import stack, without_nan
+from riskloom.functions.names import column
 from riskloom.operators.cleaning import labelled, unlabelled
 from riskloom.operators.loan_features import (
     PREVIOUS_LOAN,
@@ -21,23 +25,65 @@ from riskloom.operators.profiling import (
     outlier_rows,
     sketch_profile,
 )
-from riskloom.plans.snapshots import read_model_features, serving_snapshots, with_labels
+from riskloom.plans.snapshots import field_kinds, read_populations, read_snapshots, with_labels
 from riskloom.sources.schemas import LOAN_TABLES
 from riskloom.sources.tables import read_table, read_tables, store_table
-from riskloom.sources.workspace import materialize, output_folder
+from riskloom.sources.workspace import output_folder
 
-# The file name under which the data dictionary lists each table.
-DICTIONARY_FILES = {name: f"{name}.csv" for name in LOAN_TABLES} | {
-    "applications": "application_{train|test}.csv"
-}
+# The data dictionary lists these tables under one file name, and any other as ``<table>.csv``.
+APPLICATION_TABLES = ("applications", "application_train", "application_test")
+APPLICATION_FILE = "application_{train|test}.csv"
+PROFILED_TYPES = ("string", "boolean", "int", "bigint", "double")
+SERVICE_TABLES = ("api_calls", "prediction_log", "score_requests")
 MONTHLY_TABLES = ("installments_payments", "pos_cash_balance", "credit_card_balance")
 
 
+def _described_profile(tables: Mapping[str, DataFrame], dictionary: DataFrame) -> DataFrame:
+    files = {name: f"{name}.csv" for name in tables}
+    files |= dict.fromkeys(APPLICATION_TABLES, APPLICATION_FILE)
+    return describe_columns(column_profile(tables), dictionary, files)
+
+
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every raw column for gaps, zeros, outliers and categories, with its description."""
     tables = read_tables(spark, data_dir, [*LOAN_TABLES, "column_descriptions"])
     dictionary = tables.pop("column_descriptions")
-    return describe_columns(column_profile(tables), dictionary, DICTIONARY_FILES)
+    return _described_profile(tables, dictionary)
+
+
+def profile_table(table: DataFrame, name: str, dictionary: DataFrame) -> DataFrame:
+    """The rows of :func:`data_quality_report` for one table of any schema.
+
+    A column whose type is not among ``PROFILED_TYPES`` is of type ``other`` and has only its gaps
+    counted.
+    """
+    others = [field for field, kind in table.dtypes if kind not in PROFILED_TYPES]
+    presence = {field: F.when(column(field).isNotNull(), True) for field in others}
+    profile = _described_profile({name: without_nan(table).withColumns(presence)}, dictionary)
+    kind = F.when(F.col("column_name").isin(others), "other").otherwise(F.col("data_type"))
+    return profile.withColumn("data_type", kind)
+
+
+def profile_any_table(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = ("application_train", "application_test", *SERVICE_TABLES),
+) -> DataFrame:
+    """Profile the named tables of a data folder, each on its own.
+
+    ``application_train`` and ``application_test`` are the labelled and the other applications.
+    """
+    dictionary = read_table(spark, data_dir, "column_descriptions")
+
+    def profile(name: str) -> DataFrame:
+        table = read_table(spark, data_dir, "applications" if name in APPLICATION_TABLES else name)
+        if name == "application_train":
+            table = labelled(table)
+        elif name == "application_test":
+            table = unlabelled(table).drop(TARGET)
+        return profile_table(table, name, dictionary)
+
+    return stack(map_concurrently(spark, profile, names))
 
 
 def column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,18 +102,21 @@ def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dataset_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Describe every model field for the baseline and the current population, and store that."""
-    out_dir = output_folder(spark, out_dir)
-    rows = with_labels(serving_snapshots(spark, data_dir, out_dir), UNKNOWN_LABEL)
-    summary = field_summary(rows, ["dataset"], NUMERIC_FIELDS, LABEL_FIELDS)
-    return store_table(summary, out_dir, "dataset_summary")
+def dataset_summary(
+    spark: SparkSession, snapshot_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Describe every field of the two published serving tables side by side, and store that."""
+    rows = with_labels(read_snapshots(spark, snapshot_dir), UNKNOWN_LABEL)
+    summary = field_summary(rows, ["dataset"], *field_kinds(rows))
+    return store_table(summary, output_folder(spark, out_dir), "dataset_summary")
 
 
-def baseline_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_density_curves(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Estimate each numeric field's density over the baseline, to show an applicant against."""
-    baseline = labelled(read_model_features(spark, data_dir)).select(*NUMERIC_FIELDS)
-    return density_curves(materialize(baseline), NUMERIC_FIELDS)
+    baseline, _ = read_populations(spark, data_dir, snapshot_dir, reused=True)
+    return density_curves(baseline, field_kinds(baseline)[0])
 
 
 def baseline_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +129,9 @@ def baseline_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumnRenamed("count", "n_applicants").withColumn("position", position)
 
 
-def applicant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def applicant_percentiles(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Place every current applicant within the baseline distribution of each numeric field."""
-    rows = materialize(read_model_features(spark, data_dir))
-    return baseline_shares(labelled(rows), unlabelled(rows), APPLICANT, NUMERIC_FIELDS)
+    baseline, current = read_populations(spark, data_dir, snapshot_dir, reused=True)
+    return baseline_shares(baseline, current, APPLICANT, field_kinds(baseline)[0])

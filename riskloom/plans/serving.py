@@ -1,7 +1,8 @@
 """Answer the scoring inbox in bulk: JSON requests, lookups and what-if forms.
 
 Forms are answered from the baseline that ``serving_snapshots`` published in ``snapshot_dir``.
-Without that folder, the baseline is computed from the loan tables first.
+Without that folder, the baseline is computed from the loan tables first. ``model_dir`` names any
+saved model to use in place of the data folder's trees.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +17,16 @@ from riskloom.fields import (
     GENDER_CODES,
     PROBABILITY,
     REQUEST,
-    TARGET,
 )
+from riskloom.frames import stack
 from riskloom.functions.categories import decode_label
-from riskloom.operators.cleaning import labelled
+from riskloom.functions.times import parse_instant, utc_date
+from riskloom.models.bundle import ModelBundle
 from riskloom.operators.joins import lookup
 from riskloom.operators.logs import once_per_request
 from riskloom.plans.shipped import shipped_bundle
-from riskloom.plans.snapshots import BASELINE, read_model_features, snapshot_path
-from riskloom.serving.edits import edit_outcome, edit_value, rescore
+from riskloom.plans.snapshots import BASELINE, read_populations, read_snapshot
+from riskloom.serving.edits import REJECTED, SCORED, answer_forms, edit_outcome, edit_value, rescore
 from riskloom.serving.requests import (
     API_CHANNEL,
     FORM_CHANNEL,
@@ -34,9 +36,9 @@ from riskloom.serving.requests import (
     rejections,
     validate,
 )
-from riskloom.sources.json_lines import read_log, write_log
-from riskloom.sources.schemas import PREDICTION_LOG
-from riskloom.sources.tables import read_table, store_table
+from riskloom.sources.daily_log import append_once
+from riskloom.sources.json_lines import LOG_OPTIONS
+from riskloom.sources.tables import read_table, store_table, table_path
 from riskloom.sources.workspace import materialize, output_folder
 
 # What the form preselects when a stored code has no label.
@@ -48,10 +50,14 @@ def _inbox(spark: SparkSession, data_dir: str, channel: str, *columns: str) -> D
     return once_per_request(requests.select(REQUEST, *columns))
 
 
-def _baseline(spark: SparkSession, data_dir: str, snapshot_dir: str | None) -> DataFrame:
-    if snapshot_dir:
-        return spark.read.parquet(snapshot_path(snapshot_dir, BASELINE))
-    return labelled(read_model_features(spark, data_dir)).drop(TARGET)
+def _set_aside(requests: DataFrame, out_dir: str, table: str) -> None:
+    received_on = utc_date(F.col("received_at"))
+    append_once(requests, table_path(out_dir, table), REQUEST, received_on, "parquet")
+
+
+def _log_predictions(answers: DataFrame, version: str, out_dir: str) -> None:
+    log, received_on = f"{out_dir}/prediction_log.jsonl", utc_date(parse_instant(F.col("ts")))
+    append_once(audit_records(answers, version), log, REQUEST, received_on, "json", **LOG_OPTIONS)
 
 
 def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,27 +66,53 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
     checked = materialize(validate(_inbox(spark, data_dir, API_CHANNEL, "received_at", "body")))
     records = checked.where("is_valid").select(REQUEST, "received_at", "inputs.*")
     store_table(records, out_dir, "valid_requests")
-    store_table(rejections(checked), out_dir, "rejected_requests")
+    _set_aside(rejections(checked), out_dir, "rejected_requests")
     return checked.select(REQUEST, "is_valid", "violations")
 
 
-def serve_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate and score each JSON request, and append the valid ones to the prediction log.
+def serve_predictions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Validate and score each JSON request, and append it to the log or to the rejected requests.
 
-    A request that the log already holds is answered again but not logged again.
+    A request that is already there is answered again but not stored again.
     """
-    out_dir = output_folder(spark, out_dir)
+    out_dir, bundle = output_folder(spark, out_dir), shipped_bundle(spark, data_dir, model_dir)
     requests = _inbox(spark, data_dir, API_CHANNEL, "received_at", "body")
-    bundle = shipped_bundle(spark, data_dir)
     answers = materialize(answer(requests, bundle))
-    store_table(rejections(answers), out_dir, "rejected_requests")
-
-    log_path = f"{out_dir}/prediction_log.jsonl"
-    logged = read_log(spark, log_path, PREDICTION_LOG).select(REQUEST)
-    write_log(audit_records(answers, bundle.version).join(logged, REQUEST, "left_anti"), log_path)
+    _set_aside(rejections(answers), out_dir, "rejected_requests")
+    _log_predictions(answers, bundle.version, out_dir)
     return answers.select(REQUEST, "status_code", PROBABILITY, "prediction")
 
 
+def serve_inbox(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str,
+    snapshot_dir: str,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Answer JSON requests and forms alike from a saved model and the published baseline.
+
+    Scored requests are appended to the prediction log and all others to ``unscored_requests``,
+    each once.
+    """
+    out_dir, bundle = output_folder(spark, out_dir), ModelBundle.load(spark, model_dir)
+    bodies = _inbox(spark, data_dir, API_CHANNEL, "channel", "received_at", "body")
+    forms = _inbox(spark, data_dir, FORM_CHANNEL, "channel", "received_at", APPLICANT, "edits")
+    outcome = F.when(F.col("is_valid"), SCORED).otherwise(REJECTED)
+    by_channel = [
+        answer(bodies, bundle).withColumn("outcome", outcome),
+        answer_forms(forms, read_snapshot(spark, snapshot_dir, BASELINE), bundle),
+    ]
+    answers, heading = materialize(stack(by_channel)), [REQUEST, "channel", "outcome"]
+    kept = [*heading, "received_at", "body", "violations", APPLICANT, "edits"]
+    _set_aside(answers.where("NOT is_valid").select(kept), out_dir, "unscored_requests")
+    _log_predictions(answers, bundle.version, out_dir)
+    threshold = F.lit(bundle.threshold).alias("threshold")
+    return answers.select(*heading, threshold, PROBABILITY, "prediction")
+
+
 def lookup_applicants(
     spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
 ) -> DataFrame:
@@ -88,7 +120,8 @@ def lookup_applicants(
     forms = _inbox(spark, data_dir, FORM_CHANNEL, APPLICANT)
     gender = decode_label(F.col(GENDER), GENDER_CODES, FORM_DEFAULT_GENDER)
     education = decode_label(F.col(EDUCATION), EDUCATION_CODES, FORM_DEFAULT_EDUCATION)
-    return lookup(forms, _baseline(spark, data_dir, snapshot_dir), APPLICANT).select(
+    baseline, _ = read_populations(spark, data_dir, snapshot_dir)
+    return lookup(forms, baseline, APPLICANT).select(
         REQUEST,
         APPLICANT,
         "found",
@@ -113,8 +146,12 @@ def parse_form_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def what_if_rescoring(
-    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    snapshot_dir: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Score each form's applicant before and after the analyst's edits."""
     forms = _inbox(spark, data_dir, FORM_CHANNEL, APPLICANT, "edits")
-    return rescore(forms, _baseline(spark, data_dir, snapshot_dir), shipped_bundle(spark, data_dir))
+    baseline, _ = read_populations(spark, data_dir, snapshot_dir)
+    return rescore(forms, baseline, shipped_bundle(spark, data_dir, model_dir))

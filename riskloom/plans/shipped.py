@@ -23,11 +23,11 @@ from riskloom.functions.names import double_array
 from riskloom.functions.numeric import nan_to_null
 from riskloom.models.bundle import SERVED_DECIMALS, ModelBundle, decision
 from riskloom.models.ensemble import TREE_TABLE, TreeEnsemble
-from riskloom.models.portable import export_onnx, score_with_onnx
-from riskloom.operators.cleaning import labelled, unlabelled
+from riskloom.models.portable import score_with_onnx
+from riskloom.operators.cleaning import labelled
 from riskloom.operators.logs import once_per_request, successful
 from riskloom.operators.metrics import classification_metrics, confusion_counts, roc_auc_within
-from riskloom.plans.snapshots import dataset_name, read_model_features
+from riskloom.plans.snapshots import read_model_features, read_populations
 from riskloom.serving.requests import with_model_fields
 from riskloom.sources.csv_files import write_csv
 from riskloom.sources.tables import read_table, store_table
@@ -40,8 +40,10 @@ SHIPPED_VERSION = "shipped_trees"
 SEGMENT_DIMENSIONS = ("name_contract_type", "name_income_type", "occupation_type")
 
 
-def shipped_bundle(spark: SparkSession, data_dir: str) -> ModelBundle:
-    """The data folder's ``model_trees`` with their field order and threshold."""
+def shipped_bundle(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> ModelBundle:
+    """The model saved in ``model_dir``, or else the data folder's ``model_trees``."""
+    if model_dir:
+        return ModelBundle.load(spark, model_dir)
     model = TreeEnsemble.from_table(read_table(spark, data_dir, TREE_TABLE), FIELD_NAMES)
     return ModelBundle(model, SHIPPED_THRESHOLD, SHIPPED_VERSION)
 
@@ -53,11 +55,17 @@ def deliver_probabilities(scored: DataFrame, out_dir: str) -> DataFrame:
     return rows
 
 
-def score_unlabelled(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def score_unlabelled(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    snapshot_dir: str | None = None,
+    model_dir: str | None = None,
+) -> DataFrame:
     """Decide on the whole current population, gaps or not, and deliver the probabilities as CSV."""
     out_dir = output_folder(spark, out_dir)
-    current = unlabelled(read_model_features(spark, data_dir))
-    decided = shipped_bundle(spark, data_dir).decide(current)
+    _, current = read_populations(spark, data_dir, snapshot_dir)
+    decided = shipped_bundle(spark, data_dir, model_dir).decide(current)
     stored = store_table(decided.select(APPLICANT, PROBABILITY, "prediction"), out_dir, "decisions")
     deliver_probabilities(stored, out_dir)
     return stored
@@ -163,25 +171,3 @@ def score_log_with_onnx(
         F.round(PROBABILITY, SERVED_DECIMALS).alias(PROBABILITY),
         decision(F.col(PROBABILITY), threshold).alias("prediction"),
     )
-
-
-def onnx_export_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the shipped trees as ``model.onnx`` and show how that file decides on every applicant.
-
-    The file computes in single precision, which can move a value across a split. Returns per
-    dataset the gaps in probability and the number of decisions that differ.
-    """
-    bundle, path = shipped_bundle(spark, data_dir), f"{output_folder(spark, out_dir)}/model.onnx"
-    export_onnx(spark, bundle.model, path)
-    exact = bundle.model.score(read_model_features(spark, data_dir), "exact")
-    gap = F.abs(F.col(PROBABILITY) - F.col("exact"))
-    return (
-        score_with_onnx(exact, path, bundle.model.fields)
-        .groupBy(dataset_name())
-        .agg(
-            F.count("*").alias("n_applicants"),
-            F.avg(gap).alias("mean_gap"),
-            F.max(gap).alias("max_gap"),
-            F.count_if(bundle.flags() != bundle.flags("exact")).alias("n_flipped"),
-        )
-    )

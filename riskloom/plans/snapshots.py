@@ -1,14 +1,18 @@
 """The served model's fields for two populations: the labelled baseline and the current one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES, TARGET
 from riskloom.frames import stack
 from riskloom.functions.categories import decode_label
+from riskloom.functions.names import quoted
+from riskloom.operators.cleaning import labelled, unlabelled
 from riskloom.operators.loan_features import MODEL_TABLES, model_features
 from riskloom.sources.tables import read_tables
-from riskloom.sources.workspace import exists, output_folder
+from riskloom.sources.workspace import exists, materialize, output_folder
 
 BASELINE, CURRENT = "baseline", "current"
 
@@ -28,33 +32,63 @@ def snapshot_path(out_dir: str, name: str) -> str:
     return f"{out_dir}/serving/dataset={name}"
 
 
-def publish_snapshots(features: DataFrame, out_dir: str) -> dict[str, DataFrame]:
-    """Write both serving tables in one pass, in place of earlier ones, and read them back."""
-    spark, folder = features.sparkSession, f"{out_dir}/serving"
-    writer = features.select(APPLICANT, *FIELD_NAMES, dataset_name()).write.mode("overwrite")
-    writer.option("partitionOverwriteMode", "static").partitionBy("dataset").parquet(folder)
-
-    no_rows = features.select(APPLICANT, *FIELD_NAMES).limit(0)
-    snapshots = {}
+def publish_snapshots(
+    features: DataFrame, out_dir: str, fields: Sequence[str] = FIELD_NAMES
+) -> None:
+    """Write both serving tables in one pass, in place of earlier ones."""
+    rows = features.select(APPLICANT, *map(quoted, fields), dataset_name())
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("dataset").parquet(f"{out_dir}/serving")
     for name in (BASELINE, CURRENT):
-        path = snapshot_path(out_dir, name)
-        if not exists(spark, path):
-            no_rows.write.parquet(path)
-        snapshots[name] = spark.read.schema(no_rows.schema).parquet(path)
-    return snapshots
+        if not exists(features.sparkSession, snapshot_path(out_dir, name)):
+            rows.drop("dataset").limit(0).write.parquet(snapshot_path(out_dir, name))
+
+
+def read_snapshot(spark: SparkSession, snapshot_dir: str, name: str) -> DataFrame:
+    """One published serving table."""
+    path = snapshot_path(snapshot_dir, name)
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no serving table at {path}; run serving_snapshots first")
+    return spark.read.parquet(path)
+
+
+def read_snapshots(spark: SparkSession, snapshot_dir: str) -> DataFrame:
+    """Both published serving tables, told apart by ``dataset``."""
+    return stack(
+        read_snapshot(spark, snapshot_dir, name).withColumn("dataset", F.lit(name))
+        for name in (BASELINE, CURRENT)
+    )
+
+
+def read_populations(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None, reused: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Key and model fields of the baseline and of the current population.
+
+    They are read from ``snapshot_dir`` if that is given, which spares a scan of every history.
+    Otherwise they are computed, and stored first if they are going to be ``reused``.
+    """
+    if snapshot_dir:
+        return tuple(read_snapshot(spark, snapshot_dir, name) for name in (BASELINE, CURRENT))
+    rows = read_model_features(spark, data_dir)
+    rows = materialize(rows) if reused else rows
+    return labelled(rows).drop(TARGET), unlabelled(rows).drop(TARGET)
+
+
+def field_kinds(snapshots: DataFrame) -> tuple[list[str], list[str]]:
+    """The numeric fields and the label fields that serving tables hold."""
+    fields = [name for name in snapshots.columns if name not in (APPLICANT, "dataset")]
+    return [f for f in fields if f not in MODEL_CODES], [f for f in fields if f in MODEL_CODES]
 
 
 def with_labels(rows: DataFrame, fallback: str | None) -> DataFrame:
     """Turn the codes of the label fields back into text; ``fallback`` for any other code."""
-    return rows.withColumns(
-        {name: decode_label(F.col(name), codes, fallback) for name, codes in MODEL_CODES.items()}
-    )
+    _, labels = field_kinds(rows)
+    return rows.withColumns({f: decode_label(F.col(f), MODEL_CODES[f], fallback) for f in labels})
 
 
 def serving_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the model fields of the baseline and the current population, and return both."""
-    features = read_model_features(spark, data_dir)
-    return stack(
-        rows.select(APPLICANT, F.lit(name).alias("dataset"), *FIELD_NAMES)
-        for name, rows in publish_snapshots(features, output_folder(spark, out_dir)).items()
-    )
+    out_dir = output_folder(spark, out_dir)
+    publish_snapshots(read_model_features(spark, data_dir), out_dir)
+    return read_snapshots(spark, out_dir).select(APPLICANT, "dataset", *FIELD_NAMES)

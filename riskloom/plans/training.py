@@ -136,24 +136,18 @@ def cross_validate(spark: SparkSession, data_dir: str, family: str = "boosted")
     return cross_validation(train, learner, FIELD_NAMES)
 
 
-def tune_random_search(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    trials: int = 8,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Try random settings of the boosted model on the train split; refit and save the cheapest.
+def random_search(
+    rows: DataFrame, base: Learner, fields: Sequence[str], trials: int, seed: int
+) -> tuple[ModelBundle, DataFrame]:
+    """Try random variations of a boosted model on the train split and refit the cheapest.
 
-    Returns one row per trial. Only the best has a threshold and the cost of each split.
+    Returns it with one row per trial. Only the best has a threshold and the cost of each split.
     """
-    rows = labelled(read_split_features(spark, data_dir, seed))
-    candidates = draw_candidates(learner_for("boosted", seed=seed), trials=trials, seed=seed)
-    costs = cross_validated_costs(rows.where(in_split(TRAIN)), candidates, FIELD_NAMES, seed=seed)
+    candidates = draw_candidates(base, trials=trials, seed=seed)
+    costs = cross_validated_costs(rows.where(in_split(TRAIN)), candidates, fields, seed=seed)
     best = costs.index(min(costs, key=lambda cost: (cost is None, cost)))
 
-    bundle = fit_calibrated(rows, candidates[best], FIELD_NAMES)
-    bundle.save(spark, f"{output_folder(spark, out_dir)}/tuned_model")
+    bundle = fit_calibrated(rows, candidates[best], fields)
     errors = confusion_counts(bundle.model.score(rows), bundle.threshold, [SPLIT])
     split_costs = dict(errors.select(SPLIT, "business_cost").collect())
     outcome = [bundle.threshold, *map(split_costs.get, (TRAIN, CALIBRATION, TEST))]
@@ -168,7 +162,22 @@ def tune_random_search(
         "cv_cost double, is_best boolean, threshold double, train_cost double, "
         "calibration_cost double, test_cost double"
     )
-    return local_frame(spark, report, schema)
+    return bundle, local_frame(rows.sparkSession, report, schema)
+
+
+def tune_random_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    trials: int = 8,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Run a :func:`random_search` on the served fields and save its model as ``tuned_model``."""
+    rows = labelled(read_split_features(spark, data_dir, seed))
+    base = learner_for("boosted", seed=seed)
+    bundle, report = random_search(rows, base, FIELD_NAMES, trials, seed)
+    bundle.save(spark, f"{output_folder(spark, out_dir)}/tuned_model")
+    return report
 
 
 def model_bundle_round_trip(

@@ -6,8 +6,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES, MODEL_FIELDS, NUMERIC_FIELDS
-from riskloom.functions.categories import encode_label
+from riskloom.fields import (
+    APPLICANT,
+    FIELD_NAMES,
+    MODEL_CODES,
+    MODEL_FIELDS,
+    NUMERIC_FIELDS,
+    PROBABILITY,
+    ModelField,
+)
+from riskloom.functions.categories import decode_label, encode_label
 from riskloom.functions.numeric import truncate
 from riskloom.functions.text import is_blank, parse_typed_number
 from riskloom.models.bundle import SERVED_DECIMALS, ModelBundle
@@ -15,6 +23,7 @@ from riskloom.operators.joins import lookup
 from riskloom.serving.requests import out_of_range
 
 SET, CLEARED, BAD = "set", "cleared", "bad"
+SCORED, REJECTED = "scored", "rejected"
 _WHOLE_FIELDS = [field.name for field in MODEL_FIELDS if field.whole]
 
 
@@ -60,21 +69,46 @@ def _breaks_request_rules() -> Column:
     return reduce(or_, lacking + [out_of_range(field, F.col(field.name)) for field in numeric])
 
 
-def rescore(scenarios: DataFrame, applicants: DataFrame, bundle: ModelBundle) -> DataFrame:
-    """Score each scenario's applicant as stored and as edited.
+def with_outcome(loaded: DataFrame) -> DataFrame:
+    """Apply the edits to looked-up applicants and add what becomes of each form.
 
     ``outcome`` is the first that applies of ``not_found``, ``bad_edit``, ``rejected`` (the edited
     row would not pass as a request) and ``scored``.
     """
-    loaded = bundle.model.score(lookup(scenarios, applicants, APPLICANT), "before")
     outcome = (
         F.when(~F.col("found"), "not_found")
         .when(F.col("has_bad_edit"), "bad_edit")
-        .when(_breaks_request_rules(), "rejected")
-        .otherwise("scored")
+        .when(_breaks_request_rules(), REJECTED)
+        .otherwise(SCORED)
+    )
+    return apply_edits(loaded).withColumn("outcome", outcome)
+
+
+def _as_input(field: ModelField) -> Column:
+    value = F.col(field.name)
+    if field.codes:
+        return decode_label(value, field.codes).alias(field.name)
+    return (value.try_cast("bigint") if field.whole else value).alias(field.name)
+
+
+def answer_forms(forms: DataFrame, applicants: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Add each form's ``outcome``, and for a scored one the columns of an answered request."""
+    is_scored = F.col("outcome") == SCORED
+    return bundle.decide(with_outcome(lookup(forms, applicants, APPLICANT))).select(
+        *forms.columns,
+        "outcome",
+        is_scored.alias("is_valid"),
+        F.when(is_scored, F.struct(*map(_as_input, MODEL_FIELDS))).alias("inputs"),
+        F.when(is_scored, F.round(PROBABILITY, SERVED_DECIMALS)).alias(PROBABILITY),
+        F.when(is_scored, F.col("prediction")).alias("prediction"),
     )
-    rescored = bundle.model.score(apply_edits(loaded).withColumn("outcome", outcome), "after")
-    is_scored = F.col("outcome") == "scored"
+
+
+def rescore(scenarios: DataFrame, applicants: DataFrame, bundle: ModelBundle) -> DataFrame:
+    """Score each scenario's applicant as stored and as edited; see :func:`with_outcome`."""
+    loaded = bundle.model.score(lookup(scenarios, applicants, APPLICANT), "before")
+    rescored = bundle.model.score(with_outcome(loaded), "after")
+    is_scored = F.col("outcome") == SCORED
     changed = bundle.flags("before") != bundle.flags("after")
     return rescored.select(
         *[name for name in scenarios.columns if name != "edits"],

@@ -30,6 +30,8 @@ def start_session() -> SparkSession:
 
 def data_folder(name: str) -> str:
     """One of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -5,6 +5,7 @@ import pytest
 
 from riskloom.operators.drift import (
     field_drift,
+    period_drift,
     wasserstein,
     wasserstein_within,
     with_dataset_verdict,
@@ -40,7 +41,7 @@ def test_distances_of_hand_worked_cases(frame):
         "no current": ([1, 2], []),
     }
     rows = frame(observations(cases), SCHEMA)
-    found = {row.name: row[2:] for row in wasserstein(rows, ["name"]).collect()}
+    found = {row.name: row[1:] for row in wasserstein(rows, ["name"]).collect()}
     assert found == {
         "shifted": pytest.approx((3, 3, 5, 5 / np.std([0, 1, 3]))),
         "same": (2, 4, 0, 0),
@@ -61,7 +62,7 @@ def test_the_screened_score_keeps_its_bound_on_hard_shapes(frame):
     }
     rows = frame(observations(cases | {"no baseline": ([], [1, 2])}), SCHEMA)
     found = {row.name: row for row in wasserstein_within(rows, ["name"]).collect()}
-    assert found["no baseline"][2:] == (0, 2, None)
+    assert found["no baseline"][1:] == (0, 2, None)
     for name, sides in cases.items():
         exact = area_score(*sides)
         assert abs(found[name].score - exact) <= 0.005 * (1 + exact), name
@@ -72,7 +73,7 @@ def test_each_field_and_the_dataset_get_a_verdict(frame):
     current = [(1, 1.0, 1.0, "a"), (1, 2.0, 1.0, "a")] * 4 + [(1, None, 1.0, "b")] * 2
     rows = frame(baseline + current, "side int, amount double, gap double, label string")
     report = with_dataset_verdict(field_drift(rows, ["amount", "gap"], ["label"]))
-    assert sorted(report.drop("side").collect()) == [
+    assert sorted(report.collect()) == [
         ("amount", "wasserstein", 8, 0.0, False, 1 / 3, False),
         ("gap", "wasserstein", 10, None, False, 1 / 3, False),
         ("label", "psi", 10, pytest.approx(0.415888, abs=1e-6), True, 1 / 3, False),
@@ -90,12 +91,22 @@ def test_every_period_faces_the_whole_baseline(frame):
         np.array([-5.0, -4.0]),
         np.array([500.0, 500.0, 501.0]),
     ]
-    rows = frame(observations({"x": [baseline, *weeks]}), "name string, side int, x double")
-    verdicts = field_drift(rows, ["x"], [], sides=len(weeks))
+    cells = [(side or None, value) for _, side, value in observations({"x": [baseline, *weeks]})]
+    verdicts = period_drift(frame(cells, "week int, x double"), "week", ["x"], [])
     scores = [row.score for row in sorted(verdicts.collect())]
     assert scores == pytest.approx([area_score(baseline, values) for values in weeks], abs=1e-10)
 
 
+def test_the_plan_is_no_wider_for_260_periods_than_for_4(spark):
+    def widths(n_weeks):
+        rows = spark.range(2000).selectExpr(f"nullif(id % {n_weeks + 1}, 0) AS week", "id AS x")
+        verdicts = period_drift(rows, "week", ["x"], [])
+        assert verdicts.where("score > 0").count() == n_weeks
+        return verdicts._jdf.queryExecution().analyzed().toString().count("#")
+
+    assert widths(4) == widths(260)
+
+
 def test_a_field_cannot_be_of_both_kinds(frame):
     rows = frame([], "side int, x double")
     with pytest.raises(ValueError, match="both numeric and categorical"):

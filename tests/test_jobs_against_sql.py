@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, on tables with nulls, NaNs and repeated rows."""
 
+from functools import wraps
+
 import pyarrow as pa
 import pytest
 
@@ -25,8 +27,26 @@ from riskloom.plans import (
     snapshots,
     snapshots_sql,
 )
+from riskloom.sources.workspace import output_folder
 from tests.support import assert_same_rows, assert_scalable_plan, run_sql, write_variant
 
+
+def once_published(report):
+    """The report as a job on a data folder. It must leave the serving tables as they are."""
+
+    @wraps(report)
+    def publish_and_report(spark, data_dir):
+        folder = output_folder(spark)
+        files = snapshots.serving_snapshots(spark, data_dir, folder).inputFiles()
+        result = report(spark, folder, folder)
+        assert sorted(snapshots.read_snapshots(spark, folder).inputFiles()) == sorted(files)
+        return result
+
+    return publish_and_report
+
+
+dataset_summary, drift_report = map(once_published, (quality.dataset_summary, drift.drift_report))
+
 JOBS = {
     features.feature_table: features_sql.FEATURE_DIGEST,
     features.application_features: features_sql.APPLICATION_FEATURES,
@@ -62,11 +82,11 @@ JOBS = {
     serving.parse_form_edits: serving_sql.PARSED_EDITS,
     serving.what_if_rescoring: serving_sql.WHAT_IF_SCORES,
     quality.iqr_outliers: quality_sql.PAYMENT_OUTLIERS,
-    quality.dataset_summary: quality_sql.DATASET_SUMMARY,
+    dataset_summary: quality_sql.DATASET_SUMMARY,
     quality.baseline_density_curves: quality_sql.DENSITY_CURVES,
     quality.baseline_category_counts: quality_sql.BASELINE_LABEL_COUNTS,
     quality.applicant_percentiles: quality_sql.APPLICANT_PERCENTILES,
-    drift.drift_report: drift_sql.DRIFT_REPORT,
+    drift_report: drift_sql.DRIFT_REPORT,
     drift.weekly_input_drift: drift_sql.WEEKLY_DRIFT,
     drift.psi_drift: drift_sql.CATEGORY_STABILITY,
     drift.wasserstein_drift: drift_sql.PAYMENT_DRIFT,
@@ -85,7 +105,7 @@ ONE_SIDED_JOBS = [
     ratings.roc_auc,
     ratings.roc_curve,
     ratings.optimal_threshold,
-    drift.drift_report,
+    drift_report,
     drift.weekly_input_drift,
     drift.psi_drift,
     quality.applicant_percentiles,

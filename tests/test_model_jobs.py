@@ -9,18 +9,48 @@ from riskloom.fields import APPLICANT, FIELD_NAMES
 from riskloom.frames import local_frame
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.evaluation import SEARCH_SPACE
-from riskloom.models.families import FAMILIES
-from riskloom.plans import experiment, explanations, selection, shipped, shipped_sql, training
-from tests.support import cheapest_threshold, pairwise_auc, run_sql, write_variant
+from riskloom.models.families import FAMILIES, fit_model
+from riskloom.models.selection import attribution_ranking, stability_ranking
+from riskloom.operators.cleaning import labelled
+from riskloom.operators.sampling import in_split, with_split
+from riskloom.plans import (
+    experiment,
+    explanations,
+    release,
+    selection,
+    serving,
+    shipped,
+    shipped_sql,
+    training,
+)
+from riskloom.serving.requests import with_model_fields
+from riskloom.sources.tables import read_table
+from tests.support import assert_same_rows, cheapest_threshold, pairwise_auc, run_sql, write_variant
+
+
+@pytest.fixture(scope="class")
+def short_fits():
+    """Few trees, for the tests that are about what a job does with its models."""
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("boosted", "boosted_weighted", "boosted_balanced"):
+            patch.setitem(FAMILIES, name, replace(FAMILIES[name], rounds=8, learning_rate=0.3))
+        patch.setitem(FAMILIES, "random_forest", replace(FAMILIES["random_forest"], trees=40))
+        patch.setitem(SEARCH_SPACE, "rounds", (4, 6, 8))
+        yield
 
 
-@pytest.fixture
-def short_fits(monkeypatch):
-    """Few trees, for the tests that are about what a job does with its models."""
-    for name in ("boosted", "boosted_weighted", "boosted_balanced"):
-        monkeypatch.setitem(FAMILIES, name, replace(FAMILIES[name], rounds=8, learning_rate=0.3))
-    monkeypatch.setitem(FAMILIES, "random_forest", replace(FAMILIES["random_forest"], trees=40))
-    monkeypatch.setitem(SEARCH_SPACE, "rounds", (4, 6, 8))
+@pytest.fixture(scope="class")
+def ranking(spark, medium_data, feature_store, short_fits):
+    """The ranking that is stored in ``feature_store``."""
+    ranked = selection.robust_feature_ranking(spark, medium_data, feature_store)
+    return ranked.orderBy("rank").toPandas()
+
+
+def implied_weight(scores):
+    """The weight on defaults under which the train rows' errors cancel, as a fit makes them."""
+    train = scores[scores.split == "train"]
+    errors = (train.probability - train.target).abs().groupby(train.target).sum()
+    return errors[0] / errors[1]
 
 
 def read_csv_folder(path):
@@ -49,6 +79,27 @@ class TestTrainingJobs:
         assert report.sort_values(["test_cost", "family"])["rank"].tolist() == [1, 2, 3, 4, 5, 6]
         assert (report[report.family != "baseline"].test_roc_auc > 0.55).all()
 
+    @pytest.mark.parametrize(
+        ("job", "weight"),
+        [(training.train_logistic, None), (training.train_boosted_weighted, 11.5)],
+    )
+    def test_a_fit_weighs_defaults_as_its_family_says(
+        self, spark, medium_data, job, weight, monkeypatch
+    ):
+        timid = replace(FAMILIES["boosted_weighted"], rounds=1, learning_rate=0.001)
+        monkeypatch.setitem(FAMILIES, "boosted_weighted", timid)
+        scores = job(spark, medium_data).toPandas()
+        balanced = 1 / scores[scores.split == "train"].target.mean() - 1
+        assert implied_weight(scores) == pytest.approx(weight or balanced, rel=0.02)
+
+    @pytest.mark.parametrize("job", [training.train_random_forest, training.train_boosted_balanced])
+    def test_balanced_trees_start_from_even_odds(self, spark, medium_data, job, monkeypatch):
+        timid = replace(FAMILIES["boosted_balanced"], rounds=1, learning_rate=0.001)
+        monkeypatch.setitem(FAMILIES, "boosted_balanced", timid)
+        roots = replace(FAMILIES["random_forest"], max_depth=0)
+        monkeypatch.setitem(FAMILIES, "random_forest", roots)
+        assert job(spark, medium_data).toPandas().probability.between(0.48, 0.52).all()
+
     def test_cross_validation_covers_the_train_split_evenly(self, spark, medium_data):
         folds = training.cross_validate(spark, medium_data).toPandas()
         train = training.stratified_split(spark, medium_data).where("split = 'train'")
@@ -68,6 +119,13 @@ class TestTrainingJobs:
         saved = ModelBundle.load(spark, f"{out_dir}/tuned_model")
         assert (saved.threshold, saved.parameters["l1"]) == (best.threshold, best.penalty_1)
 
+        served = serving.serve_predictions(spark, medium_data, out_dir, f"{out_dir}/tuned_model")
+        log = spark.read.json(f"{out_dir}/prediction_log.jsonl").drop("probability")
+        expected = saved.decide(with_model_fields(log)).selectExpr(
+            "request_id", "round(probability, 4) AS probability", "prediction"
+        )
+        assert_same_rows(served.where("status_code = 200").drop("status_code"), expected)
+
     def test_a_saved_model_scores_as_it_did_before(self, spark, small_data):
         rows = training.model_bundle_round_trip(spark, small_data).toPandas()
         assert len(rows) and rows.probability_before.equals(rows.probability_after)
@@ -96,11 +154,10 @@ class TestTrainingJobs:
 
     def test_all_features_can_be_used_without_selection(self, spark, medium_data, feature_store):
         scores = training.train_cost_weighted_all_features(spark, medium_data, feature_store)
-        assert held_out_auc(scores.toPandas()) > 0.55
+        scores = scores.toPandas()
+        assert held_out_auc(scores) > 0.55 and 7 < implied_weight(scores) < 14
 
-    def test_the_subset_curve_follows_the_stored_ranking(self, spark, medium_data, feature_store):
-        ranking = selection.robust_feature_ranking(spark, medium_data, feature_store)
-        ranking = ranking.orderBy("rank").toPandas()
+    def test_the_subset_curve_follows_the_ranking(self, spark, medium_data, feature_store, ranking):
         stored = read_csv_folder(f"{feature_store}/{selection.RANKING_FILE}")
         assert stored.feature.tolist() == ranking.feature.tolist()
         assert ranking.mean_importance.is_monotonic_decreasing
@@ -112,8 +169,28 @@ class TestTrainingJobs:
         assert lists == [ranking.feature[:size].tolist() for size in range(3, 26)]
         assert len(read_csv_folder(f"{feature_store}/feature_subsets.csv")) == 23
 
+        rows = with_split(labelled(read_table(spark, feature_store, "features")))
+        model = fit_model(rows, FAMILIES["boosted"], lists[0], ~in_split("test"))
+        test = model.score(rows.where(in_split("test"))).select("target", "probability").toPandas()
+        threshold, cost = cheapest_threshold(test.target, test.probability)
+        expected = pairwise_auc(test.target, test.probability), cost, threshold
+        assert min(curve)[1:4] == pytest.approx(expected, abs=1e-4)
+
+    def test_a_release_scores_everyone_from_its_files(self, spark, feature_store, ranking, out_dir):
+        released = release.tune_and_release_model(spark, feature_store, out_dir, {"max_depth": 2})
+        rows, features = released.toPandas().set_index(APPLICANT), ranking.feature[:20].tolist()
+        wide = pd.read_parquet(f"{feature_store}/features.parquet").set_index(APPLICANT)
+        values = np.stack(rows.feature_values).astype(float)
+        np.testing.assert_array_equal(values, wide.loc[rows.index, features])
+        assert len(rows) == len(wide) and rows.target.isna().equals(rows.split == "current")
+
+        saved, held = ModelBundle.load(spark, f"{out_dir}/model"), rows[rows.split == "calibration"]
+        assert (list(saved.model.fields), saved.parameters["max_depth"]) == (features, 2)
+        assert set(rows.threshold) == {cheapest_threshold(held.target, held.probability)[0]}
+        assert held_out_auc(rows) > 0.55 and len(pd.read_parquet(f"{out_dir}/trials.parquet")) == 8
+
     def test_an_experiment_stores_results_that_agree(
-        self, spark, medium_data, feature_store, tmp_path
+        self, spark, medium_data, feature_store, ranking, tmp_path
     ):
         extras = ["curves", "cross_validate", "importances", "attributions", "predict_unlabelled"]
         scores = experiment.train_experiment(
@@ -176,11 +253,25 @@ def test_shipped_attributions_add_up_and_yield_the_top_reasons(spark, rough_data
     np.testing.assert_allclose(reasons.field_value, values)
 
 
-def test_the_exported_model_decides_like_the_shipped_trees(spark, rough_data, out_dir):
-    pytest.importorskip("onnxruntime")
-    report = shipped.onnx_export_check(spark, rough_data, out_dir).toPandas()
-    assert set(report.dataset) == {"baseline", "current"} and Path(out_dir, "model.onnx").exists()
-    assert (report.mean_gap < 1e-4).all() and report.n_flipped.sum() <= 2
+def test_attributions_are_ranked_by_their_mean_absolute_value(frame):
+    explained = frame([([3.0, 1.0],), ([-5.0, 2.0],)], "attributions array<double>")
+    ranking = attribution_ranking(explained, ["swings", "steady"]).collect()
+    assert ranking == [("swings", 4.0, 1), ("steady", 1.5, 2)]
+
+
+def test_the_stability_of_hand_worked_importances(frame):
+    runs = [("a", 0.0), ("a", 1.0), ("a", 5.0), *[("b", 3.0)] * 3]
+    ranking = stability_ranking(frame(runs, "feature string, importance double")).collect()
+    assert ranking[0] == (1, "b", 3, 3, 0, 3, 3, 1)
+    assert ranking[1][2:] == pytest.approx((2, 1, 7**0.5, 5, 0, 2 / 3))
+
+
+def test_jobs_that_need_a_ranking_refuse_to_run_without_one(spark, small_data, out_dir):
+    for job in (experiment.train_experiment, selection.feature_subset_curve):
+        with pytest.raises(FileNotFoundError, match="no ranking"):
+            job(spark, small_data, out_dir)
+    with pytest.raises(FileNotFoundError, match="no ranking"):
+        release.tune_and_release_model(spark, out_dir)
 
 
 def test_every_field_is_ranked_by_its_mean_attribution(spark, small_data):

@@ -4,13 +4,19 @@ import random
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from riskloom.fields import APPLICANT, FIELD_NAMES, MODEL_CODES, MODEL_FIELDS
+from riskloom.frames import stack
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.ensemble import Node, TreeEnsemble
-from riskloom.plans import serving
+from riskloom.plans import serving, serving_sql, shipped, snapshots
 from riskloom.serving.edits import rescore
 from riskloom.serving.requests import answer, validate
-from riskloom.sources.schemas import PREDICTION_LOG
+from riskloom.sources.schemas import PREDICTION_LOG, SCORE_REQUESTS
+from riskloom.sources.tables import read_table, store_table
+from tests.support import assert_same_rows, run_sql
 
 # A made-up applicant; the broken bodies below are made up from it too.
 VALID = dict.fromkeys(FIELD_NAMES, 0.2) | {
@@ -26,6 +32,11 @@ STUMP = [Node(0, 0.5, False, 1, 2), Node(value=0.0), Node(value=-1e-6)]
 BUNDLE = ModelBundle(TreeEnsemble(FIELD_NAMES, [STUMP]), threshold=0.5)
 
 
+def saved(spark, folder, bundle=BUNDLE):
+    bundle.save(spark, str(folder / "release"))
+    return str(folder / "release")
+
+
 def body(**changes):
     return json.dumps(VALID | changes)
 
@@ -48,6 +59,9 @@ MALFORMED = [
     VALID_BODY + VALID_BODY,
     f"{VALID_BODY},{VALID_BODY}",
     f"{VALID_BODY},{{}}] trailing",
+    f'],"pair":[{VALID_BODY}',
+    f'{{}}],"items":[{{}},{VALID_BODY}',
+    f"{VALID_BODY},{{}}]}}",
     VALID_BODY.replace('"', "'"),
     ending_with('"own_car_age": NaN'),
     ending_with('"own_car_age": 01'),
@@ -58,7 +72,8 @@ CASES = dict.fromkeys(MALFORMED, ["body:malformed"]) | {
     f"\n {json.dumps(dict(reversed(VALID.items())), indent=1)}\t": [],
     body(note={"ext_source_2": 9}, Ext_Source_2=9, own_car_age=None): [],
     body(ext_source_2="0.5", days_birth=-1e4, ext_source_1=1, ext_source_3=0): [],
-    body(days_birth=10**30): [],
+    body(days_birth=2**63 - 1): [],
+    body(days_birth=10**30): ["days_birth:range"],
     ending_with(r'"code_gender": "\u0046"'): [],
     body(ext_source_2=None): ["ext_source_2:required"],
     VALID_BODY.replace("ext_source_2", "EXT_SOURCE_2"): ["ext_source_2:required"],
@@ -85,6 +100,18 @@ def test_every_violation_is_listed(frame):
     assert all(row.is_valid == (row.inputs is not None) == (not row.violations) for row in checked)
 
 
+def test_whole_numbers_are_kept_as_sent(frame):
+    sent = frame([(body(days_birth=-(2**53) - 1, days_employed=-1e3),)], "body string")
+    inputs = validate(sent).first().inputs
+    assert (inputs.days_birth, inputs.days_employed) == (-(2**53) - 1, -1000)
+
+
+def test_a_model_that_needs_other_fields_is_refused(frame):
+    foreign = ModelBundle(TreeEnsemble(("shoe_size",), [STUMP]), threshold=0.5)
+    with pytest.raises(ValueError, match="shoe_size"):
+        answer(frame([], "body string"), foreign)
+
+
 def strict_json(text):
     def refuse(constant):
         raise ValueError(constant)
@@ -147,7 +174,7 @@ def test_the_decision_uses_the_unrounded_probability(frame):
 def test_serving_twice_logs_each_valid_request_once(spark, small_data, out_dir):
     serving.serve_predictions(spark, small_data, out_dir)
     answers = serving.serve_predictions(spark, small_data, out_dir).collect()
-    files = Path(out_dir, "prediction_log.jsonl").glob("*.json")
+    files = Path(out_dir, "prediction_log.jsonl").glob("day=*/*.json")
     lines = [json.loads(line) for path in files for line in path.read_text().splitlines()]
     accepted = sorted(row.request_id for row in answers if row.status_code == 200)
     assert sorted(line["request_id"] for line in lines) == accepted
@@ -158,6 +185,40 @@ def test_serving_twice_logs_each_valid_request_once(spark, small_data, out_dir):
     assert rejected.where("size(violations) > 0").count() == len(answers) - len(accepted) > 0
 
 
+def test_a_second_inbox_keeps_what_the_first_left(spark, frame, tmp_path, out_dir):
+    for name in ("first", "second"):
+        sent = [(f"{name} {ok}", datetime(2026, 3, 2), "api", VALID_BODY * ok) for ok in (0, 1)]
+        inbox = frame([(*request, None, None) for request in sent], SCORE_REQUESTS)
+        store_table(inbox, str(tmp_path / name), "score_requests")
+        serving.serve_predictions(spark, str(tmp_path / name), out_dir, saved(spark, tmp_path))
+    rejected = read_table(spark, out_dir, "rejected_requests")
+    assert sorted(row.request_id for row in rejected.collect()) == ["first 0", "second 0"]
+    serving.validate_requests(spark, str(tmp_path / "second"), out_dir)
+    (record,) = read_table(spark, out_dir, "valid_requests").drop("received_at").collect()
+    assert record.asDict() == {"request_id": "second 1", **VALID}
+
+
+def test_the_whole_inbox_is_served_from_a_release(spark, small_data, tmp_path, out_dir):
+    release = saved(spark, tmp_path, shipped.shipped_bundle(spark, small_data))
+    snapshots.serving_snapshots(spark, small_data, release)
+    for _ in range(2):
+        answers = serving.serve_inbox(spark, small_data, release, release, out_dir)
+    expected = f"""
+        SELECT request_id, if(status_code = 200, 'scored', 'rejected') AS outcome, probability
+        FROM ({serving_sql.ANSWERS})
+        UNION ALL
+        SELECT request_id, outcome, probability_after FROM ({serving_sql.WHAT_IF_SCORES})"""
+    columns = ["request_id", "outcome", "probability"]
+    assert_same_rows(answers.select(columns), run_sql(expected, small_data))
+    log = spark.read.json(f"{out_dir}/prediction_log.jsonl").withColumn("outcome", F.lit("scored"))
+    stored = stack([log, read_table(spark, out_dir, "unscored_requests")])
+    assert_same_rows(stored.select(columns), answers.select(columns))
+
+    decided = shipped.score_unlabelled(spark, "no loan tables", out_dir, release, release)
+    delivered = spark.read.csv(f"{out_dir}/predictions.csv", header=True, inferSchema=True)
+    assert sorted(delivered.collect()) == sorted(decided.drop("prediction").collect())
+
+
 def test_scenarios_end_in_the_first_outcome_that_applies(frame):
     stored = [float(MODEL_CODES.get(name, {}).get(value, value)) for name, value in VALID.items()]
     columns = ", ".join(f"{name} double" for name in FIELD_NAMES)

@@ -1,6 +1,7 @@
 """Jobs that start from files or keep tables up to date, run more than once on the same folder."""
 
 import json
+import math
 import re
 from datetime import date
 from pathlib import Path
@@ -14,6 +15,8 @@ from riskloom.fields import APPLICANT, FIELD_NAMES
 from riskloom.operators.loan_features import MODEL_TABLES
 from riskloom.plans import (
     extracts,
+    monitoring,
+    quality,
     refresh,
     service_logs,
     serving,
@@ -118,6 +121,8 @@ def test_a_refresh_equals_a_rebuild_and_can_be_repeated(spark, small_data, out_d
         refresh.refresh_scores(scores, delivery, model, revision=2)
         stored = scores.read().drop("instal_dpd_sum", "instal_dpd_count")
         assert_same_rows(stored, run_sql(rebuilt, small_data))
+    with pytest.raises(ValueError, match="out of order"):
+        refresh.refresh_scores(scores, delivery, model, revision=1)
 
 
 def test_overlapping_deliveries_leave_one_row_per_request(spark, tmp_path, out_dir):
@@ -150,6 +155,42 @@ def test_a_call_log_is_summarised_even_if_it_was_never_written(spark, tmp_path):
     assert absent.collect() == [] and absent.columns == summary.columns
 
 
+def test_monitoring_runs_from_published_files_and_leaves_them_alone(
+    spark, small_data, tmp_path, out_dir
+):
+    folder = tmp_path / "published"
+    snapshots.serving_snapshots(spark, small_data, str(folder))
+    shipped.shipped_bundle(spark, small_data).save(spark, str(folder))
+    # A made-up log line, and a torn copy of it.
+    line = json.dumps({"request_id": "a", "path": "/predict", "status_code": 500})
+    (folder / "calls.jsonl").write_text(f"{line[:-1]}\n{line}\n")
+    files = {file: file.stat().st_mtime for file in folder.rglob("*")}
+
+    logs = str(folder / "calls.jsonl"), str(folder / "absent.jsonl")
+    report = monitoring.monitoring_run(spark, str(folder), str(folder), *logs, out_dir).collect()
+    figures = {row[:3]: row.value for row in report}
+    assert len(figures) == len(report) == 3 + 42 + 6 + 4
+    assert figures["routes", "/predict", "n_errors"] == figures["logs", "api_calls", "n_torn"] == 1
+    assert figures["routes", "/predict", "mean_latency_ms"] is None
+    assert figures["logs", "prediction_log", "n_loaded"] == 0
+    current = run_sql(shipped_sql.CURRENT_DECISIONS, small_data).to_pandas().probability
+    assert figures["scores", "current", "mean_probability"] == pytest.approx(current.mean())
+    assert {file: file.stat().st_mtime for file in folder.rglob("*")} == files
+    with pytest.raises(FileNotFoundError, match="no serving table"):
+        monitoring.monitoring_run(spark, out_dir, str(folder), *logs)
+
+
+def test_any_table_can_be_profiled(frame):
+    table = frame([([], 0.5, 1), (None, math.nan, 1)], "tags array<int>, `a.b` float, n int")
+    entries = [("odd.csv", "n", "a count"), ("other.csv", "tags", "not this table's")]
+    dictionary = frame(entries, "file_name string, field_name string, description string")
+    assert sorted(row[1:] for row in quality.profile_table(table, "odd", dictionary).collect()) == [
+        ("a.b", "other", 50, None, None, None, None, None),
+        ("n", "int", 0, 1, ["1"], None, None, "a count"),
+        ("tags", "other", 50, None, None, None, None, None),
+    ]
+
+
 def test_the_command_line_passes_options_to_a_job(spark, small_data, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     result = tmp_path / "result"
