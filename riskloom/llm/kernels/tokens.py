@@ -1,19 +1,44 @@
 """Token counts of a batch of texts."""
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.kernels.arrays import balanced_slices, segment_sums
+from riskloom.llm.kernels.arrays import (
+    balanced_slices,
+    from_binary,
+    offsets,
+    segment_sums,
+    to_binary,
+)
 
 # The end of a word: a letter or digit before white space or a sentence mark.
 _WORD_END = re.compile(r"(?<=[^\W_])[ \t\n.,;!?。，、]")
 _CONTEXT_CHARS = 64
+_MAX_KNOWN_WORDS, _MAX_KNOWN_CHARS = 600_000, 40
+# The UTF-8 form of everything that a pattern may take for white space.
+_WHITE_SPACE = [c.encode() for c in map(chr, range(0x3001)) if c.isspace() or c == "\u180e"]
+_ENDS_WHITE_SPACE = np.zeros((256, 256), bool)
+for _space in _WHITE_SPACE:
+    _ENDS_WHITE_SPACE[(..., *_space[-2:])] = True
+
+
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before every space that follows no white space, and each text's pieces."""
+    data, sizes = from_binary(texts)
+    spaces = np.flatnonzero(data[2:] == ord(" "))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[spaces + 2] = ~_ENDS_WHITE_SPACE[data[spaces], data[spaces + 1]]
+    begins[offsets(sizes)] = True
+    cuts = np.flatnonzero(begins)
+    pieces = to_binary(data, np.diff(cuts)).view(pa.string())
+    return pieces, np.diff(np.searchsorted(cuts, offsets(sizes)))
 
 
 @dataclass
@@ -24,6 +49,24 @@ class TokenCounter:
     is_sentencepiece: bool
     piece_chars: int
     batch_bytes: int
+    _known: dict[str, int] = field(default_factory=dict, init=False)
+
+    @cached_property
+    def _words_stand_alone(self) -> bool:
+        """Whether the settings guarantee that a space after a word always begins a new token."""
+        if self.is_sentencepiece:
+            return False
+        settings = json.loads(self.content)
+        splitter = settings.get("pre_tokenizer") or {}
+        exceptions = [
+            splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True),
+            splitter.get("add_prefix_space"),
+            settings.get("normalizer"),
+            settings["model"].get("dropout"),
+        ]
+        for token in settings.get("added_tokens", []):
+            exceptions += [" " in token["content"], token["lstrip"], token["rstrip"]]
+        return not any(exceptions)
 
     @cached_property
     def _encode(self) -> Callable[[list[str]], Sequence]:
@@ -65,10 +108,28 @@ class TokenCounter:
                 start, earliest = resume, resume + self.piece_chars
         yield text[start:]
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        cut = [list(self.pieces(text)) for text in texts.to_pylist()]
+    def _count(self, texts: list[str]) -> np.ndarray:
+        cut = [[text] if len(text) <= self.piece_chars else [*self.pieces(text)] for text in texts]
         pieces = [piece for of_text in cut for piece in of_text]
         lengths = np.zeros(len(pieces), np.int64)
         for batch in balanced_slices([len(piece.encode()) for piece in pieces], self.batch_bytes):
             lengths[batch] = [len(tokens) for tokens in self._encode(pieces[batch])]
-        return pa.array(segment_sums(lengths, np.array([len(of_text) for of_text in cut])))
+        return segment_sums(lengths, np.array([len(of_text) for of_text in cut], np.int64))
+
+    def _count_distinct(self, words: np.ndarray) -> np.ndarray:
+        """Encode only the words that this task has not met before."""
+        lengths = np.array([self._known.get(word, -1) for word in words], np.int64)
+        new = np.flatnonzero(lengths < 0)
+        lengths[new] = self._count(words[new].tolist())
+        if len(self._known) < _MAX_KNOWN_WORDS:
+            found = zip(words[new], lengths[new].tolist())
+            self._known.update(pair for pair in found if len(pair[0]) <= _MAX_KNOWN_CHARS)
+        return lengths
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        if not self._words_stand_alone:
+            return pa.array(self._count(texts.to_pylist()))
+        words, counts = _cut_after_words(texts)
+        coded = words.dictionary_encode()
+        lengths = self._count_distinct(coded.dictionary.to_numpy(zero_copy_only=False))
+        return pa.array(segment_sums(lengths[coded.indices.to_numpy()], counts))

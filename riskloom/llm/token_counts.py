@@ -28,7 +28,9 @@ def count_tokens(
     It is read once and sent with the tasks. Texts are cut about every ``piece_chars`` characters,
     at word ends where the tokenizer shows that the cut changes nothing, and the pieces are encoded
     in batches of about ``batch_bytes``. So memory does not depend on the longest text, except that
-    a stretch without such a word end stays in one piece. Nothing is shuffled.
+    a stretch without such a word end stays in one piece. For a plain byte-level tokenizer, every
+    space after a word is a safe boundary; its texts are cut at all of them, and a task encodes each
+    distinct piece once. Nothing is shuffled.
 
     Null and empty texts have no tokens. Every row, repeated or not, is counted on its own, and an
     empty table stays empty.

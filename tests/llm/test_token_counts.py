@@ -1,5 +1,6 @@
 import os
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from tests.support import physical_plan
 
 FILES = ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"]
 FRAGMENTS = ["the", "Über", "'s", "'ll", "42", "日本語", "😀", "é", "<|endoftext|>", "</s>"]
-GAPS = [" ", " ", "  ", "\n", "\n\n", "\t", ".", ", ", "。", " ", "\x00"]
+GAPS = ["  ", "\n\n", ", ", *"   \n\t.。\x00\x1c\x85\xa0\u2003\u3000"]
 
 
 @cache
@@ -37,9 +38,17 @@ def eager_cutter(name):
 
 @pytest.mark.parametrize("name", FILES)
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.sampled_from(FRAGMENTS + GAPS), max_size=60).map("".join))
-def test_cutting_at_every_safe_boundary_changes_no_count(name, text):
-    assert eager_cutter(name)(pa.array([text])).to_pylist() == [whole_text_counter(name)(text)]
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS + GAPS), max_size=60).map("".join), min_size=1))
+def test_cutting_at_every_safe_boundary_changes_no_count(name, texts):
+    counted = eager_cutter(name)(pa.array(texts)).to_pylist()
+    assert counted == [*map(whole_text_counter(name), texts)]
+
+
+def test_every_short_mix_of_white_space_and_words_is_counted_as_a_whole():
+    parts = [*" \n\xa0\u2003aé'", "<|endoftext|>"]
+    texts = ["".join(chosen) for chosen in product(parts, repeat=5)]
+    counted = eager_cutter(FILES[0])(pa.array(texts)).to_pylist()
+    assert counted == [*map(whole_text_counter(FILES[0]), texts)]
 
 
 @pytest.mark.parametrize("name", FILES)
