@@ -4,12 +4,26 @@ A tree is a list of nodes ``(field, threshold, missing_left, left, right, value,
 is node 0. ``field`` is a row of the batch matrix, or ``LEAF``.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
 LEAF = -1
 
 
+class Node(NamedTuple):
+    """A test that sends values up to ``threshold`` to the left, or a leaf with a ``value``."""
+
+    field: int = LEAF
+    threshold: float = 0.0
+    missing_left: bool = False
+    left: int = 0
+    right: int = 0
+    value: float = 0.0
+    gain: float = 0.0
+
+
 def field_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """A column of equally long vectors as a fields-by-rows matrix, nulls as NaN."""
     values = vectors.flatten().to_numpy(zero_copy_only=False)

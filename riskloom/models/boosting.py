@@ -7,11 +7,13 @@ here all models of a call share their scans:
 * Each model's rows are binned once, to a byte per value, and stored as blocks in the shared folder.
 * A *pass* grows every model's current tree by one level. It sums gradients by leaf, field and bin,
   merges the sums by leaf in a shuffle, and collects one small row per leaf: its best split.
+* Fits so small that each is a single block have nothing to merge, and run their passes in one job.
 
 A pass is a pure function of the stored blocks and the trees so far. A lost executor therefore costs
 a task retry, and neither file layout nor cluster size changes the model.
 """
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
@@ -38,9 +40,10 @@ from riskloom.kernels.blocks import (
     sum_blocks,
     sum_statistics,
 )
+from riskloom.kernels.growth import FitProgress, finish_single_blocks
 from riskloom.models.base import ClassCounts, Fit
 from riskloom.models.ensemble import TreeEnsemble
-from riskloom.models.tree_growth import Boosting, FitProgress
+from riskloom.models.tree_growth import Boosting, start_fit, to_model
 from riskloom.operators.ordering import running_totals
 from riskloom.operators.sampling import ticket, uniform
 from riskloom.sources.workspace import materialize
@@ -159,7 +162,7 @@ def fit_boosted(
     """
     fields = list(dict.fromkeys(name for fit in fits for name in fit.fields))
     used = rows.where(F.col(TARGET).isNotNull() & reduce(or_, [fit.subset for fit in fits]))
-    edges, progress = _edges_by_fit(used, fields, fits), list(map(FitProgress, fits, counts))
+    edges, progress = _edges_by_fit(used, fields, fits), list(map(start_fit, fits, counts))
     examples = used.select(
         ticket("boosting", 0).alias("ticket"),
         F.col(TARGET).alias("label"),
@@ -177,8 +180,14 @@ def fit_boosted(
     if (tasks := min(shards * len(fits), cores)) > shards:
         blocks = blocks.repartition(tasks)
 
-    while not all(fit.is_done for fit in progress):
-        stored = materialize(blocks)
-        n_parts = stored.groupBy("fit").count().agg(F.max("count")).first()[0]
-        blocks = _grow_trees(stored, min(n_parts, max(tasks, shards)), progress)
-    return list(map(FitProgress.to_model, progress, edges))
+    stored = materialize(blocks)
+    n_blocks = stored.groupBy("fit").count().agg(F.max("count")).first()[0]
+    if n_blocks == 1:
+        finish = partial(finish_single_blocks, fits=progress)
+        finished = stored.mapInArrow(finish, "fit bigint, trees string").collect()
+        trees = [json.loads(row.trees) for row in sorted(finished)]
+    else:
+        while not all(fit.is_done for fit in progress):
+            stored = materialize(_grow_trees(stored, min(n_blocks, max(tasks, shards)), progress))
+        trees = [fit.kept_trees for fit in progress]
+    return list(map(to_model, fits, trees, edges))

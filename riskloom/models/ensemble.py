@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ from riskloom.frames import collect_bounded, local_frame
 from riskloom.functions.names import double_array
 from riskloom.functions.numeric import sigmoid
 from riskloom.kernels.shapley import attributions, leaf_shapes, pattern_counts, pattern_payoffs
-from riskloom.kernels.trees import LEAF, field_matrix, leaf_sums
+from riskloom.kernels.trees import LEAF, Node, field_matrix, leaf_sums
 from riskloom.models.base import Model
 from riskloom.sources.tables import read_table, store_table
 
@@ -31,18 +31,6 @@ MAX_PATH_FIELDS = 10
 MAX_PATTERNS = 1 << 24
 
 
-class Node(NamedTuple):
-    """A test that sends values up to ``threshold`` to the left, or a leaf with a ``value``."""
-
-    field: int = LEAF
-    threshold: float = 0.0
-    missing_left: bool = False
-    left: int = 0
-    right: int = 0
-    value: float = 0.0
-    gain: float = 0.0
-
-
 @dataclass(frozen=True)
 class TreeEnsemble(Model):
     """Trees whose leaf values add up to a row's *margin*, the log-odds of default."""

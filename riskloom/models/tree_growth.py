@@ -1,16 +1,16 @@
-"""Settings of a boosted model, and the bookkeeping of its trees between passes over the data."""
+"""Settings of a boosted model, and the start and the end of its fit."""
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass
+from types import SimpleNamespace
 
 import numpy as np
-from pyspark.sql import Row
 
-from riskloom.kernels.blocks import HELD_OUT
-from riskloom.kernels.trees import LEAF
+from riskloom.kernels.growth import FitProgress
+from riskloom.kernels.trees import LEAF, Node
 from riskloom.models.base import ClassCounts, Fit, Learner
-from riskloom.models.ensemble import Node, TreeEnsemble
+from riskloom.models.ensemble import TreeEnsemble
 
 
 @dataclass(frozen=True)
@@ -44,108 +44,22 @@ class Boosting(Learner):
         if self.min_leaf_hessian <= 0:
             raise ValueError("the least leaf hessian must be above 0")
 
-    def leaf(self, gradient: float, hessian: float) -> Node:
-        """The leaf for rows with these sums: a penalised Newton step, shrunk."""
-        pull = math.copysign(max(abs(gradient) - self.l1, 0.0), -gradient)
-        return Node(value=self.learning_rate * pull / (hessian + self.l2) if pull else 0.0)
 
+def start_fit(fit: Fit, counts: ClassCounts) -> FitProgress:
+    """A fit without trees, which answers the weighted prior."""
+    negative, positive = counts.masses(fit.learner.positive_weight)
+    settings = SimpleNamespace(**asdict(fit.learner))
+    return FitProgress(settings, len(fit.fields), math.log(positive / negative))
 
-@dataclass
-class GrowingTree:
-    """An unfinished tree with its draw of fields and of rows. Its thresholds are bin numbers.
 
-    Multiplying by the odd ``shuffler`` permutes the rows' tickets; the lowest ones are drawn.
-    """
-
-    fields: np.ndarray
-    shuffler: int
-    nodes: list[Node] = field(default_factory=lambda: [Node()])
-    open_leaves: list[int] = field(default_factory=lambda: [0])
-    depth: int = 0
-
-    def deepen(self, leaves: Sequence[Row], settings: Boosting) -> None:
-        """Make the best splits of the open leaves that the leaf limit allows."""
-        for row in leaves:
-            self.nodes[row.leaf] = settings.leaf(row.gradient, row.hessian)
-        gainful = [r for r in leaves if r.gain is not None and r.gain > settings.min_split_gain]
-        first_child = len(self.nodes)
-        room = settings.max_leaves - (first_child + 1) // 2
-        for row in sorted(gainful, key=lambda row: (-row.gain, row.leaf))[:room]:
-            test = int(self.fields[row.field_position]), row.last_bin, row.missing_left
-            self.nodes[row.leaf] = Node(*test, len(self.nodes), len(self.nodes) + 1, gain=row.gain)
-            self.nodes += [
-                settings.leaf(row.left_gradient, row.left_hessian),
-                settings.leaf(row.gradient - row.left_gradient, row.hessian - row.left_hessian),
-            ]
-        self.depth += 1
-        can_grow = len(gainful) < room and self.depth < settings.max_depth
-        self.open_leaves = list(range(first_child, len(self.nodes))) if can_grow else []
-
-
-class FitProgress:
-    """The trees of one fit so far. The first is a single leaf with the prior's log-odds."""
-
-    def __init__(self, fit: Fit, counts: ClassCounts):
-        self.settings: Boosting = fit.learner
-        self.fields = tuple(fit.fields)
-        self.random = np.random.default_rng(self.settings.seed)
-        negative, positive = counts.masses(self.settings.positive_weight)
-        self.prior_margin = math.log(positive / negative)
-        self.finished = [[tuple(Node(value=self.prior_margin))]]
-        self.growing = self._new_tree()
-        self.held_out_losses: dict[int, float] = {}
-
-    def _new_tree(self) -> GrowingTree:
-        n_drawn = max(round(len(self.fields) * self.settings.column_fraction), 1)
-        fields = np.sort(self.random.choice(len(self.fields), n_drawn, replace=False))
-        return GrowingTree(fields, int(self.random.integers(1 << 63)) * 2 + 1)
-
-    @property
-    def best_size(self) -> int:
-        """How many trees to keep: all, or as many as served the held-out rows best."""
-        losses = self.held_out_losses
-        return min(losses, key=losses.get, default=len(self.finished))
-
-    @property
-    def is_done(self) -> bool:
-        """Whether all trees are finished or patience has run out."""
-        idle_trees = len(self.finished) - self.best_size
-        gave_up = self.settings.patience is not None and idle_trees > self.settings.patience
-        return gave_up or len(self.finished) > self.settings.rounds
-
-    def next_request(self, trees_in_margins: int) -> dict:
-        """What the next pass has to measure, in plain values."""
-        settings, tree = self.settings, self.growing
-        return {
-            "recent_trees": self.finished[trees_in_margins:],
-            "tree": list(map(tuple, tree.nodes)),
-            "open_leaves": tree.open_leaves,
-            "fields": tree.fields,
-            "shuffler": tree.shuffler,
-            "last_ticket": int(settings.row_fraction * 2**64) - 1,
-            "n_bins": settings.max_bins,
-            "split_limits": (settings.l1, settings.l2, settings.min_leaf_hessian),
-        }
-
-    def advance(self, results: Sequence[Row]) -> None:
-        """Take in what a pass found for this fit."""
-        for row in results:
-            if row.leaf == HELD_OUT and len(self.finished) > 1:
-                self.held_out_losses[len(self.finished)] = row.gradient
-        self.growing.deepen([row for row in results if row.leaf != HELD_OUT], self.settings)
-        if not self.growing.open_leaves:
-            self.finished.append(list(map(tuple, self.growing.nodes)))
-            self.growing = self._new_tree()
-
-    def to_model(self, edges: Sequence[np.ndarray]) -> TreeEnsemble:
-        """The trees worth keeping, with bins turned back into values."""
+def to_model(fit: Fit, trees: Sequence, edges: Sequence[np.ndarray]) -> TreeEnsemble:
+    """The model of trees that test bins, with the bins turned back into values."""
 
-        def in_values(plain: tuple) -> Node:
-            node = Node(*plain)
-            if node.field == LEAF:
-                return node
-            upper_ends = [-math.inf, *edges[node.field].tolist(), math.inf]
-            return node._replace(threshold=upper_ends[node.threshold])
+    def in_values(plain: Sequence) -> Node:
+        node = Node(*plain)
+        if node.field == LEAF:
+            return node
+        upper_ends = [-math.inf, *edges[node.field].tolist(), math.inf]
+        return node._replace(threshold=upper_ends[node.threshold])
 
-        kept = self.finished[: self.best_size]
-        return TreeEnsemble(self.fields, [list(map(in_values, tree)) for tree in kept])
+    return TreeEnsemble(tuple(fit.fields), [list(map(in_values, tree)) for tree in trees])

@@ -14,7 +14,7 @@ from riskloom.models.base import BALANCED, ClassCounts, Fit, count_classes
 from riskloom.models.boosting import bin_edges, fit_boosted
 from riskloom.models.bundle import ModelBundle
 from riskloom.models.families import fit_model, fit_models, learner_for
-from riskloom.models.tree_growth import Boosting, FitProgress
+from riskloom.models.tree_growth import Boosting, start_fit
 from tests.support import assert_same_rows, pairwise_auc
 
 FIELDS = ("strong", "gappy", "noise.1", "constant", "absent")
@@ -140,7 +140,7 @@ def test_every_root_is_the_best_split_of_what_earlier_trees_left(models, planted
 def test_settings_do_not_move_with_the_row_count(is_train):
     fit = Fit(replace(QUICK, min_leaf_hessian=100.0), FIELDS, is_train)
     for size in (10, 10**10):
-        request = FitProgress(fit, ClassCounts(size, size)).next_request(1)
+        request = start_fit(fit, ClassCounts(size, size)).next_request(1)
         assert request["split_limits"] == (QUICK.l1, QUICK.l2, 100.0)
 
 
@@ -152,7 +152,8 @@ def test_rows_are_drawn_once_per_tree(rows, is_train, monkeypatch):
         return run_pass(blocks, n_parts, requests)
 
     monkeypatch.setattr(boosting, "_run_pass", record)
-    fit_model(rows, replace(QUICK, rounds=3), FIELDS, is_train)
+    fits = [Fit(replace(QUICK, rounds=3), FIELDS, is_train)]
+    fit_boosted(rows, fits, count_classes(rows, [is_train]), shards=2)
     assert len(asked) >= 9 and len(set(asked)) == len({draw for _, draw in asked}) == 3
 
 
@@ -198,6 +199,7 @@ def test_neither_layout_nor_other_fits_change_a_boosted_model(rows, is_train, mo
     assert fit_boosted(rows.repartition(5), [fit, other], counts, shards=3)[0] == alone
 
     monkeypatch.setattr(boosting, "_MERGE_FAN_IN", 3)
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 10)
     assert fit_boosted(rows, [fit], counts[:1], shards=7) == [alone]
 
 
