@@ -37,7 +37,8 @@ def test_the_quality_report_agrees_with_pandas(spark, rough_data):
     report = quality.data_quality_report(spark, rough_data).collect()
     dictionary = pd.read_parquet(f"{rough_data}/column_descriptions.parquet")
     for table in LOAN_TABLES:
-        entries = dictionary[dictionary.file_name == quality.DICTIONARY_FILES[table]]
+        listed_as = "application_{train|test}" if table == "applications" else table
+        entries = dictionary[dictionary.file_name == f"{listed_as}.csv"]
         for name, cells in pd.read_parquet(f"{rough_data}/{table}.parquet").items():
             rows = [row for row in report if (row.table_name, row.column_name) == (table, name)]
             described = entries[entries.field_name == name].description.tolist() or [None]
