@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.frames import task_slots
+from riskloom.llm.kernels.memory import release_memory
 from riskloom.llm.kernels.packing import HotKeys, Layout
 
 BUCKET_ENTRIES = 1_000_000
@@ -43,5 +44,11 @@ def plan_buckets(census: DataFrame, entries: str) -> tuple[int, HotKeys]:
 
 def per_bucket(packed: DataFrame, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """Apply a step to the rows of each bucket, with the buckets dealt evenly to the tasks."""
+
+    def apply_step(rows: pa.Table) -> pa.Table:
+        result = step(rows)
+        release_memory()
+        return result
+
     dealt = packed.repartitionById(task_slots(packed), "bucket")
-    return dealt.groupBy("bucket").applyInArrow(lambda rows: step(rows), schema)
+    return dealt.groupBy("bucket").applyInArrow(apply_step, schema)

@@ -31,6 +31,7 @@ from riskloom.llm.kernels.prefixes import (
     describe_sets,
 )
 from riskloom.llm.staging import Stage, scratch, store
+from riskloom.llm.text_functions import over_batches
 
 # Pivots per signature in each sweep. Spark takes up to 1,000 top rows per group before a shuffle.
 _FIRST_PIVOTS, _MOST_PIVOTS = (1, 32), 1_000
@@ -66,7 +67,7 @@ def _shared_tokens(
 ) -> DataFrame:
     """The sets that share enough tokens to have a partner, with those tokens by rarity."""
     counting = FrequencyCount(similarity.shingle_words, *plan_buckets(census, "size"))
-    postings = texts.select("text").mapInArrow(counting.post, packed_schema(POSTING))
+    postings = over_batches(texts.select("text"), counting.post, packed_schema(POSTING))
     counted = stage(per_bucket(postings, counting.count, packed_schema(COUNTED_POSTING)))
     sizes = census.select("set_id", "size").distinct()
     sets = per_bucket(counted, counting.gather, _SETS).join(sizes, "set_id")
@@ -132,7 +133,7 @@ def _verified_links(
 def _components(sets: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
     """Sweep over the index until no signature is left whose sets could join two components."""
     scheme = PrefixScheme(similarity.ratio, similarity.class_limits)
-    index = stage(sets.mapInArrow(scheme.signatures, _INDEX))
+    index = stage(over_batches(sets, scheme.signatures, _INDEX))
     index = index.withColumn("component", F.col("set_id"))
     components = local_frame(sets.sparkSession, [], "node bigint, component bigint")
     for count in chain(_FIRST_PIVOTS, repeat(_MOST_PIVOTS)):
@@ -164,7 +165,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = docs.select(document_id(), row_key(), text_of())
     with scratch(docs.sparkSession) as stage:
         describe = partial(describe_sets, width=similarity.shingle_words)
-        census = stage(texts.mapInArrow(describe, _CENSUS))
+        census = stage(over_batches(texts, describe, _CENSUS))
         sets = _shared_tokens(texts, census, similarity, stage)
         rows = census.select("doc_id", "row_key", "set_id", F.col("size").alias("n_shingles"))
         components = _components(sets, similarity, stage)

@@ -3,21 +3,29 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import text_of
+from riskloom.llm.kernels.memory import Step, releasing
 from riskloom.llm.kernels.words import text_slices
 
 
+def over_batches(frame: DataFrame, step: Step, schema: str) -> DataFrame:
+    """The rows that ``step`` makes of each task's batches. Its workers are left lean."""
+    return frame.mapInArrow(releasing(step), schema)
+
+
 def over_texts(step: Callable[[pa.Array], pa.Array], returns: str, text: str = "text") -> Column:
     """The column that ``step`` computes from the named text column, a few megabytes at a time."""
 
+    @releasing
+    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (step(texts[part]) for texts in batches for part in text_slices(texts))
+
     @F.arrow_udf(returns)
     def apply_step(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts):
-                yield step(texts[part])
+        return in_slices(batches)
 
     # The mark keeps the optimiser from copying the function into filters on its result.
     return apply_step.asNondeterministic()(text_of(text))
