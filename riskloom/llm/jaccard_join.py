@@ -18,7 +18,7 @@ from itertools import chain, repeat
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.frames import local_frame
+from riskloom.frames import local_frame, stack
 from riskloom.llm.bloom import keep_chosen
 from riskloom.llm.buckets import REPEATS, packed_schema, per_bucket, plan_buckets
 from riskloom.llm.components import compose, connected_components, with_component
@@ -38,6 +38,7 @@ _FIRST_PIVOTS, _MOST_PIVOTS = (1, 32), 1_000
 _CENSUS = f"doc_id bigint, row_key bigint, set_id bigint, size bigint, {REPEATS}"
 _SETS = "set_id bigint, tokens array<bigint>, frequencies array<int>"
 _INDEX = "signature bigint, set_id bigint, size bigint, reach bigint"
+_LINKS = "set_id bigint, pivot_set_id bigint, n_shared bigint, n_either bigint"
 
 
 @dataclass(frozen=True)
@@ -110,7 +111,7 @@ def _as_pivot(*names: str) -> list[Column]:
 def _verified_links(
     entries: DataFrame, pivots: DataFrame, sets: DataFrame, ratio: Fraction, stage: Stage
 ) -> DataFrame:
-    """The pairs of components, ``a`` and ``b``, that a pivot proves to be linked."""
+    """The similar pairs of a set and a pivot, with the components ``a`` and ``b`` they link."""
     pivots = pivots.select("signature", *_as_pivot("set_id", "size", "reach", "component"))
     candidates = (
         entries.join(pivots, "signature")
@@ -125,31 +126,54 @@ def _verified_links(
         .join(sets.select(_as_pivot("set_id", "size", "tokens")), "pivot_set_id")
     )
     overlap = F.size(F.array_intersect("tokens", "pivot_tokens")).cast("bigint")
+    measured = compared.withColumn("n_shared", overlap).selectExpr(
+        "component AS a",
+        "pivot_component AS b",
+        "set_id",
+        "pivot_set_id",
+        "n_shared",
+        "size + pivot_size - n_shared AS n_either",
+    )
     top, bottom = ratio.as_integer_ratio()
-    similar = overlap * (top + bottom) >= (F.col("size") + F.col("pivot_size")) * top
-    return stage(compared.where(similar).selectExpr("component AS a", "pivot_component AS b"))
+    return stage(measured).where(F.col("n_shared") * bottom >= F.col("n_either") * top)
+
 
+def _sweep(sets: DataFrame, similarity: Similarity, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Sweep over the index until no signature is left whose sets could join two components.
 
-def _components(sets: DataFrame, similarity: Similarity, stage: Stage) -> DataFrame:
-    """Sweep over the index until no signature is left whose sets could join two components."""
+    Returns the components and the links that were verified on the way.
+    """
     scheme = PrefixScheme(similarity.ratio, similarity.class_limits)
     index = stage(over_batches(sets, scheme.signatures, _INDEX))
     index = index.withColumn("component", F.col("set_id"))
     components = local_frame(sets.sparkSession, [], "node bigint, component bigint")
+    verified = [local_frame(sets.sparkSession, [], _LINKS)]
     for count in chain(_FIRST_PIVOTS, repeat(_MOST_PIVOTS)):
         entries = _undecided(index, stage)
         if entries.where("NOT central").isEmpty():
-            return components
+            return components, stack(verified)
         pivots = stage(_pivots(entries, count))
         links = _verified_links(entries, pivots, sets, similarity.ratio, stage)
         index = entries.drop("central").join(pivots, ["signature", "set_id"], "left_anti")
         if not links.isEmpty():
+            verified.append(links.drop("a", "b"))
             merged = stage(connected_components(links, stage))
             components = stage(compose(components, merged))
             index = with_component(index, merged, "component")
         index = stage(index)
 
 
+def _shingle_sets(
+    docs: DataFrame, similarity: Similarity, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``set_id`` and ``n_shingles``, and the tokens of the sets that may link."""
+    texts = docs.select(document_id(), row_key(), text_of())
+    describe = partial(describe_sets, width=similarity.shingle_words)
+    census = stage(over_batches(texts, describe, _CENSUS))
+    rows = census.select("doc_id", "row_key", "set_id", F.col("size").alias("n_shingles"))
+    return rows, _shared_tokens(texts, census, similarity, stage)
+
+
 def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id``, ``component_size``,
     ``kept`` and the ``row_key``.
@@ -162,13 +186,9 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     loses against any other. Repeated rows are each reported, alike, and each count toward the
     size. An empty table gives an empty result.
     """
-    texts = docs.select(document_id(), row_key(), text_of())
     with scratch(docs.sparkSession) as stage:
-        describe = partial(describe_sets, width=similarity.shingle_words)
-        census = stage(over_batches(texts, describe, _CENSUS))
-        sets = _shared_tokens(texts, census, similarity, stage)
-        rows = census.select("doc_id", "row_key", "set_id", F.col("size").alias("n_shingles"))
-        components = _components(sets, similarity, stage)
+        rows, sets = _shingle_sets(docs, similarity, stage)
+        components, _ = _sweep(sets, similarity, stage)
         members = stage(with_component(rows.where("n_shingles > 0"), components, "set_id"))
 
         identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_key")
@@ -188,6 +208,36 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
         return store(result)
 
 
+def link_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The evidence for the groups: rows of ``doc_id``, a smaller ``partner_id`` and ``jaccard``.
+
+    Documents with the same shingles link to the smallest id among them, which stands for them in
+    links to other texts. The links connect exactly the groups of :func:`find_near_copies`. A pair
+    that was already connected through others when its turn came is not compared, and not listed.
+
+    Texts are read whole. Rows with a null id or without words are passed over, repeated rows count
+    once, and other columns are ignored. An empty table gives an empty result.
+    """
+    with scratch(docs.sparkSession) as stage:
+        rows, sets = _shingle_sets(docs.where("doc_id IS NOT NULL"), similarity, stage)
+        _, links = _sweep(sets, similarity, stage)
+        members = rows.where("n_shingles > 0")
+        leaders = stage(members.groupBy("set_id").agg(F.min("doc_id").alias("leader")))
+        equal = members.join(leaders, "set_id").selectExpr(
+            "doc_id", "leader AS partner_id", "1D AS jaccard"
+        )
+        similar = (
+            links.join(leaders, "set_id")
+            .join(leaders.select(_as_pivot("set_id", "leader")), "pivot_set_id")
+            .selectExpr(
+                "greatest(leader, pivot_leader) AS doc_id",
+                "least(leader, pivot_leader) AS partner_id",
+                "n_shared / n_either AS jaccard",
+            )
+        )
+        return store(equal.unionByName(similar).where("doc_id != partner_id").distinct())
+
+
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group of :func:`find_near_copies`, with all columns."""
     return keep_chosen(docs, find_near_copies(docs, similarity).where("component_size > 1"))

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import buckets, jaccard_join, queries, queries_sql
 from riskloom.llm.components import connected_components
-from riskloom.llm.jaccard_join import Similarity, drop_near_copies, find_near_copies
+from riskloom.llm.jaccard_join import (
+    Similarity,
+    drop_near_copies,
+    find_near_copies,
+    link_near_copies,
+)
 from riskloom.llm.kernels.prefixes import PrefixScheme
 from riskloom.llm.staging import scratch
 from tests.llm.corpus import edited, invented_words, jaccard, prose, shingle_set, words_of
@@ -88,6 +93,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(corpus):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
+def test_links_have_their_exact_similarity_and_connect_the_groups(corpus):
+    sets = {doc_id: shingle_set(words_of(text)) for doc_id, text in ROWS if doc_id is not None}
+    component = {doc_id: doc_id for doc_id in sets}
+    for doc_id, partner_id, similarity in link_near_copies(corpus(ROWS)).collect():
+        assert partner_id < doc_id and similarity == jaccard(sets[doc_id], sets[partner_id]) >= 0.75
+        low, high = sorted((component[doc_id], component[partner_id]))
+        component = {member: low if own == high else own for member, own in component.items()}
+    assert component == {row[0]: row[2] for row in components_by_all_pairs() if row[0] is not None}
+
+
+def test_an_empty_table_has_no_links(corpus):
+    assert link_near_copies(corpus([])).isEmpty()
+
+
 def test_the_query_returns_what_its_sql_states(spark, small_data):
     expected = run_sql(queries_sql.NEAR_COPIES, small_data)
     assert_same_rows(queries.near_copies(spark, small_data), expected)
