@@ -71,9 +71,14 @@ def score_unlabelled(
     return stored
 
 
-def _scored_baseline(spark: SparkSession, data_dir: str, segments: Sequence[str] = ()) -> DataFrame:
+def _scored_baseline(
+    spark: SparkSession,
+    data_dir: str,
+    segments: Sequence[str] = (),
+    snapshot_dir: str | None = None,
+) -> DataFrame:
     """Label and probability of the baseline, with raw application columns to group them by."""
-    baseline = labelled(read_model_features(spark, data_dir))
+    baseline = labelled(read_model_features(spark, data_dir, snapshot_dir))
     if segments:
         raw = labelled(read_table(spark, data_dir, "applications")).select(APPLICANT, *segments)
         baseline = baseline.join(raw.fillna(MISSING_CATEGORY), APPLICANT)
@@ -81,25 +86,33 @@ def _scored_baseline(spark: SparkSession, data_dir: str, segments: Sequence[str]
     return scored.select(TARGET, PROBABILITY, *segments)
 
 
-def evaluate_shipped_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_shipped_model(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Report the thirteen classification metrics of the shipped model on the baseline."""
-    return classification_metrics(_scored_baseline(spark, data_dir), SHIPPED_THRESHOLD)
+    scored = _scored_baseline(spark, data_dir, snapshot_dir=snapshot_dir)
+    return classification_metrics(scored, SHIPPED_THRESHOLD)
 
 
 def business_cost_by_segment(
-    spark: SparkSession, data_dir: str, dimensions: Sequence[str] = SEGMENT_DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: Sequence[str] = SEGMENT_DIMENSIONS,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
     """Show in which groups of applicants the shipped model's errors cost the most."""
     by = ["dimension", "segment"]
-    scored = _scored_baseline(spark, data_dir, dimensions)
+    scored = _scored_baseline(spark, data_dir, dimensions, snapshot_dir)
     segmented = melt(scored, [TARGET, PROBABILITY], dimensions, *by)
     counts = confusion_counts(segmented, SHIPPED_THRESHOLD, by)
     return counts.select(*by, "n_rows", "n_fn", "n_fp", "business_cost")
 
 
-def roc_auc_approx(spark: SparkSession, data_dir: str, error: float = 0.005) -> DataFrame:
+def roc_auc_approx(
+    spark: SparkSession, data_dir: str, error: float = 0.005, snapshot_dir: str | None = None
+) -> DataFrame:
     """Estimate the shipped model's ROC AUC per loan type to within ``error``, without a sort."""
-    scored = _scored_baseline(spark, data_dir, ["name_contract_type"])
+    scored = _scored_baseline(spark, data_dir, ["name_contract_type"], snapshot_dir)
     scored = scored.withColumnRenamed("name_contract_type", "contract_type")
     return roc_auc_within(scored, ["contract_type"], error)
 

@@ -11,15 +11,25 @@ from riskloom.functions.categories import decode_label
 from riskloom.functions.names import quoted
 from riskloom.operators.cleaning import labelled, unlabelled
 from riskloom.operators.loan_features import MODEL_TABLES, model_features
-from riskloom.sources.tables import read_tables
+from riskloom.sources.tables import read_table, read_tables
 from riskloom.sources.workspace import exists, materialize, output_folder
 
 BASELINE, CURRENT = "baseline", "current"
 
 
-def read_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, label and model fields of every usable applicant, computed from the loan tables."""
-    return model_features(read_tables(spark, data_dir, MODEL_TABLES))
+def read_model_features(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
+    """Key, label and model fields of every usable applicant, computed from the loan tables.
+
+    With ``snapshot_dir``, no history is scanned: the published applicants and fields get the labels
+    that the applications hold now. An applicant who is no longer listed there is unlabelled.
+    """
+    if not snapshot_dir:
+        return model_features(read_tables(spark, data_dir, MODEL_TABLES))
+    labels = read_table(spark, data_dir, "applications").select(APPLICANT, TARGET)
+    published = read_snapshots(spark, snapshot_dir).join(labels, APPLICANT, "left")
+    return published.select(APPLICANT, TARGET, *FIELD_NAMES)
 
 
 def dataset_name() -> Column:

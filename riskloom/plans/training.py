@@ -1,4 +1,8 @@
-"""Train, compare and tune the model families on the served model's fields."""
+"""Train, compare and tune the model families on the served model's fields.
+
+Given ``snapshot_dir``, a job takes the fields from the published serving tables and scans no
+history.
+"""
 
 from collections.abc import Sequence
 
@@ -41,9 +45,11 @@ from riskloom.plans.snapshots import read_model_features
 from riskloom.sources.workspace import materialize, output_folder
 
 
-def read_split_features(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def read_split_features(
+    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED, snapshot_dir: str | None = None
+) -> DataFrame:
     """The model fields of all usable applicants, stored, with ``split`` for the labelled ones."""
-    return with_split(materialize(read_model_features(spark, data_dir)), seed)
+    return with_split(materialize(read_model_features(spark, data_dir, snapshot_dir)), seed)
 
 
 def _train_and_score(rows: DataFrame, learner: Learner, fields: Sequence[str]) -> DataFrame:
@@ -51,10 +57,13 @@ def _train_and_score(rows: DataFrame, learner: Learner, fields: Sequence[str]) -
     return model.score(labelled(rows)).select(APPLICANT, TARGET, SPLIT, PROBABILITY)
 
 
-def train_family(spark: SparkSession, data_dir: str, family: str, **parameters) -> DataFrame:
+def train_family(
+    spark: SparkSession, data_dir: str, family: str, snapshot_dir: str | None = None, **parameters
+) -> DataFrame:
     """Fit a model family on the train split and score every labelled applicant with it."""
     learner = learner_for(family, **parameters)
-    return _train_and_score(read_split_features(spark, data_dir), learner, FIELD_NAMES)
+    rows = read_split_features(spark, data_dir, snapshot_dir=snapshot_dir)
+    return _train_and_score(rows, learner, FIELD_NAMES)
 
 
 def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,29 +74,37 @@ def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.withColumn("predicted", F.col("predicted").cast("int"))
 
 
-def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Train a class-balanced, L2-regularised logistic regression."""
-    return train_family(spark, data_dir, "logistic")
+    return train_family(spark, data_dir, "logistic", snapshot_dir)
 
 
-def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_random_forest(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Train a class-balanced random forest of 300 trees."""
-    return train_family(spark, data_dir, "random_forest")
+    return train_family(spark, data_dir, "random_forest", snapshot_dir)
 
 
-def train_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted(spark: SparkSession, data_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Train the production model: 300 small boosted trees."""
-    return train_family(spark, data_dir, "boosted")
+    return train_family(spark, data_dir, "boosted", snapshot_dir)
 
 
-def train_boosted_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_weighted(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Train 100 deeper boosted trees with a fixed extra weight on defaults."""
-    return train_family(spark, data_dir, "boosted_weighted")
+    return train_family(spark, data_dir, "boosted_weighted", snapshot_dir)
 
 
-def train_boosted_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_balanced(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Train up to 1,000 deeper boosted trees with balanced classes and early stopping."""
-    return train_family(spark, data_dir, "boosted_balanced")
+    return train_family(spark, data_dir, "boosted_balanced", snapshot_dir)
 
 
 def train_cost_weighted_all_features(
@@ -100,18 +117,20 @@ def train_cost_weighted_all_features(
 
 
 def train_and_predict_unlabelled(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
 ) -> DataFrame:
     """Train the production model and deliver a CSV of probabilities for the current population."""
-    rows = read_split_features(spark, data_dir)
+    rows = read_split_features(spark, data_dir, snapshot_dir=snapshot_dir)
     model = fit_model(rows, learner_for("boosted"), FIELD_NAMES, in_split(TRAIN))
     scored = materialize(model.score(unlabelled(rows)).select(APPLICANT, PROBABILITY))
     return deliver_probabilities(scored, output_folder(spark, out_dir))
 
 
-def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_families(
+    spark: SparkSession, data_dir: str, snapshot_dir: str | None = None
+) -> DataFrame:
     """Rank all model families by their test cost, each at its own calibrated threshold."""
-    rows = read_split_features(spark, data_dir)
+    rows = read_split_features(spark, data_dir, snapshot_dir=snapshot_dir)
     fits = [Fit(learner, FIELD_NAMES, in_split(TRAIN)) for learner in FAMILIES.values()]
     scored = score_each(rows, fit_models(rows, fits), [~in_split(TRAIN)] * len(fits), [SPLIT])
 
@@ -129,10 +148,12 @@ def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.withColumn("rank", F.row_number().over(Window.orderBy("test_cost", "family")))
 
 
-def cross_validate(spark: SparkSession, data_dir: str, family: str = "boosted") -> DataFrame:
+def cross_validate(
+    spark: SparkSession, data_dir: str, family: str = "boosted", snapshot_dir: str | None = None
+) -> DataFrame:
     """Estimate a model's ROC AUC and cost, and their spread, on five folds of the train split."""
     learner = learner_for(family)
-    train = read_split_features(spark, data_dir).where(in_split(TRAIN))
+    train = read_split_features(spark, data_dir, snapshot_dir=snapshot_dir).where(in_split(TRAIN))
     return cross_validation(train, learner, FIELD_NAMES)
 
 
@@ -171,9 +192,10 @@ def tune_random_search(
     out_dir: str | None = None,
     trials: int = 8,
     seed: int = DEFAULT_SEED,
+    snapshot_dir: str | None = None,
 ) -> DataFrame:
     """Run a :func:`random_search` on the served fields and save its model as ``tuned_model``."""
-    rows = labelled(read_split_features(spark, data_dir, seed))
+    rows = labelled(read_split_features(spark, data_dir, seed, snapshot_dir))
     base = learner_for("boosted", seed=seed)
     bundle, report = random_search(rows, base, FIELD_NAMES, trials, seed)
     bundle.save(spark, f"{output_folder(spark, out_dir)}/tuned_model")
@@ -181,13 +203,14 @@ def tune_random_search(
 
 
 def model_bundle_round_trip(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, snapshot_dir: str | None = None
 ) -> DataFrame:
     """Save a trained model, load it again, and score the current population with both.
 
     The loaded model gets its columns in reverse order, to show that it finds them by name.
     """
-    rows, folder = read_split_features(spark, data_dir), f"{output_folder(spark, out_dir)}/model"
+    rows = read_split_features(spark, data_dir, snapshot_dir=snapshot_dir)
+    folder = f"{output_folder(spark, out_dir)}/model"
     trained = fit_calibrated(rows, learner_for("boosted"), FIELD_NAMES)
     trained.save(spark, folder)
     loaded = ModelBundle.load(spark, folder)

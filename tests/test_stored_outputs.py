@@ -24,6 +24,7 @@ from riskloom.plans import (
     shipped,
     shipped_sql,
     snapshots,
+    training,
 )
 from riskloom.sources.schemas import LOAN_TABLES
 from riskloom.sources.tables import read_tables
@@ -98,6 +99,19 @@ def test_forms_can_be_answered_from_the_published_baseline(spark, small_data, ou
     assert_same_rows(looked_up, run_sql(serving_sql.LOOKUPS, small_data))
 
 
+def test_models_are_trained_and_judged_without_the_histories(spark, small_data, out_dir, tmp_path):
+    snapshots.serving_snapshots(spark, small_data, out_dir)
+    for name in ("applications.parquet", "model_trees.parquet"):
+        (tmp_path / name).symlink_to(Path(small_data, name).resolve())
+    for job in (
+        snapshots.read_model_features,
+        training.train_boosted_weighted,
+        shipped.evaluate_shipped_model,
+        shipped.business_cost_by_segment,
+    ):
+        assert_same_rows(job(spark, str(tmp_path), snapshot_dir=out_dir), job(spark, small_data))
+
+
 def test_the_model_fields_read_only_the_columns_they_need(spark, small_data):
     plan = physical_plan(snapshots.read_model_features(spark, small_data))
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan)
