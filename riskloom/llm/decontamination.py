@@ -122,7 +122,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakR
     Null and empty texts leak nothing. A null or empty question or answer has a null overlap, and an
     item of fewer than ``rule.match_words`` words matches nothing. Null ids are passed on. Repeated
     items count once, and repeated documents are each reported. If either table is empty, so is
-    the result.
+    the result. Other columns are ignored, whatever their names.
     """
     found = []
     for leaks, more in _searches(items, rule):

@@ -27,7 +27,8 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
 
     A null text equals the empty text, and a null id loses against any other. Repeated rows each
     count toward the group's size, and exactly one row of a group is ``kept``. Texts of any length
-    are hashed whole. An empty table gives an empty result.
+    are hashed whole. An empty table gives an empty result. Other columns are ignored, whatever
+    their names.
     """
     texts = docs.select(document_id(), row_key(), text_of())
     digest = F.unhex(F.sha2(lower_ascii(F.col("text")), 256)).alias("digest")

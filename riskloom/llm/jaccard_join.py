@@ -184,7 +184,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     A null, empty or blank text has no shingles and links with nothing. A null id is passed on and
     loses against any other. Repeated rows are each reported, alike, and each count toward the
-    size. An empty table gives an empty result.
+    size. A pair exactly on the threshold links. Other columns are ignored, whatever their names,
+    and an empty table gives an empty result.
     """
     with scratch(docs.sparkSession) as stage:
         rows, sets = _shingle_sets(docs, similarity, stage)

@@ -85,6 +85,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. A tie goes to the language with the most training words. Every row, repeated
-    or not, is scored on its own, and an empty table stays empty.
+    or not, is scored on its own, and an empty table stays empty. Other columns pass through, but
+    one named ``language`` is replaced.
     """
     return docs.withColumn("language", over_texts(model.predict, "lang string, score double"))

@@ -133,7 +133,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     Null and empty texts have size 0, and long texts are counted whole. The null source is a source
     like any other, and a null id is passed on. Repeated rows each count and are taken equally
-    often. An empty table gives an empty result.
+    often. An empty table gives an empty result. Other columns are ignored, whatever their names.
     """
     planned = _with_copies(*_plan(docs, weights, recipe))
     taken = (F.col("size") * F.col("copies")).alias("taken")
@@ -141,7 +141,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
-    """The documents as often as :func:`plan_mix` takes them, numbered by ``epoch`` from 0."""
+    """The documents as often as :func:`plan_mix` takes them, numbered by ``epoch`` from 0.
+
+    All columns pass through, but one named ``epoch`` is replaced.
+    """
     _, plan = _plan(docs, weights, recipe)
     rows = _with_copies(docs.select(whole_row(docs), _source_key(), _draw(recipe.seed)), plan)
     epochs = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("epoch")

@@ -95,7 +95,7 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 
     Texts are read whole; null, empty and short ones hold no passage. Repeats within one document
     do not count. Rows with a null id are passed over, and repeated rows count once. An empty table
-    gives an empty result.
+    gives an empty result. Other columns are ignored, whatever their names.
     """
     texts = docs.select(document_id(), text_of()).where("doc_id IS NOT NULL")
     with scratch(docs.sparkSession) as stage:

@@ -68,7 +68,8 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 
     Every line of the text counts, however many there are, and nothing but the text does. Nothing
     is shuffled. A null, empty or blank text scores 0. Every row, repeated or not, is scored on its
-    own, and an empty table stays empty.
+    own, and an empty table stays empty. Other columns pass through, but one named
+    ``quality_score`` is replaced.
     """
     return docs.withColumn("quality_score", over_texts(model.score_texts, "double"))
 

@@ -134,7 +134,8 @@ def scan_secrets(
 
     Null and empty texts have no findings, and long texts are scanned whole. A null owner or
     repository counts as one, and a null id is passed on. Repeated rows are each reported but add
-    no holder. An empty table gives an empty result.
+    no holder. Other columns are ignored, whatever their names, and an empty table gives an empty
+    result.
     """
     scanned = _scan(docs, repository, owner, detectors)
     suspects = scanned.where(F.size("candidates") > 0)

@@ -33,7 +33,7 @@ def count_tokens(
     distinct piece once. Nothing is shuffled.
 
     Null and empty texts have no tokens. Every row, repeated or not, is counted on its own, and an
-    empty table stays empty.
+    empty table stays empty. Other columns pass through, but one named ``n_tokens`` is replaced.
     """
     if not tokenizer_path.endswith((".json", ".model")):
         raise ValueError(f"expected a .json or .model tokenizer, not {tokenizer_path}")
