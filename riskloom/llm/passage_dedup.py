@@ -35,6 +35,19 @@ _VERIFIED = (
 )
 
 
+def _distinct_texts(docs: DataFrame, stage: Stage) -> DataFrame:
+    """Each id and text once, or the repeats of two documents would be verified pair by pair.
+
+    Only the texts of ids that repeat are shuffled.
+    """
+    texts = docs.select(document_id(), text_of()).where("doc_id IS NOT NULL")
+    repeated, key = stage(texts.groupBy("doc_id").count().where("count > 1")), F.xxhash64("doc_id")
+    if repeated.isEmpty():
+        return texts
+    suspects, others = BloomFilter.of_all(repeated, key, stage).split(texts, key)
+    return others.union(stage(suspects.distinct()))
+
+
 def _candidates(texts: DataFrame, rule: PassageRule, stage: Stage) -> DataFrame:
     census = texts.mapInArrow(partial(count_windows, rule=rule), f"n_windows bigint, {REPEATS}")
     n_buckets, hot = plan_buckets(stage(census), "n_windows")
@@ -97,8 +110,8 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     do not count. Rows with a null id are passed over, and repeated rows count once. An empty table
     gives an empty result. Other columns are ignored, whatever their names.
     """
-    texts = docs.select(document_id(), text_of()).where("doc_id IS NOT NULL")
     with scratch(docs.sparkSession) as stage:
+        texts = _distinct_texts(docs, stage)
         suspects = _with_text(_candidates(texts, rule, stage), texts, "doc_id", stage)
         excerpts = stage(suspects.mapInArrow(partial(cut_excerpts, rule=rule), _EXCERPTS))
         pairs = _with_text(excerpts, texts, "source_id", stage)

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm import buckets
+from riskloom.llm import buckets, passage_dedup
 from riskloom.llm.kernels.passages import sliding_jaccard
 from riskloom.llm.kernels.windows import cartesian_nodes, clip_to_overlaps
 from riskloom.llm.passage_dedup import find_repeated_passages, remove_passages
@@ -111,6 +111,20 @@ def test_spreading_hot_min_hashes_changes_nothing(corpus, passages, monkeypatch)
     assert_same_rows(find_repeated_passages(corpus(ROWS[::-1])), passages)
 
 
+def test_repeats_of_two_documents_are_verified_as_one_pair(corpus, monkeypatch):
+    with_text, n_rows = passage_dedup._with_text, []
+
+    def counting(*arguments):
+        joined = with_text(*arguments)
+        n_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(passage_dedup, "_with_text", counting)
+    (found,) = find_repeated_passages(corpus([(1, STORY), (2, f"{STORY} end")] * 40)).collect()
+    assert (found.doc_id, found.source_doc_id, found.start_word, found.end_word) == (2, 1, 0, 200)
+    assert n_rows == [1, 1]
+
+
 def test_removal_cuts_the_repeats_and_nothing_else(corpus, passages, covered):
     docs = corpus(ROWS)
     cleaned = remove_passages(docs, passages)
