@@ -86,9 +86,9 @@ def _compare(batch: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:
 
     An exact copy is looked for anywhere in the source, a near copy where the min-hashes point.
     """
-    ids = batch["source_id"].to_numpy()
-    _, distinct, source_of_row = np.unique(ids, return_index=True, return_inverse=True)
-    theirs, counts = shingles(batch["text"].take(distinct), rule.shingle_words)
+    sources = batch["text"].dictionary_encode()
+    source_of_row = sources.indices.to_numpy()
+    theirs, counts = shingles(sources.dictionary, rule.shingle_words)
     their_base, their_starts = offsets(counts), np.maximum(counts - rule.span + 1, 0)
     ours, sizes = from_lists(batch["excerpt"])
     shift, n_candidates = from_lists(batch["shifts"])

@@ -125,6 +125,12 @@ def test_repeats_of_two_documents_are_verified_as_one_pair(corpus, monkeypatch):
     assert n_rows == [1, 1]
 
 
+def test_each_of_the_texts_that_share_an_id_is_a_source(corpus):
+    docs = corpus([(1, STORY), (1, LICENCE), (2, f"{STORY} end"), (3, f"see {LICENCE}")])
+    found = find_repeated_passages(docs).select("doc_id", "source_doc_id", "start_word", "end_word")
+    assert sorted(found.collect()) == [(2, 1, 0, 200), (3, 1, 1, 51)]
+
+
 def test_removal_cuts_the_repeats_and_nothing_else(corpus, passages, covered):
     docs = corpus(ROWS)
     cleaned = remove_passages(docs, passages)
