@@ -2,7 +2,7 @@
 
 import string
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.bloom import BloomFilter, keep_chosen
@@ -32,22 +32,22 @@ def find_exact_copies(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(document_id(), row_key(), text_of())
     digest = F.unhex(F.sha2(lower_ascii(F.col("text")), 256)).alias("digest")
-    hashed, key = store(texts.select("doc_id", "row_key", digest)), F.xxhash64("digest")
+    # Once stored, this number tells even identical rows apart, and no retry can change it.
+    number = F.monotonically_increasing_id().alias("number")
+    hashed, key = store(texts.select("doc_id", "row_key", digest, number)), F.xxhash64("digest")
     suspects, singles = BloomFilter.of_repeated(hashed, key).split(hashed, key)
 
+    precedence = F.struct("doc_id", "row_key", "number")
     groups = suspects.groupBy("digest").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.max(precedence).alias("winner"), F.count("*").alias("group_size")
     )
-    repeat = F.row_number().over(Window.partitionBy("digest", "doc_id").orderBy("row_key"))
-    grouped = join_salted(suspects, groups, "digest", spread="doc_id").withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("keep_id")) & (repeat == 1)
-    )
-    alone = {"keep_id": F.col("doc_id"), "group_size": F.lit(1), "kept": F.lit(True)}
+    grouped = join_salted(suspects, groups, "digest", spread="number")
+    alone = {"winner": precedence, "group_size": F.lit(1)}
     return grouped.unionByName(singles.withColumns(alone)).select(
         "doc_id",
-        "keep_id",
+        F.col("winner.doc_id").alias("keep_id"),
         "group_size",
-        "kept",
+        (F.col("number") == F.col("winner.number")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "row_key",
     )

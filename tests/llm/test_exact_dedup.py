@@ -44,6 +44,14 @@ def test_one_row_per_text_stays_with_all_its_columns(corpus):
     assert ids == Counter([2, 3, 4, 6, 8, 9, 11, 12, None, 399])
 
 
+def test_a_flood_of_identical_rows_is_spread_over_the_tasks(spark, many_partitions):
+    flood = spark.range(8_000).selectExpr("CAST(NULL AS BIGINT) AS doc_id", "'flood' AS text")
+    rows = find_exact_copies(flood).select("*", F.spark_partition_id().alias("task")).collect()
+    assert [row.group_size for row in rows] == [8_000] * 8_000
+    assert sum(row.kept for row in rows) == 1
+    assert max(Counter(row.task for row in rows).values()) < 5_000
+
+
 def test_the_filter_misses_no_repeat_and_lets_nearly_all_others_pass(spark):
     counts = {1: 2, 2: 3, 3: 15, 4: 16, 5: 17, 6: 200} | dict.fromkeys(range(7, 500), 2)
     repeats = F.explode(F.lit([-key for key, n in counts.items() for _ in range(n)]))
