@@ -8,7 +8,7 @@ beyond some 30 million members it only sends more rows the long way, and it neve
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.documents import document_id, row_key, whole_row
@@ -21,6 +21,9 @@ _LANES = range(4)
 _CELLS = 15
 _COUNTER_LIMIT = 15
 _LOWEST_BIT_OF_EACH_CELL = int("1" * _CELLS, 16)
+_IDENTITY = ["doc_id", "row_key"]
+# Any identity beyond the thousand most repeated has under a thousandth of the rows.
+_HOT_IDENTITIES = 1_000
 
 
 def _any_bits(values: list[Column]) -> Column:
@@ -92,18 +95,36 @@ class BloomFilter:
         return probed.where(is_in).select("row.*"), probed.where(~is_in).select("row.*")
 
 
+def _maybe_listed(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``listed`` may name, as ``row`` with their identity, and all others."""
+    suspects, others = BloomFilter.of_all(listed, F.col("row_key")).split(docs, row_key())
+    return suspects.select(whole_row(suspects), document_id(), row_key()), others
+
+
+def _without(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows that are not listed. The most repeated listed ones are dropped before a shuffle."""
+    suspects, others = _maybe_listed(docs, listed)
+    hottest = F.broadcast(listed.orderBy(F.desc("n")).limit(_HOT_IDENTITIES))
+    for unwanted in (hottest, listed):
+        suspects = join_groups(suspects, unwanted, _IDENTITY, "left_anti")
+    return others.union(suspects.select("row.*"))
+
+
+def _once_each(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row for each listed identity. A task sends only one of its repeats to the shuffle."""
+    suspects, _ = _maybe_listed(docs, listed)
+    any_fixed_order = F.xxhash64(F.col("row").cast("string"))
+    firsts = suspects.groupBy(_IDENTITY).agg(F.min_by("row", any_fixed_order).alias("row"))
+    return join_groups(firsts, listed, _IDENTITY, "left_semi").select("row.*")
+
+
 def keep_chosen(docs: DataFrame, contested: DataFrame) -> DataFrame:
     """Apply decisions on some rows to all of ``docs``; other rows pass without a shuffle.
 
-    ``contested`` has ``doc_id``, ``row_key`` and ``kept``. Rows with the same id and text stay once
-    if any of them is marked as kept.
+    ``contested`` has ``doc_id``, ``row_key`` and ``kept``, once for each row that it decides on.
+    Rows with the same id and text stay once if any of them is marked as kept.
     """
-    identity = ["doc_id", "row_key"]
-    decisions = store(contested.groupBy(identity).agg(F.max("kept").alias("kept")))
-    suspects, others = BloomFilter.of_all(decisions, F.col("row_key")).split(docs, row_key())
-    keyed = suspects.select(whole_row(suspects), document_id(), row_key())
-    any_fixed_order = F.xxhash64(F.col("row").cast("string"))
-    repeat = F.row_number().over(Window.partitionBy(identity).orderBy(any_fixed_order))
-    judged = join_groups(keyed, decisions, identity, "left").withColumn("repeat", repeat)
-    stays = F.col("kept").isNull() | (F.col("kept") & (F.col("repeat") == 1))
-    return others.union(judged.where(stays).select("row.*"))
+    tally = contested.groupBy(_IDENTITY).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    affected = store(tally.where("NOT kept OR n > 1"))
+    rest, repeated = _without(docs, affected), affected.where("kept")
+    return rest if repeated.isEmpty() else rest.union(_once_each(docs, repeated))
