@@ -65,7 +65,7 @@ def _digests(tokens: np.ndarray, starts: np.ndarray, span: int) -> np.ndarray:
     return sums[starts + span] - sums[starts]
 
 
-def _distinct_counts(tokens: np.ndarray, width: int) -> np.ndarray:
+def distinct_counts(tokens: np.ndarray, width: int) -> np.ndarray:
     """The number of distinct tokens among the ``width`` that begin at each position."""
     order = np.argsort(tokens, kind="stable")
     earlier, later = order[:-1], order[1:]
@@ -77,8 +77,8 @@ def _distinct_counts(tokens: np.ndarray, width: int) -> np.ndarray:
 
 def sliding_jaccard(left: np.ndarray, right: np.ndarray, span: int) -> np.ndarray:
     """The Jaccard similarity of the stretches at each position of two aligned sequences."""
-    union = _distinct_counts(np.column_stack([left, right]).ravel(), 2 * span)[::2]
-    return (_distinct_counts(left, span) + _distinct_counts(right, span) - union) / union
+    union = distinct_counts(np.column_stack([left, right]).ravel(), 2 * span)[::2]
+    return (distinct_counts(left, span) + distinct_counts(right, span) - union) / union
 
 
 def _compare(batch: pa.RecordBatch, rule: PassageRule) -> list[np.ndarray]:

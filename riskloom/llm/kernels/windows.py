@@ -176,29 +176,41 @@ class WindowJoin:
             yield pack(WINDOW, key[rows] + share, self.n_buckets, *fields)
 
     def collide(self, rows: pa.Table) -> pa.Table:
-        """Pair each window with the earliest of its min-hash, if that is in another document."""
+        """Pair each window whose min-hash repeats with the earliest one, which may be itself."""
         key, doc_id, centre, lead, n_starts = unpack(WINDOW, rows)
         ordered = np.sort(key)
         own = np.flatnonzero(find(key, ordered[~run_heads(ordered)]) >= 0)
         own = own[np.lexsort((n_starts[own] == 0, centre[own], doc_id[own], key[own]))]
-        own = own[run_heads(key[own], doc_id[own], centre[own])]
         starts, lengths = runs(key[own])
         source = np.repeat(own[starts], lengths)
-        paired = (doc_id[own] != doc_id[source]) & (n_starts[own] > 0)
+        paired = n_starts[own] > 0
         own, source = own[paired], source[paired]
         first, shift = centre[own] - lead[own], centre[source] - centre[own]
         fields = doc_id[own], doc_id[source], shift, first, first + n_starts[own] - 1
         return pa.table(pack(COLLISION, scramble(doc_id[own]), self.n_buckets, *fields))
 
+    def _deep_intervals(self, doc_id: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple:
+        """The document, first and last of intervals that hold all stretches in enough windows."""
+        group = np.cumsum(run_heads(doc_id))
+        rows, first, last = clip_to_overlaps(group, first, last, self.rule.min_collisions)
+        heads, first, last, _ = merge_intervals(group[rows], first, last)
+        return doc_id[rows[heads]], first, last
+
     def join_intervals(self, rows: pa.Table) -> pa.Table:
         """One row per document, with its candidates as lists ordered by source.
 
         A stretch is a candidate if enough of its min-hashes lead to about one place in one source,
-        or if every one of them leads somewhere.
+        or if every one of them leads somewhere. Two more sets of intervals have the stretches with
+        enough min-hashes that repeat at all (``shared``) or in any earlier texts (``borrowed``).
         """
         fields = unpack(COLLISION, rows)
         order = np.lexsort(fields[2::-1])
         doc_id, source_id, shift, first, last = (field[order] for field in fields)
+        later = doc_id != source_id
+        shared = self._deep_intervals(doc_id, first, last)
+        doc_id, source_id, shift, first, last = (field[order[later]] for field in fields)
+        borrowed = self._deep_intervals(doc_id, first, last)
+
         elsewhere = np.diff(shift, prepend=shift[:1]) > self.rule.span
         place = np.cumsum(run_heads(doc_id, source_id) | elsewhere)
         agreed = clip_to_overlaps(place, first, last, self.rule.min_collisions)
@@ -208,7 +220,13 @@ class WindowJoin:
         alignment = np.cumsum(run_heads(doc_id, source_id, shift))
         heads, first, last, _ = merge_intervals(alignment[chosen], first, last)
         doc_id, source_id, shift = (field[chosen[heads]] for field in (doc_id, source_id, shift))
-        starts, lengths = runs(doc_id)
-        lists = {"sources": source_id, "shifts": shift, "firsts": first, "lasts": last}
-        lists = {name: to_lists(values.astype(np.int64), lengths) for name, values in lists.items()}
-        return pa.table({"doc_id": doc_id[starts], **lists})
+        columns = {"doc_id": (ids := np.unique(shared[0]))}
+        for names, (owner, *lists) in (
+            (("sources", "shifts", "firsts", "lasts"), (doc_id, source_id, shift, first, last)),
+            (("shared_firsts", "shared_lasts"), shared),
+            (("borrowed_firsts", "borrowed_lasts"), borrowed),
+        ):
+            lengths = np.bincount(np.searchsorted(ids, owner), minlength=len(ids))
+            for name, values in zip(names, lists):
+                columns[name] = to_lists(values.astype(np.int64), lengths)
+        return pa.table(columns)

@@ -5,8 +5,9 @@ tree of a text's shingle hashes groups all its long subsequences into a few wind
 min-hash. Windows are joined on that min-hash, and where the joined intervals of enough functions
 overlap, the texts themselves are compared.
 
-One earlier occurrence is all it takes to call a passage a repeat. So a window is joined to the
-earliest of its min-hash, and a passage in a million documents costs a million comparisons.
+One earlier occurrence is all it takes to call a passage a repeat. So a window is first joined to
+the earliest of its min-hash, and a passage in a million documents costs a million comparisons. What
+that leaves without a source is looked for in the other earlier texts by ``passage_search``.
 """
 
 from functools import partial
@@ -15,16 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.frames import stack
 from riskloom.llm import buckets
 from riskloom.llm.bloom import BloomFilter
 from riskloom.llm.buckets import REPEATS, packed_schema, per_bucket, plan_buckets
 from riskloom.llm.documents import document_id, text_of, whole_row
 from riskloom.llm.kernels.passages import cut_excerpts, verify, without_words
 from riskloom.llm.kernels.windows import COLLISION, WINDOW, PassageRule, WindowJoin, count_windows
+from riskloom.llm.passage_search import further_passages
 from riskloom.llm.staging import Stage, scratch, store
 
 _INTERVALS = "shifts array<bigint>, firsts array<bigint>, lasts array<bigint>"
-_CANDIDATES = f"doc_id bigint, sources array<bigint>, {_INTERVALS}"
+_CANDIDATES = (
+    f"doc_id bigint, sources array<bigint>, {_INTERVALS}, "
+    "shared_firsts array<bigint>, shared_lasts array<bigint>, "
+    "borrowed_firsts array<bigint>, borrowed_lasts array<bigint>"
+)
 _EXCERPTS = (
     f"doc_id bigint, source_id bigint, excerpt array<bigint>, {_INTERVALS}, places array<bigint>"
 )
@@ -104,7 +111,9 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     Words are counted from 0 between ASCII white space, with the end exclusive, and compared with
     A-Z lower-cased. Every word of a passage lies in a run of ``rule.min_words`` words that was
     verified against the source; ``similarity`` is the lowest of those. Of the documents that hold
-    the very same run, at most one goes unreported. Near copies are found with high probability.
+    the very same run, at most one goes unreported. A run with ``rule.min_collisions`` min-hashes
+    that earlier documents have too is compared with each possible source, aligned on a shingle that
+    they share, until one is a near copy or none is left.
 
     Texts are read whole; null, empty and short ones hold no passage. Repeats within one document
     do not count. Rows with a null id are passed over, and repeated rows count once. An empty table
@@ -112,12 +121,15 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     """
     with scratch(docs.sparkSession) as stage:
         texts = _distinct_texts(docs, stage)
-        suspects = _with_text(_candidates(texts, rule, stage), texts, "doc_id", stage)
+        candidates = _candidates(texts, rule, stage)
+        suspects = _with_text(candidates.where("size(sources) > 0"), texts, "doc_id", stage)
         excerpts = stage(suspects.mapInArrow(partial(cut_excerpts, rule=rule), _EXCERPTS))
         pairs = _with_text(excerpts, texts, "source_id", stage)
         verified = stage(pairs.mapInArrow(partial(verify, rule=rule), _VERIFIED))
         passages = verified.select("doc_id", "source_id", F.inline("passages"))
-        return store(_joined_up(passages.unionByName(_exact_repeats(verified, rule, stage))))
+        passages = stage(passages.unionByName(_exact_repeats(verified, rule, stage)))
+        further = further_passages(texts, candidates, passages, rule, stage)
+        return store(_joined_up(stack([passages, *further])))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

@@ -131,6 +131,26 @@ def test_each_of_the_texts_that_share_an_id_is_a_source(corpus):
     assert sorted(found.collect()) == [(2, 1, 0, 200), (3, 1, 1, 51)]
 
 
+def test_variants_are_found_as_by_comparing_all_aligned_runs(corpus):
+    # Made-up passages of 60 words. In each family the first variant is too unlike the third.
+    draw, rows, expected = np.random.default_rng(0), [], set()
+    for family, n_more in enumerate([0] * 20 + [3] * 20 + [60]):
+        earlier = []
+        for number, places in enumerate([[22], [], [36], *draw.integers(0, 60, (n_more, 2))]):
+            doc_id, words = 100 * family + number, prose(("family", family), 60).split()
+            for place in places:
+                words[place] = f"changed{place}"
+            own = [shingle_set(words[start : start + 50]) for start in range(11)]
+            for start, run in enumerate(own):
+                if any(jaccard(run, other[start]) >= 0.75 for other in earlier):
+                    expected.update((doc_id, word) for word in range(start, start + 50))
+            earlier.append(own)
+            rows.append((doc_id, " ".join(words)))
+    found = find_repeated_passages(corpus(rows)).collect()
+    words = {(row.doc_id, word) for row in found for word in range(row.start_word, row.end_word)}
+    assert (len(words & expected), len(words - expected)) == (len(expected), 0)
+
+
 def test_removal_cuts_the_repeats_and_nothing_else(corpus, passages, covered):
     docs = corpus(ROWS)
     cleaned = remove_passages(docs, passages)
