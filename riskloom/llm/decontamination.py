@@ -1,4 +1,4 @@
-"""Benchmark items in training text: BM25 retrieval for every passage, then an overlap check.
+"""Benchmark items in training text: BM25 retrieval for every text, then an overlap check.
 
 Spark builds the weighted postings of the benchmark and cuts them into shards of bounded size. A
 shard is sent to the tasks that read the corpus, so the corpus itself is never shuffled.
@@ -26,6 +26,7 @@ SHARD_TERMS = 1_000_000
 MAX_SHARD_TERMS = 4_000_000
 # The usual BM25 constants for saturation and for length normalisation.
 K1, B = 1.2, 0.75
+_ROUNDING = 1e-9
 _ANALYSED = "n_words bigint, terms array<bigint>, grams array<bigint>"
 
 
@@ -60,8 +61,41 @@ def _analysed(items: DataFrame, rule: LeakRule) -> DataFrame:
     return analysed.select("item", "item_id", "n_question_words", "whole.*")
 
 
+def _parts(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each question and answer with the ``terms`` that touch it, and in ``item`` how many of these
+    a leak of that part holds at least. Matched runs that do not overlap hold the fewest.
+    """
+    n_question, terms = F.col("n_question_words"), F.col("terms")
+    answer_from = F.greatest(n_question - rule.term_words + 2, F.lit(1))
+    question = F.struct(n_question.alias("n"), F.slice(terms, 1, n_question).alias("terms"))
+    answer = F.struct(
+        (F.col("n_words") - n_question).alias("n"),
+        F.slice(terms, answer_from, F.size(terms)).alias("terms"),
+    )
+    parts = items.select("item", F.posexplode(F.array(question, answer)).alias("part", "own"))
+    words = F.greatest(F.ceil(F.col("n") * rule.min_overlap - _ROUNDING), F.lit(1))
+    least = F.ceil(words * (rule.match_words - rule.term_words + 1) / rule.match_words)
+    key = F.struct("item", "part", least.alias("least"), F.size(terms).alias("n_terms"))
+    return parts.select("item", "part", "own.*").where("n > 0").select(key.alias("item"), terms)
+
+
+def _with_thresholds(postings: DataFrame) -> DataFrame:
+    """Add each entry's ``threshold``, the weight of its lightest terms.
+
+    A leak holds a known share of its part's terms, and so at least that share of some entry's.
+    """
+    entry, tf = Window.partitionBy("item", "part", "entry"), F.col("tf")
+    each = F.col("weight") / tf
+    needed = F.ceil(F.col("least") * F.sum(tf).over(entry) / F.col("n_terms"))
+    lighter = F.sum(tf).over(entry.orderBy(each, "term")) - tf
+    counted = F.greatest(F.least(needed - lighter, tf), F.lit(0)) * each
+    rows = postings.select("item.*", "entry", "term", tf, "weight").withColumn("counted", counted)
+    threshold = F.sum("counted").over(entry).alias("threshold")
+    return rows.select("item", "part", "entry", "term", "weight", threshold)
+
+
 def bm25_postings(items: DataFrame, entry_terms: int, stage: Stage) -> DataFrame:
-    """Rows of ``item``, ``entry``, ``term`` and ``weight``; an entry's weights sum to 1.
+    """Rows of ``item``, ``entry``, ``term``, ``tf`` and ``weight``; an entry's weights sum to 1.
 
     An item's ``terms`` are cut evenly into entries of at most ``entry_terms``.
     """
@@ -81,26 +115,28 @@ def bm25_postings(items: DataFrame, entry_terms: int, stage: Stage) -> DataFrame
     bm25 = rarity * tf * (K1 + 1) / (tf + K1 * (1 - B + B * length))
     weighted = counts.join(holders, "term").withColumn("bm25", bm25)
     share = F.col("bm25") / F.sum("bm25").over(entry)
-    return stage(weighted.select("item", "entry", "term", share.alias("weight")))
+    return stage(weighted.select("item", "entry", "term", "tf", share.alias("weight")))
 
 
 def _shard(items: DataFrame, postings: DataFrame, rule: LeakRule) -> ItemShard:
     n_words = items.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
     if n_words > MAX_SHARD_TERMS:
         raise ValueError(f"a shard of the benchmark has {n_words} words; split its longest items")
-    listed = items.drop("terms").toArrow().combine_chunks()
-    table = postings.toArrow().sort_by([("item", "ascending"), ("entry", "ascending")])
-    item, entry, term, weight = (column.to_numpy() for column in table.columns)
-    heads = run_heads(item, entry)
-    index = InvertedIndex(term.view(np.uint64), np.cumsum(heads) - 1, weight)
-    return ItemShard(rule, listed, index, find(item[heads], listed["item"].to_numpy()))
+    listed = items.toArrow().combine_chunks()
+    table = postings.toArrow().sort_by([(key, "ascending") for key in ("item", "part", "entry")])
+    item, part, entry, term, weight, threshold = (column.to_numpy() for column in table.columns)
+    heads = run_heads(item, part, entry)
+    index = InvertedIndex(term.view(np.uint64), np.cumsum(heads) - 1, weight / threshold)
+    item_of_entry = find(item[heads], listed["item"].to_numpy())
+    return ItemShard(rule, listed, index, item_of_entry, threshold[heads])
 
 
 def _searches(items: DataFrame, rule: LeakRule) -> Iterator[tuple[Column, bool]]:
     """Per shard, the column of a text's leaks, and whether another shard follows."""
     with scratch(items.sparkSession) as stage:
         items = stage(_analysed(items, rule)).where("size(grams) > 0 AND size(terms) > 0")
-        postings = bm25_postings(items, rule.entry_terms, stage)
+        postings = bm25_postings(_parts(items, rule), rule.entry_terms, stage)
+        postings = stage(_with_thresholds(postings))
         n_words = items.agg(F.zeroifnull(F.sum("n_words"))).first()[0]
         n_shards = max(math.ceil(n_words / SHARD_TERMS), 1)
         for number in range(n_shards):
@@ -111,13 +147,13 @@ def _searches(items: DataFrame, rule: LeakRule) -> Iterator[tuple[Column, bool]]
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """One row per document and item that it leaks: ``doc_id``, ``item_id``, the best passage's
+    """One row per document and item that it leaks: ``doc_id``, ``item_id``, the best entry's
     ``score``, ``question_overlap``, ``answer_overlap``, ``start_word`` and ``end_word``.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Words are lower-cased runs of letters
-    and digits, counted from 0 with the end exclusive. Every passage of every whole text is a
-    query, and all items that reach the threshold are retrieved, ties included. The corpus is read
-    once per million words of the benchmark.
+    and digits, counted from 0 with the end exclusive. The result is that of checking every whole
+    text against every item, and the span is the shortest that holds all the matched word runs. The
+    corpus is read once per million words of the benchmark.
 
     Null and empty texts leak nothing. A null or empty question or answer has a null overlap, and an
     item of fewer than ``rule.match_words`` words matches nothing. Null ids are passed on. Repeated

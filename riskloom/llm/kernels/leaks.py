@@ -1,12 +1,11 @@
 """The search of a batch of texts for benchmark items, and the check of what it retrieves."""
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from riskloom.llm.kernels.arrays import find, offsets, owners, ranges, run_heads, runs, to_lists
+from riskloom.llm.kernels.arrays import find, offsets, owners, ranges, runs, to_lists
 from riskloom.llm.kernels.wand import InvertedIndex
 from riskloom.llm.kernels.words import NOT_LETTERS_OR_DIGITS, ngrams, plain_words
 
@@ -26,22 +25,25 @@ LEAK = pa.struct(
 class LeakRule:
     """How items are retrieved, and when a retrieved item counts as leaked.
 
-    Terms are ``term_words`` words in a row. Items are indexed in entries of at most ``entry_terms``
-    terms, and passages are twice as long and overlap by half, so a copied entry lies whole in one.
-    A passage retrieves an entry if it gets ``min_score`` of the BM25 score of the entry itself.
+    Terms are ``term_words`` words in a row. Questions and answers are indexed apart, in entries of
+    at most ``entry_terms`` terms. A text retrieves an entry if it gets the least BM25 score that a
+    leak can have there, so retrieval loses no leak.
 
-    A word of the item is matched if it lies in ``match_words`` words that such a passage has too.
+    A word of the item is matched if it lies in ``match_words`` words that the text has too.
     The item is leaked if ``min_overlap`` of its question or of its answer is matched, with
     ``min_matched`` words in all or else the whole item.
     """
 
-    min_score: float = 0.2
     min_overlap: float = 0.5
     min_matched: int = 10
     match_words: int = 4
     term_words: int = 2
     entry_terms: int = 64
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.term_words <= self.match_words:
+            raise ValueError("a term needs 1 to match_words words")
+
     def analyse(self, texts: pa.Array) -> pa.StructArray:
         """Per text, its number of words, its terms and the word runs that are matched."""
         words = plain_words(texts, NOT_LETTERS_OR_DIGITS)
@@ -52,64 +54,84 @@ class LeakRule:
         return pa.StructArray.from_arrays(columns, ["n_words", "terms", "grams"])
 
 
+def _shortest_span(places: np.ndarray, kinds: np.ndarray) -> tuple[int, int]:
+    """The first and last of the closest ascending places among which every kind occurs."""
+    latest, n_kinds, spans = {}, len(np.unique(kinds)), []
+    for place, kind in zip(places.tolist(), kinds.tolist()):
+        latest.pop(kind, None)
+        latest[kind] = place
+        if len(latest) == n_kinds:
+            spans.append((next(iter(latest.values())), place))
+    return min(spans, key=lambda span: span[1] - span[0])
+
+
 @dataclass(frozen=True)
 class ItemShard:
-    """Some benchmark ``items`` with the index of their entries, and the item of each entry."""
+    """Some benchmark ``items``, the index of their entries, and each entry's item and threshold.
+
+    The index holds weights divided by their entry's threshold, so every entry is retrieved at 1.
+    """
 
     rule: LeakRule
     items: pa.Table
     index: InvertedIndex
     item_of_entry: np.ndarray
-
-    def _retrieve(self, hashes: np.ndarray, n_words: np.ndarray) -> dict:
-        """Per text and item, the first word and score of each passage that retrieves the item."""
-        terms, counts = ngrams(hashes, n_words, self.rule.term_words)
-        stride, n_terms = self.rule.entry_terms, max(len(self.index.terms), 1)
-        bounds, n_passages = offsets(counts), -(-counts // stride)
-        known = find(terms, self.index.terms)
-        hits = np.flatnonzero(known >= 0)
-        text = np.searchsorted(bounds, hits, "right") - 1
-        number = (hits - bounds[text]) // stride
-        keys = (offsets(n_passages)[text] + number) * n_terms + known[hits]
-        keys = np.sort(np.concatenate([keys, keys[number > 0] - n_terms]))
-        passage, asked = np.divmod(keys[run_heads(keys)], n_terms)
-        starts, lengths = runs(passage)
-        text = owners(n_passages)[passage[starts]]
-        first_word = ranges(0, n_passages)[passage[starts]] * stride
-
-        retrieved = defaultdict(list)
-        for query, entry, score in self.index.search(asked, lengths, self.rule.min_score):
-            retrieved[text[query], self.item_of_entry[entry]].append((first_word[query], score))
-        return retrieved
-
-    def _verify(self, hashes: np.ndarray, item: int, passages: list) -> dict | None:
+    thresholds: np.ndarray
+
+    def _retrieve(self, hashes: np.ndarray, n_words: np.ndarray) -> list[tuple[int, int]]:
+        """Each text and item that it may leak.
+
+        Only terms within a word run of some item can be part of a match, so only they are asked.
+        """
+        rule, n_terms = self.rule, max(len(self.index.terms), 1)
+        grams, counts = ngrams(hashes, n_words, rule.match_words)
+        listed = self.items["grams"].combine_chunks().flatten()
+        hits = np.flatnonzero(find(grams.view(np.int64), listed) >= 0)
+        text, widths = owners(counts)[hits], np.full(len(hits), rule.match_words)
+        firsts = hits - offsets(counts)[text] + offsets(n_words)[text]
+        terms, per_hit = ngrams(hashes[ranges(firsts, widths)], widths, rule.term_words)
+        keys = np.repeat(text, per_hit) * n_terms + find(terms, self.index.terms)
+        text, asked = np.divmod(np.unique(keys), n_terms)
+        starts, lengths = runs(text)
+        found = self.index.search(asked, lengths, 1.0)
+        return sorted({(text[starts[query]], self.item_of_entry[e]) for query, e, _ in found})
+
+    def _score(self, hashes: np.ndarray, item: int, terms: list[int]) -> float:
+        """The text's highest share of the BM25 score of an entry of the item that it retrieves."""
+        ours, _ = ngrams(hashes, np.array([len(hashes)]), self.rule.term_words)
+        shared = np.intersect1d(ours, np.array(terms, np.int64).view(np.uint64))
+        asked = np.searchsorted(self.index.terms, shared)
+        found = self.index.search(asked, np.array([len(asked)]), 1.0)
+        return max(s * self.thresholds[e] for _, e, s in found if self.item_of_entry[e] == item)
+
+    def _verify(self, hashes: np.ndarray, item: int) -> dict | None:
         rule, row = self.rule, self.items.slice(item, 1).to_pylist()[0]
-        firsts = np.array(sorted({first for first, _ in passages}))
-        lengths = np.minimum(2 * rule.entry_terms + rule.term_words - 1, len(hashes) - firsts)
-        ours, counts = ngrams(hashes[ranges(firsts, lengths)], lengths, rule.match_words)
-        found = find(np.array(row["grams"], np.int64).view(np.uint64), ours)
-        matched = np.zeros(row["n_words"], bool)
-        matched[np.flatnonzero(found >= 0)[:, None] + np.arange(rule.match_words)] = True
+        ours, _ = ngrams(hashes, np.array([len(hashes)]), rule.match_words)
+        theirs, matched = np.array(row["grams"]).view(np.uint64), np.zeros(row["n_words"], bool)
+        kinds = find(ours, theirs)
+        places = np.flatnonzero(kinds >= 0)
+        found = np.flatnonzero(find(theirs, ours[places]) >= 0)
+        matched[found[:, None] + np.arange(rule.match_words)] = True
         parts = np.split(matched, [row["n_question_words"]])
         question, answer = (part.mean() if len(part) else None for part in parts)
         enough_words = matched.sum() >= max(min(rule.min_matched, len(matched)), 1)
         if not enough_words or max(question or 0, answer or 0) < rule.min_overlap:
             return None
-        places = ranges(firsts, counts)[found[found >= 0]]
+        first, last = _shortest_span(places, kinds[places])
         return {
             "item_id": row["item_id"],
-            "score": round(max(score for _, score in passages), 9),
+            "score": round(self._score(hashes, item, row["terms"]), 9),
             "question_overlap": question,
             "answer_overlap": answer,
-            "start_word": places.min(),
-            "end_word": places.max() + rule.match_words,
+            "start_word": first,
+            "end_word": last + rule.match_words,
         }
 
     def find_leaks(self, texts: pa.Array) -> pa.ListArray:
         """Per text, the ``LEAK`` record of each of these items that it holds."""
         words = plain_words(texts, NOT_LETTERS_OR_DIGITS)
         hashes, bounds, leaks = words.hashes(), offsets(words.counts), [[] for _ in words.counts]
-        for (text, item), passages in self._retrieve(hashes, words.counts).items():
-            if leak := self._verify(hashes[bounds[text] : bounds[text + 1]], item, passages):
+        for text, item in self._retrieve(hashes, words.counts):
+            if leak := self._verify(hashes[bounds[text] : bounds[text + 1]], item):
                 leaks[text].append(leak)
         return pa.array(leaks, pa.list_(LEAK))

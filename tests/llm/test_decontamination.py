@@ -13,7 +13,7 @@ from riskloom.llm.decontamination import (
     split_items,
 )
 from riskloom.llm.kernels.wand import InvertedIndex
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import edited, invented_words, prose
 
 ITEMS = "item_id bigint, question string, answer string"
 BENCHMARK = [(i, prose(("q", i), 25), prose(("a", i), 15)) for i in range(30)]
@@ -75,6 +75,43 @@ def test_leaks_are_found_and_clean_documents_left_alone(corpus):
     assert by_item[30][3:] == (1.0, None, 7, 407)
 
 
+def test_leaks_equal_those_of_checking_every_document_against_every_item(corpus):
+    draw = np.random.default_rng(0)
+    sizes = [(12, 52), (10, 200), (20, 45), (150, 10), (30, 1), (2, 40), (0, 24), (7, 7)]
+    items = [(invented_words((s, "q"), s[0]), invented_words((s, "a"), s[1])) for s in sizes]
+    items.append((items[0][0][:6] * 3, items[1][1][:50]))
+    texts = []
+    for question, answer in items:
+        whole = question + answer
+        texts += [question, answer, whole[:10], whole[-10:]]
+        for gap in (1, 1, 5, 5, 150, 150):
+            starts = draw.integers(0, len(whole) - 3, len(whole) // 5 + 1)
+            texts.append([w for i in starts for w in whole[i : i + 4] + invented_words(i, gap)])
+
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        runs = {tuple(text[i : i + 4]) for i in range(len(text) - 3)}
+        for item_id, (question, answer) in enumerate(items):
+            whole, matched = question + answer, np.zeros(len(question + answer), bool)
+            for i in range(len(whole) - 3):
+                matched[i : i + 4] |= tuple(whole[i : i + 4]) in runs
+            overlaps = [part.mean() for part in np.split(matched, [len(question)]) if len(part)]
+            if matched.sum() >= 10 and max(overlaps) >= 0.5:
+                expected.add((doc_id, item_id))
+
+    docs = corpus([(i, " ".join(text)) for i, text in enumerate(texts)])
+    benchmark = corpus([(i, " ".join(q), " ".join(a)) for i, (q, a) in enumerate(items)], ITEMS)
+    found = {(row.doc_id, row.item_id) for row in find_contamination(docs, benchmark).collect()}
+    assert (len(found & expected), len(found - expected)) == (len(expected), 0)
+    assert (0, 0) in found
+
+
+def test_a_stray_word_run_does_not_widen_the_span_of_a_copy(corpus):
+    text = f"{' '.join(item(0).split()[:4])} {prose(1, 300)} {item(0)}"
+    (row,) = find_contamination(corpus([(1, text)]), corpus(BENCHMARK[:1], ITEMS)).collect()
+    assert (row.start_word, row.end_word) == (304, 344)
+
+
 def test_a_benchmark_in_several_shards_removes_the_same_documents(corpus, monkeypatch):
     monkeypatch.setattr(decontamination, "SHARD_TERMS", 600)
     docs = corpus(ROWS)
