@@ -22,7 +22,7 @@ PARTS = ["token", "API_KEY", "ſecret", ": ", "AKIA", "A1" * 8, "0f" * 6, *'=" \
 
 def spans_by_regex(text):
     found = [
-        (*match.span(group), rank, kind)
+        (*match.span(), rank, kind)
         for rank, (kind, pattern, group, least) in enumerate(RULES)
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -47,6 +47,14 @@ def test_spans_equal_those_of_python_patterns(spark, corpus, out_dir):
         assert list(row[1:4]) == [sum(s.startswith(rule[0]) for s in spans) for rule in RULES]
 
 
+def test_an_assignment_spans_from_its_keyword_and_its_secret_from_its_value(spark, corpus, out_dir):
+    docs = corpus([(1, f"😀 Token = '{'0f' * 12}'", None)], OWNED)
+    docs.write.parquet(f"{out_dir}/documents.parquet")
+    assert secret_findings(spark, out_dir).first().spans == "assign:2:35,hex:11:35"
+    places = [(f.kind, f.match_start, f.start, f.end) for f in scan_secrets(docs).first().findings]
+    assert places == [("assign", 2, 11, 35), ("hex", 11, 11, 35)]
+
+
 @pytest.fixture(scope="module")
 def findings(corpus):
     copied, private = "Zq8LmW2xTr5Kp9Vd3Hs7Bn", "Gh4Rt7Yu1Io0Pa2Sd5Fj8K"
