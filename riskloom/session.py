@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -14,9 +15,7 @@ DEFAULT_SETTINGS = {
     # The JVM never compiles a longer method, so such a stage is better off not being fused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state grows with applicants and requests, so it is kept off the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site per expression slows down plans with hundreds of columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -1,12 +1,14 @@
 """Sources and sinks shared by the streaming jobs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskloom.fields import REQUEST
+from riskloom.session import DEFAULT_SETTINGS, STATE_STORE_SETTING
 from riskloom.sources.keyed_table import KeyedTable
 
 
@@ -35,6 +37,19 @@ def first_deliveries(timed_rows: DataFrame, max_lateness: str | None) -> DataFra
     return timed_rows.withWatermark("ts", max_lateness).dropDuplicatesWithinWatermark([REQUEST])
 
 
+@contextmanager
+def state_off_heap(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, unless a store has been chosen."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, DEFAULT_SETTINGS[STATE_STORE_SETTING])
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)
+
+
 def checkpointed(
     results: DataFrame, out_dir: str, mode: str, trigger: dict | None
 ) -> DataStreamWriter:

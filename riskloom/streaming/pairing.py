@@ -1,63 +1,23 @@
 """Pair calls with their predictions while both logs stream in."""
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from riskloom.fields import REQUEST
 from riskloom.operators.logs import service_overhead, timed
-from riskloom.streaming.io import checkpointed
+from riskloom.streaming.io import checkpointed, first_deliveries, state_off_heap
 
 MAX_GAP_SECONDS = 60
 PAIR_SCHEMA = (
     f"{REQUEST} string, call_ts timestamp_ltz, status_code int, success boolean, overhead_ms double"
 )
-_SIDES = {
-    "asked": "micros bigint, status_code int, latency_ms double",
-    "answered": "micros bigint, success boolean, inference_ms double",
-}
-
-
-def _as_side(log: DataFrame, side: int, *members: str) -> DataFrame:
-    micros = F.unix_micros("ts").alias("micros")
-    packed = F.to_json(F.struct(micros, *members)).alias("packed")
-    return timed(log).select(REQUEST, "ts", micros, F.lit(side).alias("side"), packed)
 
 
-def _both_sides(rows: DataFrame, max_lateness: str | None) -> DataFrame:
-    """Each request once, as soon as both of its sides have come.
-
-    A request has one state row. It holds the side that came first, and after that only a flag.
-    """
-
-    def meet(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        (met, *sides), latest = state.get if state.exists else (False, None, None), 0
-        for batch in batches:
-            for side, packed, micros in zip(batch["side"], batch["packed"], batch["micros"]):
-                sides[side], latest = packed, max(latest, micros // 1000)
-        if all(sides) and not met:
-            yield pd.DataFrame([(*key, *sides)], columns=[REQUEST, *_SIDES])
-        state.update((True, None, None) if met or all(sides) else (False, *sides))
-        if max_lateness:
-            start = max(latest, state.getCurrentWatermarkMs())
-            state.setTimeoutTimestamp(start + MAX_GAP_SECONDS * 1000)
-
-    if max_lateness:
-        rows = rows.withWatermark("ts", max_lateness)
-    return rows.groupBy(REQUEST).applyInPandasWithState(
-        meet,
-        f"{REQUEST} string, asked string, answered string",
-        "met boolean, asked string, answered string",
-        "append",
-        GroupStateTimeout.EventTimeTimeout if max_lateness else GroupStateTimeout.NoTimeout,
-    )
+def _as_side(log: DataFrame, max_lateness: str | None, *members: str) -> DataFrame:
+    """Each request once, with only what its pair needs. Within a record, null is an id too."""
+    rows = timed(log).select(F.struct(REQUEST).alias(REQUEST), "ts", *members)
+    return first_deliveries(rows, max_lateness)
 
 
 def start_pairing(
@@ -70,23 +30,23 @@ def start_pairing(
     """Append one row per request whose call and prediction lie within a minute of each other.
 
     A row waits in the checkpointed state for its partner: for ever, or as long as
-    ``max_lateness`` allows.
+    ``max_lateness`` allows. Dropping copies partitions both sides by request, so the join adds no
+    shuffle and no hot key.
     """
-    asked = _as_side(calls, 0, "status_code", "latency_ms")
-    answered = _as_side(predictions, 1, "success", "inference_ms")
-    met = _both_sides(asked.union(answered), max_lateness).withColumns(
-        {side: F.from_json(side, members) for side, members in _SIDES.items()}
-    )
-    gap = F.abs(F.col("asked.micros") - F.col("answered.micros"))
-    close = met.where(gap <= MAX_GAP_SECONDS * 1_000_000)
-    pairs = close.select(REQUEST, "asked.*", "answered.success", "answered.inference_ms").select(
-        REQUEST,
-        F.timestamp_micros("micros").alias("call_ts"),
+    asked = _as_side(calls, max_lateness, "status_code", "latency_ms").alias("asked")
+    answered = _as_side(predictions, max_lateness, "success", "inference_ms").alias("answered")
+    request, called = F.col(f"asked.{REQUEST}"), F.col("asked.ts")
+    gap = F.expr(f"INTERVAL {MAX_GAP_SECONDS} SECONDS")
+    is_close = F.col("answered.ts").between(called - gap, called + gap)
+    pairs = asked.join(answered, (request == F.col(f"answered.{REQUEST}")) & is_close).select(
+        request[REQUEST].alias(REQUEST),
+        called.alias("call_ts"),
         "status_code",
         F.coalesce("success", F.lit(False)).alias("success"),
         service_overhead(),
     )
-    return checkpointed(pairs, out_dir, "append", trigger).start(f"{out_dir}/pairs", "parquet")
+    with state_off_heap(calls.sparkSession):
+        return checkpointed(pairs, out_dir, "append", trigger).start(f"{out_dir}/pairs", "parquet")
 
 
 def read_pairs(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.fields import APPLICANT
 from riskloom.operators.loan_features import history_features
+from riskloom.session import STATE_STORE_SETTING
 from riskloom.sources.schemas import API_CALLS, LOAN_TABLES, PREDICTION_LOG, SCORE_REQUESTS
 from riskloom.streaming import label_drift, pairing, repayments, routes, scoring
 from riskloom.streaming.io import read_stream
@@ -147,3 +148,27 @@ def test_either_side_can_wait_for_its_partner(spark, inbox, run, out_dir, max_la
     run(pairing.start_pairing, calls.stream, log.stream, max_lateness=max_lateness, replay=True)
     pairs = pairing.read_pairs(spark, out_dir).select("request_id", "success", "overhead_ms")
     assert sorted(pairs.collect()) == [("answer first", False, 6.0), ("call first", False, 6.0)]
+
+
+@pytest.fixture
+def no_chosen_state_store(spark):
+    chosen = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.unset(STATE_STORE_SETTING)
+    yield
+    spark.conf.set(STATE_STORE_SETTING, chosen)
+
+
+@pytest.mark.usefixtures("no_chosen_state_store")
+def test_pairing_runs_no_python_per_request_and_keeps_its_state_off_the_heap(spark, inbox, out_dir):
+    noon = "2026-03-02T12:00:00Z"
+    calls, log = inbox("calls", API_CALLS), inbox("log", PREDICTION_LOG)
+    calls.deliver(*[call("a", noon), call(None, noon)] * 50)
+    log.deliver(*[{"request_id": "a", "ts": noon}, {"ts": noon}] * 50)
+    query = pairing.start_pairing(calls.stream, log.stream, out_dir, trigger={"availableNow": True})
+    query.awaitTermination()
+    states = query.lastProgress.stateOperators
+    assert {state.operatorName for state in states} == {"dedupe", "symmetricHashJoin"}
+    assert all("rocksdbPutCount" in state.customMetrics for state in states)
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    pairs = pairing.read_pairs(spark, out_dir).orderBy("request_id").collect()
+    assert [row.request_id for row in pairs] == [None, "a"]
