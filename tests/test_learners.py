@@ -226,6 +226,52 @@ def test_failed_tasks_and_lost_caches_do_not_change_a_boosted_model(
     assert fit_boosted(rows, fits, counts, shards=2) == undisturbed
 
 
+def test_only_one_of_two_sibling_leaves_is_summed(rows, is_train, monkeypatch):
+    passes, run_pass = [], boosting._run_pass
+
+    def record(*arguments):
+        passes.append(run_pass(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(boosting, "_run_pass", record)
+    fits = [Fit(replace(QUICK, rounds=1, max_depth=3, column_fraction=1.0), FIELDS, is_train)]
+    fit_boosted(rows, fits, count_classes(rows, [is_train]), shards=2)
+    assert list(map(len, passes)) == [1, 1, 2]
+    assert {len(sums) for found in passes for sums in found.values()} == {3 * 127 + 2 * 2}
+
+
+def test_refreshed_and_lost_margins_do_not_change_a_boosted_model(rows, is_train, monkeypatch):
+    fits, counts = [Fit(QUICK, FIELDS, is_train)], count_classes(rows, [is_train])
+    in_one_block, backlog, run_pass = fit_boosted(rows, fits, counts), [], boosting._run_pass
+
+    def run_without_cache(blocks, n_parts, requests):
+        backlog.append(len(requests[0]["recent_trees"]))
+        return run_pass(blocks.unpersist(blocking=True), n_parts, requests)
+
+    monkeypatch.setattr(boosting, "_PASSES_PER_REFRESH", 5)
+    monkeypatch.setattr(boosting, "_run_pass", run_without_cache)
+    assert fit_boosted(rows, fits, counts, shards=2) == in_one_block
+    assert max(backlog) <= 2
+
+
+def test_a_long_fit_takes_over_the_tasks_of_those_that_have_ended(rows, is_train, monkeypatch):
+    layouts, grow_trees = [], boosting._grow_trees
+
+    def record(stored, n_parts, fits):
+        layouts.append(stored.groupBy(F.spark_partition_id()).agg(F.collect_set("fit")).collect())
+        assert len(layouts[-1]) == stored.rdd.getNumPartitions()
+        return grow_trees(stored, n_parts, fits)
+
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_grow_trees", record)
+    fits = [Fit(replace(QUICK, rounds=n, max_depth=1), FIELDS, is_train) for n in (2, 4)]
+    shards = max(rows.sparkSession.sparkContext.defaultParallelism, 2)
+    fit_boosted(rows, fits, count_classes(rows, [is_train] * 2), shards)
+    shared, alone = ([of_task for _, of_task in layout] for layout in layouts)
+    assert sum(len(of_task) > 1 for of_task in shared) <= 1
+    assert alone == [[1]] * shards
+
+
 def test_the_scorecard_reaches_the_penalised_optimum(rows, planted):
     learner = learner_for("logistic", tolerance=1e-14, flag_missing=False, inverse_penalty=0.01)
     scorecard = fit_model(rows, learner, FIELDS[:3], F.lit(True))
