@@ -92,6 +92,9 @@ def fit_forest(
 
     MLlib draws each tree's rows by position, so partitions and order follow from the rows alone.
     A retried task or a larger cluster then grows the same forest.
+
+    Rows are routed from the roots in every pass. Caching each row's node in each tree instead
+    would nearly triple what a task reads.
     """
     tasks = max(_MIN_TASKS, (counts.negative + counts.positive) // _ROWS_PER_TASK)
     ordered = train.repartition(tasks, APPLICANT).sortWithinPartitions(APPLICANT)
@@ -111,6 +114,5 @@ def fit_forest(
         featureSubsetStrategy=settings.fields_per_split,
         subsamplingRate=settings.row_fraction,
         seed=settings.seed,
-        cacheNodeIds=True,
     ).fit(examples)
     return ForestModel(tuple(fields), forest.setPredictionCol("").setRawPredictionCol(""))

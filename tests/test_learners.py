@@ -272,6 +272,10 @@ def test_a_long_fit_takes_over_the_tasks_of_those_that_have_ended(rows, is_train
     assert alone == [[1]] * shards
 
 
+def test_a_forest_keeps_no_node_per_row_and_tree(models):
+    assert not models["forest"].forest.getCacheNodeIds()
+
+
 def test_the_scorecard_reaches_the_penalised_optimum(rows, planted):
     learner = learner_for("logistic", tolerance=1e-14, flag_missing=False, inverse_penalty=0.01)
     scorecard = fit_model(rows, learner, FIELDS[:3], F.lit(True))
