@@ -7,7 +7,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT
-from riskloom.kernels.gradients import best_split
+from riskloom.kernels.gradients import best_split, leaf_histograms
+from riskloom.kernels.sparse_bins import compress, readable
 from riskloom.kernels.trees import LEAF, leaf_sums, reached_leaves
 from riskloom.models import boosting
 from riskloom.models.base import BALANCED, ClassCounts, Fit, count_classes
@@ -304,3 +305,28 @@ def test_unknown_families_and_parameters_are_refused():
         learner_for("random_forest", learning_rate=0.1)
     with pytest.raises(ValueError, match="bins"):
         learner_for("boosted", max_bins=1000)
+
+
+@pytest.mark.parametrize("n_leaves", [1, 3])
+def test_usual_bins_are_not_stored_and_yet_summed_exactly(n_leaves):
+    random, size = np.random.default_rng(11), 1001
+    has_history = random.random((3, size)) < [[0.0], [0.1], [0.3]]
+    bins = np.where(has_history[np.arange(100) % 3], random.integers(0, 9, (100, size)), 4)
+    kept = compress(bins.astype(np.uint8))
+    assert sum(part.nbytes for part in kept) < bins.size / 3
+    sparse = readable(size, *kept)
+    np.testing.assert_array_equal([sparse[field] for field in range(100)], bins)
+
+    fields, drawn = np.arange(1, 100, 2), np.flatnonzero(random.random(size) < 0.7)
+    slopes = random.integers(-9, 9, len(drawn)) + 1j * random.integers(1, 9, len(drawn))
+    summed = random.integers(0, n_leaves, len(drawn)), slopes, n_leaves, np.full(50, 9)
+    expected = leaf_histograms(bins[np.ix_(fields, drawn)], *summed)
+    np.testing.assert_array_equal(sparse.histograms(fields, drawn, *summed), expected)
+
+
+def test_many_blank_fields_do_not_change_a_boosted_model(rows, is_train):
+    blanks = {f"blank{n}": F.lit(0.0) for n in range(70)}
+    learner, counts = replace(QUICK, column_fraction=1.0), count_classes(rows, [is_train] * 2)
+    fits = [Fit(learner, FIELDS, is_train), Fit(learner, (*FIELDS, *blanks), is_train)]
+    narrow, wide = fit_boosted(rows.withColumns(blanks), fits, counts, shards=2)
+    assert wide.trees == narrow.trees
