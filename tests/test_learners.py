@@ -330,3 +330,11 @@ def test_many_blank_fields_do_not_change_a_boosted_model(rows, is_train):
     fits = [Fit(learner, FIELDS, is_train), Fit(learner, (*FIELDS, *blanks), is_train)]
     narrow, wide = fit_boosted(rows.withColumns(blanks), fits, counts, shards=2)
     assert wide.trees == narrow.trees
+
+
+@pytest.mark.parametrize("cores", [6, 8, 12])
+def test_large_fits_fill_every_wave_of_tasks(is_train, cores):
+    fits = [Fit(QUICK, [f"field{n}" for n in range(600)], is_train)] * 15
+    shards = boosting._count_shards(fits, [ClassCounts(120_000, 14_000)] * 15, cores)
+    assert shards % cores == 0
+    assert 15 * 134_000 * 600 / shards <= boosting.MAX_SHARD_BYTES
