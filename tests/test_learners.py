@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskloom.fields import APPLICANT
+from riskloom.kernels.blocks import CHUNK_BYTES, from_chunks, in_chunks
 from riskloom.kernels.gradients import best_split, leaf_histograms
 from riskloom.kernels.sparse_bins import compress, readable
 from riskloom.kernels.trees import LEAF, leaf_sums, reached_leaves
@@ -338,3 +339,12 @@ def test_large_fits_fill_every_wave_of_tasks(is_train, cores):
     shards = boosting._count_shards(fits, [ClassCounts(120_000, 14_000)] * 15, cores)
     assert shards % cores == 0
     assert 15 * 134_000 * 600 / shards <= boosting.MAX_SHARD_BYTES
+
+
+def test_blocks_travel_in_small_chunks_and_come_back_whole():
+    random, sizes = np.random.default_rng(12), [5, 3 * CHUNK_BYTES + 1, 0, CHUNK_BYTES]
+    blocks = [(n, random.integers(0, 256, size, np.uint8), [0.5]) for n, size in enumerate(sizes)]
+    chunks = list(in_chunks(blocks))
+    assert max(map(len, chunks)) == CHUNK_BYTES
+    for block, restored in zip(blocks, from_chunks(chunks), strict=True):
+        np.testing.assert_equal(restored, block)
