@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.fields import TARGET
+from riskloom.frames import broadcast_if_small
 from riskloom.functions.names import double_array
-from riskloom.functions.numeric import nan_to_null
 from riskloom.kernels.blocks import (
     BLOCK,
     PIECE,
@@ -45,11 +45,12 @@ from riskloom.kernels.blocks import (
     sum_blocks,
     unpack,
 )
+from riskloom.kernels.edges import MERGED_TALLY, TALLY, choose_edges, merge_tallies, tally
 from riskloom.kernels.growth import FitProgress, advance_all, finish_single_blocks
+from riskloom.kernels.trees import field_matrix
 from riskloom.models.base import ClassCounts, Fit
 from riskloom.models.ensemble import TreeEnsemble
 from riskloom.models.tree_growth import Boosting, start_fit, to_model
-from riskloom.operators.ordering import running_totals
 from riskloom.operators.sampling import ticket, uniform
 from riskloom.sources.workspace import materialize
 
@@ -59,34 +60,41 @@ MAX_SHARD_BYTES = 128 << 20
 
 _BYTES_PER_ROW = 21
 _BYTES_PER_BIN = 16
+_SLICE_ROWS = 500_000
+_DRAWS_PER_SLICE = 16
 _MAX_PARTIAL_BYTES = 64 << 20
 _MERGE_FAN_IN = 64
 _PASSES_PER_REFRESH = 24
 _PASSES_PER_CHECKPOINT = 96
 
 
+def _slice_bounds(rows: DataFrame, fields: Sequence[str]) -> np.ndarray:
+    """Where to cut each field's values into slices of a bounded size, to share out the work."""
+    if rows.count() <= _SLICE_ROWS:
+        return np.zeros((len(fields), 0))
+    drawn = rows.sample(_DRAWS_PER_SLICE / _SLICE_ROWS, seed=0).select(double_array(fields))
+    values = field_matrix(drawn.toArrow()[0].combine_chunks(), len(fields))
+    return np.sort(values)[:, _DRAWS_PER_SLICE::_DRAWS_PER_SLICE]
+
+
 def bin_edges(
     rows: DataFrame, fields: Sequence[str], binnings: Sequence[tuple[Column, int]]
 ) -> list[dict[str, np.ndarray]]:
     """For each subset of the rows and its number of bins, the upper ends of every field's bins.
 
-    Bins are equally filled by the subset's own rows, and the last one has no end.
+    Bins are equally filled by the subset's own rows, and the last one has no end. Every value is
+    counted where it is read, and the counts are merged per field and slice of its values.
     """
-    cells = rows.select(
-        *[subset.alias(f"in{i}") for i, (subset, _) in enumerate(binnings)],
-        F.posexplode(double_array(fields)).alias("field", "value"),
-    ).where(nan_to_null("value").isNotNull())
-    counts = cells.groupBy("field", "value").agg(
-        *[F.count_if(f"in{i}").alias(f"n{i}") for i in range(len(binnings))],
-        *[F.least(F.count_if(f"in{i}"), F.lit(1)).alias(f"kinds{i}") for i in range(len(binnings))],
-    )
-    is_edge = [
-        f"IF(n{i} > 0 AND running_n{i} < total_n{i} AND (total_kinds{i} <= {bins} OR "
-        f"running_n{i} * {bins} % total_n{i} < n{i} * {bins}), {i}, NULL)"
-        for i, (_, bins) in enumerate(binnings)
-    ]
-    ranked = running_totals(counts, ["field"], ["value"], counts.columns[2:])
-    found = ranked.selectExpr(f"explode(array({', '.join(is_edge)}))", "field", "value").dropna()
+    flags = [subset.eqNullSafe(True).alias(f"in{i}") for i, (subset, _) in enumerate(binnings)]
+    count_values = partial(tally, bounds=_slice_bounds(rows, fields))
+    flagged = rows.select(double_array(fields).alias("vector"), *flags)
+    tallies = flagged.mapInArrow(count_values, TALLY)
+    by_slice = tallies.groupBy("field", "slice")
+    merged = materialize(by_slice.applyInArrow(merge_tallies, MERGED_TALLY))
+    slices = F.collect_list(F.struct("slice", "n_rows", "n_kinds")).alias("slices")
+    placed = merged.join(broadcast_if_small(merged.groupBy("field").agg(slices)), "field")
+    choose = partial(choose_edges, n_bins=[bins for _, bins in binnings])
+    found = placed.mapInArrow(choose, "binning bigint, field bigint, value double")
     edges = defaultdict(list)
     for binning, field, value in zip(*found.toArrow().to_pydict().values()):
         edges[binning, fields[field]].append(value)

@@ -348,3 +348,15 @@ def test_blocks_travel_in_small_chunks_and_come_back_whole():
     assert max(map(len, chunks)) == CHUNK_BYTES
     for block, restored in zip(blocks, from_chunks(chunks), strict=True):
         np.testing.assert_equal(restored, block)
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_slicing_a_fields_values_does_not_move_its_bin_edges(frame, monkeypatch):
+    odd = [-0.0, 0.0, float("nan"), None, float("inf"), -float("inf")]
+    table = frame([(float(i), odd[i % 6]) for i in range(1000)], "even double, odd double")
+    monkeypatch.setattr(boosting, "_SLICE_ROWS", 100)
+    assert boosting._slice_bounds(table, table.columns).shape[1] > 4
+    late = F.when(F.col("even") >= 800, True)
+    found = bin_edges(table, table.columns, [(F.lit(True), 4), (late, 2), (F.lit(False), 2)])
+    edges = [[of_field.tolist() for of_field in binning.values()] for binning in found]
+    assert edges == [[[249, 499, 749], [-np.inf, 0]], [[899], [0]], [[], []]]
