@@ -10,6 +10,7 @@ from riskloom.operators.profiling import (
     column_profile,
     density_curves,
     outlier_rows,
+    value_ranges,
 )
 from riskloom.plans import quality
 from riskloom.sources.schemas import LOAN_TABLES
@@ -97,3 +98,14 @@ def test_equal_values_get_equal_shares_across_slices(frame):
     assert len(shares) == 201
     expected = {("x", 0.5, 0.0), ("x", 2.0, 0.75), ("x", 3.0, 1.0), ("y", 1.0, None)}
     assert {row[1:] for row in shares} == expected
+
+
+def test_ranges_of_a_wide_table_are_aggregated_within_its_scans(spark, out_dir):
+    values = [f"double(id + {n}) AS c{n}" for n in range(120)]
+    spark.range(3).selectExpr(*values, "double('nan') AS blank").write.parquet(out_dir)
+    wide = spark.read.parquet(out_dir)
+    ranges = value_ranges(wide, wide.columns)
+    expected = {(f"c{n}", 3, n, n + 2, n + 1) for n in range(120)}
+    assert set(ranges.collect()) == expected | {("blank", 0, None, None, None)}
+    plan = ranges._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count(") Generate ") == plan.count("Generate ") > 0
