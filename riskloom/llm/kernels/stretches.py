@@ -38,7 +38,8 @@ def _in_portions(batches: Batches, limit: int = _TOKENS_AT_ONCE) -> Iterator[pa.
 def cut_regions(batches: Batches, rule: PassageRule) -> Iterator[pa.RecordBatch]:
     """One row per region, with the ``starts`` of those stretches that may have an earlier source.
 
-    ``leanest`` has, per shingle, the fewest distinct shingles of a stretch that holds it.
+    ``leanest`` has, per shingle, the fewest distinct shingles of a stretch that holds it, and
+    ``widths`` those of the stretch that begins with it.
     """
     span = rule.span
     for batch in small_batches(batches):
@@ -57,14 +58,15 @@ def cut_regions(batches: Batches, rule: PassageRule) -> Iterator[pa.RecordBatch]
         tokens = tokens[ranges(begins, sizes)]
         is_start = ranges(0, sizes) < np.repeat(n_starts, sizes)
         widths = np.where(is_start, distinct_counts(tokens, span), span).astype(np.int32)
-        widths = np.pad(widths, (span - 1, 0), constant_values=span)
+        padded = np.pad(widths, (span - 1, 0), constant_values=span)
         region = np.searchsorted(begins, ranges(bases[asking] + low, n_asked), "right") - 1
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(row),
                 "first": first,
                 "tokens": to_lists(tokens.view(np.int64), sizes),
-                "leanest": to_lists(sliding_window_view(widths, span).min(axis=1), sizes),
+                "leanest": to_lists(sliding_window_view(padded, span).min(axis=1), sizes),
+                "widths": to_lists(widths, sizes),
                 "starts": to_lists(ranges(low, n_asked), np.bincount(region, minlength=len(row))),
             }
         )
@@ -100,7 +102,8 @@ def choose_probes(batches: Batches, rule: PassageRule) -> Iterator[pa.RecordBatc
     """Add to each piece the ``probes``: shingles of which any source of a stretch must hold one.
 
     ``known`` lists the piece's shingles that an earlier document holds. A stretch with too few of
-    them has no source, so it gets no probe and is left out of ``starts``.
+    them has no source, so it gets no probe and is left out of ``starts``. A probe's ``limits`` have
+    the widest source of each of its stretches, which begins ``lead`` shingles before it.
     """
     limit = _TOKENS_AT_ONCE // rule.span
     for batch in _in_portions(batches, limit):
@@ -118,6 +121,7 @@ def choose_probes(batches: Batches, rule: PassageRule) -> Iterator[pa.RecordBatc
         found = np.concatenate([_prefixes(part, rank, leanest, rule) for part in parts], axis=1)
         stretch, place, widest = found[:, np.argsort(found[1], kind="stable")]
         heads, lengths = runs(place)
+        limits = pa.StructArray.from_arrays([place - stretch, widest], ["lead", "widest"])
         place, hopeful = place[heads], np.unique(stretch)
         fields = {
             "token": tokens[place],
@@ -126,6 +130,7 @@ def choose_probes(batches: Batches, rule: PassageRule) -> Iterator[pa.RecordBatc
             "high": position[stretch[heads + lengths - 1]],
             "widest": np.maximum.reduceat(widest, heads),
             "n_holders": n_holders[place],
+            "limits": to_lists(limits, lengths),
         }
         probes = pa.StructArray.from_arrays(list(fields.values()), list(fields))
         n_starts, n_probes = (np.bincount(row[x], minlength=len(batch)) for x in (hopeful, place))

@@ -9,7 +9,7 @@ its borders cost all their pairs.
 from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.bloom import BloomFilter
@@ -20,10 +20,11 @@ from riskloom.llm.text_functions import over_batches
 
 TURN_GROWTH = 16
 _PIECES = "doc_id bigint, first bigint, tokens array<bigint>"
-_REGIONS = f"{_PIECES}, leanest array<int>, starts array<bigint>"
+_REGIONS = f"{_PIECES}, leanest array<int>, widths array<int>, starts array<bigint>"
 _PROBED = (
     f"piece bigint, {_PIECES}, starts array<bigint>, probes array<struct<token: bigint, "
-    "position: bigint, low: bigint, high: bigint, widest: bigint, n_holders: bigint>>"
+    "position: bigint, low: bigint, high: bigint, widest: bigint, n_holders: bigint, "
+    "limits: array<struct<lead: bigint, widest: bigint>>>>"
 )
 _MATCHES = (
     "piece bigint, doc_id bigint, source_id bigint, start bigint, source_start bigint, "
@@ -34,7 +35,8 @@ _MATCHES = (
 def _open_pieces(regions: DataFrame, confirmed: DataFrame, rule: PassageRule) -> DataFrame:
     starts = F.sequence("start", F.col("end") - rule.min_words)
     settled = confirmed.groupBy("doc_id").agg(F.flatten(F.collect_list(starts)).alias("settled"))
-    rest = _without_settled(regions.drop("leanest").where("size(starts) > 0"), settled, "doc_id")
+    asking = regions.drop("leanest", "widths").where("size(starts) > 0")
+    rest = _without_settled(asking, settled, "doc_id")
     pieces = over_batches(rest, partial(cut_pieces, rule=rule), _PIECES)
     return pieces.withColumn("piece", F.xxhash64("doc_id", "first", "tokens"))
 
@@ -52,24 +54,52 @@ def _distinct_sources(regions: DataFrame) -> DataFrame:
         earliest.alias("earliest"),
         F.first("tokens").alias("theirs"),
         F.first("leanest").alias("leanest"),
+        F.first("widths").alias("widths"),
     )
-    return sources.select("region", "earliest.*", "theirs", "leanest")
+    return sources.select("region", "earliest.*", "theirs", "leanest", "widths")
 
 
-def _holders(sources: DataFrame, wanted: DataFrame, stage: Stage) -> DataFrame:
-    """Every place in the sources that holds a wanted ``token``, and a few others."""
+def _holders(sources: DataFrame, wanted: DataFrame, rule: PassageRule, stage: Stage) -> DataFrame:
+    """Every place in the sources that holds a wanted ``token``, and a few others.
+
+    ``widths`` has the number of distinct shingles in the stretch that begins 0, 1, ... shingles
+    before the place. It is null where none of them repeats a shingle.
+    """
+    around = f"slice(widths, greatest(index + 2 - {rule.span}, 1), least(index + 1, {rule.span}))"
     places = sources.select("*", F.posexplode("theirs").alias("index", "token")).selectExpr(
-        "token", "region", "source_id", "begin + index AS place", "leanest[index] AS leanest"
+        "token",
+        "region",
+        "source_id",
+        "begin + index AS place",
+        "leanest[index] AS leanest",
+        f"IF(leanest[index] < {rule.span}, reverse({around}), NULL) AS widths",
     )
     return stage(BloomFilter.of_all(wanted, F.col("token"), stage).split(places, F.col("token"))[0])
 
 
+def _meetings(pieces: DataFrame, holders: DataFrame, rule: PassageRule, tried: int) -> DataFrame:
+    """Each probe with the earlier holders that are lean enough to be a source.
+
+    The first turn has few holders per probe. In later ones, the very stretch that lines up with an
+    open one has to be lean enough, and holders are first held against the loosest limits of their
+    token. So those that suit no probe, as at the borders of a common passage, are looked at once.
+    """
+    probes = pieces.select("piece", "doc_id", F.inline("probes"))
+    may_suit = "source_id < doc_id AND leanest <= widest"
+    if not tried:
+        return probes.join(holders, "token").where(may_suit)
+    suits = f"exists(limits, l -> coalesce(get(widths, int(l.lead)), {rule.span}) <= l.widest)"
+    by_lead = probes.select("token", F.inline("limits")).groupBy("token", "lead")
+    by_token = by_lead.agg(F.max("widest").alias("widest")).groupBy("token")
+    loosest = by_token.agg(F.collect_list(F.struct("lead", "widest")).alias("limits"))
+    suitable = holders.join(loosest, "token").where(suits).drop("limits")
+    return probes.join(suitable, "token").where(f"{may_suit} AND {suits}")
+
+
 def _matches(
-    pieces: DataFrame, holders: DataFrame, sources: DataFrame, rule: PassageRule, stage: Stage
+    pieces: DataFrame, met: DataFrame, sources: DataFrame, rule: PassageRule, stage: Stage
 ) -> DataFrame:
-    """Per stretch, the earliest of these holders of its probes that it is a near copy of."""
-    met = pieces.select("piece", "doc_id", F.inline("probes")).join(holders, "token")
-    met = met.where("source_id < doc_id AND leanest <= widest")
+    """Per stretch, the earliest of the holders that it ``met`` and is a near copy of."""
     shift = (F.col("place") - F.col("position")).alias("shift")
     pairs = met.groupBy("piece", "region", shift).agg(
         F.min("low").alias("low"), F.max("high").alias("high")
@@ -78,7 +108,7 @@ def _matches(
     end, length = begin + F.size("theirs") - rule.span, high - low + rule.span
     fitted = (
         stage(pairs)
-        .join(sources.drop("leanest").hint("merge"), "region")
+        .join(sources.drop("leanest", "widths").hint("merge"), "region")
         .withColumns({"low": F.greatest(low, begin), "high": F.least(high, end)})
         .where(low <= high)
         .withColumn("theirs", F.slice("theirs", low - begin + 1, length))
@@ -95,6 +125,19 @@ def _matches(
     return stage(chosen.select("piece", "doc_id", "start", *fields))
 
 
+def _open_probes(tried: int) -> Column:
+    """The probes that have holders left, each with the limits of the open stretches only."""
+
+    def narrowed(probe: Column) -> Column:
+        def is_open(limit: Column) -> Column:
+            return F.array_contains("starts", probe["position"] - limit["lead"])
+
+        return probe.withField("limits", F.filter(probe["limits"], is_open))
+
+    waiting = F.filter("probes", lambda probe: probe["n_holders"] > tried)
+    return F.filter(F.transform(waiting, narrowed), lambda probe: F.size(probe["limits"]) > 0)
+
+
 def further_passages(
     texts: DataFrame, intervals: DataFrame, confirmed: DataFrame, rule: PassageRule, stage: Stage
 ) -> Iterator[DataFrame]:
@@ -111,7 +154,7 @@ def further_passages(
         return
     sources = stage(_distinct_sources(regions))
     wanted = pieces.select("piece", "doc_id", F.posexplode("tokens").alias("index", "token"))
-    holders = _holders(sources, wanted, stage)
+    holders = _holders(sources, wanted, rule, stage)
     census = holders.groupBy("token").agg(
         F.count("*").alias("n_holders"),
         F.min("source_id").alias("earliest"),
@@ -131,10 +174,9 @@ def further_passages(
     tried, reach = 0, 2
     while not pieces.isEmpty():
         in_turn = holders.where(F.col("ticket").between(tried + 1, reach))
-        found = _matches(pieces, in_turn, sources, rule, stage)
+        found = _matches(pieces, _meetings(pieces, in_turn, rule, tried), sources, rule, stage)
         yield found.drop("piece").withColumn("end", F.col("start") + rule.min_words)
         settled = found.groupBy("piece").agg(F.collect_list("start").alias("settled"))
-        is_open = f"p.n_holders > {reach} AND exists(starts, s -> s >= p.low AND s <= p.high)"
         pieces = _without_settled(pieces, settled, "piece")
-        pieces = pieces.withColumn("probes", F.expr(f"filter(probes, p -> {is_open})"))
+        pieces = pieces.withColumn("probes", _open_probes(reach))
         pieces, tried, reach = stage(pieces.where("size(probes) > 0")), reach, reach * TURN_GROWTH

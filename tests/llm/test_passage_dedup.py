@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from riskloom.llm import buckets, passage_dedup
+from riskloom.llm import buckets, passage_dedup, passage_search
 from riskloom.llm.kernels.passages import sliding_jaccard
 from riskloom.llm.kernels.windows import cartesian_nodes, clip_to_overlaps
 from riskloom.llm.passage_dedup import find_repeated_passages, remove_passages
@@ -164,3 +164,20 @@ def test_removal_cuts_the_repeats_and_nothing_else(corpus, passages, covered):
 
 def test_an_empty_table_has_no_passages(corpus):
     assert find_repeated_passages(corpus([])).collect() == []
+
+
+def test_the_borders_of_a_common_passage_do_not_meet_pair_by_pair(corpus, monkeypatch):
+    meetings, n_met, n_docs = passage_search._meetings, [], 200
+
+    def counting(*arguments):
+        met = meetings(*arguments)
+        n_met.append(met.select("piece", "region").distinct().count())
+        return met
+
+    # Made-up texts. In every other one, a repeated word follows the common passage.
+    endings = [f"filler{n} " * 40 if n % 2 else prose(("end", n), 40) for n in range(n_docs)]
+    rows = [(n, f"{prose(('start', n), 40)} {LICENCE} {end}") for n, end in enumerate(endings)]
+    monkeypatch.setattr(passage_search, "_meetings", counting)
+    found = find_repeated_passages(corpus(rows)).where("start_word <= 40 AND end_word >= 90")
+    assert {row.doc_id for row in found.collect()} == set(range(1, n_docs))
+    assert n_met and sum(n_met) < 10 * n_docs
