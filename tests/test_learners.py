@@ -327,7 +327,9 @@ def test_usual_bins_are_not_stored_and_yet_summed_exactly(n_leaves):
 
 def test_many_blank_fields_do_not_change_a_boosted_model(rows, is_train):
     blanks = {f"blank{n}": F.lit(0.0) for n in range(70)}
-    learner, counts = replace(QUICK, column_fraction=1.0), count_classes(rows, [is_train] * 2)
+    # Random draws of rows and of fields both depend on the number of fields.
+    learner = replace(QUICK, row_fraction=1.0, column_fraction=1.0)
+    counts = count_classes(rows, [is_train] * 2)
     fits = [Fit(learner, FIELDS, is_train), Fit(learner, (*FIELDS, *blanks), is_train)]
     narrow, wide = fit_boosted(rows.withColumns(blanks), fits, counts, shards=2)
     assert wide.trees == narrow.trees
