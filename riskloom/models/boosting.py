@@ -19,7 +19,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import starmap
+from itertools import count, starmap
 from operator import add, or_
 
 import numpy as np
@@ -47,6 +47,7 @@ from riskloom.kernels.blocks import (
 )
 from riskloom.kernels.edges import MERGED_TALLY, TALLY, choose_edges, merge_tallies, tally
 from riskloom.kernels.growth import FitProgress, advance_all, finish_single_blocks
+from riskloom.kernels.repeats import repeated
 from riskloom.kernels.trees import field_matrix
 from riskloom.models.base import ClassCounts, Fit
 from riskloom.models.ensemble import TreeEnsemble
@@ -128,7 +129,7 @@ def _count_shards(fits: Sequence[Fit], counts: Sequence[ClassCounts], cores: int
 
     A pass waits for its last task, so shards that outgrow one task come in full waves of the cores.
     """
-    sizes = [count.negative + count.positive for count in counts]
+    sizes = [of_fit.negative + of_fit.positive for of_fit in counts]
     n_bytes = sum(size * (len(fit.fields) + _BYTES_PER_ROW) for size, fit in zip(sizes, fits))
     if n_bytes > MAX_SHARD_BYTES:
         return math.ceil(n_bytes / MAX_SHARD_BYTES / cores) * cores
@@ -152,8 +153,8 @@ def _run_pass(blocks: RDD, n_parts: int, requests: dict) -> dict:
     n_leaves = sum(len(request["leaves"]) for request in requests.values())
     n_bins = sum(len(request["leaves"]) * request["widths"].sum() for request in requests.values())
     few_enough = min(max(_MAX_PARTIAL_BYTES // (n_bins * _BYTES_PER_BIN), 1), _MERGE_FAN_IN)
-    add_up = partial(sum_blocks, requests=requests)
-    sums = blocks.mapPartitions(lambda part: add_up(from_chunks(part)).items())
+    add_up, read = repeated(sum_blocks), repeated(from_chunks)
+    sums = blocks.mapPartitions(lambda part: add_up(read(part), requests=requests).items())
     while n_parts > few_enough:
         n_parts = math.ceil(n_parts / _MERGE_FAN_IN)
         sums = _merged(sums, n_parts, min(n_parts * n_leaves, blocks.getNumPartitions()))
@@ -164,26 +165,38 @@ def _new_trees(fits: Sequence[FitProgress], in_margins: Sequence[int]) -> dict[i
     return {n: fit.finished[in_margins[n] :] for n, fit in enumerate(fits) if not fit.is_done}
 
 
-def _refreshed(blocks: RDD, trees: dict[int, list]) -> RDD:
-    """Cache the blocks anew with these trees in their margins, so that no pass has to add them."""
-    fresh = blocks.mapPartitions(lambda part: in_chunks(add_trees(from_chunks(part), trees)))
-    fresh.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
+def _refreshed(blocks: RDD, trees: dict[int, list], checkpoint: bool) -> RDD:
+    """Cache the blocks anew with these trees in their margins, so that no pass has to add them.
+
+    A checkpoint copies the cached bytes to the shared folder as they are, which ends their lineage.
+    """
+    read, grow, cut = map(repeated, (from_chunks, add_trees, in_chunks))
+    fresh = blocks.mapPartitions(lambda part: cut(grow(read(part), trees)))
+    fresh.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    if checkpoint:
+        fresh.checkpoint()
+    fresh.count()
     blocks.unpersist()
     return fresh
 
 
 def _grow_trees(stored: DataFrame, n_parts: int, fits: Sequence[FitProgress]) -> DataFrame:
-    """Run the next few passes, and return the blocks with the new trees added to their margins."""
+    """Run passes up to the first checkpoint after a fit has ended, or until all have.
+
+    Returns the blocks of the other fits with the new trees added to their margins.
+    """
     in_stored = in_margins = [len(fit.finished) for fit in fits]
+    n_dealt = sum(not fit.is_done for fit in fits)
     blocks = stored.rdd.map(from_row).mapPartitions(in_chunks)
     blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
-        for n_passes in range(_PASSES_PER_CHECKPOINT):
+        for n_passes in count():
             running = [number for number, fit in enumerate(fits) if not fit.is_done]
-            if not running:
+            checkpoint = n_passes % _PASSES_PER_CHECKPOINT == 0
+            if not running or (checkpoint and len(running) < n_dealt):
                 break
-            if n_passes and n_passes % _PASSES_PER_REFRESH == 0:
-                blocks = _refreshed(blocks, _new_trees(fits, in_margins))
+            if n_passes and (checkpoint or n_passes % _PASSES_PER_REFRESH == 0):
+                blocks = _refreshed(blocks, _new_trees(fits, in_margins), checkpoint)
                 in_margins = [len(fit.finished) for fit in fits]
             requests = {number: fits[number].next_request(in_margins[number]) for number in running}
             advance_all(fits, requests, _run_pass(blocks, n_parts, requests))
@@ -199,15 +212,12 @@ def _finish_fits(stored: DataFrame, tasks: int, fits: Sequence[FitProgress]) ->
     The blocks of the running fits fill the tasks evenly and in the order of the fits. So a leaf has
     few partial histograms, and a long fit takes over the cores of those that have ended.
     """
-    n_dealt, n_parts = len(fits), _most_tasks_per_fit(stored)
     while True:
-        grown = _grow_trees(stored, n_parts, fits)
-        if not (n_running := sum(not fit.is_done for fit in fits)):
+        grown = _grow_trees(stored, _most_tasks_per_fit(stored), fits)
+        if all(fit.is_done for fit in fits):
             return
-        stored = materialize(grown)
-        if n_running != n_dealt:
-            stored = materialize(stored.repartitionByRange(tasks, "fit", F.xxhash64("tickets")))
-            n_dealt, n_parts = n_running, _most_tasks_per_fit(stored)
+        dealt = materialize(grown).repartitionByRange(tasks, "fit", F.xxhash64("tickets"))
+        stored = materialize(dealt)
 
 
 def _most_tasks_per_fit(stored: DataFrame) -> int:

@@ -1,3 +1,4 @@
+import gc
 from dataclasses import replace
 
 import numpy as np
@@ -362,3 +363,37 @@ def test_slicing_a_fields_values_does_not_move_its_bin_edges(frame, monkeypatch)
     found = bin_edges(table, table.columns, [(F.lit(True), 4), (late, 2), (F.lit(False), 2)])
     edges = [[of_field.tolist() for of_field in binning.values()] for binning in found]
     assert edges == [[[249, 499, 749], [-np.inf, 0]], [[899], [0]], [[], []]]
+
+
+def test_passes_pickle_their_code_once_and_leave_workers_little_to_collect(
+    rows, is_train, monkeypatch
+):
+    pickled, sum_blocks = [], boosting.sum_blocks
+
+    class Witness:
+        def __reduce__(self):
+            pickled.append(self)
+            return int, ()
+
+    def watched(blocks, requests, witness=Witness()):
+        assert gc.get_freeze_count() > len(gc.get_objects())
+        return sum_blocks(blocks, requests)
+
+    monkeypatch.setattr(boosting, "sum_blocks", watched)
+    fits = [Fit(replace(QUICK, rounds=2), FIELDS, is_train)]
+    fit_boosted(rows, fits, count_classes(rows, [is_train]), shards=2)
+    assert len(pickled) == 1
+
+
+def test_checkpoints_end_the_lineage_without_converting_the_blocks(rows, is_train, monkeypatch):
+    fits = [Fit(replace(QUICK, rounds=6, max_depth=1), FIELDS, is_train)]
+    counts, checkpointed, run_pass = count_classes(rows, [is_train]), [], boosting._run_pass
+
+    def run_without_cache(blocks, n_parts, requests):
+        checkpointed.append(blocks.isCheckpointed())
+        return run_pass(blocks.unpersist(blocking=True), n_parts, requests)
+
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_run_pass", run_without_cache)
+    assert fit_boosted(rows, fits, counts, shards=2) == fit_boosted(rows, fits, counts)
+    assert checkpointed == [False] * 2 + [True] * 4
