@@ -3,8 +3,15 @@
 A *block* is one Spark row that holds many training rows of one fit as packed arrays. A negative
 weight marks a row that is held out for early stopping. Blocks are put together from *pieces*: the
 binned rows that one batch has for one fit and shard.
+
+Every pass reads every block, so blocks are kept small. They list their few distinct pairs of label
+and weight once, and a row's *kind* is its position in that list. A fit that draws all rows for
+every tree keeps no tickets.
 """
 
+import pickle
+import struct
+
 import numpy as np
 import pyarrow as pa
 
@@ -16,18 +23,20 @@ from riskloom.kernels.gradients import (
     log_loss,
 )
 from riskloom.kernels.sparse_bins import compress, readable
-from riskloom.kernels.trees import field_matrix, leaf_sums, reached_leaves
+from riskloom.kernels.trees import field_matrix, leaf_marks, leaf_sums
 
 BLOCK_ROWS = 65_536
-CHUNK_BYTES = 256 << 10
+CHUNK_BYTES = 64 << 10
+
+_SIZES = "<2q"
 
-_BY_ROW = {"tickets": "u8", "labels": "u1", "weights": "f4"}
+_ROWS = {"tickets": "u8", "kinds": "u1", "labels": "f8", "weights": "f8"}
 _BINS = {"places": "i4", "usual": "u1", "masks": "u1", "bins": "u1"}
-_ARRAYS = {**_BY_ROW, **_BINS, "margins": "f8"}
+_ARRAYS = {**_ROWS, **_BINS, "margins": "f8"}
 
 BLOCK = pa.schema([("fit", pa.int32()), *[(name, pa.binary()) for name in _ARRAYS]])
 
-_PIECE_ARRAYS = {**_BY_ROW, "bins": "u1"}
+_PIECE_ARRAYS = {"tickets": "u8", "labels": "u1", "weights": "f4", "bins": "u1"}
 
 PIECE = pa.schema(
     [("fit", pa.int32()), ("shard", pa.int32()), *[(name, pa.binary()) for name in _PIECE_ARRAYS]]
@@ -60,23 +69,42 @@ def unpack(batches):
 
 
 def in_chunks(blocks):
-    """Each block without its bins, and then its bins in chunks that fit a processor's cache."""
+    """The blocks as one stream of equal chunks, which fit a processor's cache.
+
+    They have the size of Spark's I/O buffer. After uneven ones, a task often waits for the last.
+    """
+    rest = b""
     for *head, bins, margins in blocks:
-        yield head, len(bins), margins
-        for start in range(0, len(bins), CHUNK_BYTES):
-            yield bins[start : start + CHUNK_BYTES].tobytes()
+        others = pickle.dumps((head, margins), pickle.HIGHEST_PROTOCOL)
+        stream = b"".join([rest, struct.pack(_SIZES, len(others), len(bins)), others, bins])
+        end = len(stream) - len(stream) % CHUNK_BYTES
+        yield from (stream[start : start + CHUNK_BYTES] for start in range(0, end, CHUNK_BYTES))
+        rest = stream[end:]
+    if rest:
+        yield rest
 
 
 def from_chunks(chunks):
     """The blocks behind :func:`in_chunks`. Their bins share a buffer, so use one at a time."""
-    chunks, buffer = iter(chunks), np.empty(0, np.uint8)
-    for head, size, margins in chunks:
+    chunks = map(memoryview, chunks)
+    buffer = rest = memoryview(b"")
+
+    def read(size: int) -> memoryview:
+        nonlocal buffer, rest
         if size > len(buffer):
-            buffer = np.empty(2 * size, np.uint8)
-        bins = buffer[:size]
-        for start in range(0, size, CHUNK_BYTES):
-            bins[start : start + CHUNK_BYTES] = np.frombuffer(next(chunks), np.uint8)
-        yield *head, bins, margins
+            buffer = memoryview(np.empty(2 * size, np.uint8))
+        done = 0
+        while done < size:
+            rest = rest or next(chunks)
+            part, rest = rest[: size - done], rest[size - done :]
+            buffer[done : done + len(part)] = part
+            done += len(part)
+        return buffer[:size]
+
+    while rest := rest or next(chunks, None):
+        n_others, n_bins = struct.unpack(_SIZES, read(struct.calcsize(_SIZES)))
+        head, margins = pickle.loads(read(n_others))
+        yield *head, np.frombuffer(read(n_bins), np.uint8), margins
 
 
 def cut_pieces(batches, n_fields: int, layouts, shards: int):
@@ -101,7 +129,7 @@ def cut_pieces(batches, n_fields: int, layouts, shards: int):
             yield pa.record_batch(pieces, PIECE)
 
 
-def pack(batches, apart, prior_margins):
+def pack(batches, apart, prior_margins, row_fractions):
     """Join neighbouring pieces into blocks, unless they differ in a column named in ``apart``."""
     waiting, n_waiting = [], 0
 
@@ -110,8 +138,10 @@ def pack(batches, apart, prior_margins):
         return np.hstack([part.reshape(-1, n_rows) for part, n_rows in parts])
 
     def block() -> pa.RecordBatch:
-        fit, (*by_row, bins) = waiting[0]["fit"], map(joined, _PIECE_ARRAYS)
-        return as_batch(fit, *by_row, *compress(bins), np.full(n_waiting, prior_margins[fit]))
+        fit, (tickets, labels, weights, bins) = waiting[0]["fit"], map(joined, _PIECE_ARRAYS)
+        pairs, kinds = np.unique(labels + 1j * weights, return_inverse=True)
+        rows = tickets if row_fractions[fit] < 1 else tickets[:0], kinds, pairs.real, pairs.imag
+        return as_batch(fit, *rows, *compress(bins), np.full(n_waiting, prior_margins[fit]))
 
     for piece in _rows_of(batches):
         n_rows = len(piece["labels"])
@@ -129,33 +159,47 @@ def add_trees(blocks, trees_by_fit):
     """The blocks of the given fits, with further trees added to their margins."""
     for fit, *arrays, margins in blocks:
         if fit in trees_by_fit:
-            bins = readable(len(margins), *arrays[len(_BY_ROW) :])
+            bins = readable(len(margins), *arrays[len(_ROWS) :])
             yield fit, *arrays, leaf_sums(trees_by_fit[fit], bins, bin_goes_left, margins)
 
 
-def _sum_block(request: dict, tickets, labels, weights, *arrays):
+def _gather(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The values of rows that are known to exist. Wrapping is twice as fast as checking that."""
+    return values.take(rows, axis=-1, mode="wrap")
+
+
+def _sum_block(request: dict, tickets, kinds, labels, weights, *arrays):
     """Each requested leaf with its sums. Rows of other leaves cost nothing but their routing."""
-    bins, margins = readable(len(tickets), *arrays[:-1]), arrays[-1]
+    bins, margins = readable(len(kinds), *arrays[:-1]), arrays[-1]
     is_plain, recent = isinstance(bins, np.ndarray), request["recent_trees"]
 
+    def labels_and_weights(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own_kinds = _gather(kinds, rows).astype(np.intp)
+        return _gather(labels, own_kinds), _gather(np.abs(weights), own_kinds)
+
     def up_to_date(rows: np.ndarray) -> tuple[np.ndarray | None, np.ndarray]:
         if not is_plain:
             return None, leaf_sums(recent, bins, bin_goes_left, margins)[rows]
-        own_bins = bins.take(rows, axis=1)
-        return own_bins, leaf_sums(recent, own_bins, bin_goes_left, margins[rows])
+        own_bins = _gather(bins, rows)
+        return own_bins, leaf_sums(recent, own_bins, bin_goes_left, _gather(margins, rows))
 
     tree, leaves = request["tree"], request["leaves"]
-    if len(tree) == 1 and len(held := np.flatnonzero(weights < 0)):
-        yield HELD_OUT, log_loss(up_to_date(held)[1], labels[held], -weights[held])
+    is_held = np.zeros(len(kinds), bool)
+    for kind in np.flatnonzero(weights < 0).tolist():
+        is_held |= kinds == kind
+    if len(tree) == 1 and len(held := np.flatnonzero(is_held)):
+        yield HELD_OUT, log_loss(up_to_date(held)[1], *labels_and_weights(held))
 
-    slot_of_node = np.full(len(tree), -1)
+    slot_of_node = np.full(len(tree), -1, np.min_scalar_type(-len(tree)))
     slot_of_node[leaves] = range(len(leaves))
-    slots = slot_of_node[reached_leaves(tree, bins, bin_goes_left)]
-    drawn = tickets * np.uint64(request["shuffler"]) <= np.uint64(request["last_ticket"])
-    rows = np.flatnonzero(drawn & (weights > 0) & (slots >= 0))
+    slots = leaf_marks(tree, bins, bin_goes_left, slot_of_node)
+    is_summed = ~is_held & (slots >= 0)
+    if len(tickets):
+        is_summed &= tickets * np.uint64(request["shuffler"]) <= np.uint64(request["last_ticket"])
+    rows = np.flatnonzero(is_summed)
     own_bins, own_margins = up_to_date(rows)
-    slopes = derivatives(own_margins, labels[rows], weights[rows])
-    summed = slots[rows], slopes, len(leaves), request["widths"]
+    slopes = derivatives(own_margins, *labels_and_weights(rows))
+    summed = _gather(slots, rows).astype(np.intp), slopes, len(leaves), request["widths"]
     if is_plain:
         found = leaf_histograms([own_bins[field] for field in request["fields"]], *summed)
     else:

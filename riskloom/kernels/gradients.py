@@ -26,7 +26,11 @@ def bin_goes_left(bins: np.ndarray, last_bin: int, missing_left: bool) -> np.nda
 
 
 def _on_grid(values: np.ndarray) -> np.ndarray:
-    return np.rint(values / _GRADIENT_UNIT) * _GRADIENT_UNIT
+    """Round the values in place."""
+    values *= 1 / _GRADIENT_UNIT
+    np.rint(values, out=values)
+    values *= _GRADIENT_UNIT
+    return values
 
 
 def log_loss(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> float:
@@ -36,9 +40,10 @@ def log_loss(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> fl
 
 def derivatives(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The gradient and the positive hessian of each row's weighted logistic loss."""
-    chance = 0.5 + 0.5 * np.tanh(margins / 2)
-    hessian = _on_grid(weights * chance * (1 - chance)) + _GRADIENT_UNIT
-    return _on_grid(weights * (chance - labels)) + 1j * hessian
+    chance, slopes = 0.5 + 0.5 * np.tanh(margins * 0.5), np.empty(len(margins), complex)
+    slopes.real = _on_grid(weights * (chance - labels))
+    slopes.imag = _on_grid(weights * chance * (1 - chance)) + _GRADIENT_UNIT
+    return slopes
 
 
 def add_slopes(sums: np.ndarray, starts: np.ndarray, columns, offsets, slopes: np.ndarray) -> None:

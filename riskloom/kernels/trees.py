@@ -35,24 +35,30 @@ def value_goes_left(values: np.ndarray, threshold: float, missing_left: bool) ->
     return ~(values > threshold) if missing_left else values <= threshold
 
 
-def reached_leaves(tree, matrix: np.ndarray, goes_left=value_goes_left) -> np.ndarray:
-    """The leaf at which each row ends. Choosing by arithmetic keeps the work free of branches."""
-    number = np.int8 if len(tree) <= 128 else np.int32
+def leaf_marks(tree, matrix: np.ndarray, goes_left, marks: np.ndarray) -> np.ndarray:
+    """The mark of each row's leaf. Choosing by arithmetic keeps the work free of branches."""
 
     def descend(node: int):
         field, threshold, missing_left, left, right = tree[node][:5]
         if field == LEAF:
-            return number(node)
+            return marks[node]
         on_left, on_right = descend(left), descend(right)
         is_left = goes_left(matrix[field], threshold, missing_left).view(np.int8)
         return on_right + is_left * (on_left - on_right)
 
-    return np.full(matrix.shape[1], descend(0), np.intp)
+    return np.full(matrix.shape[1], descend(0), marks.dtype)
+
+
+def reached_leaves(tree, matrix: np.ndarray, goes_left=value_goes_left) -> np.ndarray:
+    """The leaf at which each row ends."""
+    numbers = np.arange(len(tree), dtype=np.int8 if len(tree) <= 128 else np.int32)
+    return leaf_marks(tree, matrix, goes_left, numbers).astype(np.intp)
 
 
 def leaf_sums(trees, matrix: np.ndarray, goes_left=value_goes_left, start=0.0) -> np.ndarray:
     """Each row's leaf values, added to ``start`` in tree order."""
     sums = np.full(matrix.shape[1], start)
     for tree in trees:
-        sums += np.array([node[5] for node in tree])[reached_leaves(tree, matrix, goes_left)]
+        values = np.array([node[5] for node in tree])
+        sums += values.take(reached_leaves(tree, matrix, goes_left), mode="wrap")
     return sums

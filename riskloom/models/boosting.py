@@ -59,7 +59,7 @@ from riskloom.sources.workspace import materialize
 MIN_SHARD_ROWS = 4_096
 MAX_SHARD_BYTES = 128 << 20
 
-_BYTES_PER_ROW = 21
+_BYTES_PER_ROW = 17
 _BYTES_PER_BIN = 16
 _SLICE_ROWS = 500_000
 _DRAWS_PER_SLICE = 16
@@ -172,10 +172,11 @@ def _refreshed(blocks: RDD, trees: dict[int, list], checkpoint: bool) -> RDD:
     """
     read, grow, cut = map(repeated, (from_chunks, add_trees, in_chunks))
     fresh = blocks.mapPartitions(lambda part: cut(grow(read(part), trees)))
-    fresh.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     if checkpoint:
+        # Unlike a mapped RDD, a union lets go of its parents, so older checkpoints can be cleaned.
+        fresh = blocks.context.union([fresh])
         fresh.checkpoint()
-    fresh.count()
+    fresh.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
     blocks.unpersist()
     return fresh
 
@@ -216,7 +217,7 @@ def _finish_fits(stored: DataFrame, tasks: int, fits: Sequence[FitProgress]) ->
         grown = _grow_trees(stored, _most_tasks_per_fit(stored), fits)
         if all(fit.is_done for fit in fits):
             return
-        dealt = materialize(grown).repartitionByRange(tasks, "fit", F.xxhash64("tickets"))
+        dealt = materialize(grown).repartitionByRange(tasks, "fit", F.xxhash64("kinds", "bins"))
         stored = materialize(dealt)
 
 
@@ -257,8 +258,10 @@ def fit_boosted(
     lengths = {(fit.learner.rounds, fit.learner.max_depth) for fit in fits}
     apart = ["fit", "shard"] if len(lengths) > 1 else ["fit"]
     priors = [state.prior_margin for state in progress]
+    fractions = [fit.learner.row_fraction for fit in fits]
+    join = partial(pack, apart=apart, prior_margins=priors, row_fractions=fractions)
 
-    stored = materialize(_map(dealt, partial(pack, apart=apart, prior_margins=priors), BLOCK))
+    stored = materialize(_map(dealt, join, BLOCK))
     if _most_per_fit(stored) == 1:
         finish = partial(finish_single_blocks, fits=progress)
         finished = stored.mapInArrow(finish, "fit bigint, trees string").collect()

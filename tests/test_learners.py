@@ -1,4 +1,5 @@
 import gc
+import weakref
 from dataclasses import replace
 
 import numpy as np
@@ -397,3 +398,43 @@ def test_checkpoints_end_the_lineage_without_converting_the_blocks(rows, is_trai
     monkeypatch.setattr(boosting, "_run_pass", run_without_cache)
     assert fit_boosted(rows, fits, counts, shards=2) == fit_boosted(rows, fits, counts)
     assert checkpointed == [False] * 2 + [True] * 4
+
+
+@pytest.mark.parametrize(("row_fraction", "bytes_per_row"), [(1.0, 9), (0.7, 17)])
+def test_a_pass_reads_few_bytes_beside_a_rows_bins(
+    rows, is_train, monkeypatch, row_fraction, bytes_per_row
+):
+    sizes, run_pass = [], boosting._run_pass
+
+    def record(blocks, n_parts, requests):
+        arrays = (array for _, *of_block in from_chunks(blocks.collect()) for array in of_block)
+        sizes.append(sum(array.nbytes for array in arrays))
+        return run_pass(blocks, n_parts, requests)
+
+    monkeypatch.setattr(boosting, "_run_pass", record)
+    learner = learner_for("boosted_balanced", rounds=1, max_depth=1, row_fraction=row_fraction)
+    fit_boosted(rows, [Fit(learner, FIELDS, is_train)], count_classes(rows, [is_train]), shards=2)
+    assert [size // 2000 for size in sizes] == [len(FIELDS) + bytes_per_row]
+
+
+def test_a_long_fit_lets_go_of_its_older_checkpoints(rows, is_train, monkeypatch):
+    alive, n_alive, run_pass = weakref.WeakSet(), [], boosting._run_pass
+
+    def record(blocks, n_parts, requests):
+        alive.add(blocks)
+        gc.collect()
+        n_alive.append(len(alive))
+        return run_pass(blocks, n_parts, requests)
+
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting, "_run_pass", record)
+    fits = [Fit(replace(QUICK, rounds=4, max_depth=1), FIELDS, is_train)]
+    fit_boosted(rows, fits, count_classes(rows, [is_train]), shards=2)
+    assert n_alive == [1] * 4
+
+
+def test_all_chunks_but_the_last_have_one_size():
+    blocks = [(n, np.full(size, n, np.uint8), np.ones(size)) for n, size in enumerate([9, 70_000])]
+    *chunks, last = in_chunks(blocks)
+    assert set(map(len, chunks)) == {CHUNK_BYTES} and len(last) <= CHUNK_BYTES
+    assert list(from_chunks(in_chunks([]))) == []
