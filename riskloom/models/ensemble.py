@@ -14,6 +14,7 @@ from riskloom.fields import PROBABILITY
 from riskloom.frames import collect_bounded, local_frame
 from riskloom.functions.names import double_array
 from riskloom.functions.numeric import sigmoid
+from riskloom.kernels.batches import joined_matrices
 from riskloom.kernels.shapley import attributions, leaf_shapes, pattern_counts, pattern_payoffs
 from riskloom.kernels.trees import LEAF, Node, field_matrix, leaf_sums
 from riskloom.models.base import Model
@@ -74,8 +75,9 @@ class TreeEnsemble(Model):
         trees, width = self._plain_trees(), len(self.fields)
 
         @F.arrow_udf("double")
-        def tree_margin(vectors: pa.Array) -> pa.Array:
-            return pa.array(leaf_sums(trees, field_matrix(vectors, width)))
+        def tree_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for matrix in joined_matrices(batches, width):
+                yield pa.array(leaf_sums(trees, matrix))
 
         return tree_margin(vector)
 

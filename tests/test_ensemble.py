@@ -3,8 +3,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from riskloom.kernels import batches
 from riskloom.kernels.trees import LEAF
+from riskloom.models import ensemble
 from riskloom.models.ensemble import Node, TreeEnsemble
 from riskloom.models.portable import score_with_onnx
 
@@ -109,3 +112,11 @@ def test_a_foreign_model_with_a_fixed_batch_and_a_map_output(frame):
     table = frame([(i, *row) for i, row in enumerate(values)], "id int, x double, y double")
     scored = score_with_onnx(table.coalesce(1), path, ["x", "y"])
     assert probabilities(scored) == pytest.approx(expected, abs=1e-6)
+
+
+def test_small_batches_are_scored_together_up_to_a_bound(spark, monkeypatch):
+    monkeypatch.setattr(batches, "ENOUGH_CELLS", 20_000)
+    monkeypatch.setattr(ensemble, "leaf_sums", lambda _, matrix: matrix[0] + matrix.shape[1])
+    margin = TreeEnsemble(("a",), [[Node()]]).margin(F.array(F.col("id").cast("double")))
+    sizes = spark.range(45_000, numPartitions=1).groupBy(margin - F.col("id")).count()
+    assert dict(sizes.collect()) == {20_000: 40_000, 5_000: 5_000}
